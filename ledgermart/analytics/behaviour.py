@@ -52,7 +52,9 @@ def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 1) -> D
 
     tasks = distinct_points // _POINTS_PER_TASK + 1
     training = points.repartition(tasks, *counts).sortWithinPartitions(counts)
-    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.005)
+    # Spark's k-means fails unless it finds k different starting points.
+    k = min(segments, distinct_points)
+    learner = KMeans(k=k, initSteps=k - 1, seed=seed, weightCol="count", maxIter=40, tol=0.005)
     model = learner.fit(training.withColumn("features", point))
     segmented = model.transform(accounts.withColumn("features", point))
     return segmented.select(*accounts.columns, F.col("prediction").cast("bigint").alias("segment"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.sets import union_all
 from ledgermart.session import side_by_side
+from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.feeds import FEEDS
 from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.tables import (
@@ -40,11 +41,11 @@ def take_over(warehouse: Warehouse, folder: str) -> None:
     side_by_side(spark, copy, (*DETAIL_TABLES, AUDIT_LOG))
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
+def inventory(catalog: Catalog) -> DataFrame:
     """Each table's columns and number of rows, as SQL users find them in the catalog."""
 
     def describe(table: Table) -> DataFrame:
-        rows = warehouse.spark.table(warehouse.catalog_name(table))
+        rows = catalog.spark.table(catalog.name(table))
         return rows.select(
             F.lit(table.layer).alias("layer"),
             F.lit(table.name).alias("table_name"),

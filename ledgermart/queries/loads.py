@@ -13,6 +13,7 @@ from ledgermart.plans.landing import land_files
 from ledgermart.plans.loading import dated_deliveries, landed_deliveries, load_detail, load_feed
 from ledgermart.queries.inputs import DELIVERED_FEEDS, deliveries, inbox_lines, scratch_warehouse
 from ledgermart.sources.audit_log import read_log
+from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.feeds import (
     ACCOUNTS,
     BALANCES,
@@ -39,12 +40,12 @@ _OUTCOME_SCHEMA = pa.schema(
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables, copy the stored data in, repeat the setup and list what is there."""
-    prefix = f"w{uuid.uuid4().hex[:12]}_"
-    warehouse = Warehouse(spark, str(scratch_folder(spark)), catalog_prefix=prefix)
+    catalog = Catalog(spark, prefix=f"w{uuid.uuid4().hex[:12]}_")
+    warehouse = Warehouse(spark, str(scratch_folder(spark)), catalog=catalog)
     setup.create_tables(warehouse)
     setup.take_over(warehouse, folder)
     setup.create_tables(warehouse)
-    return setup.inventory(warehouse)
+    return setup.inventory(catalog)
 
 
 def csv_to_raw(spark: SparkSession, folder: str) -> DataFrame:

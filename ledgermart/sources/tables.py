@@ -18,6 +18,7 @@ class Table:
     types: dict[str, str]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    bookkeeping: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -29,9 +30,19 @@ class Table:
         """The columns in DDL form."""
         return ", ".join(f"{name} {dtype}" for name, dtype in self.types.items())
 
+    @property
+    def public(self) -> Table:
+        """The table without its bookkeeping columns."""
+        types = {name: dtype for name, dtype in self.types.items() if name not in self.bookkeeping}
+        return replace(self, types=types, bookkeeping=())
+
     def extended(self, **types: str) -> Table:
         """The same table with bookkeeping columns that readers of the plain one do not see."""
-        return replace(self, types=self.types | types)
+        return replace(self, types=self.types | types, bookkeeping=(*self.bookkeeping, *types))
+
+    def unpartitioned(self) -> Table:
+        """The same table as a plain set of files."""
+        return replace(self, partition=None)
 
     def like(self, name: str) -> Table:
         """Another table of the same shape."""

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.tables import Table, extract_path, read_extract
 
@@ -36,8 +37,7 @@ class Warehouse:
     `inherits` names a folder of Parquet extracts. A detail table that was never written here is
     read from there, so an existing ledger is taken over without copying it.
 
-    With a `catalog_prefix`, which may be empty, each table that is created or written is also
-    registered in Spark's catalog as `<prefix><layer>.<table>` for SQL users.
+    With a `catalog`, each table that is created or written is also published for SQL users.
     """
 
     def __init__(
@@ -45,18 +45,18 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         inherits: str | None = None,
-        catalog_prefix: str | None = None,
+        catalog: Catalog | None = None,
     ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root)
+        self.catalog = catalog
         self._inherits = inherits
-        self._catalog_prefix = catalog_prefix
         self._appending = threading.Lock()
 
     def create(self, table: Table) -> None:
         """Create the table if absent. An existing table keeps its rows."""
         self._folder(table).make_folder()
-        self._register(table)
+        self._publish(table)
 
     def read(self, table: Table, slices: Collection | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
@@ -78,14 +78,14 @@ class Warehouse:
         with self._appending:
             writer = _writer(table, _arrange(table, rows))
             writer.mode("append").parquet(str(self._own_folder(table)))
-            self._register(table)
+            self._publish(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content. `rows` may be computed from the table itself."""
         folder = self._version(table, max(self._versions(table), default=0) + 1)
         _writer(table, _arrange(table, rows)).parquet(str(folder))
         (folder / _READY).touch()
-        self._register(table)
+        self._publish(table)
 
     def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable = ()) -> dict[Any, int]:
         """Replace the partitions that `rows` fall in, and empty those of `slices` that get none.
@@ -103,7 +103,7 @@ class Warehouse:
 
         for path in _stored_slices(folder, table, [v for v, count in counts.items() if count == 0]):
             table.fit(rows).drop(table.partition).limit(0).write.mode("overwrite").parquet(path)
-        self._register(table)
+        self._publish(table)
         return counts
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -121,27 +121,14 @@ class Warehouse:
         else:
             self.replace(table, apply(self.read(table)))
 
-    def catalog_name(self, table: Table) -> str:
-        """The name that SQL users know the table by."""
-        if self._catalog_prefix is None:
-            raise ValueError("this warehouse was opened without a catalog prefix")
-        return f"{self._catalog_prefix}{table.layer}.{table.name}"
-
-    def _register(self, table: Table) -> None:
-        """Point an external catalog table at the current files. Dropping one deletes no data."""
-        if self._catalog_prefix is None:
+    def _publish(self, table: Table) -> None:
+        if self.catalog is None:
             return
-        name = self.catalog_name(table)
-        inherited = self._is_inherited(table)
-        location = extract_path(self._inherits, table) if inherited else self._folder(table)
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition and not inherited else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]} LOCATION '{self.root / table.layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet {layout} LOCATION '{location}'"
-        )
-        if layout:
-            self.spark.catalog.recoverPartitions(name)
+        self.catalog.create_layer(table.layer, str(self.root / table.layer))
+        if self._is_inherited(table):
+            self.catalog.publish(table.public.unpartitioned(), extract_path(self._inherits, table))
+        else:
+            self.catalog.publish(table.public, str(self._folder(table)))
 
     def _version(self, table: Table, number: int) -> StoragePath:
         return self.root / f"{table.layer}/{table.name}/v{number}"

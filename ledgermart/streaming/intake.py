@@ -22,7 +22,7 @@ from ledgermart.streaming.batches import for_each_batch
 
 def _by_batch(table: Table, **types: str) -> Table:
     """A table with one partition per batch, which a repeated batch simply writes again."""
-    return replace(table.extended(**types, batch_id="bigint"), partition="batch_id")
+    return replace(table, types=table.types | types | {"batch_id": "bigint"}, partition="batch_id")
 
 
 FILED_POSTINGS = _by_batch(POSTINGS.detail.like("ft_posting_filed"), file_name="string")
