@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.money import or_zero
-from ledgermart.operators.ordering import running_totals
+from ledgermart.operators.ordering import number_rows
 from ledgermart.operators.turnover import with_prices
-from ledgermart.session import side_by_side
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.storage import materialize
@@ -43,12 +42,10 @@ def score_postings(ledger: Ledger) -> DataFrame:
             (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
         )
     )
-    profiled = _with_profiles(
-        postings,
-        account=["debet_account_rk"],
-        partner=["debet_account_rk", "credit_account_rk"],
-        route=["ledgers"],
-        timing=["ledgers", "weekday", "delay_class"],
+    partners = _profiles(postings, "account", ["debet_account_rk"], "partner", ["credit_account_rk"])
+    timings = _profiles(postings, "route", ["ledgers"], "timing", ["weekday", "delay_class"])
+    profiled = postings.join(partners, ["debet_account_rk", "credit_account_rk"]).join(
+        timings, ["ledgers", "weekday", "delay_class"]
     )
     surprises = {
         "amount_surprise": _amount_surprise(),
@@ -61,21 +58,23 @@ def score_postings(ledger: Ledger) -> DataFrame:
         "amount_rub",
         *[surprise.alias(name) for name, surprise in surprises.items()],
     ).withColumn("score", sum(map(F.col, surprises)))
-    return running_totals(scored, [], [F.desc("score"), *ARRIVED_POSTINGS.columns], rank=F.lit(1))
+    return number_rows(materialize(scored), [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
 
 
-def _with_profiles(postings: DataFrame, **groupings: list[str]) -> DataFrame:
-    """Add, per grouping, a struct with the group's count and its exact sums of size and size²."""
+def _profiles(
+    postings: DataFrame, wide: str, wide_key: list[str], narrow: str, further_key: list[str]
+) -> DataFrame:
+    """One row per narrow group of postings, with its own profile and that of its wide group.
+
+    A profile is a struct of the count and the exact sums of size and squared size.
+    """
     size = F.col("size")
-    moments = F.struct(F.count("*").alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
-    profiles = side_by_side(
-        postings.sparkSession,
-        lambda name: materialize(postings.groupBy(groupings[name]).agg(moments.alias(name))),
-        list(groupings),
-    )
-    for key, profile in zip(groupings.values(), profiles):
-        postings = postings.join(profile, key)
-    return postings
+    terms = {"n": F.lit(1), "sum": size, "squares": size * size}
+    of_postings = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
+    of_groups = F.struct(*[F.sum(f"{narrow}.{name}").cast("double").alias(name) for name in terms])
+    groups = materialize(postings.groupBy(*wide_key, *further_key).agg(of_postings.alias(narrow)))
+    totals = materialize(groups.groupBy(wide_key).agg(of_groups.alias(wide)))
+    return groups.join(totals, wide_key)
 
 
 def _amount_surprise() -> Column:

@@ -4,15 +4,23 @@ Each rolls the balances over `period` from the snapshot of its eve, and works on
 balance instead of a row per account and day.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import is_rouble, ledger_account
 from ledgermart.functions.dates import each_day
 from ledgermart.functions.money import MONEY, TOTAL, convert, or_zero, sum_or_zero
-from ledgermart.operators.balances import balance_runs, rolled_balances, rolled_native_balances
+from ledgermart.operators.balances import (
+    balance_runs,
+    closing_balances,
+    condense,
+    condensed_balances,
+    rolled_balances,
+    rolled_native_balances,
+)
 from ledgermart.operators.ordering import before, so_far
 from ledgermart.operators.turnover import AMOUNTS, account_turnover, posting_legs
 from ledgermart.operators.validity import (
@@ -25,6 +33,7 @@ from ledgermart.operators.validity import (
 )
 from ledgermart.periods import Period, for_each_period
 from ledgermart.sources.ledger import Ledger
+from ledgermart.sources.tables import TURNOVER
 
 
 def average_daily_balances(ledger: Ledger, period: Period) -> DataFrame:
@@ -33,7 +42,7 @@ def average_daily_balances(ledger: Ledger, period: Period) -> DataFrame:
     has_balance = F.col("balance_out").isNotNull()
     days = F.when(has_balance, F.datediff(last_day, first_day) + 1).cast("decimal(2,0)")
 
-    def mean(balance: str):
+    def mean(balance: str) -> Column:
         total = F.sum(F.col(balance) * days).cast("decimal(25,8)")
         return (total / F.sum(days).cast("decimal(2,0)")).cast(MONEY)
 
@@ -58,8 +67,9 @@ def currency_revaluation(ledger: Ledger, period: Period) -> DataFrame:
 
     A missing rate is not taken as 1 here: it leaves the revaluation null.
     """
+    months = period.months()
     month_ends = (
-        for_each_period(rolled_balances(ledger, period), period.months())
+        for_each_period(condensed_balances(ledger, period, [m.end for m in months]), months)
         .where(F.col("to_date").between(F.col("valid_from"), F.col("valid_to")))
         .where(F.col("balance_out").isNotNull())
         .select(F.col("to_date").alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
@@ -170,7 +180,7 @@ def dormant_accounts(ledger: Ledger, period: Period, quiet_days: int = 60) -> Da
 
     # Postings of the quiet days cannot concern a dormant account, so they need not be read.
     earlier = ledger.with_postings(F.col("oper_date") < quiet.start)
-    closing = rolled_balances(earlier, period).where(F.col("valid_to") == period.end)
+    closing = closing_balances(condensed_balances(earlier, period), period)
     return dormant.join(closing.select("account_rk", "balance_out_rub"), "account_rk")
 
 
@@ -201,31 +211,37 @@ def balance_ageing(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
-def rate_correction_effects(ledger: Ledger, corrected_rates: DataFrame, period: Period) -> DataFrame:
-    """The accounts whose rouble turnover or closing balance changes under corrected rates.
+def rate_correction_effects(ledger: Ledger, corrected: DataFrame, period: Period) -> DataFrame:
+    """The accounts whose rouble turnover or closing balance changes under `corrected` rates.
 
     Postings are read and summed once, and priced at both sets of rates side by side.
     """
     days = Period(period.eve, period.end)
-    old_rates, new_rates = daily_rates(ledger.rates, days), daily_rates(corrected_rates, days)
+    rates = {"_rub": daily_rates(ledger.rates, days), "_new": daily_rates(corrected, days)}
 
-    def priced(rows: DataFrame, amounts: tuple[str, ...], rates: DataFrame, suffix: str) -> DataFrame:
+    def priced(rows: DataFrame, amounts: Sequence[str], suffix: str) -> DataFrame:
         converted = [convert(F.col(name), F.col("rate")).alias(name + suffix) for name in amounts]
-        return join_rate(rows, rates, "on_date").select(*rows.columns, *converted)
+        return join_rate(rows, rates[suffix], "on_date").select(*rows.columns, *converted)
 
     opening = ledger.snapshots.where(F.col("on_date") == period.eve)
-    opening = priced(opening, ("balance_out",), old_rates, "_rub")
-    opening = priced(opening, ("balance_out",), new_rates, "_new")
-    turnover = account_turnover(ledger, period).drop("quote", "rate", "rate_date")
-    turnover = priced(turnover, AMOUNTS, new_rates, "_new").drop("currency_rk")
-    runs = balance_runs(opening, turnover, ledger.accounts, period, suffixes=["_rub", "_new"])
+    for suffix in rates:
+        opening = priced(opening, ["balance_out"], suffix)
 
+    turnover = account_turnover(ledger, period).select(*TURNOVER.columns, "currency_rk")
     debit_moved, credit_moved = (F.col(f"{c}_rub") != F.col(f"{c}_new") for c in AMOUNTS)
+    turnover = priced(turnover, AMOUNTS, "_new").select(
+        *TURNOVER.key,
+        *[amount + suffix for amount in AMOUNTS for suffix in rates],
+        (debit_moved | credit_moved).cast("int").alias("changed_days"),
+    )
+    turnover = condense(turnover, ledger.accounts, period)
+
     old, new = F.max_by("balance_out_rub", "valid_to"), F.max_by("balance_out_new", "valid_to")
     return (
-        runs.groupBy("account_rk")
+        balance_runs(opening, turnover, ledger.accounts, period, suffixes=list(rates))
+        .groupBy("account_rk")
         .agg(
-            F.count_if(debit_moved | credit_moved).alias("changed_days"),
+            sum_or_zero("changed_days").alias("changed_days"),
             old.alias("balance_rub_before"),
             new.alias("balance_rub_after"),
             (new - old).cast(MONEY).alias("difference"),

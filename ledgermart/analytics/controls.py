@@ -106,11 +106,14 @@ def off_rate_postings(ledger: Ledger, tolerance: Decimal = Decimal("0.05")) -> D
         for leg in LEG_PREFIXES
     }
     debit, credit = F.col("debet_rub"), F.col("credit_rub")
+    is_off = (F.abs(credit - debit) > debit * F.lit(tolerance)) & (debit > 0) & (credit > 0)
+
+    # As a condition of its own, the currency test would not keep Spark from converting every leg.
+    crosses = F.col("debet_currency_rk") != F.col("credit_currency_rk")
     return (
         with_prices(ledger.postings, ledger, ["currency_code"])
-        .where(F.col("debet_currency_rk") != F.col("credit_currency_rk"))
         .withColumns(official_values)
-        .where((debit > 0) & (credit > 0) & (F.abs(credit - debit) > debit * F.lit(tolerance)))
+        .where(F.coalesce(crosses & is_off, F.lit(False)))
         .select(
             "oper_date",
             *[leg + name for name in ("account_rk", "currency_rk", "rub") for leg in LEG_PREFIXES],

@@ -7,11 +7,11 @@ hub's links over many tasks.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import sum_or_zero
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.storage import materialize, materialize_with_totals
 
 _LINKS_PER_SHARD = 100_000
 
@@ -48,7 +48,7 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
         F.ceil(F.count_if("pays") / _LINKS_PER_SHARD).alias("shards"),
     )
     pays_nobody = F.col("paid").isNull()
-    accounts, (total, dead_ends) = _store(accounts, F.count("*"), F.count_if(pays_nobody))
+    accounts, (total, dead_ends) = materialize_with_totals(accounts, F.count("*"), F.count_if(pays_nobody))
     even_share = 1 / max(total, 1)
 
     # Links are partitioned once and stay in place; only scores move. A hub's links are spread
@@ -83,7 +83,7 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
                     (floor + damping * sum_or_zero("received")).alias("score"),
                 )
             )
-            scores, (stranded,) = _store(scores, sum_or_zero(F.when(pays_nobody, F.col("score"))))
+            scores, (stranded,) = materialize_with_totals(scores, sum_or_zero(F.when(pays_nobody, F.col("score"))))
     finally:
         links.unpersist()
     return scores.select("account_rk", "score")
@@ -115,7 +115,7 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
                 (known.isNull() | (found < known)).alias("improved"),
             )
         )
-        merged, (improved,) = _store(merged, F.count_if("improved"))
+        merged, (improved,) = materialize_with_totals(merged, F.count_if("improved"))
         reached = merged.drop("improved")
         if not improved:
             return reached
@@ -186,7 +186,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
             .where(F.col("payer") != F.col("payee"))
             .select(F.least("payer", "payee").alias("payer"), F.greatest("payer", "payee").alias("payee"))
         )
-        links, (links_left,) = _store(contracted.distinct(), F.count("*"))
+        links, (links_left,) = materialize_with_totals(contracted.distinct(), F.count("*"))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -213,11 +213,3 @@ def _both_ends(links: DataFrame) -> DataFrame:
         for end in ("payer", "payee")
     ]
     return links.select("*", F.inline(F.array(*ends)))
-
-
-def _store(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """Materialize rows, and compute some totals over them in the same pass."""
-    observation = Observation()
-    named = [total.alias(f"total_{index}") for index, total in enumerate(totals)]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, list(observation.get.values())

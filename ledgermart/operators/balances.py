@@ -18,7 +18,7 @@ from ledgermart.operators.ordering import so_far
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.turnover import account_turnover, native_turnover
 from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate
-from ledgermart.periods import Period
+from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import BALANCE, TURNOVER
 
@@ -100,12 +100,41 @@ def balance_runs(
     )
 
 
+def condense(
+    turnover: DataFrame, accounts: DataFrame, period: Period, ends: Sequence[date] = ()
+) -> DataFrame:
+    """Add up daily turnover over the stretches between side changes and the days `ends`.
+
+    Each stretch is booked on its first day. That leaves the balance on its last day as it was,
+    with a few rows per account to roll forward instead of one per active day.
+    """
+    sides = side_spans(accounts, period).select(
+        "account_rk", "valid_from", "valid_to", F.col("valid_from").alias("side_since")
+    )
+    after_ends = [F.when(F.col("on_date") > end, end + ONE_DAY) for end in (period.eve, *ends)]
+    return (
+        join_span(turnover, sides, "on_date", how="inner")
+        .groupBy("account_rk", F.greatest("side_since", *after_ends).alias("on_date"))
+        .agg(*[F.sum(name).alias(name) for name in turnover.columns if name not in TURNOVER.key])
+    )
+
+
 def rolled_balances(ledger: Ledger, period: Period) -> DataFrame:
     """Balance runs straight from the ledger, opening with the snapshot of the period's eve."""
     turnover = account_turnover(ledger, period).select(TURNOVER.columns)
     return balance_runs(opening_balance(ledger, period.eve), turnover, ledger.accounts, period)
 
 
+def condensed_balances(ledger: Ledger, period: Period, ends: Sequence[date] = ()) -> DataFrame:
+    """Like `rolled_balances`, but cheaper and only right on the days `ends` and the last day.
+
+    The runs also count their `active_days`.
+    """
+    days = account_turnover(ledger, period).select(*TURNOVER.columns, F.lit(1).alias("active_days"))
+    turnover = condense(days, ledger.accounts, period, ends)
+    return balance_runs(opening_balance(ledger, period.eve), turnover, ledger.accounts, period)
+
+
 def rolled_native_balances(ledger: Ledger, period: Period) -> DataFrame:
     """Like `rolled_balances` without the rouble amounts, which spares both lookups."""
     opening = ledger.snapshots.where(F.col("on_date") == period.eve)

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.storage import materialize, materialize_with_totals
 
 _NUMBERS_PER_CHUNK = 100_000
 
+# A group of at most this many rows is not worth splitting, whatever its share.
+_SMALL_GROUP_ROWS = 5_000
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -31,37 +34,40 @@ def running_totals(
 ) -> DataFrame:
     """Add a column per term: its sum over the group's rows so far, with nulls as 0.
 
-    A window would sort each group in one task. Here all rows are cut into blocks of about equal
-    size along the sort order; each block is summed on its own and then takes over what earlier
-    blocks hold of its first group. Tied rows get an arbitrary order, and are split between
-    blocks too. An empty `group` gives totals over the whole table.
+    A window sorts each group in one task, so only groups that fill less than half a task go
+    through one; larger groups are summed in blocks. Tied rows get an arbitrary order. An empty
+    `group` gives totals over the whole table.
     """
-    grouped = rows.withColumns(
-        {"_group": F.struct(*group) if group else F.lit(0), "_origin": F.spark_partition_id()}
-        | {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
-    )
-    # Block bounds come from a sample, so the blocks are stored before anything depends on them.
+    rows = rows.withColumns({name: F.coalesce(term, F.lit(0)) for name, term in terms.items()})
+    if not group:
+        whole = rows.withColumn("_group", F.lit(0))
+        return _sum_in_blocks(whole, order, list(terms)).select(rows.columns)
+
+    window = so_far(Window.partitionBy(*group).orderBy(*order))
+    sums = {name: F.sum(name).over(window) for name in terms}
+    grouped = rows.withColumn("_group", F.struct(*group))
+    large = _large_groups(grouped)
+    if large is None:
+        return rows.withColumns(sums)
+    in_windows = grouped.join(large, "_group", "anti").withColumns(sums)
+    in_blocks = _sum_in_blocks(grouped.join(large, "_group", "semi"), order, list(terms))
+    return in_windows.select(rows.columns).union(in_blocks.select(rows.columns))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with one parallel sort."""
     blocks = materialize(
-        grouped.drop(*group)
-        .repartitionByRange("_group", *order, "_origin")
-        .withColumn("_block", F.spark_partition_id())
-        .drop("_origin")
-    )
-
-    block_totals = blocks.groupBy("_group", "_block").agg(*[F.sum(t).alias(t) for t in terms])
-    earlier_blocks = before(Window.partitionBy("_group").orderBy("_block"))
-    types = dict(block_totals.dtypes)
-    carries = [F.sum(t).over(earlier_blocks).cast(types[t]).alias(f"_carried_{t}") for t in terms]
-    carried = block_totals.select("_group", "_block", *carries).dropna()
-
-    # At most one group runs into each block, so `carried` has fewer rows than there are tasks.
-    within_block = so_far(Window.partitionBy("_block", "_group").orderBy(*order))
-    totals = {t: F.sum(t).over(within_block) + F.coalesce(f"_carried_{t}", F.lit(0)) for t in terms}
-    return (
-        blocks.join(F.broadcast(carried), ["_group", "_block"], "left")
-        .withColumns(totals | {name: F.col("_group")[name] for name in group})
-        .select(*rows.columns, *terms)
+        _cut_into_blocks(rows, order)
+        .sortWithinPartitions(*order)
+        .withColumn("_position", F.monotonically_increasing_id())
     )
+    sizes = blocks.groupBy("_block").agg(F.count("*"), F.max("_position")).collect()
+    shifts, rows_so_far = [0] * (max((block for block, _, _ in sizes), default=0) + 1), 0
+    for block, size, last_position in sorted(sizes):
+        rows_so_far += size
+        shifts[block] = rows_so_far - last_position
+    number = F.col("_position") + F.lit(shifts)[F.col("_block")]
+    return blocks.select(*rows.columns, number.alias(name))
 
 
 def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -70,3 +76,45 @@ def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame
     chunks = rows.withColumn("_start", starts).hint("rebalance")
     end = F.least(F.col("_start") + (_NUMBERS_PER_CHUNK - 1), F.col(last))
     return chunks.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
+
+
+def _large_groups(rows: DataFrame) -> DataFrame | None:
+    """Each `_group` that would fill more than half a shuffle partition; None if there is none.
+
+    There can be at most two of them per partition, so they are marked for broadcast.
+    """
+    sizes = rows.groupBy("_group").count()
+    sizes, (total, largest) = materialize_with_totals(sizes, F.sum("count"), F.max("count"))
+    limit = max((total or 0) // (2 * _partitions(rows)), _SMALL_GROUP_ROWS)
+    if (largest or 0) <= limit:
+        return None
+    return F.broadcast(sizes.where(F.col("count") > limit).select("_group"))
+
+
+def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows along `order` into partitions of about equal size, numbered in `_block`.
+
+    Tied rows are told apart by the task that read them, so they are split too. The bounds come
+    from a sample, so the result must be stored before anything depends on them.
+    """
+    blocks = rows.withColumn("_block", F.spark_partition_id()).repartitionByRange(*order, "_block")
+    return blocks.withColumn("_block", F.spark_partition_id())
+
+
+def _sum_in_blocks(rows: DataFrame, order: Sequence[Column | str], terms: list[str]) -> DataFrame:
+    """Sum each block on its own, then add what earlier blocks hold of its first `_group`."""
+    blocks = materialize(_cut_into_blocks(rows, ["_group", *order]))
+    totals = blocks.groupBy("_group", "_block").agg(*[F.sum(t).alias(t) for t in terms])
+    earlier, types = before(Window.partitionBy("_group").orderBy("_block")), dict(totals.dtypes)
+    carries = [F.sum(t).over(earlier).cast(types[t]).alias(f"_carried_{t}") for t in terms]
+
+    # At most one group runs into each block, so there are fewer carries than partitions.
+    carried = F.broadcast(totals.select("_group", "_block", *carries).dropna())
+    within = so_far(Window.partitionBy("_block", "_group").orderBy(*order))
+    sums = {t: F.sum(t).over(within) + F.coalesce(f"_carried_{t}", F.lit(0)) for t in terms}
+    block_per_task = blocks.repartitionById(_partitions(rows), "_block")
+    return block_per_task.join(carried, ["_group", "_block"], "left").withColumns(sums)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ROUBLE_CODES, is_rouble, ledger_account
 from ledgermart.functions.money import sum_or_zero
-from ledgermart.operators.balances import opening_balance, rolled_balances
+from ledgermart.operators.balances import condensed_balances, opening_balance
 from ledgermart.operators.ordering import first_per_key
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.validity import VERSION_END, VERSION_START
 from ledgermart.periods import Period, for_each_period
 from ledgermart.sources.ledger import Ledger
@@ -29,7 +30,7 @@ def figures_from_marts(
     balances: DataFrame, turnover: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
     """Each account's figures per period, from rows of the two daily marts."""
-    days = balances.unionByName(turnover, allowMissingColumns=True)
+    days = union_all([balances, turnover.withColumn("active_days", F.lit(1))])
     return _period_figures(_as_runs(days), periods)
 
 
@@ -38,10 +39,10 @@ def figures_from_ledger(ledger: Ledger, rolled: Period, periods: Sequence[Period
 
     Balances are rolled forward over `rolled`, which must hold all the periods.
     """
-    runs = rolled_balances(ledger, rolled)
+    runs = condensed_balances(ledger, rolled, sorted({d for p in periods for d in (p.eve, p.end)}))
     if any(period.start == rolled.start for period in periods):
         opening = opening_balance(ledger, rolled.eve).join(ledger.accounts, "account_rk", "semi")
-        runs = runs.unionByName(_as_runs(opening), allowMissingColumns=True)
+        runs = union_all([runs, _as_runs(opening)])
     return _period_figures(runs, periods)
 
 
@@ -126,7 +127,7 @@ def _period_figures(runs: DataFrame, periods: Sequence[Period]) -> DataFrame:
         for_each_period(runs, periods)
         .where(opens | moves | closes)
         .groupBy(*_PERIOD, "account_rk")
-        .agg(F.count_if(moves & F.col("debet_amount").isNotNull()).alias("active_days"), *sums)
+        .agg(sum_or_zero(F.when(moves, F.col("active_days"))).alias("active_days"), *sums)
     )
 
 

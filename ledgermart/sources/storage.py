@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class StoragePath:
@@ -93,3 +93,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = str(scratch_folder(rows.sparkSession) / "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also compute some aggregates over all rows in the same pass."""
+    observation = Observation()
+    named = {f"total_{index}": total for index, total in enumerate(totals)}
+    stored = materialize(rows.observe(observation, *[t.alias(name) for name, t in named.items()]))
+    return stored, [observation.get[name] for name in named]

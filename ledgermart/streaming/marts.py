@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.functions.money import MONEY, convert, or_zero, sum_or_zero
-from ledgermart.operators.balances import balance_runs, closing_balances, opening_balance
+from ledgermart.operators.balances import balance_runs, closing_balances, condense, opening_balance
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.turnover import AMOUNTS, in_roubles, native_turnover
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.storage import materialize, materialize_with_totals
 from ledgermart.sources.tables import TURNOVER, Table
-from ledgermart.sources.warehouse import Warehouse, slices_of
+from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.batches import for_each_batch
 
 LIVE_TURNOVER = TURNOVER.extended(legs="bigint", batch_id="bigint")
@@ -34,7 +35,7 @@ LIVE_BALANCE = Table(
 )
 
 # The balance stream's own daily sums, so that it can run beside the turnover stream.
-_BALANCE_DAYS = LIVE_TURNOVER.like("dm_account_live_balance_days")
+BALANCE_DAYS = LIVE_TURNOVER.like("dm_account_live_balance_days")
 
 _SUMS = (*AMOUNTS, "legs")
 
@@ -43,9 +44,9 @@ def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -
     """Keep the turnover mart current. Accounts and rates come from `ledger`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = _days_with_batch(warehouse, LIVE_TURNOVER, ledger, batch, batch_id)
-        if days is not None:
-            warehouse.replace_slices(LIVE_TURNOVER, days)
+        changed = _changed_days(warehouse, LIVE_TURNOVER, ledger, batch, batch_id)
+        if changed is not None:
+            warehouse.upsert(LIVE_TURNOVER, changed)
 
     return for_each_batch(warehouse, "turnover", postings, write)
 
@@ -64,19 +65,18 @@ def follow_balances(
         return closing_balances(balance_runs(start, turnover, ledger.accounts, period), period)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = _days_with_batch(warehouse, _BALANCE_DAYS, ledger, batch, batch_id)
-        if days is None:
+        changed = _changed_days(warehouse, BALANCE_DAYS, ledger, batch, batch_id)
+        if changed is None:
             return
-        days = materialize(days)
-        added = _added_turnover(days)
-        activity = added.groupBy("account_rk").agg(
-            F.sum("legs").alias("legs"), F.max("on_date").alias("last_oper_date")
+        moves = closing(opening.limit(0), condense(_added(changed), ledger.accounts, period))
+        activity = changed.groupBy("account_rk").agg(
+            F.sum("added_legs").alias("legs"), F.max("on_date").alias("last_oper_date")
         )
-        changes = closing(opening.limit(0), added).join(activity, "account_rk")
+        balances = _apply(warehouse.read(LIVE_BALANCE), moves.join(activity, "account_rk"), batch_id)
 
         # Balances go first: a repeat can only work out the changes while the days are as before.
-        warehouse.replace(LIVE_BALANCE, _apply(warehouse.read(LIVE_BALANCE), changes, batch_id))
-        warehouse.replace_slices(_BALANCE_DAYS, days)
+        warehouse.replace(LIVE_BALANCE, balances)
+        warehouse.upsert(BALANCE_DAYS, changed)
 
     if warehouse.read(LIVE_BALANCE).isEmpty():
         idle = closing(opening, warehouse.read(TURNOVER, slices=[]))
@@ -85,44 +85,40 @@ def follow_balances(
     return for_each_batch(warehouse, "balances", postings.where(period.holds("oper_date")), write)
 
 
-def _days_with_batch(
+def _changed_days(
     warehouse: Warehouse, table: Table, ledger: Ledger, batch: DataFrame, batch_id: int
 ) -> DataFrame | None:
-    """All rows of the days that the batch touches, with the batch added; None if there are none.
+    """The table's rows for the batch's accounts and days, with the batch added; None if empty.
 
     `added_<sum>` tells what the batch contributed to each native sum.
     """
-    arrived = materialize(native_turnover(batch).withColumnsRenamed({c: f"added_{c}" for c in _SUMS}))
-    days = slices_of(arrived, "on_date")
+    key = list(table.key)
+    arrived = native_turnover(batch).withColumnsRenamed({name: f"added_{name}" for name in _SUMS})
+    arrived, (days,) = materialize_with_totals(arrived, F.sort_array(F.collect_set("on_date")))
     if not days:
         return None
-    is_repeat = F.max("batch_id") >= batch_id
-    added = {c: F.when(is_repeat, 0).otherwise(sum_or_zero(f"added_{c}")).cast(table.types[c]) for c in _SUMS}
-    sums = (
-        warehouse.read(table, days)
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy("on_date", "account_rk")
-        .agg(
-            *[(sum_or_zero(c) + added[c]).alias(c) for c in _SUMS],
-            *[added[c].alias(f"added_{c}") for c in _SUMS],
-        )
-        .withColumn("batch_id", F.lit(batch_id))
-    )
-    return in_roubles(sums, ledger, Period(days[0], days[-1]))
+
+    is_repeat, sums = F.max("batch_id") >= batch_id, []
+    for name in _SUMS:
+        added = F.when(is_repeat, 0).otherwise(F.sum(f"added_{name}")).cast(table.types[name])
+        sums += [(sum_or_zero(name) + added).alias(name), added.alias(f"added_{name}")]
+    stored = warehouse.read(table, days).join(arrived, key, "semi")
+    changed = union_all([stored, arrived]).groupBy(key).agg(*sums)
+    priced = in_roubles(changed, ledger, Period(days[0], days[-1])).drop("quote", "rate_date")
+    return materialize(priced).withColumn("batch_id", F.lit(batch_id))
 
 
-def _added_turnover(days: DataFrame) -> DataFrame:
-    """By how much the batch changed each row of `_days_with_batch`, shaped like turnover."""
+def _added(changed: DataFrame) -> DataFrame:
+    """By how much the batch changed each row of `_changed_days`, shaped like turnover."""
 
     def added_roubles(amount: str) -> Column:
         earlier = (F.col(amount) - F.col(f"added_{amount}")).cast(MONEY)
         return F.col(f"{amount}_rub") - convert(earlier, F.col("rate"))
 
-    return days.where(F.col("added_legs") > 0).select(
-        "on_date",
-        "account_rk",
-        *[F.col(f"added_{c}").alias(c) for c in _SUMS],
-        *[added_roubles(c).alias(f"{c}_rub") for c in AMOUNTS],
+    return changed.select(
+        *TURNOVER.key,
+        *[F.col(f"added_{amount}").alias(amount) for amount in AMOUNTS],
+        *[added_roubles(amount).alias(f"{amount}_rub") for amount in AMOUNTS],
     )
 
 

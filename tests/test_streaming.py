@@ -63,7 +63,7 @@ def test_turnover_survives_a_crash(monkeypatch, tmp_path, warehouse, awkward_led
 
 @pytest.mark.parametrize(
     "crash",
-    [("replace", marts.LIVE_BALANCE.name, 3), ("replace_slices", "dm_account_live_balance_days", 1)],
+    [("replace", marts.LIVE_BALANCE.name, 3), ("replace_slices", marts.BALANCE_DAYS.name, 1)],
     ids=["between its two writes", "after both"],
 )
 def test_balances_survive_a_crash(monkeypatch, tmp_path, warehouse, awkward_ledger, awkward_extracts, crash):
