@@ -17,7 +17,7 @@ from ledgermart.functions.money import MONEY, convert, or_zero
 from ledgermart.operators.ordering import so_far
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.turnover import account_turnover, native_turnover
-from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate
+from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate, join_span
 from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import BALANCE, TURNOVER
