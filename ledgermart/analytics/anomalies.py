@@ -1,4 +1,4 @@
-"""Ranking postings by how unusual they are, for auditors."""
+"""Finding unusual postings and unusual patterns of amounts, for auditors."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.money import or_zero
 from ledgermart.operators.ordering import number_rows
-from ledgermart.operators.turnover import with_prices
+from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.turnover import with_accounts, with_prices
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 # An account's own habits count half once it has this many other postings.
 _PRIOR_POSTINGS = 5
@@ -17,6 +18,12 @@ _PRIOR_POSTINGS = 5
 # Even an account that always posts the same amount is allowed this variance of the log amount.
 _LEAST_VARIANCE = 0.05
 
+# Pairs of a wide and a narrow group of postings. The first column of the key gives the wide one.
+_PROFILES = (
+    ("account", "partner", ["debet_account_rk", "credit_account_rk"]),
+    ("route", "timing", ["ledgers", "weekday", "delay_class"]),
+)
+
 
 def score_postings(ledger: Ledger) -> DataFrame:
     """Every posting with three surprises, their sum as `score`, and its `rank` by that score.
@@ -42,11 +49,10 @@ def score_postings(ledger: Ledger) -> DataFrame:
             (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
         )
     )
-    partners = _profiles(postings, "account", ["debet_account_rk"], "partner", ["credit_account_rk"])
-    timings = _profiles(postings, "route", ["ledgers"], "timing", ["weekday", "delay_class"])
-    profiled = postings.join(partners, ["debet_account_rk", "credit_account_rk"]).join(
-        timings, ["ledgers", "weekday", "delay_class"]
-    )
+    profiled = postings
+    for wide, narrow, key in _PROFILES:
+        profiles = _profiles(postings, wide, narrow, key)
+        profiled = skewed_join(profiled, profiles, key, keys_from=postings)
     surprises = {
         "amount_surprise": _amount_surprise(),
         "partner_surprise": _rarity("partner", among="account"),
@@ -61,9 +67,34 @@ def score_postings(ledger: Ledger) -> DataFrame:
     return number_rows(materialize(scored), [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
 
 
-def _profiles(
-    postings: DataFrame, wide: str, wide_key: list[str], narrow: str, further_key: list[str]
-) -> DataFrame:
+def leading_digits(ledger: Ledger) -> DataFrame:
+    """Per debited ledger account and digit: how many non-zero debit amounts begin with it.
+
+    `expected_share` is the share under Benford's law, and `z_score` the distance from it in
+    standard deviations. A digit that never leads is listed too.
+    """
+    debits, period = ledger.postings.where(F.col("debet_amount") != 0), ledger.posting_days()
+    significant = F.ltrim(F.col("debet_amount").cast("string"), F.lit("-0."))
+    counts = [F.count_if(F.col("digit") == digit) for digit in range(1, 10)]
+    ledgers = (
+        with_accounts(debits, ledger.accounts, period, ["account_number"], ["debet_"])
+        .withColumn("digit", F.substring(significant, 1, 1).cast("int"))
+        .groupBy(ledger_account("debet_account_number").alias("ledger_account"))
+        .agg(F.count("*").alias("total"), F.array(*counts).alias("counts"))
+    )
+    digit, total = (F.col("index") + 1).cast("bigint"), F.col("total")
+    share, expected = F.col("postings") / total, F.log10(1 + 1 / digit)
+    return ledgers.select("*", F.posexplode("counts").alias("index", "postings")).select(
+        "ledger_account",
+        digit.alias("digit"),
+        "postings",
+        share.alias("share"),
+        expected.alias("expected_share"),
+        ((share - expected) / F.sqrt(expected * (1 - expected) / total)).alias("z_score"),
+    )
+
+
+def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> DataFrame:
     """One row per narrow group of postings, with its own profile and that of its wide group.
 
     A profile is a struct of the count and the exact sums of size and squared size.
@@ -72,9 +103,9 @@ def _profiles(
     terms = {"n": F.lit(1), "sum": size, "squares": size * size}
     of_postings = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
     of_groups = F.struct(*[F.sum(f"{narrow}.{name}").cast("double").alias(name) for name in terms])
-    groups = materialize(postings.groupBy(*wide_key, *further_key).agg(of_postings.alias(narrow)))
-    totals = materialize(groups.groupBy(wide_key).agg(of_groups.alias(wide)))
-    return groups.join(totals, wide_key)
+    groups = materialize(postings.groupBy(key).agg(of_postings.alias(narrow)))
+    totals = materialize(groups.groupBy(key[0]).agg(of_groups.alias(wide)))
+    return materialize(skewed_join(groups, totals, key[:1]))
 
 
 def _amount_surprise() -> Column:

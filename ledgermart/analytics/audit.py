@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import microseconds_between, month_start
 from ledgermart.functions.text import read_year_first_date
 from ledgermart.operators.ordering import first_per_key, running_totals, so_far
+from ledgermart.operators.skew import skewed_join
 from ledgermart.plans.closing import BALANCE_STEP, TURNOVER_STEP
 from ledgermart.sources.audit_log import FAILED, SUCCESS
+from ledgermart.sources.scratch import materialize
 
 _TASK = ["process_name", "step_name", "details"]
 _RUN = ["log_id", "process_name", "step_name"]
@@ -28,22 +30,24 @@ def step_summary(log: DataFrame) -> DataFrame:
             "duration": F.when(succeeded & (elapsed >= 0), elapsed),
         }
     )
-    counts = runs.groupBy("step").agg(
-        F.count("*").alias("runs"),
-        F.count_if(succeeded).alias("succeeded"),
-        F.count_if(failed).alias("failed"),
-        F.count_if(~succeeded & ~failed).alias("unfinished"),
-        F.sum(F.when(succeeded, F.col("rows_affected"))).alias("rows_total"),
-        F.count("duration").alias("timed"),
+    counts = materialize(
+        runs.groupBy("step").agg(
+            F.count("*").alias("runs"),
+            F.count_if(succeeded).alias("succeeded"),
+            F.count_if(failed).alias("failed"),
+            F.count_if(~succeeded & ~failed).alias("unfinished"),
+            F.sum(F.when(succeeded, F.col("rows_affected"))).alias("rows_total"),
+            F.count("duration").alias("timed"),
+        )
     )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("rank") * 100 >= F.col("timed") * percent, F.col("duration")))
 
     durations = runs.select("step", "duration").dropna()
+    ranked = running_totals(durations, ["step"], ["duration"], rank=F.lit(1))
     timings = (
-        running_totals(durations, ["step"], ["duration"], rank=F.lit(1))
-        .join(counts.select("step", "timed"), "step")
+        skewed_join(ranked, counts.select("step", "timed"), ["step"], keys_from=durations)
         .groupBy("step")
         .agg(
             percentile(50).alias("median_us"),
@@ -56,25 +60,22 @@ def step_summary(log: DataFrame) -> DataFrame:
 
 def days_to_rerun(log: DataFrame) -> DataFrame:
     """Per business day: whether its marts are current, and from when its month must be rerun."""
-    named_day = F.try_variant_get(F.try_parse_json("details"), "$.on_date", "string")
-    day = read_year_first_date(named_day)
-    runs = log.where(F.col("step_name").isin(TURNOVER_STEP, BALANCE_STEP))
-    runs = runs.withColumn("on_date", F.when(day.cast("string") == named_day, day)).dropna(subset="on_date")
-    latest = first_per_key(runs, ["step_name", "on_date"], [F.desc("start_time"), F.desc("log_id")])
 
     def of_step(step: str, column: str) -> Column:
         return F.max(F.when(F.col("step_name") == step, F.col(column)))
 
-    days = latest.groupBy("on_date").agg(
+    by_day = _latest_daily_runs(log).groupBy("on_date")
+    days = by_day.agg(
         of_step(TURNOVER_STEP, "status").alias("turnover_status"),
         of_step(BALANCE_STEP, "status").alias("balance_status"),
         of_step(TURNOVER_STEP, "start_time").alias("turnover_at"),
         of_step(BALANCE_STEP, "start_time").alias("balance_at"),
     )
-    openings = days.select(F.date_add("on_date", 1).alias("on_date"), F.col("balance_at").alias("opening_at"))
-    complete = F.col("turnover_status").eqNullSafe(SUCCESS) & F.col("balance_status").eqNullSafe(SUCCESS)
+    openings = days.select(F.date_add("on_date", 1), "balance_at").toDF("on_date", "opening_at")
+    has_turnover = F.col("turnover_status").eqNullSafe(SUCCESS)
+    has_balance = F.col("balance_status").eqNullSafe(SUCCESS)
     state = (
-        F.when(~complete, "incomplete")
+        F.when(~has_turnover | ~has_balance, "incomplete")
         .when(F.col("turnover_at") > F.col("balance_at"), "stale_turnover")
         .when(F.col("opening_at") > F.col("balance_at"), "stale_opening")
         .otherwise("current")
@@ -98,11 +99,12 @@ def failure_recovery(log: DataFrame) -> DataFrame:
         position=F.lit(1),
         successes=(F.col("status") == SUCCESS).cast("int"),
     )
+    runs = materialize(runs)
     failures = runs.where(F.col("status") == FAILED).withColumn("successes", F.col("successes") + 1)
     repairs = runs.where(F.col("status") == SUCCESS).select(
         "task", "successes", F.struct("log_id", "position", "start_time").alias("repair")
     )
-    return failures.join(repairs, ["task", "successes"], "left").select(
+    return skewed_join(failures, repairs, ["task", "successes"], "left").select(
         "log_id",
         "task.process_name",
         "task.step_name",
@@ -113,7 +115,7 @@ def failure_recovery(log: DataFrame) -> DataFrame:
 
 
 def concurrent_runs(log: DataFrame) -> DataFrame:
-    """Runs that overlapped other runs of their task, with how many, and how many at their start.
+    """Runs that overlapped other runs of their task: how many, and how many at their start.
 
     A sweep over each task counts starts and ends. At one instant, ends come first, so touching
     runs do not overlap, and a run looks around only after all starts of that instant.
@@ -144,3 +146,21 @@ def concurrent_runs(log: DataFrame) -> DataFrame:
         )
         .where(F.col("overlapping") > 0)
     )
+
+
+def _latest_daily_runs(log: DataFrame) -> DataFrame:
+    """The latest turnover and balance run for each `on_date` that details spell out in full.
+
+    Runs are thinned out first, so that each text of details is parsed once.
+    """
+    newest_first = [F.desc("start_time"), F.desc("log_id")]
+    runs = log.where(F.col("step_name").isin(TURNOVER_STEP, BALANCE_STEP))
+    named_day = F.try_variant_get(F.try_parse_json("details"), "$.on_date", "string")
+    day = read_year_first_date(F.col("named_day"))
+    dated = materialize(
+        first_per_key(runs, ["step_name", "details"], newest_first)
+        .withColumn("named_day", named_day)
+        .withColumn("on_date", F.when(day.cast("string") == F.col("named_day"), day))
+        .select("log_id", "step_name", "status", "start_time", "on_date")
+    )
+    return first_per_key(dated.dropna(subset="on_date"), ["step_name", "on_date"], newest_first)

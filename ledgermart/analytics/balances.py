@@ -6,23 +6,24 @@ balance instead of a row per account and day.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import is_rouble, ledger_account
 from ledgermart.functions.dates import each_day
-from ledgermart.functions.money import MONEY, TOTAL, convert, or_zero, sum_or_zero
+from ledgermart.functions.money import MONEY, SUBTOTAL, TOTAL, convert, or_zero, sum_or_zero
 from ledgermart.operators.balances import (
     balance_runs,
     closing_balances,
     condense,
     condensed_balances,
+    native_balances,
     rolled_balances,
-    rolled_native_balances,
 )
-from ledgermart.operators.ordering import before, so_far
-from ledgermart.operators.turnover import AMOUNTS, account_turnover, posting_legs
+from ledgermart.operators.ordering import so_far
+from ledgermart.operators.turnover import AMOUNTS, account_turnover, native_turnover, posting_legs
 from ledgermart.operators.validity import (
     VERSION_END,
     VERSION_START,
@@ -34,6 +35,10 @@ from ledgermart.operators.validity import (
 from ledgermart.periods import Period, for_each_period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import TURNOVER
+from ledgermart.sources.warehouse import slices_of
+
+# The bands of the ageing report, each with the greatest age in days that it holds.
+_AGE_BANDS = {"age_0_7": 7, "age_8_30": 30, "age_31_89": 89}
 
 
 def average_daily_balances(ledger: Ledger, period: Period) -> DataFrame:
@@ -75,7 +80,7 @@ def currency_revaluation(ledger: Ledger, period: Period) -> DataFrame:
         .select(F.col("to_date").alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
     )
     spans = account_spans(ledger.accounts, ["currency_rk", "currency_code"], period)
-    foreign = join_span(month_ends, spans.where(~is_rouble()), "on_date", how="inner")
+    foreign = join_span(month_ends, spans.where(~is_rouble()), how="inner")
     revalued = convert(F.col("balance_out"), F.col("quote"))
     return join_rate(foreign, daily_rates(ledger.rates, period), "on_date").select(
         "on_date",
@@ -95,10 +100,10 @@ def currency_position(ledger: Ledger, period: Period) -> DataFrame:
     Runs with the same bounds are added up before they are spread over their days.
     """
     balance, sign = F.col("balance_out"), F.col("sign")
-    assets = sum_or_zero(F.when(sign == 1, balance)).cast("decimal(37,8)")
-    liabilities = sum_or_zero(F.when(sign == -1, balance)).cast("decimal(37,8)")
+    assets = sum_or_zero(F.when(sign == 1, balance)).cast(SUBTOTAL)
+    liabilities = sum_or_zero(F.when(sign == -1, balance)).cast(SUBTOTAL)
     return (
-        rolled_native_balances(ledger, period)
+        native_balances(ledger, period)
         .where(sign != 0)
         .groupBy("currency_rk", "sign", "valid_from", "valid_to")
         .agg(F.count("*").alias("accounts"), F.sum(balance).alias("balance_out"))
@@ -108,7 +113,7 @@ def currency_position(ledger: Ledger, period: Period) -> DataFrame:
             F.sum("accounts").alias("accounts"),
             assets.cast(TOTAL).alias("assets"),
             liabilities.cast(TOTAL).alias("liabilities"),
-            (assets - liabilities).alias("open_position"),
+            (assets - liabilities).cast(TOTAL).alias("open_position"),
         )
     )
 
@@ -118,7 +123,9 @@ def reconcile_balances(ledger: Ledger, period: Period) -> DataFrame:
     reported = ledger.snapshots.where(period.holds("on_date")).select(
         "on_date", "account_rk", F.col("balance_out").alias("reported")
     )
-    runs = rolled_native_balances(ledger, period).select(
+    turnover = native_turnover(ledger.postings_in(period))
+    condensed = condense(turnover, ledger.accounts, period, slices_of(reported, "on_date"))
+    runs = native_balances(ledger, period, condensed).select(
         "account_rk", "valid_from", "valid_to", "sign", F.col("balance_out").alias("computed")
     )
     difference = (F.col("reported") - F.col("computed")).cast(MONEY)
@@ -128,7 +135,7 @@ def reconcile_balances(ledger: Ledger, period: Period) -> DataFrame:
         .when(difference == 0, "match")
         .otherwise("break")
     )
-    compared = join_span(reported, runs, "on_date")
+    compared = join_span(reported, runs)
     return compared.withColumns({"difference": difference, "status": status}).drop("sign")
 
 
@@ -139,7 +146,7 @@ def negative_spells(ledger: Ledger, period: Period) -> DataFrame:
     first_day, last_day = F.min("valid_from"), F.max("valid_to")
     lowest = F.min(F.struct("balance_out", "valid_from"))
     return (
-        rolled_native_balances(ledger, period)
+        native_balances(ledger, period)
         .withColumn("spell", F.count_if(~is_negative).over(history))
         .where(is_negative)
         .groupBy("account_rk", "spell")
@@ -159,12 +166,10 @@ def dormant_accounts(ledger: Ledger, period: Period, quiet_days: int = 60) -> Da
     """Accounts that are open at the period's end and had no posting in the last `quiet_days`."""
     quiet = Period(period.end - timedelta(quiet_days - 1), period.end)
     in_force = Period.day(period.end).overlaps(VERSION_START, VERSION_END)
+    current_ledger = F.max_by(ledger_account(), F.when(in_force, F.col(VERSION_START)))
     open_accounts = (
         ledger.accounts.groupBy("account_rk")
-        .agg(
-            F.max_by(ledger_account(), F.when(in_force, F.col(VERSION_START))).alias("ledger_account"),
-            F.min(VERSION_START).alias("opened_on"),
-        )
+        .agg(current_ledger.alias("ledger_account"), F.min(VERSION_START).alias("opened_on"))
         .where(F.col("ledger_account").isNotNull())
     )
     activity = (
@@ -187,28 +192,27 @@ def dormant_accounts(ledger: Ledger, period: Period, quiet_days: int = 60) -> Da
 def balance_ageing(ledger: Ledger, period: Period) -> DataFrame:
     """Each positive closing balance, split by how many days ago its money came in.
 
-    The oldest money leaves first, so the balance consists of the newest increases.
+    The oldest money leaves first, so the money up to any age is the lesser of the balance and
+    the increases up to that age.
     """
-    bands = {"age_0_7": (0, 7), "age_8_30": (8, 30), "age_31_89": (31, 89)}
-    newest_first = Window.partitionBy("account_rk").orderBy(F.desc("valid_from"))
-    closing = {name: F.first(name).over(so_far(newest_first)) for name in ("balance_out", "sign")}
-    inflow = F.when(F.col("sign") == 1, F.col("debet_amount")).otherwise(F.col("credit_amount"))
-    increase = F.greatest(inflow, F.lit(0)).cast(MONEY)
-    uncovered = F.col("balance_out") - or_zero(F.sum(increase).over(before(newest_first)))
-    age = F.datediff(F.lit(period.end), "valid_from")
-    parts = {
-        name: sum_or_zero(F.when(age.between(*ages), F.col("supplied"))).cast(MONEY)
-        for name, ages in bands.items()
-    }
-    return (
-        rolled_native_balances(ledger, period)
-        .withColumns(closing)
-        .where(F.col("balance_out") > 0)
-        .withColumn("supplied", F.least(increase, F.greatest(uncovered, F.lit(0))))
-        .groupBy("account_rk", "balance_out")
-        .agg(*[part.alias(name) for name, part in parts.items()])
-        .withColumn("older", (F.col("balance_out") - sum(map(F.col, bands))).cast(MONEY))
-    )
+    inflows = {f"{amount}_in": F.greatest(amount, F.lit(0)) for amount in AMOUNTS}
+    turnover = native_turnover(ledger.postings_in(period)).withColumns(inflows)
+    band_eves = [period.end - timedelta(age + 1) for age in _AGE_BANDS.values()]
+    runs = native_balances(ledger, period, condense(turnover, ledger.accounts, period, band_eves))
+    balance, is_asset = F.max_by("balance_out", "valid_to"), F.max_by("sign", "valid_to") == 1
+
+    def money_up_to(age: int) -> Column:
+        recent = F.datediff(F.lit(period.end), "valid_from") <= age
+        debits, credits = (sum_or_zero(F.when(recent, F.col(name))) for name in inflows)
+        return F.least(balance, F.when(is_asset, debits).otherwise(credits)).cast(MONEY)
+
+    bounds = [F.lit(0), *map(money_up_to, _AGE_BANDS.values()), balance]
+    parts = [
+        (upper - lower).cast(MONEY).alias(name)
+        for name, (lower, upper) in zip([*_AGE_BANDS, "older"], pairwise(bounds))
+    ]
+    aged = runs.groupBy("account_rk").agg(balance.alias("balance_out"), *parts)
+    return aged.where(F.col("balance_out") > 0)
 
 
 def rate_correction_effects(ledger: Ledger, corrected: DataFrame, period: Period) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgermart.functions.money import sum_or_zero
 from ledgermart.operators.turnover import CREDIT, DEBIT, posting_legs
 from ledgermart.operators.validity import VERSION_START
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 _POINTS_PER_TASK = 500_000
 
@@ -23,7 +23,8 @@ def predict_sides(ledger: Ledger, test_every: int = 5) -> DataFrame:
     divisible by `test_every` are held out of training, so that the model can be judged on them.
     """
     sign = F.max_by(side_sign(), VERSION_START)
-    labels = ledger.accounts.groupBy("account_rk").agg(F.when(sign != 0, sign == 1).alias("is_asset"))
+    is_asset = F.when(sign != 0, sign == 1).alias("is_asset")
+    labels = ledger.accounts.groupBy("account_rk").agg(is_asset)
     split = (
         F.when(F.col("is_asset").isNull(), "unlabelled")
         .when(F.col("account_rk") % test_every == 0, "test")
@@ -90,7 +91,8 @@ def _side_features(postings: DataFrame) -> DataFrame:
             typical.cast("double").alias(f"{leg}_typical"),
         ]
     debit_share = (F.count_if(F.col("leg") == DEBIT) + 1) / (F.count("*") + 2)
-    return posting_legs(postings).groupBy("account_rk").agg(debit_share.alias("debit_share"), *features)
+    by_account = posting_legs(postings).groupBy("account_rk")
+    return by_account.agg(debit_share.alias("debit_share"), *features)
 
 
 def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
@@ -103,5 +105,6 @@ def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
         F.col("is_asset").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5).fit(examples)
-    terms = [F.col(name) * round(float(weight), 6) for name, weight in zip(features, model.coefficients)]
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = [F.col(name) * weight for name, weight in zip(features, weights)]
     return sum(terms, F.lit(round(model.intercept, 6)))

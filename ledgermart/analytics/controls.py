@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import is_rouble
-from ledgermart.functions.money import TOTAL, ratio
+from ledgermart.functions.money import TOTAL, convert, ratio
 from ledgermart.operators.turnover import (
     AMOUNTS,
     LEG_PREFIXES,
     account_turnover,
     native_turnover,
     with_accounts,
-    with_prices,
 )
-from ledgermart.operators.validity import VERSION_END, VERSION_START
+from ledgermart.operators.validity import VERSION_END, VERSION_START, daily_rates, join_rate
 from ledgermart.sources.ledger import Ledger
 
 
@@ -28,8 +27,9 @@ def double_entry_check(ledger: Ledger) -> DataFrame:
         F.count_if(debit.isNull() | credit.isNull()).alias("missing_amount"),
         F.count_if(F.col("debet_account_rk") == F.col("credit_account_rk")).alias("same_account"),
     )
+    differing = ledger.postings.where(debit != credit)
     unequal = (
-        with_accounts(ledger.postings.where(debit != credit), ledger.accounts, period, ["currency_rk"])
+        with_accounts(differing, ledger.accounts, period, ["currency_rk"])
         .where(F.col("debet_currency_rk") == F.col("credit_currency_rk"))
         .groupBy("oper_date")
         .agg(F.count("*").alias("unequal_legs"))
@@ -44,7 +44,8 @@ def double_entry_check(ledger: Ledger) -> DataFrame:
             (debits - credits).cast(TOTAL).alias("difference"),
         )
     )
-    return counts.join(unequal, "oper_date", "left").fillna({"unequal_legs": 0}).join(totals, "oper_date")
+    counts = counts.join(unequal, "oper_date", "left").fillna({"unequal_legs": 0})
+    return counts.join(totals, "oper_date")
 
 
 def postings_outside_validity(ledger: Ledger) -> DataFrame:
@@ -99,24 +100,20 @@ def off_rate_postings(ledger: Ledger, tolerance: Decimal = Decimal("0.05")) -> D
 
     Postings with a leg that has no quoted rate cannot be judged and are left out.
     """
-    official_values = {
-        f"{leg}rub": F.when(is_rouble(f"{leg}currency_code"), F.col(f"{leg}amount")).when(
-            F.col(f"{leg}quote").isNotNull(), F.col(f"{leg}amount_rub")
+    period, attributes = ledger.posting_days(), ["currency_rk", "currency_code"]
+    deals = with_accounts(ledger.postings, ledger.accounts, period, attributes)
+    deals = deals.where(F.col("debet_currency_rk") != F.col("credit_currency_rk"))
+    for leg in LEG_PREFIXES:
+        rate = F.when(is_rouble(f"{leg}currency_code"), 1).otherwise(F.col(f"{leg}quote"))
+        deals = (
+            join_rate(deals, daily_rates(ledger.rates, period), "oper_date", leg)
+            .withColumn(f"{leg}rate", rate)
+            .withColumn(f"{leg}rub", convert(F.col(f"{leg}amount"), F.col(f"{leg}rate")))
         )
-        for leg in LEG_PREFIXES
-    }
     debit, credit = F.col("debet_rub"), F.col("credit_rub")
-    is_off = (F.abs(credit - debit) > debit * F.lit(tolerance)) & (debit > 0) & (credit > 0)
+    is_off = (debit > 0) & (credit > 0) & (F.abs(credit - debit) > debit * F.lit(tolerance))
 
-    # As a condition of its own, the currency test would not keep Spark from converting every leg.
-    crosses = F.col("debet_currency_rk") != F.col("credit_currency_rk")
-    return (
-        with_prices(ledger.postings, ledger, ["currency_code"])
-        .withColumns(official_values)
-        .where(F.coalesce(crosses & is_off, F.lit(False)))
-        .select(
-            "oper_date",
-            *[leg + name for name in ("account_rk", "currency_rk", "rub") for leg in LEG_PREFIXES],
-            ratio(credit - debit, debit).alias("deviation"),
-        )
-    )
+    # The generator drops the other deals. A filter would repeat both conversions in each term.
+    deviation_if_off = F.explode(F.when(is_off, F.array(ratio(credit - debit, debit))))
+    shown = [leg + name for name in ("account_rk", "currency_rk", "rub") for leg in LEG_PREFIXES]
+    return deals.select("oper_date", *shown, deviation_if_off.alias("deviation"))

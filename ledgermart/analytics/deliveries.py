@@ -7,7 +7,7 @@ from ledgermart.functions.money import sum_or_zero
 from ledgermart.operators.conform import accepted_deliveries, conform
 from ledgermart.operators.sets import union_all
 from ledgermart.sources.feeds import Feed
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 
 def offending_values(quarantine: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Views of the versioned tables: accounts, exchange rates and the chart of accounts."""
+"""Views of the versioned tables: accounts, currencies, rates and the chart of accounts."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.functions.accounts import is_rouble
 from ledgermart.functions.dates import each_day, end_or_open
 from ledgermart.operators.ordering import before, so_far
 from ledgermart.operators.sets import union_all
@@ -16,7 +19,8 @@ from ledgermart.sources.ledger import Ledger
 def rate_calendar(ledger: Ledger, period: Period) -> DataFrame:
     """The rate that the marts use for every currency and day, and where it comes from."""
     currencies = ledger.rates.select("currency_rk").union(ledger.accounts.select("currency_rk"))
-    days = currencies.distinct().withColumn("on_date", each_day(F.lit(period.start), F.lit(period.end)))
+    every_day = each_day(F.lit(period.start), F.lit(period.end))
+    days = currencies.distinct().withColumn("on_date", every_day)
     status = (
         F.when(F.col("rate_date").isNull(), "missing")
         .when(F.col("quote").isNull(), "null_rate")
@@ -33,15 +37,16 @@ def rate_calendar(ledger: Ledger, period: Period) -> DataFrame:
 
 
 def chart_mapping(ledger: Ledger, period: Period) -> DataFrame:
-    """Each account of the period with its line in the chart, if any, and whether their sides differ."""
-    copied = ("chapter", "section_number", "ledger1_account", "ledger_account_name", "characteristic")
+    """Each account of the period with its line in the chart, and whether their sides differ."""
+    placing = ("chapter", "section_number", "ledger1_account", "ledger_account_name")
     side_differs = F.coalesce(F.col("chart.characteristic") != F.col("char_type"), F.lit(False))
     return join_chart(accounts_in(ledger.accounts, [period]), ledger.chart, [period]).select(
         "account_rk",
         "ledger_account",
         "char_type",
         F.col("chart").isNotNull().alias("matched"),
-        *[f"chart.{name}" for name in copied],
+        *[f"chart.{name}" for name in placing],
+        "chart.characteristic",
         side_differs.alias("side_differs"),
     )
 
@@ -89,3 +94,29 @@ def account_timeline(accounts: DataFrame) -> DataFrame:
         .agg(F.max("valid_to").alias("valid_to"))
         .select("account_rk", "valid_from", "valid_to", *attributes)
     )
+
+
+def currency_code_conflicts(accounts: DataFrame, currencies: DataFrame, on_date: date) -> DataFrame:
+    """The accounts in force on a day whose code is not the one listed for their currency.
+
+    The rouble's two codes count as one. The `issue` is `not_listed` if the currency has no code
+    that day, `wrong_report_column` if just one of the two codes is the rouble's, so that the
+    trial balance puts the account on the wrong side of its currency split, else `other_code`.
+    """
+    in_force = F.lit(on_date).between(F.col(VERSION_START), end_or_open(VERSION_END))
+    listed = (
+        currencies.where(in_force)
+        .groupBy("currency_rk")
+        .agg(F.max_by("currency_code", VERSION_START).alias("listed_code"))
+    )
+    issue = (
+        F.when(F.col("listed_code").isNull(), "not_listed")
+        .when(is_rouble() != is_rouble("listed_code"), "wrong_report_column")
+        .when(~is_rouble() & (F.col("currency_code") != F.col("listed_code")), "other_code")
+    )
+    return (
+        account_spans(accounts, ["currency_rk", "currency_code"], Period.day(on_date))
+        .join(listed, "currency_rk", "left")
+        .select("account_rk", "currency_rk", "currency_code", "listed_code", issue.alias("issue"))
+        .where(F.col("issue").isNotNull())
+    )

@@ -11,7 +11,7 @@ from ledgermart.functions.money import TOTAL, or_zero, ratio, sum_or_zero
 from ledgermart.operators.ordering import running_totals
 from ledgermart.operators.turnover import account_turnover, with_prices
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 
 def correspondence_matrix(ledger: Ledger) -> DataFrame:
@@ -53,12 +53,12 @@ def counterparty_netting(ledger: Ledger) -> DataFrame:
 
 
 def top_accounts(ledger: Ledger, places: int = 10) -> DataFrame:
-    """Per month and ledger account: the accounts with the most rouble turnover, and their share."""
-    group = F.struct(month_start("on_date"), ledger_account().alias("ledger_account")).alias("group")
+    """Per month and ledger account: the accounts with most rouble turnover, and their share."""
+    group = F.struct(month_start("on_date"), ledger_account().alias("ledger_account"))
     both_sides = F.col("debet_amount_rub") + F.col("credit_amount_rub")
     sums = (
         account_turnover(ledger, ledger.posting_days(), ["account_number"])
-        .groupBy(group, "account_rk")
+        .groupBy(group.alias("group"), "account_rk")
         .agg(F.sum(both_sides).cast(TOTAL).alias("turnover_rub"))
         .where(F.col("turnover_rub") > 0)
         .transform(materialize)
@@ -119,14 +119,16 @@ def monetary_unit_sample(
         return F.when(amount >= F.lit(first_point), further + 1).otherwise(0)
 
     debit, cumulative = F.col("debet_amount_rub"), F.col("cumulative_rub")
+    past_first_point = cumulative - F.lit(first_point)
     return (
         running_totals(_debit_days(ledger), [], ["on_date", "account_rk"], cumulative_rub=debit)
+        .where((past_first_point >= 0) & (past_first_point % F.lit(interval) < debit))
         .withColumn("hits", points_up_to(cumulative) - points_up_to(cumulative - debit))
-        .where(F.col("hits") > 0)
         .withColumn("cumulative_rub", cumulative.cast(TOTAL))
     )
 
 
 def _debit_days(ledger: Ledger) -> DataFrame:
     turnover = account_turnover(ledger, ledger.posting_days())
-    return turnover.select("on_date", "account_rk", "debet_amount_rub").where("debet_amount_rub > 0")
+    debited = turnover.where(F.col("debet_amount_rub") > 0)
+    return debited.select("on_date", "account_rk", "debet_amount_rub")

@@ -13,7 +13,7 @@ from ledgermart.operators.turnover import native_turnover
 from ledgermart.operators.validity import account_spans, join_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 # A ledger account's own weekly rhythm counts half once a weekday has this many legs.
 _RHYTHM_PRIOR_LEGS = 1000
@@ -32,16 +32,17 @@ def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFr
     Only postings of `training` go into it.
     """
     whole = Period(training.start, horizon.end)
-    turnover = native_turnover(ledger.postings.where(whole.holds("oper_date")))
+    spans = account_spans(ledger.accounts, ["account_number"], whole)
     legs = materialize(
-        join_span(turnover, account_spans(ledger.accounts, ["account_number"], whole), "on_date", how="inner")
+        join_span(native_turnover(ledger.postings_in(whole)), spans, how="inner")
         .groupBy(ledger_account().alias("ledger_account"), "on_date")
         .agg(F.sum("legs").alias("legs"))
     )
     is_training = training.holds("on_date")
     daily_totals = dict(legs.where(is_training).groupBy("on_date").sum("legs").collect())
     expected = _fit_calendar(daily_totals, training.days(), horizon.days())
-    calendar = [F.struct(F.lit(day), F.lit(float(n))) for day, n in (daily_totals | expected).items()]
+    bank_legs = daily_totals | expected
+    calendar = [F.struct(F.lit(day), F.lit(float(total))) for day, total in bank_legs.items()]
 
     days = (
         legs.where(is_training)
@@ -52,7 +53,8 @@ def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFr
     )
     share = F.col("training_legs") / sum(daily_totals.values())
     weekday = Window.partitionBy("ledger_account", F.weekday("on_date"))
-    own, bank = (or_zero(F.sum(F.when(is_training, F.col(c))).over(weekday)) for c in ("legs", "bank_legs"))
+    own = or_zero(F.sum(F.when(is_training, F.col("legs"))).over(weekday))
+    bank = or_zero(F.sum(F.when(is_training, F.col("bank_legs"))).over(weekday))
     leaning = (own + _RHYTHM_PRIOR_LEGS) / (share * bank + _RHYTHM_PRIOR_LEGS)
     return days.select(
         "ledger_account",

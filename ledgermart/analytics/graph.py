@@ -1,8 +1,8 @@
 """Accounts as a graph, with postings leading from the debited account to the credited one.
 
 Postings are reduced to distinct links first. Each iteration's result is written to shared
-storage, which keeps plans short, survives lost executors, and lets adaptive execution split a
-hub's links over many tasks.
+storage, which keeps plans short and survives lost executors. A hub's links are split over many
+tasks in every join.
 """
 
 from itertools import count
@@ -11,29 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import sum_or_zero
-from ledgermart.sources.storage import materialize, materialize_with_totals
+from ledgermart.operators.skew import skewed_join
+from ledgermart.sources.scratch import materialize, materialize_with_totals
 
 _LINKS_PER_SHARD = 100_000
 
 
 def account_clusters(postings: DataFrame) -> DataFrame:
     """Each account with its cluster: the accounts that chains of postings connect it to."""
-    low, high = F.least("payer", "payee"), F.greatest("payer", "payee")
-    pairs = materialize(_links(postings).groupBy(low.alias("payer"), high.alias("payee")).count())
+    pairs = materialize(_undirected(_links(postings)).groupBy("payer", "payee").count())
     accounts = (
         _both_ends(pairs)
         .groupBy("account_rk")
         .agg(sum_or_zero(F.when(F.col("pays"), F.col("count"))).alias("postings"))
     )
-    members = materialize(
-        _relabel(accounts.withColumn("label", F.col("account_rk")), "label", _component_labels(pairs))
-    )
+    members = materialize(accounts.join(_component_labels(pairs), "account_rk"))
     clusters = members.groupBy("label").agg(
         F.min("account_rk").alias("cluster_id"),
         F.count("*").alias("cluster_accounts"),
         F.sum("postings").alias("cluster_postings"),
     )
-    return members.select("account_rk", "label").join(materialize(clusters), "label").drop("label")
+    return skewed_join(members.drop("postings"), materialize(clusters), ["label"]).drop("label")
 
 
 def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -43,19 +41,22 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     links = _links(postings).where(F.col("payer") != F.col("payee"))
     links = materialize(links.groupBy("payer", "payee").count())
-    accounts = _both_ends(links).groupBy("account_rk").agg(
+    by_account = _both_ends(links).groupBy("account_rk")
+    accounts = by_account.agg(
         F.sum(F.when(F.col("pays"), F.col("count"))).alias("paid"),
         F.ceil(F.count_if("pays") / _LINKS_PER_SHARD).alias("shards"),
     )
     pays_nobody = F.col("paid").isNull()
-    accounts, (total, dead_ends) = materialize_with_totals(accounts, F.count("*"), F.count_if(pays_nobody))
+    accounts, (total, dead_ends) = materialize_with_totals(
+        accounts, F.count("*"), F.count_if(pays_nobody)
+    )
     even_share = 1 / max(total, 1)
 
     # Links are partitioned once and stay in place; only scores move. A hub's links are spread
     # over several shards, each of which gets a copy of the hub's score.
     shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
     links = (
-        links.join(shards, "payer")
+        skewed_join(links, shards, ["payer"])
         .select("payer", "payee", "count", F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
         .repartition("payer", "shard")
         .sortWithinPartitions("payer", "shard")
@@ -83,7 +84,8 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
                     (floor + damping * sum_or_zero("received")).alias("score"),
                 )
             )
-            scores, (stranded,) = materialize_with_totals(scores, sum_or_zero(F.when(pays_nobody, F.col("score"))))
+            unspent = sum_or_zero(F.when(pays_nobody, F.col("score")))
+            scores, (stranded,) = materialize_with_totals(scores, unspent)
     finally:
         links.unpersist()
     return scores.select("account_rk", "score")
@@ -95,10 +97,9 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     Money moves on only through postings of the same or a later day. Step n finds the earliest
     arrivals over at most n postings, and follows just the accounts whose arrival it improved.
     """
-    moves = _links(postings.where(F.col("debet_amount") > 0)).distinct()
-    registered = accounts.select("account_rk")
-    moves = materialize(moves.join(registered, F.col("payee") == F.col("account_rk"), "semi"))
-    onward = moves.join(registered, F.col("payer") == F.col("account_rk"), "anti")
+    moves = materialize(_links(postings.where(F.col("debet_amount") > 0)).distinct())
+    registered = materialize(accounts.select("account_rk").distinct())
+    onward = skewed_join(moves, registered.toDF("payer"), ["payer"], "anti")
     reached = moves.sparkSession.createDataFrame(
         [], "account_rk bigint, first_reached_on date, min_hops bigint"
     ).limit(0)
@@ -118,9 +119,10 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         merged, (improved,) = materialize_with_totals(merged, F.count_if("improved"))
         reached = merged.drop("improved")
         if not improved:
-            return reached
-        follows = (F.col("payer") == F.col("account_rk")) & (F.col("oper_date") >= F.col("first_reached_on"))
-        onward = moves.join(merged.where("improved"), follows, "semi")
+            return reached.join(registered, "account_rk", "semi")
+        frontier = merged.where("improved").select("account_rk", "first_reached_on")
+        in_time = F.col("oper_date") >= F.col("since")
+        onward = skewed_join(moves, frontier.toDF("payer", "since"), ["payer"], "semi", in_time)
 
 
 def circular_flows(postings: DataFrame) -> DataFrame:
@@ -130,9 +132,9 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     connected ones. A hub thus never pairs up its payers with its payees.
     """
     used = _links(postings.where(F.col("debet_amount") > 0)).where(F.col("payer") != F.col("payee"))
-    steps = materialize(used.groupBy("oper_date", "payer", "payee").count())
+    steps = links = materialize(used.groupBy("oper_date", "payer", "payee").count())
     degrees = materialize(
-        _both_ends(steps)
+        _both_ends(links)
         .groupBy("oper_date", "account_rk")
         .agg(F.count("*").alias("degree"), (F.min("pays") != F.max("pays")).alias("passes_on"))
         .where("passes_on")
@@ -140,18 +142,16 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     for end in ("payer", "payee"):
         standing = F.struct("degree", "account_rk").alias(f"{end}_standing")
         ends = degrees.select("oper_date", F.col("account_rk").alias(end), standing)
-        steps = steps.join(ends, ["oper_date", end])
+        steps = skewed_join(steps, ends, ["oper_date", end], keys_from=links)
     rises = (F.col("payer_standing") < F.col("payee_standing")).alias("rises")
     steps = materialize(steps.select("oper_date", "payer", "payee", "count", rises))
 
     def leg(rows: DataFrame, payer: str, payee: str) -> DataFrame:
         return rows.drop("rises").toDF("oper_date", payer, payee, f"from_{payer}")
 
-    circles = (
-        leg(steps.where("rises"), "x", "y")
-        .join(leg(steps.where("not rises"), "z", "x"), ["oper_date", "x"])
-        .join(leg(steps, "y", "z"), ["oper_date", "y", "z"])
-    )
+    outward, homeward = leg(steps.where("rises"), "x", "y"), leg(steps.where("not rises"), "z", "x")
+    corners = outward.join(homeward, ["oper_date", "x"])
+    circles = skewed_join(corners, leg(steps, "y", "z"), ["oper_date", "y", "z"])
     twice_around = F.array("x", "y", "z", "x", "y")
     smallest_at = F.array_position(twice_around, F.least("x", "y", "z")).cast("int") - 1
     counts = [F.col(f"from_{name}") for name in "xyz"]
@@ -181,24 +181,24 @@ def _component_labels(links: DataFrame) -> DataFrame:
             .agg(F.min_by("leader", F.xxhash64(seed, "leader")).alias("label"))
         )
         merges.append(merge)
-        contracted = (
-            _relabel(_relabel(links, "payer", merge), "payee", merge)
-            .where(F.col("payer") != F.col("payee"))
-            .select(F.least("payer", "payee").alias("payer"), F.greatest("payer", "payee").alias("payee"))
-        )
-        links, (links_left,) = materialize_with_totals(contracted.distinct(), F.count("*"))
+        contracted = _undirected(_relabel(links, ["payer", "payee"], merge))
+        contracted = contracted.where(F.col("payer") != F.col("payee")).distinct()
+        links, (links_left,) = materialize_with_totals(contracted, F.count("*"))
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
+        labels = materialize(_relabel(merge, ["label"], labels))
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the accounts in `column` by their labels, where they have one."""
-    lookup = labels.select(F.col("account_rk").alias(column), F.col("label").alias("new_label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("new_label", column))
-    return relabelled.select(rows.columns)
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
+    """Replace the accounts in `columns` by their labels, where they have one."""
+    relabelled = rows
+    for column in columns:
+        lookup = labels.select("account_rk", "label").toDF(column, "new_label")
+        joined = skewed_join(relabelled, lookup, [column], "left", keys_from=rows)
+        relabelled = joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    return relabelled
 
 
 def _links(postings: DataFrame) -> DataFrame:
@@ -206,6 +206,11 @@ def _links(postings: DataFrame) -> DataFrame:
     return ends.toDF("oper_date", "payer", "payee")
 
 
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = ["payer", "payee"]
+    return links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+
+
 def _both_ends(links: DataFrame) -> DataFrame:
     """Each link once for each of its two accounts, with `pays` true for the payer."""
     ends = [

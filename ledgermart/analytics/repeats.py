@@ -1,16 +1,20 @@
 """Postings that repeat or undo each other.
 
+Most postings have no match, and are ruled out by a 64-bit fingerprint, which is far cheaper to
+shuffle than a posting. The rest are compared exactly, so a chance collision changes nothing.
 Copies are counted before anything is sorted, so a posting that comes a billion times costs no
 more than a few rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import microseconds_between, start_of
 from ledgermart.functions.money import TOTAL, or_zero
 from ledgermart.operators.ordering import number_range, so_far
+from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.feeds import ARRIVED_POSTINGS, POSTINGS
+from ledgermart.sources.scratch import materialize
 
 _CLASS = ["low_account_rk", "high_account_rk", "low_amount", "high_amount"]
 
@@ -19,7 +23,8 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
     """Postings that occur more than once, and the debit turnover that the extra copies add."""
     extra_copies = (F.col("copies") - 1).cast("decimal(14,0)")
     return (
-        postings.groupBy(POSTINGS.columns)
+        _candidates(postings, POSTINGS.columns, F.count("*") > 1)
+        .groupBy(POSTINGS.columns)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("received_at").alias("arrivals"),
@@ -32,36 +37,30 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
 
 
 def match_reversals(postings: DataFrame) -> DataFrame:
-    """Pair postings one to one, oldest first, with the mirrored postings that undo them."""
-    debited, credited = F.col("debet_account_rk"), F.col("credit_account_rk")
-    debit, credit = F.col("debet_amount"), F.col("credit_amount")
-    low_debited = debited < credited
-    days = (
-        postings.where((debited != credited) & (debit > 0) & (credit > 0))
-        .groupBy(
-            F.least(debited, credited).alias("low_account_rk"),
-            F.greatest(debited, credited).alias("high_account_rk"),
-            F.when(low_debited, debit).otherwise(credit).alias("low_amount"),
-            F.when(low_debited, credit).otherwise(debit).alias("high_amount"),
-            low_debited.alias("low_debited"),
-            "oper_date",
-        )
-        .count()
-    )
-    in_direction = so_far(Window.partitionBy(_CLASS).orderBy("oper_date"))
+    """Pair postings one to one, oldest first, with the mirrored postings that undo them.
+
+    Postings between the same accounts with the same amounts form a *class* with two directions.
+    Each direction is numbered by date, and equal numbers make a pair.
+    """
     direction, count = F.col("low_debited"), F.col("count")
-    last_no = F.when(direction, F.sum(F.when(direction, count)).over(in_direction)).otherwise(
-        F.sum(F.when(~direction, count)).over(in_direction)
-    )
+    mirrored = _candidates(_classified(postings), _CLASS, F.min(direction) != F.max(direction))
+    days = mirrored.groupBy(*_CLASS, direction, "oper_date").count()
+    by_date = so_far(Window.partitionBy(_CLASS).orderBy("oper_date"))
+    debits, credits = (F.sum(F.when(way, count)).over(by_date) for way in (direction, ~direction))
+    days = days.withColumn("last_no", F.when(direction, debits).otherwise(credits))
 
     # Each day holds a range of its direction's numbers. Going through the ranges' ends from the
     # top, all pairs between two neighbouring ends have the same two dates.
     from_the_top = Window.partitionBy(_CLASS).orderBy(F.desc("last_no"), direction)
-    stretches = days.withColumn("last_no", last_no).withColumns(
+
+    def date_of(way: Column) -> Column:
+        return F.min(F.when(way, F.col("oper_date"))).over(so_far(from_the_top))
+
+    stretches = days.withColumns(
         {
             "first_no": or_zero(F.lead("last_no").over(from_the_top)) + 1,
-            "low_debited_on": F.min(F.when(direction, F.col("oper_date"))).over(so_far(from_the_top)),
-            "low_credited_on": F.min(F.when(~direction, F.col("oper_date"))).over(so_far(from_the_top)),
+            "low_debited_on": date_of(direction),
+            "low_credited_on": date_of(~direction),
         }
     )
     days_apart = F.abs(F.datediff("low_debited_on", "low_credited_on")).cast("bigint")
@@ -72,7 +71,7 @@ def match_reversals(postings: DataFrame) -> DataFrame:
 
 
 def count_arrivals(postings: DataFrame) -> DataFrame:
-    """One row per posting and instant of arrival, with the number of `copies` that arrived then."""
+    """One row per posting and instant of arrival, with the `copies` that arrived then."""
     return postings.groupBy(ARRIVED_POSTINGS.columns).agg(F.count("*").alias("copies"))
 
 
@@ -107,3 +106,24 @@ def repeat_alerts(arrivals: DataFrame, within_seconds: int = 3600) -> DataFrame:
     gap = F.when(F.col("copy") == 1, F.col("gap_us")).otherwise(0)
     copies = number_range(alerted, "first_alert", "copies", "copy")
     return copies.select(*ARRIVED_POSTINGS.columns, gap.alias("gap_us"))
+
+
+def _classified(postings: DataFrame) -> DataFrame:
+    debited, credited = F.col("debet_account_rk"), F.col("credit_account_rk")
+    debit, credit = F.col("debet_amount"), F.col("credit_amount")
+    low_debited = debited < credited
+    return postings.where((debited != credited) & (debit > 0) & (credit > 0)).select(
+        F.least(debited, credited).alias("low_account_rk"),
+        F.greatest(debited, credited).alias("high_account_rk"),
+        F.when(low_debited, debit).otherwise(credit).alias("low_amount"),
+        F.when(low_debited, credit).otherwise(debit).alias("high_amount"),
+        low_debited.alias("low_debited"),
+        "oper_date",
+    )
+
+
+def _candidates(rows: DataFrame, key: list[str], has_match: Column) -> DataFrame:
+    """The rows whose fingerprint of `key` meets the aggregate condition `has_match`."""
+    rows = rows.withColumn("fingerprint", F.xxhash64(*key))
+    matching = rows.groupBy("fingerprint").agg(has_match.alias("has_match")).where("has_match")
+    return skewed_join(rows, materialize(matching.drop("has_match")), ["fingerprint"], "semi")

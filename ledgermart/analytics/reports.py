@@ -1,13 +1,19 @@
-"""Subtotals of trial balances, and checks of their arithmetic."""
+"""Subtotals of trial balances, bridges between their months, and checks of their arithmetic."""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import side_sign, signed
-from ledgermart.functions.money import TOTAL, or_zero
-from ledgermart.sources.storage import materialize
+from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
+from ledgermart.operators.balances import condensed_balances
+from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.trial_balance import accounts_in
+from ledgermart.operators.validity import join_span
+from ledgermart.periods import Period
+from ledgermart.sources.ledger import Ledger
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import REPORT_AMOUNTS, REPORT_MEASURES
 
 # The levels of the rollup, by the number of columns that each sums over.
@@ -30,6 +36,51 @@ def rollup_report(report: DataFrame) -> DataFrame:
     )
 
 
+def bridge_months(ledger: Ledger, period: Period) -> DataFrame:
+    """From each report line's closing total to its opening total of the next month.
+
+    Every month picks its own account versions, so balances join and leave lines between two
+    reports: `closed_with + opened + moved_in - moved_out - closed = opens_with`. Only lines that
+    such `accounts` touch are returned. The period must span at least two months.
+    """
+    months = period.months()
+    if len(months) < 2:
+        raise ValueError("a bridge needs at least two months")
+
+    def lines_of(chosen: list[Period], boundary: Column, name: str) -> DataFrame:
+        line = F.struct("ledger_account", F.col("char_type").alias("characteristic"))
+        accounts = accounts_in(ledger.accounts, chosen)
+        return accounts.select("account_rk", boundary.alias("on_date"), line.alias(name))
+
+    earlier = lines_of(months[:-1], F.col("to_date"), "earlier")
+    later = lines_of(months[1:], F.date_sub("from_date", 1), "later")
+    runs = condensed_balances(ledger, period, [month.end for month in months])
+    carried = join_span(earlier.join(later, ["account_rk", "on_date"], "full"), runs)
+
+    leaves, enters = (F.col("line").eqNullSafe(F.col(name)) for name in ("earlier", "later"))
+    parts = {
+        "closed_with": leaves,
+        "opened": F.col("earlier").isNull(),
+        "moved_in": ~leaves & F.col("earlier").isNotNull(),
+        "moved_out": ~enters & F.col("later").isNotNull(),
+        "closed": F.col("later").isNull(),
+        "opens_with": enters,
+    }
+    sums = [
+        sum_or_zero(F.when(applies, F.col("balance_out_rub"))).cast(TOTAL).alias(name)
+        for name, applies in parts.items()
+    ]
+    own_lines = F.array_distinct(F.array("earlier", "later"))
+    return (
+        carried.withColumn("line", F.explode(own_lines))
+        .where(F.col("line").isNotNull())
+        .select("*", "line.*", F.date_add("on_date", 1).alias("month_start"))
+        .groupBy("month_start", "ledger_account", "characteristic")
+        .agg(F.count_if(leaves != enters).alias("accounts"), *sums)
+        .where(F.col("accounts") > 0)
+    )
+
+
 def check_reports(records: DataFrame, tolerance: Decimal = Decimal("0.000001")) -> DataFrame:
     """The checks that records of imported report files fail by more than `tolerance`.
 
@@ -52,7 +103,7 @@ def check_reports(records: DataFrame, tolerance: Decimal = Decimal("0.000001"))
     }
     record = ["file_name", "from_date", "ledger_account", "characteristic"]
     return (
-        records.join(materialize(carried), [*line, "from_date"], "left")
+        skewed_join(records, materialize(carried), [*line, "from_date"], "left")
         .withColumns({name: difference.cast(TOTAL) for name, difference in differences.items()})
         .unpivot(record, list(differences), "check_name", "difference")
         .where(F.abs("difference") > F.lit(tolerance))

@@ -23,11 +23,12 @@ def active_accounts(ledger: Ledger, trailing_days: int = 30) -> DataFrame:
 
     The trailing estimate merges daily sketches; postings are not read again for it.
     """
-    spans = account_spans(ledger.accounts, ["account_number"])
+    spans = account_spans(ledger.accounts, ["account_number"], ledger.posting_days())
+    sketch = F.hll_sketch_agg("account_rk", _REGISTER_BITS)
     days = (
-        join_span(native_turnover(ledger.postings), spans, "on_date")
+        join_span(native_turnover(ledger.postings), spans)
         .groupBy(ledger_account().alias("ledger_account"), "on_date")
-        .agg(F.sum("legs").alias("legs"), F.hll_sketch_agg("account_rk", _REGISTER_BITS).alias("sketch"))
+        .agg(F.sum("legs").alias("legs"), sketch.alias("sketch"))
         .withColumn("accounts", _estimate(F.col("sketch")))
     )
     same_day = F.col("age") == 0
@@ -45,13 +46,15 @@ def active_accounts(ledger: Ledger, trailing_days: int = 30) -> DataFrame:
 
 def amount_quantiles(ledger: Ledger, rank_error: float = 0.0005) -> DataFrame:
     """Per month and currency: the median, 90th and 99th percentile of the native debit amount."""
-    postings = ledger.postings.where(F.col("debet_amount").isNotNull())
-    postings = with_accounts(postings, ledger.accounts, ledger.posting_days(), ["currency_rk"], ["debet_"])
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     amount = F.col("debet_amount").cast("double")
     quantiles = F.percentile_approx(amount, list(levels.values()), math.ceil(1 / rank_error))
-    return postings.groupBy(month_start("oper_date"), F.col("debet_currency_rk").alias("currency_rk")).agg(
-        F.count("*").alias("postings"), *[quantiles[i].alias(name) for i, name in enumerate(levels)]
+    estimates = [quantiles[index].alias(name) for index, name in enumerate(levels)]
+    postings = ledger.postings.where(F.col("debet_amount").isNotNull())
+    return (
+        with_accounts(postings, ledger.accounts, ledger.posting_days(), ["currency_rk"], ["debet_"])
+        .groupBy(month_start("oper_date"), F.col("debet_currency_rk").alias("currency_rk"))
+        .agg(F.count("*").alias("postings"), *estimates)
     )
 
 
@@ -62,17 +65,17 @@ def busiest_accounts(postings: DataFrame, min_share: float = 0.002) -> DataFrame
     quarter of `min_share`, so accounts just below the line may appear too.
     """
     wanted, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketches = (
+    of_legs = F.expr(f"approx_top_k_accumulate(account_rk, {tracked})")
+    of_sketches = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {wanted})"))
+    return (
         posting_legs(postings)
-        .select(month_start("oper_date"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"), "account_rk")
-        .groupBy("month_start", "part")
-        .agg(F.count("*").alias("legs"), F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) as sketch"))
+        .withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(month_start("oper_date"), "part")
+        .agg(F.count("*").alias("legs"), of_legs.alias("sketch"))
         .groupBy("month_start")
-        .agg(F.sum("legs").alias("month_legs"), F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
-    )
-    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {wanted})")).alias("account_rk", "legs_estimate")
-    return (
-        sketches.select("month_start", "month_legs", leaders)
+        .agg(F.sum("legs").alias("month_legs"), of_sketches.alias("sketch"))
+        .select("month_start", "month_legs", leaders.alias("account_rk", "legs_estimate"))
         .where(F.col("legs_estimate") / F.col("month_legs") >= min_share)
         .select("month_start", "account_rk", "month_legs", "legs_estimate")
     )

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import signed
-from ledgermart.functions.money import MONEY, or_zero
-from ledgermart.operators.balances import side_spans
-from ledgermart.operators.ordering import running_totals
+from ledgermart.functions.money import MONEY, SUBTOTAL
+from ledgermart.operators.balances import condense, native_balances, net_debit, side_spans
+from ledgermart.operators.ordering import running_totals, so_far
+from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.trial_balance import figures_from_ledger
-from ledgermart.operators.turnover import DEBIT, posting_legs, with_prices
-from ledgermart.operators.validity import join_span
+from ledgermart.operators.turnover import DEBIT, native_turnover, posting_legs, with_prices
+from ledgermart.operators.validity import within_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 
 def enriched_legs(ledger: Ledger) -> DataFrame:
@@ -36,45 +37,34 @@ def turnover_sheet(ledger: Ledger, months: Period) -> DataFrame:
 
 def account_statements(ledger: Ledger, period: Period) -> DataFrame:
     """Every known account's legs in booking order, each with the native balance after it."""
-    net_debit = F.when(F.col("leg") == DEBIT, F.col("amount")).otherwise(-F.col("amount"))
-    change = signed(net_debit, F.col("sign"))
-    legs = posting_legs(ledger.postings.where(period.holds("oper_date")))
-
-    sides = side_spans(ledger.accounts, period).drop("currency_rk")
-    last_era = F.max("era").over(Window.partitionBy("account_rk"))
-    wiped_sides = sides.withColumn("wiped", F.col("era") < last_era).where("wiped")
-    wiped = (
-        join_span(legs, materialize(wiped_sides), "oper_date", how="inner")
-        .groupBy("account_rk", (F.col("era") + 1).alias("era"))
-        .agg(F.sum(change).alias("wiped"))
-    )
-    spans = materialize(_with_base(sides, wiped, ledger.snapshots.where(F.col("on_date") == period.eve)))
-
     shown = ["oper_date", "leg", "other_account_rk", "amount"]
-    booked = join_span(legs, spans, "oper_date", how="inner")
-    lines = running_totals(
-        booked.select("account_rk", "received_at", "sign", "base", *shown),
-        group=["account_rk"],
-        order=["oper_date", "received_at", F.desc("leg"), "other_account_rk", F.asc_nulls_last("amount")],
-        line_no=F.lit(1),
-        moved=change,
-    )
-    balance = F.when(F.col("sign") != 0, F.col("base") + F.col("moved")).cast(MONEY)
+    legs = posting_legs(ledger.postings_in(period)).select("account_rk", "received_at", *shown)
+    debits_first, amount = F.desc("leg"), F.col("amount")
+    order = ["oper_date", "received_at", debits_first, "other_account_rk", amount.asc_nulls_last()]
+    debited = F.when(F.col("leg") == DEBIT, amount).otherwise(-amount)
+    lines = running_totals(legs, ["account_rk"], order, line_no=F.lit(1), debited=debited)
+
+    bases, covers = materialize(_statement_bases(ledger, period)), within_span("oper_date")
+    lines = skewed_join(lines, bases, ["account_rk"], condition=covers, keys_from=legs)
+    balance = (F.col("base") + signed(F.col("debited"), F.col("sign"))).cast(MONEY)
     return lines.select("account_rk", "line_no", *shown, balance.alias("balance_after"))
 
 
-def _with_base(sides: DataFrame, wiped: DataFrame, opening: DataFrame) -> DataFrame:
-    """Add `base`, which turns an account's running sum of legs into its balance.
+def _statement_bases(ledger: Ledger, period: Period) -> DataFrame:
+    """Per account and span, the `base` that turns its signed net debits so far into its balance.
 
-    At first that is the opening balance. Once an unknown side has wiped the balance, it is
-    instead what cancels all earlier legs.
+    That is the opening balance until the account changes sides, so only the turnover of the few
+    accounts that do is rolled forward.
     """
-    wiped_so_far = F.sum("wiped").over(Window.partitionBy("account_rk").orderBy("era"))
-    base = F.when(F.col("era") == 0, F.col("balance_out")).otherwise(-F.col("wiped"))
-    return (
-        sides.unionByName(wiped, allowMissingColumns=True)
-        .withColumn("wiped", wiped_so_far.cast(wiped.schema["wiped"].dataType))
-        .where(F.col("sign").isNotNull())
-        .join(opening.select("account_rk", "balance_out"), "account_rk", "left")
-        .select("account_rk", "valid_from", "valid_to", "sign", or_zero(base).alias("base"))
+    changing = materialize(
+        side_spans(ledger.accounts, period)
+        .groupBy("account_rk")
+        .agg((F.min("sign") != F.max("sign")).alias("changes"))
+        .where("changes")
     )
+    turnover = native_turnover(ledger.postings_in(period)).join(changing, "account_rk", "semi")
+    runs = native_balances(ledger, period, condense(turnover, ledger.accounts, period))
+    history = so_far(Window.partitionBy("account_rk").orderBy("valid_from"))
+    debited = F.sum(net_debit()).over(history).cast(SUBTOTAL)
+    base = F.col("balance_out") - signed(debited, F.col("sign"))
+    return runs.select("account_rk", "valid_from", "valid_to", "sign", base.alias("base"))

@@ -1,6 +1,6 @@
 """The warehouse jobs as commands, for a person or a scheduler to run.
 
-A command exits with 1 if a file was refused or a delivery failed, after doing all other work.
+A batch command exits with 1 if a file was refused or a delivery failed, after all other work.
 """
 
 import sys
@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from ledgermart.periods import Period
 from ledgermart.plans import closing, setup
+from ledgermart.plans.analysing import ANALYSES, analyse
 from ledgermart.plans.full_run import run_warehouse
 from ledgermart.plans.landing import land_files
-from ledgermart.plans.loading import Outcome, landed_deliveries, load_detail
+from ledgermart.plans.loading import Outcome, load_landed
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import restate_month
 from ledgermart.session import start_session
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.catalog import Catalog
-from ledgermart.sources.feeds import FEEDS, REPORT_FILES
+from ledgermart.sources.feeds import FEEDS, POSTINGS, REPORT_FILES
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import REPORT_COPY
-from ledgermart.sources.text_files import read_feed_files, read_inbox
+from ledgermart.sources.text_files import read_feed_files, read_inbox, watch_feed_files
 from ledgermart.sources.warehouse import Warehouse
+from ledgermart.streaming.intake import posting_file_totals, take_in_posting_files
 
 # A command returns the number of files or deliveries that it turned down, if it can turn any down.
 Command = Callable[[Warehouse, Namespace], int | None]
@@ -56,8 +58,7 @@ def _land(warehouse: Warehouse, options: Namespace) -> int:
 def _load(warehouse: Warehouse, options: Namespace) -> int:
     """Load the raw layer into the detail layer."""
     feeds = [feed for feed in FEEDS if options.table in (None, feed.name)]
-    raw = [(feed, landed_deliveries(warehouse, feed)) for feed in feeds]
-    return _report_deliveries(load_detail(warehouse, raw))
+    return _report_deliveries(load_landed(warehouse, feeds))
 
 
 def _close(warehouse: Warehouse, options: Namespace) -> None:
@@ -66,7 +67,9 @@ def _close(warehouse: Warehouse, options: Namespace) -> None:
     if options.resume:
         closing.resume_close(warehouse, ledger, months, options.opening_date)
     else:
-        closing.close_months(warehouse, ledger, months, options.opening_date, options.days_per_write)
+        closing.close_months(
+            warehouse, ledger, months, options.opening_date, options.days_per_write
+        )
 
 
 def _close_day(warehouse: Warehouse, options: Namespace) -> None:
@@ -104,6 +107,23 @@ def _run(warehouse: Warehouse, options: Namespace) -> int:
     return _report_files(result.files, options) + _report_deliveries(result.deliveries)
 
 
+def _watch(warehouse: Warehouse, options: Namespace) -> None:
+    """Append the posting files that are new in a folder to a typed table, each exactly once."""
+    text = watch_feed_files(warehouse.spark, options.inbox, POSTINGS)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    take_in_posting_files(warehouse, text).trigger(**trigger).start().awaitTermination()
+    _show(posting_file_totals(warehouse).orderBy("status", "file_name"), options)
+
+
+def _analyse(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a report or check, and show its result or write it to a new Parquet folder."""
+    rows = analyse(warehouse, options.name, _months(options) if options.month else None)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows, options)
+
+
 def _log(warehouse: Warehouse, options: Namespace) -> None:
     """Show the latest steps in the audit log."""
     _show(read_log(warehouse).orderBy(F.desc("start_time"), "details"), options)
@@ -150,6 +170,15 @@ def _parser() -> ArgumentParser:
     run.add_argument("--inbox", required=True)
     run.add_argument("--export", required=True, help="the CSV file to write")
 
+    watch = add("watch", _watch)
+    watch.add_argument("inbox")
+    watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+
+    analysis = add("analyse", _analyse)
+    analysis.add_argument("name", choices=sorted(ANALYSES), metavar="NAME", help="%(choices)s")
+    analysis.add_argument("--month", type=_month, help="the first month, as YYYY-MM")
+    analysis.add_argument("--through", type=_month, help="the last month")
+    analysis.add_argument("--output", help="the folder to write")
     add("log", _log)
     add("sql", _sql).add_argument("query")
     return parser

@@ -43,8 +43,8 @@ def _quoted_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _quote(text: Column) -> Column:

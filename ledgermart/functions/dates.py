@@ -25,6 +25,11 @@ def each_day(first: Column | str, last: Column | str) -> Column:
     return F.explode(F.sequence(first, last))
 
 
+def day_literal(day: date) -> Column:
+    """A literal date. Unlike `lit`, this also takes years before 1000, which typos produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def zoneless(moment: datetime) -> Column:
     """A literal timestamp without a zone that shows the same clock time as `moment`."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
@@ -38,5 +43,5 @@ def microseconds_between(earlier: Column, later: Column) -> Column:
 def start_of(unit: Literal["hour", "minute"], moment: Column) -> Column:
     """A zoneless timestamp cut to the hour or minute. `date_trunc` would go through a zone."""
     minute = F.minute(moment) if unit == "minute" else F.lit(0)
-    day = moment.cast("date")
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(moment), minute, F.lit(0))
+    day, hour = moment.cast("date"), F.hour(moment)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, F.lit(0))

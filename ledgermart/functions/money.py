@@ -1,13 +1,15 @@
 """Exact decimal arithmetic.
 
 Spark gives up decimal places when a result's type would need more than 38 digits. Money is
-therefore kept as `MONEY` while it is computed with, and widened to `TOTAL` only for output.
+therefore kept as `MONEY`, or as `SUBTOTAL` where sums are added and subtracted further, and is
+widened to `TOTAL` only for output.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(23,8)"
+SUBTOTAL = "decimal(33,8)"
 TOTAL = "decimal(38,8)"
 
 _NARROW_RATE = "decimal(14,8)"

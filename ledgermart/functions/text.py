@@ -14,43 +14,41 @@ from ledgermart.functions.money import MONEY
 
 _INTEGER = "[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_YEAR = "((?!0000)[0-9]{4})"
-_MONTH_OR_DAY = "([0-9]{1,2})"
+_YEAR = "(?!0000)[0-9]{4}"
+_MONTH_OR_DAY = "[0-9]{1,2}"
 
-
-def _whole(form: str) -> str:
-    return rf"\A *{form} *\z"
+# A cast writes an exponent out in full, so it only gets those of up to five digits. Zero with any
+# exponent is 0, and so is an amount with a longer negative one.
+_AMOUNT = f"{_DECIMAL}(?:[eE][+-]?0*[0-9]{{1,5}})?"
+_VANISHING_AMOUNT = f"(?:(?=[-+0.]++[eE]){_DECIMAL}[eE]{_INTEGER}|{_DECIMAL}[eE]-0*+[0-9]{{6,}})"
 
 
 def read_integer(text: Column) -> Column:
     """An optional sign and digits that fit 64 bits."""
-    return F.when(text.rlike(_whole(_INTEGER)), text.try_cast("bigint"))
+    return F.when(_has_form(text, _INTEGER), text.try_cast("bigint"))
 
 
 def read_amount(text: Column) -> Column:
-    """A decimal number with an optional exponent, rounded half away from zero to 8 places.
-
-    Exponents far out of range are settled without the cast, which would expand them in full.
-    """
-    exponent = F.regexp_extract(text, f"[eE]({_INTEGER})", 1).try_cast("double")
-    reach = F.length(text) + 15
-    is_zero = ~text.rlike(r"\A[^eE]*[1-9]") | (exponent < -reach)
-    scaled = F.when(is_zero, F.lit(0).cast(MONEY)).when(exponent <= reach, text.try_cast(MONEY))
-    return F.when(text.rlike(_whole(_DECIMAL)), text.try_cast(MONEY)).when(
-        text.rlike(_whole(f"{_DECIMAL}[eE]{_INTEGER}")), scaled
+    """A decimal number with an optional exponent, rounded half away from zero to 8 places."""
+    return F.coalesce(
+        F.when(_has_form(text, _AMOUNT), text.try_cast(MONEY)),
+        F.when(_has_form(text, _VANISHING_AMOUNT), F.lit(0).cast(MONEY)),
     )
 
 
 def read_year_first_date(text: Column) -> Column:
     """A real day written year-month-day; month and day may be unpadded."""
-    form = _whole(f"{_YEAR}-{_MONTH_OR_DAY}-{_MONTH_OR_DAY}")
-    return F.when(text.rlike(form), text.try_cast("date"))
+    form = f"{_YEAR}-{_MONTH_OR_DAY}-{_MONTH_OR_DAY}"
+    return F.when(_has_form(text, form), text.try_cast("date"))
 
 
 def read_day_first_date(text: Column, separator: str) -> Column:
     """A real day written day, month, year with `separator` between them."""
-    form = _whole(re.escape(separator).join([_MONTH_OR_DAY, _MONTH_OR_DAY, _YEAR]))
-    return F.when(text.rlike(form), F.regexp_replace(text, form, "$3-$2-$1").try_cast("date"))
+    form = re.escape(separator).join([_MONTH_OR_DAY, _MONTH_OR_DAY, _YEAR])
+    day = F.trim(F.substring_index(text, separator, 1))
+    month = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    year = F.trim(F.substring_index(text, separator, -1))
+    return F.when(_has_form(text, form), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -66,3 +64,7 @@ def trim_to_null(text: Column) -> Column:
 def capitals_only(text: Column) -> Column:
     """The Latin capitals in the text, or null if there are none."""
     return empty_to_null(F.regexp_replace(text, "[^A-Z]", ""))
+
+
+def _has_form(text: Column, form: str) -> Column:
+    return text.rlike(rf"\A *+{form} *+\z")

@@ -8,16 +8,17 @@ moves on days with postings or a new account version, so it is computed over jus
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import side_sign, signed
 from ledgermart.functions.dates import each_day
-from ledgermart.functions.money import MONEY, convert, or_zero
+from ledgermart.functions.money import MONEY, SUBTOTAL, convert, or_zero
 from ledgermart.operators.ordering import so_far
 from ledgermart.operators.sets import union_all
+from ledgermart.operators.skew import join_on
 from ledgermart.operators.turnover import account_turnover, native_turnover
-from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate, join_span
+from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate, within_span
 from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import BALANCE, TURNOVER
@@ -25,8 +26,8 @@ from ledgermart.sources.tables import BALANCE, TURNOVER
 
 def opening_balance(ledger: Ledger, on_date: date) -> DataFrame:
     """The balances reported for `on_date`, converted at the rate of each row's own currency."""
-    snapshot = ledger.snapshots.where(F.col("on_date") == on_date)
-    priced = join_rate(snapshot, daily_rates(ledger.rates, Period.day(on_date)), "on_date")
+    rates = daily_rates(ledger.rates, Period.day(on_date))
+    priced = join_rate(ledger.snapshot(on_date), rates, "on_date")
     in_roubles = convert(F.col("balance_out"), F.col("rate"))
     return priced.withColumn("balance_out_rub", in_roubles).select(BALANCE.columns)
 
@@ -39,16 +40,18 @@ def side_spans(accounts: DataFrame, period: Period) -> DataFrame:
     """
     history = Window.partitionBy("account_rk").orderBy(VERSION_START)
     own_start = F.when(F.row_number().over(history) > 1, F.col(VERSION_START))
-    own_end = F.date_sub(F.lead(VERSION_START).over(history), 1)
-    spans = accounts.withColumns(
-        {
-            "valid_from": F.greatest(own_start, F.lit(period.start)),
-            "valid_to": F.least(own_end, F.lit(period.end)),
-            "sign": side_sign(),
-        }
-    ).where(F.col("valid_from") <= F.col("valid_to"))
-    era = F.count_if(F.col("sign") == 0).over(so_far(history))
-    return spans.select("account_rk", "valid_from", "valid_to", "sign", "currency_rk", era.alias("era"))
+    first, last = period.clip(own_start, F.date_sub(F.lead(VERSION_START).over(history), 1))
+    return (
+        accounts.withColumns({"valid_from": first, "valid_to": last, "sign": side_sign()})
+        .where(F.col("valid_from") <= F.col("valid_to"))
+        .withColumn("era", F.count_if(F.col("sign") == 0).over(so_far(history)))
+        .select("account_rk", "valid_from", "valid_to", "sign", "currency_rk", "era")
+    )
+
+
+def net_debit(suffix: str = "") -> Column:
+    """Debit turnover less credit turnover, with nulls as 0."""
+    return or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
 
 
 def balance_runs(
@@ -58,7 +61,7 @@ def balance_runs(
     period: Period,
     suffixes: Sequence[str] = ("", "_rub"),
 ) -> DataFrame:
-    """For every known account, runs `valid_from`..`valid_to` that cover the period.
+    """For every account in `accounts`, runs `valid_from`..`valid_to` that cover the period.
 
     `opening` holds the balances of the period's eve, and `turnover` the period's daily rows.
     Missing and null terms count as 0. Each run has its `sign` and `currency_rk`, the turnover
@@ -66,56 +69,44 @@ def balance_runs(
     for an unknown side). Each balance is rolled forward from the amounts with the same suffix,
     so rouble balances stay at historical rates.
     """
-    # Within a day the side comes first, then the opening balance, then the turnover.
-    sides = side_spans(accounts, period).drop("valid_to").withColumn("step", F.lit(1))
-    openings = opening.select(
-        "account_rk",
-        F.lit(period.start).alias("valid_from"),
-        F.lit(2).alias("step"),
-        *[f"balance_out{suffix}" for suffix in suffixes],
-    )
-    movements = turnover.withColumnRenamed("on_date", "valid_from").withColumn("step", F.lit(3))
-    events = union_all([sides, openings, movements])
-
-    # An account has at most three events a day, however busy it is.
-    history = Window.partitionBy("account_rk").orderBy("valid_from", "step")
-    last_day = F.date_sub(F.lead("valid_from").over(history), 1)
-    events = events.withColumns(
-        {c: F.last(c, ignorenulls=True).over(so_far(history)) for c in ("sign", "currency_rk", "era")}
-        | {"valid_to": F.coalesce(last_day, F.lit(period.end))}
-    ).where(F.col("sign").isNotNull())
-
-    this_era = so_far(Window.partitionBy("account_rk", "era").orderBy("valid_from", "step"))
-    has_side = F.col("sign") != 0
-    sums = {}
-    for suffix in suffixes:
-        net_debit = or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
-        change = F.coalesce(f"balance_out{suffix}", signed(net_debit, F.col("sign")))
-        sums[f"balance_out{suffix}"] = F.sum(F.when(has_side, change)).over(this_era)
+    sides, has_side = side_spans(accounts, period), F.col("sign") != 0
+    changes = {f"balance_out{s}": signed(net_debit(s), F.col("sign")) for s in suffixes}
+
+    # A run begins with each span, the first of which brings in the opening balance, and with
+    # each day of turnover. An account thus has at most two rows a day, however busy it is.
+    opens = has_side & (F.col("valid_from") == period.start)
+    starts = join_on(sides, opening.select("account_rk", *changes), ["account_rk"], "left", opens)
+    moves = _with_side(turnover, sides).withColumns(changes | {"valid_from": F.col("on_date")})
+
+    this_era = Window.partitionBy("account_rk", "era").orderBy("valid_from", "on_date")
+    sums = {name: F.sum(name).over(so_far(this_era)) for name in changes}
+    last_day = F.least("valid_to", F.date_sub(F.lead("valid_from").over(this_era), 1))
     return (
-        events.withColumns(sums)
+        union_all([starts, moves])
+        .withColumns(sums | {"valid_to": last_day})
         .where(F.col("valid_from") <= F.col("valid_to"))
         .withColumns({name: F.when(has_side, or_zero(name).cast(MONEY)) for name in sums})
-        .drop("step", "era")
+        .drop("on_date", "era")
     )
 
 
 def condense(
     turnover: DataFrame, accounts: DataFrame, period: Period, ends: Sequence[date] = ()
 ) -> DataFrame:
-    """Add up daily turnover over the stretches between side changes and the days `ends`.
+    """Add up daily turnover over the stretches between account versions and the days `ends`.
 
     Each stretch is booked on its first day. That leaves the balance on its last day as it was,
     with a few rows per account to roll forward instead of one per active day.
     """
-    sides = side_spans(accounts, period).select(
-        "account_rk", "valid_from", "valid_to", F.col("valid_from").alias("side_since")
-    )
     after_ends = [F.when(F.col("on_date") > end, end + ONE_DAY) for end in (period.eve, *ends)]
+    sums = [
+        F.sum(name).cast(SUBTOTAL if dtype.startswith("decimal") else "bigint").alias(name)
+        for name, dtype in turnover.drop(*TURNOVER.key).dtypes
+    ]
     return (
-        join_span(turnover, sides, "on_date", how="inner")
-        .groupBy("account_rk", F.greatest("side_since", *after_ends).alias("on_date"))
-        .agg(*[F.sum(name).alias(name) for name in turnover.columns if name not in TURNOVER.key])
+        _with_side(turnover, side_spans(accounts, period))
+        .groupBy("account_rk", F.greatest("valid_from", *after_ends).alias("on_date"))
+        .agg(*sums)
     )
 
 
@@ -135,11 +126,14 @@ def condensed_balances(ledger: Ledger, period: Period, ends: Sequence[date] = ()
     return balance_runs(opening_balance(ledger, period.eve), turnover, ledger.accounts, period)
 
 
-def rolled_native_balances(ledger: Ledger, period: Period) -> DataFrame:
-    """Like `rolled_balances` without the rouble amounts, which spares both lookups."""
-    opening = ledger.snapshots.where(F.col("on_date") == period.eve)
-    turnover = native_turnover(ledger.postings.where(period.holds("oper_date")))
-    return balance_runs(opening, turnover, ledger.accounts, period, suffixes=[""])
+def native_balances(ledger: Ledger, period: Period, turnover: DataFrame | None = None) -> DataFrame:
+    """Like `rolled_balances` without the rouble amounts, which spares both lookups.
+
+    `turnover` takes the place of the period's native turnover, to roll a condensed one.
+    """
+    if turnover is None:
+        turnover = native_turnover(ledger.postings_in(period))
+    return balance_runs(ledger.snapshot(period.eve), turnover, ledger.accounts, period, [""])
 
 
 def closing_balances(runs: DataFrame, period: Period) -> DataFrame:
@@ -151,3 +145,7 @@ def closing_balances(runs: DataFrame, period: Period) -> DataFrame:
 def daily_balances(runs: DataFrame) -> DataFrame:
     """One row per account and day: the shape of the balance mart."""
     return runs.withColumn("on_date", each_day("valid_from", "valid_to")).select(BALANCE.columns)
+
+
+def _with_side(turnover: DataFrame, sides: DataFrame) -> DataFrame:
+    return join_on(turnover, sides, ["account_rk"], "inner", within_span("on_date"))

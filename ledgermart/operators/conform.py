@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.records import FILE, file_records, inspect_files
+from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.feeds import Feed, Field
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 MISSING = "missing"
 MALFORMED = "malformed"
@@ -21,16 +22,13 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     others = [column for column in raw.columns if column not in feed.columns]
     parsed = raw.withColumns({_typed(field): field.value() for field in feed.fields})
     reasons = [_reason(field) for field in feed.fields]
-    offences = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), why.alias("reason"))
-        for name, why in zip(feed.columns, reasons)
-    ]
+    verdicts = F.array(*map(_verdict, feed.columns, reasons))
     positions = [F.when(reason.isNotNull(), index) for index, reason in enumerate(reasons)]
     return parsed.select(
         *others,
         *[F.col(_typed(field)).alias(field.name) for field in feed.fields],
         F.struct(feed.columns).alias("raw_row"),
-        F.filter(F.array(*offences), lambda offence: offence["reason"].isNotNull()).alias("offences"),
+        F.filter(verdicts, lambda verdict: verdict["reason"].isNotNull()).alias("offences"),
         F.coalesce(*positions).alias("bad_field"),
     )
 
@@ -80,11 +78,11 @@ def type_files(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     inspected = materialize(inspect_files(lines, [feed]))
     typed = conform(file_records(lines, inspected, feed), feed)
     typed = materialize(typed.select("file_name", "bad_field", *feed.columns))
-    verdicts = judge_deliveries(typed, feed, "file_name").select("file_name", F.col("error").alias("bad"))
-    files = inspected.join(verdicts, "file_name", "left")
+    verdicts = judge_deliveries(typed, feed, "file_name").withColumnRenamed("error", "bad")
+    files = inspected.join(verdicts.select("file_name", "bad"), "file_name", "left")
     files = materialize(files.select(*FILE, "records", F.coalesce("error", "bad").alias("error")))
-    passed = typed.join(files.where(F.col("error").isNull()), "file_name", "semi")
-    return passed.drop("bad_field"), files
+    passed = files.where(F.col("error").isNull()).select("file_name")
+    return skewed_join(typed.drop("bad_field"), passed, ["file_name"], "semi"), files
 
 
 def _typed(field: Field) -> str:
@@ -93,4 +91,11 @@ def _typed(field: Field) -> str:
 
 def _reason(field: Field) -> Column:
     if_absent = F.lit(MISSING if field.required else None)
-    return F.when(field.cleaned().isNull(), if_absent).when(F.col(_typed(field)).isNull(), MALFORMED)
+    is_absent, is_unreadable = field.cleaned().isNull(), F.col(_typed(field)).isNull()
+    return F.when(is_absent, if_absent).when(is_unreadable, MALFORMED)
+
+
+def _verdict(column: str, reason: Column) -> Column:
+    return F.struct(
+        F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), reason.alias("reason")
+    )

@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermart.sources.storage import materialize, materialize_with_totals
+from ledgermart.operators.skew import BusyKeys, shuffle_partitions
+from ledgermart.sources.scratch import materialize
 
 _NUMBERS_PER_CHUNK = 100_000
 
-# A group of at most this many rows is not worth splitting, whatever its share.
-_SMALL_GROUP_ROWS = 5_000
-
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -40,18 +38,17 @@ def running_totals(
     """
     rows = rows.withColumns({name: F.coalesce(term, F.lit(0)) for name, term in terms.items()})
     if not group:
-        whole = rows.withColumn("_group", F.lit(0))
-        return _sum_in_blocks(whole, order, list(terms)).select(rows.columns)
+        return _sum_in_blocks(rows, F.lit(0), order, list(terms))
 
     window = so_far(Window.partitionBy(*group).orderBy(*order))
     sums = {name: F.sum(name).over(window) for name in terms}
-    grouped = rows.withColumn("_group", F.struct(*group))
-    large = _large_groups(grouped)
-    if large is None:
+    busy = BusyKeys.find(rows, group)
+    if busy is None:
         return rows.withColumns(sums)
-    in_windows = grouped.join(large, "_group", "anti").withColumns(sums)
-    in_blocks = _sum_in_blocks(grouped.join(large, "_group", "semi"), order, list(terms))
-    return in_windows.select(rows.columns).union(in_blocks.select(rows.columns))
+    marked, is_large = busy.mark(rows), F.col("_parts") > 1
+    in_windows = marked.where(~is_large).drop("_parts").withColumns(sums)
+    large = marked.where(is_large).drop("_parts")
+    return in_windows.union(_sum_in_blocks(large, F.struct(*group), order, list(terms)))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -73,24 +70,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from `first` to `last`, spreading long ranges over tasks."""
     starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK)))
-    chunks = rows.withColumn("_start", starts).hint("rebalance")
+    chunks = rows.withColumn("_start", starts).repartition(shuffle_partitions(rows))
     end = F.least(F.col("_start") + (_NUMBERS_PER_CHUNK - 1), F.col(last))
     return chunks.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
 
 
-def _large_groups(rows: DataFrame) -> DataFrame | None:
-    """Each `_group` that would fill more than half a shuffle partition; None if there is none.
-
-    There can be at most two of them per partition, so they are marked for broadcast.
-    """
-    sizes = rows.groupBy("_group").count()
-    sizes, (total, largest) = materialize_with_totals(sizes, F.sum("count"), F.max("count"))
-    limit = max((total or 0) // (2 * _partitions(rows)), _SMALL_GROUP_ROWS)
-    if (largest or 0) <= limit:
-        return None
-    return F.broadcast(sizes.where(F.col("count") > limit).select("_group"))
-
-
 def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows along `order` into partitions of about equal size, numbered in `_block`.
 
@@ -101,9 +85,11 @@ def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return blocks.withColumn("_block", F.spark_partition_id())
 
 
-def _sum_in_blocks(rows: DataFrame, order: Sequence[Column | str], terms: list[str]) -> DataFrame:
-    """Sum each block on its own, then add what earlier blocks hold of its first `_group`."""
-    blocks = materialize(_cut_into_blocks(rows, ["_group", *order]))
+def _sum_in_blocks(
+    rows: DataFrame, group: Column, order: Sequence[Column | str], terms: list[str]
+) -> DataFrame:
+    """Sum each block on its own, then add what earlier blocks hold of its first group."""
+    blocks = materialize(_cut_into_blocks(rows.withColumn("_group", group), ["_group", *order]))
     totals = blocks.groupBy("_group", "_block").agg(*[F.sum(t).alias(t) for t in terms])
     earlier, types = before(Window.partitionBy("_group").orderBy("_block")), dict(totals.dtypes)
     carries = [F.sum(t).over(earlier).cast(types[t]).alias(f"_carried_{t}") for t in terms]
@@ -112,9 +98,9 @@ def _sum_in_blocks(rows: DataFrame, order: Sequence[Column | str], terms: list[s
     carried = F.broadcast(totals.select("_group", "_block", *carries).dropna())
     within = so_far(Window.partitionBy("_block", "_group").orderBy(*order))
     sums = {t: F.sum(t).over(within) + F.coalesce(f"_carried_{t}", F.lit(0)) for t in terms}
-    block_per_task = blocks.repartitionById(_partitions(rows), "_block")
-    return block_per_task.join(carried, ["_group", "_block"], "left").withColumns(sums)
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        blocks.repartitionById(shuffle_partitions(rows), "_block")
+        .join(carried, ["_group", "_block"], "left")
+        .withColumns(sums)
+        .select(rows.columns)
+    )

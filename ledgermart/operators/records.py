@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.csv import count_fields, has_broken_quote, split_fields
 from ledgermart.functions.text import empty_to_null
+from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.feeds import Feed
 
 FILE = ["feed", "file_name"]
@@ -65,10 +66,9 @@ def file_records(lines: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     """
     places = F.array(*[F.array_position("header", name) - 1 for name in feed.columns])
     accepted = lines_of(files, [feed]).where(F.col("error").isNull())
+    layouts = accepted.select("file_name", places.cast("array<int>").alias("places"))
     records = (
-        lines_of(lines, [feed])
-        .where(_is_record())
-        .join(accepted.select("file_name", places.cast("array<int>").alias("places")), "file_name")
+        skewed_join(lines_of(lines, [feed]).where(_is_record()), layouts, ["file_name"])
         .select("file_name", "places", _decode([feed]).alias("line"))
         .withColumn("fields", split_fields(F.col("line")))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ROUBLE_CODES, is_rouble, ledger_account
-from ledgermart.functions.money import sum_or_zero
+from ledgermart.functions.money import SUBTOTAL, sum_or_zero
 from ledgermart.operators.balances import condensed_balances, opening_balance
 from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.sets import union_all
@@ -86,15 +86,16 @@ def trial_balance(
     )
     parts = {"rub": F.col("is_rouble"), "val": ~F.col("is_rouble")}
     sums = [
-        sum_or_zero(F.when(belongs, F.col(figure))).alias(f"{measure}_{part}")
+        sum_or_zero(F.when(belongs, F.col(figure))).cast(SUBTOTAL).alias(f"{measure}_{part}")
         for measure, figure in _MEASURES.items()
         for part, belongs in parts.items()
     ]
-    totals = [sum_or_zero(figure).alias(f"{measure}_total") for measure, figure in _MEASURES.items()]
+    totals = {f"{m}_total": F.col(f"{m}_rub") + F.col(f"{m}_val") for m in _MEASURES}
     lines = (
         accounts.join(figures, [*_PERIOD, "account_rk"], "left")
         .groupBy(*_PERIOD, "ledger_account", "characteristic")
-        .agg(*sums, *totals)
+        .agg(*sums)
+        .withColumns(totals)
     )
     charted = join_chart(lines, ledger.chart, periods)
     return REPORT.fit(charted.withColumn("chapter", F.col("chart.chapter")))

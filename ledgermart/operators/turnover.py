@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import MONEY, convert, sum_or_zero
-from ledgermart.operators.validity import account_spans, daily_rates, join_rate, join_span
+from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.validity import (
+    account_spans,
+    daily_rates,
+    join_rate,
+    join_span,
+    within_span,
+)
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 
 DEBIT = "debit"
 CREDIT = "credit"
@@ -33,24 +40,28 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     return postings.select("*", F.inline(F.array(*legs)))
 
 
+def turnover_terms(postings: DataFrame) -> DataFrame:
+    """What each leg adds to its account's day: one of the two amounts, and 1 to `legs`."""
+
+    def amount_of(leg: str) -> Column:
+        return F.when(F.col("leg") == leg, F.col("amount"))
+
+    return posting_legs(postings).select(
+        F.col("oper_date").alias("on_date"),
+        "account_rk",
+        amount_of(CREDIT).alias("credit_amount"),
+        amount_of(DEBIT).alias("debet_amount"),
+        F.lit(1).alias("legs"),
+    )
+
+
 def native_turnover(postings: DataFrame) -> DataFrame:
     """Per day and account: debits and credits in the account's currency, and the number of legs.
 
     Postings are read once, and busy accounts shrink to a row a day before the shuffle.
     """
-
-    def total(leg: str) -> Column:
-        return sum_or_zero(F.when(F.col("leg") == leg, F.col("amount")))
-
-    return (
-        posting_legs(postings)
-        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
-        .agg(
-            total(CREDIT).alias("credit_amount"),
-            total(DEBIT).alias("debet_amount"),
-            F.count("*").alias("legs"),
-        )
-    )
+    sums = [sum_or_zero(name).alias(name) for name in ("credit_amount", "debet_amount", "legs")]
+    return turnover_terms(postings).groupBy("on_date", "account_rk").agg(*sums)
 
 
 def in_roubles(
@@ -63,15 +74,13 @@ def in_roubles(
     """
     spans = account_spans(ledger.accounts, ["currency_rk", *attributes], period)
     turnover = turnover.withColumns({c: F.col(c).cast(MONEY) for c in AMOUNTS})
-    turnover = join_span(turnover, spans, "on_date")
-    turnover = join_rate(turnover, daily_rates(ledger.rates, period), "on_date")
+    turnover = join_rate(join_span(turnover, spans), daily_rates(ledger.rates, period), "on_date")
     return turnover.withColumns({f"{c}_rub": convert(F.col(c), F.col("rate")) for c in AMOUNTS})
 
 
 def account_turnover(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """Each account's debits and credits on each day of the period, native and in roubles."""
-    turnover = native_turnover(ledger.postings.where(period.holds("oper_date")))
-    return in_roubles(turnover, ledger, period, attributes)
+    return in_roubles(native_turnover(ledger.postings_in(period)), ledger, period, attributes)
 
 
 def with_accounts(
@@ -83,14 +92,15 @@ def with_accounts(
 ) -> DataFrame:
     """For each `<prefix>account_rk` of postings or legs, add the attributes in force.
 
-    The spans are stored first. Spark then knows their size, and broadcasts them if they are
-    small; otherwise both sides reach the join through plain shuffles, which is what adaptive
-    execution needs to split a busy account over many tasks.
+    The added columns get the same prefix.
     """
-    spans = materialize(account_spans(accounts, attributes, period))
+    spans, joined = materialize(account_spans(accounts, attributes, period)), rows
     for prefix in prefixes:
-        rows = join_span(rows, spans, "oper_date", prefix)
-    return rows
+        lookup = spans.withColumnsRenamed({c: prefix + c for c in ("account_rk", *attributes)})
+        key, covers = [f"{prefix}account_rk"], within_span("oper_date")
+        joined = skewed_join(joined, lookup, key, "left", covers, keys_from=rows)
+        joined = joined.drop("valid_from", "valid_to")
+    return joined
 
 
 def with_prices(
@@ -105,5 +115,6 @@ def with_prices(
     rows = with_accounts(rows, ledger.accounts, period, ["currency_rk", *attributes], prefixes)
     for prefix in prefixes:
         amount_rub = convert(F.col(f"{prefix}amount"), F.col(f"{prefix}rate"))
-        rows = join_rate(rows, rates, "oper_date", prefix).withColumn(f"{prefix}amount_rub", amount_rub)
+        rows = join_rate(rows, rates, "oper_date", prefix)
+        rows = rows.withColumn(f"{prefix}amount_rub", amount_rub)
     return rows

@@ -7,76 +7,69 @@ adds rows and the large side needs no ranking.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import each_day, end_or_open
+from ledgermart.functions.dates import day_literal, each_day, end_or_open
 from ledgermart.functions.money import MONEY
-from ledgermart.operators.ordering import before, so_far
-from ledgermart.periods import Period
+from ledgermart.operators.ordering import so_far
+from ledgermart.operators.skew import join_on
+from ledgermart.periods import ALL_TIME, Period
 
 VERSION_START = "data_actual_date"
 VERSION_END = "data_actual_end_date"
 
 
 def account_spans(
-    accounts: DataFrame, attributes: Sequence[str], period: Period | None = None
+    accounts: DataFrame, attributes: Sequence[str], period: Period = ALL_TIME
 ) -> DataFrame:
     """Per account, disjoint spans `valid_from`..`valid_to` with the attributes in force.
 
-    Between two consecutive starts, the versions that are still running take turns, newest
-    first. With a `period`, only spans that touch it are returned, and only their days within
-    it are reliable.
+    A version comes into force when it starts, and again whenever all newer ones have ended.
+    An account has at most one version a day, and the work grows in step with their number
+    however deeply they are nested.
     """
-    start, end = F.col(VERSION_START), F.col(VERSION_END)
-    versions = accounts.where(start <= end)
-    if period:
-        versions = versions.where(period.overlaps(VERSION_START, VERSION_END))
-
-    history = Window.partitionBy("account_rk").orderBy(start)
-    versions = versions.select(
+    first, last = period.clip(VERSION_START, VERSION_END)
+    history = Window.partitionBy("account_rk").orderBy(VERSION_START)
+    versions = accounts.where(first <= last).select(
         "account_rk",
-        start,
-        F.struct(start, end, *attributes).alias("own"),
-        F.date_sub(F.lead(start).over(history), 1).alias("turn_end"),
-        (end > F.lead(end).over(history)).alias("outlasts_next"),
-        F.when(end >= F.max(end).over(so_far(history)), start).alias("hides_earlier_from"),
-    ).withColumn("fresh_start", F.max("hides_earlier_from").over(so_far(history)))
-
-    # A version can only apply again if it outlasts its successor, and only until one starts that
-    # outlasts all before it. The list thus holds nested versions, not the account's history.
-    nest = before(Window.partitionBy("account_rk", "fresh_start").orderBy(start))
-    versions = versions.withColumn(
-        "underneath", F.collect_list(F.when(F.col("outlasts_next"), F.col("own"))).over(nest)
-    )
-    running = F.filter("underneath", lambda older: older[VERSION_END] > F.col("own")[VERSION_END])
-    turns = versions.select(
-        "account_rk", start, "turn_end", F.explode(F.array_append(running, F.col("own"))).alias("v")
+        first.alias("first"),
+        F.struct(VERSION_START, last.alias("last"), *attributes).alias("version"),
+        (last > F.lead(last).over(history)).alias("may_return"),
+        (last < F.max(last).over(so_far(history))).alias("gives_way"),
     )
+    older = F.max("version").over(Window.partitionBy("account_rk", "level", "block"))
+    handovers = _notices(versions, period).withColumn("older", older).dropna(subset="valid_from")
 
-    newer = before(Window.partitionBy("account_rk", start).orderBy(F.desc(f"v.{VERSION_START}")))
-    spans = turns.select(
+    # Only a day's last row keeps a span: a start if there is one, else the newest older version.
+    in_order = Window.partitionBy("account_rk").orderBy(
+        "valid_from", f"version.{VERSION_START}", f"older.{VERSION_START}"
+    )
+    handovers = handovers.withColumns(
+        {
+            "newest": F.last("version", ignorenulls=True).over(so_far(in_order)),
+            "next_from": F.lead("valid_from").over(in_order),
+        }
+    )
+    has_ended = F.col("newest.last") < F.col("valid_from")
+    in_force = F.when(has_ended, F.col("older")).otherwise(F.col("newest"))
+    return handovers.select(
         "account_rk",
-        F.coalesce(F.date_add(F.max(f"v.{VERSION_END}").over(newer), 1), start).alias("valid_from"),
-        F.least(f"v.{VERSION_END}", "turn_end").alias("valid_to"),
-        *[f"v.{attribute}" for attribute in attributes],
+        "valid_from",
+        F.least(in_force["last"], F.date_sub("next_from", 1)).alias("valid_to"),
+        *[in_force[name].alias(name) for name in attributes],
     ).where(F.col("valid_from") <= F.col("valid_to"))
-    return spans.where(period.overlaps("valid_from", "valid_to")) if period else spans
 
 
-def join_span(
-    rows: DataFrame, spans: DataFrame, day: str, prefix: str = "", how: str = "left"
-) -> DataFrame:
-    """Add the columns of the span that covers each row's `day`.
+def within_span(day: str) -> Column:
+    """Whether the date in `day` lies between `valid_from` and `valid_to`."""
+    return F.col(day).between(F.col("valid_from"), F.col("valid_to"))
 
-    Rows name their account in `<prefix>account_rk`, and the added columns get the same prefix.
-    """
-    added = [c for c in spans.columns if c not in ("account_rk", "valid_from", "valid_to")]
-    covers = (F.col(f"row.{prefix}account_rk") == F.col("span.account_rk")) & F.col(
-        f"row.{day}"
-    ).between(F.col("span.valid_from"), F.col("span.valid_to"))
-    joined = rows.alias("row").join(spans.alias("span"), covers, how)
-    return joined.select("row.*", *[F.col(f"span.{c}").alias(prefix + c) for c in added])
+
+def join_span(days: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of the covering span to rows that are unique by account and `on_date`."""
+    joined = join_on(days, spans, ["account_rk"], how, within_span("on_date"))
+    return joined.drop("valid_from", "valid_to")
 
 
 def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
@@ -85,8 +78,7 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
     `quote` and `rate_date` are the rate and start of the row in force, and `covering` counts
     the rows that cover the day. An expired rate is not carried forward.
     """
-    first = F.greatest(VERSION_START, F.lit(period.start))
-    last = F.least(end_or_open(VERSION_END), F.lit(period.end))
+    first, last = period.clip(VERSION_START, end_or_open(VERSION_END))
     return (
         rates.where(first <= last)
         .withColumn("on_date", each_day(first, last))
@@ -111,3 +103,36 @@ def join_rate(rows: DataFrame, rates_by_day: DataFrame, day: str, prefix: str =
     )
     joined = rows.join(quotes, [f"{prefix}currency_rk", day], "left")
     return joined.withColumn(f"{prefix}rate", F.coalesce(f"{prefix}quote", F.lit(1).cast(MONEY)))
+
+
+def _notices(versions: DataFrame, period: Period) -> DataFrame:
+    """A row per start, and rows through which an ended version finds the one that takes over.
+
+    The period is cut into blocks of 1, 2, 4, ... days. A version that may return offers itself
+    in its first and last whole block of each length, which together cover it. A version that
+    gives way asks in every block that holds the day after its end. They meet in a block exactly
+    if the one covers that day, so no version is ever compared with all others.
+    """
+
+    def block_of(day: Column | str) -> Column:
+        day_number = F.datediff(day, day_literal(period.start))
+        return F.call_function("shiftright", day_number, F.col("level"))
+
+    def notice(applies: Column, **known: Column) -> Column:
+        fields = ("block", "valid_from", "version")
+        return F.when(applies, F.struct(*[known.get(f, F.lit(None)).alias(f) for f in fields]))
+
+    version, day_after = F.col("version"), F.date_add("version.last", 1)
+    first_block, last_block = block_of(F.date_sub("first", 1)) + 1, block_of(day_after) - 1
+    offers = F.col("may_return") & (first_block <= last_block)
+    notices = F.array(
+        notice(F.col("level") == 0, valid_from=F.col("first"), version=version),
+        notice(offers, block=first_block, version=version),
+        notice(offers, block=last_block, version=version),
+        notice(F.col("gives_way"), block=block_of(day_after), valid_from=day_after),
+    )
+    is_nested = F.col("may_return") | F.col("gives_way")
+    top_level = F.when(is_nested, period.length.bit_length() - 1).otherwise(0)
+    levels = versions.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
+    rows = levels.select("account_rk", "level", F.inline(notices))
+    return rows.dropna(how="all", subset=["block", "valid_from"])

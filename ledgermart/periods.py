@@ -10,6 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.dates import day_literal
+
 ONE_DAY = timedelta(days=1)
 
 
@@ -59,9 +61,14 @@ class Period:
         """The day before the period, whose closing balances open it."""
         return self.start - ONE_DAY
 
+    @property
+    def length(self) -> int:
+        """The number of days."""
+        return (self.end - self.start).days + 1
+
     def days(self) -> list[date]:
         """Every day, in order."""
-        return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
+        return [self.start + timedelta(n) for n in range(self.length)]
 
     def months(self) -> list[Period]:
         """The period cut at month ends."""
@@ -75,11 +82,18 @@ class Period:
 
     def holds(self, column: str) -> Column:
         """Whether the date in `column` lies in the period."""
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(day_literal(self.start), day_literal(self.end))
 
     def overlaps(self, start: str, end: str) -> Column:
         """Whether an interval starts by the period's end and ends on or after its start."""
-        return (F.col(start) <= self.end) & (F.col(end) >= self.start)
+        return (F.col(start) <= day_literal(self.end)) & (F.col(end) >= day_literal(self.start))
+
+    def clip(self, start: Column | str, end: Column | str) -> tuple[Column, Column]:
+        """The first and last day of an interval within the period. A null bound is open."""
+        return F.greatest(start, day_literal(self.start)), F.least(end, day_literal(self.end))
+
+
+ALL_TIME = Period(date.min, date.max)
 
 
 def for_each_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:

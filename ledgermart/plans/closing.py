@@ -160,11 +160,8 @@ def control_totals(warehouse: Warehouse, months: Period) -> DataFrame:
             F.col(mart.partition).alias("slice_date"), F.lit(1).alias("row"), amount.alias("amount")
         )
         parts.append(union_all([stored, expected]).withColumn("mart", F.lit(mart.name)))
-    return (
-        union_all(parts)
-        .groupBy("mart", "slice_date")
-        .agg(F.count("row").alias("row_count"), sum_or_zero("amount").cast(TOTAL).alias("total_rub"))
-    )
+    totals = F.count("row").alias("row_count"), sum_or_zero("amount").cast(TOTAL).alias("total_rub")
+    return union_all(parts).groupBy("mart", "slice_date").agg(*totals)
 
 
 class _Progress:
@@ -208,7 +205,9 @@ def _report_step(period: Period) -> Step:
     return Step(REPORT_STEP, {"from_date": period.start, "to_date": period.end})
 
 
-def _write_slices(warehouse: Warehouse, mart: Table, rows: DataFrame, steps: dict[date, Step]) -> None:
+def _write_slices(
+    warehouse: Warehouse, mart: Table, rows: DataFrame, steps: dict[date, Step]
+) -> None:
     with logged(warehouse, PROCESS, steps.values()):
         for day, count in warehouse.replace_slices(mart, rows, steps).items():
             steps[day].rows = count

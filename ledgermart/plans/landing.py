@@ -10,7 +10,7 @@ from ledgermart.operators.records import FILE, file_records, inspect_files, line
 from ledgermart.session import side_by_side
 from ledgermart.sources.audit_log import LoggedRun
 from ledgermart.sources.feeds import FEEDS, Feed
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.warehouse import Warehouse
 
 PROCESS = "csv_to_raw"

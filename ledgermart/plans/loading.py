@@ -18,9 +18,9 @@ from ledgermart.operators.conform import conform, judge_deliveries
 from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.sets import union_all
 from ledgermart.session import side_by_side
-from ledgermart.sources.audit_log import FAILED, SUCCESS, Step, logged
+from ledgermart.sources.audit_log import Step, logged
 from ledgermart.sources.feeds import CURRENCIES, Feed
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import QUARANTINE
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
@@ -32,19 +32,15 @@ DELIVERY = "delivery"
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one delivery. `table_rows` is the size of the table right after it."""
+    """What became of one delivery. `table_rows`, if counted, is the table's size right after it."""
 
     table_name: str
     delivery: Any
+    status: str
     rows_affected: int | None
-    table_rows: int
+    table_rows: int | None
     error: str | None
 
-    @property
-    def status(self) -> str:
-        """The delivery's status in the audit log."""
-        return FAILED if self.error else SUCCESS
-
 
 @dataclass(frozen=True)
 class Backlog:
@@ -76,13 +72,16 @@ def judged_backlog(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Iterator
         yield Backlog(steps, typed)
 
 
-def load_feed(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> list[Outcome]:
+def load_feed(
+    warehouse: Warehouse, feed: Feed, raw: DataFrame, *, count_table_rows: bool = False
+) -> list[Outcome]:
     """Apply the deliveries in `raw` to the feed's detail table.
 
     A failed delivery changes nothing and stops no later one; the outcomes say which failed.
+    Counting the table's rows after each delivery takes another pass over its keys.
     """
     with judged_backlog(warehouse, feed, raw) as backlog:
-        sizes = _table_sizes(warehouse.read(feed.detail), feed, backlog)
+        sizes = _table_sizes(warehouse.read(feed.detail), feed, backlog) if count_table_rows else {}
         if backlog.accepted and feed.key:
             order = [F.desc(DELIVERY), *(feed.prefer() if feed.prefer else [])]
             winners = first_per_key(backlog.rows_of(backlog.accepted), feed.key, order)
@@ -90,15 +89,25 @@ def load_feed(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> list[Outcome]
         elif backlog.accepted:
             warehouse.replace(feed.detail, backlog.rows_of(backlog.accepted[-1:]))
     return [
-        Outcome(feed.name, delivery, step.rows, sizes[delivery], step.error)
+        Outcome(feed.name, delivery, step.status, step.rows, sizes.get(delivery), step.error)
         for delivery, step in backlog.steps.items()
     ]
 
 
-def load_detail(warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFrame]]) -> list[Outcome]:
+def load_detail(
+    warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFrame]], *, count_table_rows: bool = False
+) -> list[Outcome]:
     """Load several feeds, or a single one, side by side."""
-    outcomes = side_by_side(warehouse.spark, lambda pair: load_feed(warehouse, *pair), raw)
-    return [outcome for of_feed in outcomes for outcome in of_feed]
+
+    def load(pair: tuple[Feed, DataFrame]) -> list[Outcome]:
+        return load_feed(warehouse, *pair, count_table_rows=count_table_rows)
+
+    return [outcome for of_feed in side_by_side(warehouse.spark, load, raw) for outcome in of_feed]
+
+
+def load_landed(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Outcome]:
+    """Load what the raw tables of `feeds` hold."""
+    return load_detail(warehouse, [(feed, landed_deliveries(warehouse, feed)) for feed in feeds])
 
 
 def quarantine_bad_rows(warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFrame]]) -> None:

@@ -11,6 +11,7 @@ from ledgermart.sources.tables import REPORT, REPORT_COPY
 from ledgermart.sources.text_files import write_single_file
 from ledgermart.sources.warehouse import Warehouse
 
+_HEADER = SEPARATOR.join(REPORT.columns)
 _FILE_ORDER = ("ledger_account", "characteristic", "from_date", "to_date")
 
 
@@ -23,7 +24,7 @@ def export_report(warehouse: Warehouse, path: str) -> None:
     step = Step("export_to_csv", {"csv_file": path})
     with logged(warehouse, "csv_export_f101", [step]):
         report = warehouse.read(REPORT)
-        header = warehouse.spark.range(1).select(F.lit(SEPARATOR.join(REPORT.columns)).alias("header"))
+        header = warehouse.spark.range(1).select(F.lit(_HEADER).alias("header"))
         write_single_file(
             report.unionByName(header, allowMissingColumns=True),
             line=F.coalesce("header", join_fields([F.col(name) for name in REPORT.columns])),
@@ -45,4 +46,6 @@ def import_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             warehouse.replace(REPORT_COPY, records)
 
     warehouse.create(REPORT_COPY)
-    return load_typed_files(warehouse, "csv_import_f101", "import_from_csv", lines, REPORT_FILES, write)
+    return load_typed_files(
+        warehouse, "csv_import_f101", "import_from_csv", lines, REPORT_FILES, write
+    )

@@ -10,7 +10,7 @@ from ledgermart.functions.money import MONEY
 from ledgermart.periods import Period
 from ledgermart.plans.closing import write_balances, write_reports, write_turnover
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import REPORT
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
@@ -29,11 +29,12 @@ def restate_month(
     """Take postings received since `cut_off` into a closed month; return the lines that moved.
 
     Turnover is rewritten only for days with late postings, and balances from the first such
-    day to the month's end. Later months that are already closed must be closed again.
+    day to the month's end. Postings without a time of arrival, such as those from CSV files,
+    count as late. Later months that are already closed must be closed again.
     """
     first_report = materialize(warehouse.read(REPORT, [month.end]))
-    late = ledger.postings.where(month.holds("oper_date") & (F.col("received_at") >= zoneless(cut_off)))
-    days = slices_of(late, "oper_date")
+    may_be_late = F.col("received_at").isNull() | (F.col("received_at") >= zoneless(cut_off))
+    days = slices_of(ledger.postings_in(month).where(may_be_late), "oper_date")
     if days:
         write_turnover(warehouse, ledger, month, only=days)
         write_balances(warehouse, ledger, Period(days[0], month.end))

@@ -26,8 +26,7 @@ TABLES = (*RAW_TABLES, *DETAIL_TABLES, TURNOVER, BALANCE, REPORT, AUDIT_LOG)
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create the four layers and their sixteen tables where absent. Loses no row."""
-    for table in TABLES:
-        warehouse.create(table)
+    side_by_side(warehouse.spark, warehouse.create, TABLES)
 
 
 def take_over(warehouse: Warehouse, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""Reports on the stored audit log."""
+"""Reports on the stored audit log, for the people who run the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,20 +7,24 @@ from ledgermart.sources.tables import AUDIT_LOG, read_extract
 
 
 def audit_step_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs, failures, rows and run times per step and month."""
+    """Runs, failures, rows and run times per step and month, to spot slow or unreliable steps."""
     return audit.step_summary(read_extract(spark, folder, AUDIT_LOG))
 
 
 def audit_days_to_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """The state of each business day, and where its month's rerun must start."""
+    """The state of each business day, and where its month's rerun must start.
+
+    A day is stale if its turnover, or the balances of the day before, were written after its
+    own balances.
+    """
     return audit.days_to_rerun(read_extract(spark, folder, AUDIT_LOG))
 
 
 def audit_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Each failed run with the run that repaired it."""
+    """Each failed run with the run that repaired it; one without a repair still needs attention."""
     return audit.failure_recovery(read_extract(spark, folder, AUDIT_LOG))
 
 
 def audit_concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs that overlapped another run of the same task."""
+    """Runs that overlapped another run of the same task, and so may have mixed their writes."""
     return audit.concurrent_runs(read_extract(spark, folder, AUDIT_LOG))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.periods import Period
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, Feed
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import scratch_folder
+from ledgermart.sources.scratch import ScratchFolder
 from ledgermart.sources.tables import read_extract
 from ledgermart.sources.text_files import FEED_LINES
 from ledgermart.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ DELIVERED_FEEDS = (BALANCES, POSTINGS, ACCOUNTS, RATES, CHART)
 
 def scratch_warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
     """A new warehouse in scratch space, whose detail layer starts as the extracts in `folder`."""
-    return Warehouse(spark, str(scratch_folder(spark)), inherits=folder)
+    return Warehouse(spark, str(ScratchFolder(spark)), inherits=folder)
 
 
 def warehouse_and_ledger(spark: SparkSession, folder: str) -> tuple[Warehouse, Ledger]:

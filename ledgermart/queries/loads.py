@@ -24,7 +24,7 @@ from ledgermart.sources.feeds import (
     RATES,
     Feed,
 )
-from ledgermart.sources.storage import scratch_folder
+from ledgermart.sources.scratch import ScratchFolder
 from ledgermart.sources.warehouse import Warehouse
 
 _OUTCOME_SCHEMA = pa.schema(
@@ -41,7 +41,7 @@ _OUTCOME_SCHEMA = pa.schema(
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables, copy the stored data in, repeat the setup and list what is there."""
     catalog = Catalog(spark, prefix=f"w{uuid.uuid4().hex[:12]}_")
-    warehouse = Warehouse(spark, str(scratch_folder(spark)), catalog=catalog)
+    warehouse = Warehouse(spark, str(ScratchFolder(spark)), catalog=catalog)
     setup.create_tables(warehouse)
     setup.take_over(warehouse, folder)
     setup.create_tables(warehouse)
@@ -73,8 +73,9 @@ def raw_to_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six feeds in one run and return the outcome of every delivery."""
     warehouse = _landed(spark, folder, [CURRENCIES])
     raw = [(feed, dated_deliveries(deliveries(spark, folder, feed))) for feed in DELIVERED_FEEDS]
-    outcomes = load_detail(warehouse, [*raw, (CURRENCIES, landed_deliveries(warehouse, CURRENCIES))])
-    rows = [vars(o) | {"delivery": str(o.delivery), "status": o.status} for o in outcomes]
+    raw.append((CURRENCIES, landed_deliveries(warehouse, CURRENCIES)))
+    outcomes = load_detail(warehouse, raw, count_table_rows=True)
+    rows = [vars(outcome) | {"delivery": str(outcome.delivery)} for outcome in outcomes]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _OUTCOME_SCHEMA))
 
 

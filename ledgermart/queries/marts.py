@@ -27,28 +27,36 @@ from ledgermart.sources.text_files import read_single_file
 
 
 def opening_balance(spark: SparkSession, folder: str, on_date: date = OPENING_DATE) -> DataFrame:
-    """The balance mart after it is seeded from the snapshot of `on_date`."""
+    """The balance mart after it is seeded from the snapshot of `on_date`.
+
+    All later balances are rolled forward from these rows.
+    """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.write_opening_balance(warehouse, ledger, on_date)
     return warehouse.read(BALANCE)
 
 
 def account_turnover(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
-    """The turnover mart for `period`, or for all days with postings."""
+    """The turnover mart for `period`, or for all days with postings.
+
+    It holds each account's daily debits and credits, in its own currency and in roubles.
+    """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.write_turnover(warehouse, ledger, period or ledger.posting_days())
     return warehouse.read(TURNOVER)
 
 
 def account_balance(spark: SparkSession, folder: str, period: Period = JANUARY) -> DataFrame:
-    """The balance mart for `period`, rolled forward from the year-end snapshot."""
+    """The balance mart for `period`: every account on every day, from the year-end snapshot on."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.close_days(warehouse, ledger, period, OPENING_DATE)
     return warehouse.read(BALANCE, period.days())
 
 
-def trial_balance(spark: SparkSession, folder: str, report_date: date = date(2018, 2, 1)) -> DataFrame:
-    """The trial balance of the month before `report_date`, built from the stored daily marts."""
+def trial_balance(
+    spark: SparkSession, folder: str, report_date: date = date(2018, 2, 1)
+) -> DataFrame:
+    """The regulatory trial balance of the month before `report_date`, from the stored marts."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     period = Period.reported_on(report_date)
     closing.close_days(warehouse, ledger, period, OPENING_DATE)
@@ -57,14 +65,17 @@ def trial_balance(spark: SparkSession, folder: str, report_date: date = date(201
 
 
 def month_close(spark: SparkSession, folder: str, month: Period = JANUARY) -> DataFrame:
-    """Close a month and return the control totals of all three marts."""
+    """Close a month and return the control totals of all three marts, to sign the close off."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.close_months(warehouse, ledger, month, OPENING_DATE)
     return closing.control_totals(warehouse, month)
 
 
 def daily_close(spark: SparkSession, folder: str, day: date = date(2018, 2, 1)) -> DataFrame:
-    """Close `day` on top of the stored days before it; return each account's turnover and balance."""
+    """Each account's turnover and balance after `day` is closed on top of the stored days.
+
+    This is the nightly run: it reads one day of postings and one day of balances.
+    """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     today = Period.day(day)
     closing.close_days(warehouse, ledger, Period.day(today.eve), OPENING_DATE)
@@ -79,14 +90,17 @@ def daily_close(spark: SparkSession, folder: str, day: date = date(2018, 2, 1))
 
 
 def quarter_backfill(spark: SparkSession, folder: str, months: Period = QUARTER) -> DataFrame:
-    """Close several months in one run and return their trial balances."""
+    """Close several months, with one write per mart, and return their trial balances."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.close_months(warehouse, ledger, months, OPENING_DATE)
     return warehouse.read(REPORT)
 
 
 def turnover_slice_rerun(spark: SparkSession, folder: str, period: Period = JANUARY) -> DataFrame:
-    """The whole turnover mart after the postings are reloaded and only `period` is rerun."""
+    """The whole turnover mart after the postings are reloaded and only `period` is rerun.
+
+    Other days keep their rows, so a correction does not disturb what was already reported.
+    """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.write_turnover(warehouse, ledger, ledger.posting_days())
     load_feed(warehouse, POSTINGS, dated_deliveries(deliveries(spark, folder, POSTINGS)))
@@ -97,7 +111,10 @@ def turnover_slice_rerun(spark: SparkSession, folder: str, period: Period = JANU
 def late_posting_restatement(
     spark: SparkSession, folder: str, cut_off: datetime = datetime(2018, 2, 1)
 ) -> DataFrame:
-    """Close January as known at `cut_off`, take in later postings and return the lines that moved."""
+    """Close January as known at `cut_off`, then take in the postings that came later.
+
+    Returns the report lines that moved, which are those to be filed again.
+    """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     closing.close_months(warehouse, known_before(ledger, cut_off), JANUARY, OPENING_DATE)
     return restate_month(warehouse, ledger, JANUARY, cut_off)
@@ -114,7 +131,10 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_import(spark: SparkSession, folder: str) -> DataFrame:
-    """The report copy after the inbox's trial-balance files are imported."""
+    """The report copy after the inbox's trial-balance files are imported.
+
+    Files may have been edited by hand, which is why they never go into the mart itself.
+    """
     warehouse = scratch_warehouse(spark)
     import_report(warehouse, inbox_lines(spark, folder))
     return warehouse.read(REPORT_COPY)

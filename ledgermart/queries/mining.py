@@ -11,23 +11,23 @@ from ledgermart.sources.ledger import Ledger
 
 
 def account_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of accounts that postings connect."""
+    """Groups of accounts that postings connect. A small one only ever deals with itself."""
     return graph.account_clusters(Ledger.from_extracts(spark, folder).postings)
 
 
 def account_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's weighted PageRank after twenty iterations."""
+    """How central each account is to the flow of postings: PageRank after twenty iterations."""
     return graph.flow_rank(Ledger.from_extracts(spark, folder).postings)
 
 
 def funds_tracing(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that money from unregistered accounts could have reached."""
+    """The accounts that money from unregistered accounts could have reached, and how soon."""
     ledger = Ledger.from_extracts(spark, folder)
     return graph.trace_funds(ledger.postings, ledger.accounts)
 
 
 def circular_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Same-day circles of postings through three accounts."""
+    """Same-day circles of postings through three accounts, which add turnover but move nothing."""
     return graph.circular_flows(Ledger.from_extracts(spark, folder).postings)
 
 
@@ -37,7 +37,7 @@ def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated typical and large debit amounts per currency and month."""
+    """Estimated typical and large debit amounts per currency and month, to set review limits by."""
     return sketches.amount_quantiles(Ledger.from_extracts(spark, folder))
 
 
@@ -47,22 +47,36 @@ def approx_busiest_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posting_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """March's daily legs per ledger account, as forecast from January and February."""
+    """March's daily legs per ledger account, as forecast from January and February.
+
+    The actual count and the plain training mean stand beside each forecast, to judge it by.
+    """
     march = Period.month(date(2018, 3, 1))
     training = Period(QUARTER.start, march.eve)
     return forecast.forecast_volume(Ledger.from_extracts(spark, folder), training, march)
 
 
 def account_side_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's probability of being an asset, learned from its postings."""
+    """Each account's probability of being an asset, learned from its postings.
+
+    An account whose stored side is unusable has no balance; the score proposes a repair.
+    """
     return behaviour.predict_sides(Ledger.from_extracts(spark, folder))
 
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Six segments of accounts with similar activity."""
+    """Six segments of accounts with similar activity, to compare an account with its peers."""
     return behaviour.segment_accounts(Ledger.from_extracts(spark, folder).postings)
 
 
 def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """All postings, ranked by how unusual their amount, partner and timing are."""
+    """All postings, ranked for auditors by how unusual their amount, partner and timing are."""
     return anomalies.score_postings(Ledger.from_extracts(spark, folder))
+
+
+def leading_digit_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The first digits of each ledger account's debits against Benford's law.
+
+    Invented amounts, and amounts kept just under an approval limit, make some digit too common.
+    """
+    return anomalies.leading_digits(Ledger.from_extracts(spark, folder))

@@ -17,52 +17,71 @@ from ledgermart.queries.inputs import (
     inbox_lines,
     scratch_warehouse,
 )
+from ledgermart.queries.loads import load_currencies
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS, REPORT_FILES, Feed
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import QUARANTINE
 
+DeliveryCheck = Callable[[DataFrame, Feed], DataFrame]
+
 
 def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every delivered row that would fail a load, and count the bad values."""
+    """Quarantine every delivered row that would fail a load, and count the bad values.
+
+    The sender thus gets the whole list of repairs at once, not one per failed attempt.
+    """
     warehouse = scratch_warehouse(spark)
-    quarantine_bad_rows(warehouse, [(feed, deliveries(spark, folder, feed)) for feed in DELIVERED_FEEDS])
+    raw = [(feed, deliveries(spark, folder, feed)) for feed in DELIVERED_FEEDS]
+    quarantine_bad_rows(warehouse, raw)
     return delivery_checks.offending_values(warehouse.read(QUARANTINE))
 
 
 def repeated_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys that repeat within a delivery, with their number of rows and of variants."""
+    """Keys that repeat within a delivery. One variant means copies, several mean a conflict."""
     keyed = [feed for feed in DELIVERED_FEEDS if feed.key]
     return _per_feed(spark, folder, keyed, delivery_checks.repeated_keys)
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A profile of every column of every delivery."""
+    """A profile of every column of every delivery, with the values that a load would cut short."""
     return _per_feed(spark, folder, DELIVERED_FEEDS, delivery_checks.column_profile)
 
 
 def account_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The account versions that each delivery inserts or really changes."""
+    """The account versions that each delivery inserts or changes; an upsert leaves no trace."""
     stored = Ledger.from_extracts(spark, folder).accounts
     return delivery_checks.upsert_changes(stored, deliveries(spark, folder, ACCOUNTS), ACCOUNTS)
 
 
 def posting_reload_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The postings that each full extract adds or withdraws."""
+    """The postings that each full extract adds or withdraws, which tell the days to rerun."""
     return delivery_checks.reload_differences(deliveries(spark, folder, POSTINGS), POSTINGS)
 
 
 def validity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Overlaps, gaps and reversed intervals in accounts, rates and the chart."""
+    """Overlaps, gaps and reversed intervals in accounts, rates and the chart.
+
+    Lookups settle all three without complaint, so this is where they come to light.
+    """
     return dimensions.validity_conflicts(Ledger.from_extracts(spark, folder))
 
 
+def currency_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter-end accounts whose currency code is not the one in the currency table.
+
+    Amounts are converted by currency key but reported by code, so the two must agree.
+    """
+    accounts = Ledger.from_extracts(spark, folder).accounts
+    return dimensions.currency_code_conflicts(accounts, load_currencies(spark, folder), QUARTER.end)
+
+
 def double_entry_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: incomplete and unequal postings, and total debits against total credits."""
     return controls.double_entry_check(Ledger.from_extracts(spark, folder))
 
 
 def postings_outside_validity(spark: SparkSession, folder: str) -> DataFrame:
-    """Legs booked to accounts that had no version in force."""
+    """Legs booked to accounts that were unknown, not yet open, closed or between versions."""
     return controls.postings_outside_validity(Ledger.from_extracts(spark, folder))
 
 
@@ -72,35 +91,39 @@ def rate_fallback_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def off_rate_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-currency postings more than five percent off the official rates."""
+    """Cross-currency postings more than five percent off the official rates, for review."""
     return controls.off_rate_postings(Ledger.from_extracts(spark, folder))
 
 
 def duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings that occur more than once."""
+    """Postings that occur more than once. They have no key, so the marts count every copy."""
     return repeats.duplicate_postings(Ledger.from_extracts(spark, folder).postings)
 
 
 def reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings paired with the mirrored postings that undo them."""
+    """Postings paired with the mirrored postings that undo them, and the days between the two."""
     return repeats.match_reversals(Ledger.from_extracts(spark, folder).postings)
 
 
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarter's reported balances against those rolled forward from postings."""
+    """The quarter's reported balances against those rolled forward from postings.
+
+    A break means that the warehouse and its source do not hold the same postings.
+    """
     return balances.reconcile_balances(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def imported_report_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Broken arithmetic and continuity in the inbox's trial-balance files."""
+    """Broken arithmetic and continuity in the inbox's trial balances, which betray hand edits."""
     records, _ = type_files(inbox_lines(spark, folder), REPORT_FILES)
     return reports.check_reports(records)
 
 
 def _per_feed(
-    spark: SparkSession, folder: str, feeds: Sequence[Feed], check: Callable[[DataFrame, Feed], DataFrame]
+    spark: SparkSession, folder: str, feeds: Sequence[Feed], check: DeliveryCheck
 ) -> DataFrame:
-    return union_all(
-        check(deliveries(spark, folder, feed), feed).select(F.lit(feed.delivered.name).alias("table_name"), "*")
-        for feed in feeds
-    )
+    def findings(feed: Feed) -> DataFrame:
+        table_name = F.lit(feed.delivered.name).alias("table_name")
+        return check(deliveries(spark, folder, feed), feed).select(table_name, "*")
+
+    return union_all(map(findings, feeds))

@@ -13,33 +13,36 @@ from ledgermart.sources.ledger import Ledger
 
 
 def posting_legs_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Every posting leg with its account version, rate and rouble amount."""
+    """Every posting leg with its account version, rate and rouble amount, to drill down into."""
     return statements.enriched_legs(Ledger.from_extracts(spark, folder))
 
 
 def account_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Every account's statement for the quarter."""
+    """Every account's statement for the quarter: its legs in order, with the balance after each."""
     return statements.account_statements(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def account_turnover_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's opening balance, turnover and closing balance per month of the quarter."""
+    """Each account's opening balance, turnover and closing balance per month of the quarter.
+
+    These are the figures that the lines of the trial balance add up.
+    """
     return statements.turnover_sheet(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def daily_rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """One rate per currency and day, from the opening date to the quarter's end."""
+    """The rate that the marts use per currency and day, from the opening to the quarter's end."""
     period = Period(OPENING_DATE, QUARTER.end)
     return dimensions.rate_calendar(Ledger.from_extracts(spark, folder), period)
 
 
 def account_chart_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """January's accounts with their lines in the chart of accounts."""
+    """January's accounts with their lines in the chart, to find missing lines and wrong sides."""
     return dimensions.chart_mapping(Ledger.from_extracts(spark, folder), JANUARY)
 
 
 def account_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's history without overlaps."""
+    """Each account's history without overlaps, which can be joined by date without adding rows."""
     return dimensions.account_timeline(Ledger.from_extracts(spark, folder).accounts)
 
 
@@ -53,48 +56,59 @@ def trial_balance_any_date(
 
 
 def trial_balance_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """January's trial balance with subtotals."""
+    """January's trial balance with subtotals by account group and chapter, for each side."""
     return reports.rollup_report(trial_balance_any_date(spark, folder, date(2018, 2, 1)))
 
 
+def trial_balance_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a line of the trial balance does not open with what it closed on the month before."""
+    return reports.bridge_months(Ledger.from_extracts(spark, folder), QUARTER)
+
+
 def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """What the delivered rate corrections change in each account's rouble figures."""
-    corrected = load_exchange_rates(spark, folder)
-    return balances.rate_correction_effects(Ledger.from_extracts(spark, folder), corrected, QUARTER)
+    ledger, corrected = Ledger.from_extracts(spark, folder), load_exchange_rates(spark, folder)
+    return balances.rate_correction_effects(ledger, corrected, QUARTER)
 
 
 def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's mean, least and greatest daily balance per month of the quarter."""
+    """Each account's mean, least and greatest daily balance per month of the quarter.
+
+    Interest and reserves are worked out on these.
+    """
     return balances.average_daily_balances(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def currency_revaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Foreign-currency balances at month-end rates against their historical rouble value."""
+    """Foreign-currency balances at month-end rates against their historical rouble value.
+
+    The marts never revalue, so the difference is a gain or loss that they do not show.
+    """
     return balances.currency_revaluation(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def currency_position(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily open position in each currency over the quarter."""
+    """Assets less liabilities per currency and day: what the bank has at stake if a rate moves."""
     return balances.currency_position(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def negative_balance_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of the quarter on which accounts stood below 0."""
+    """The stretches of the quarter on which accounts stood below 0, that is on the wrong side."""
     return balances.negative_spells(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Open accounts without a posting in the quarter's last sixty days."""
+    """Open accounts without a posting in the quarter's last sixty days, and the money on them."""
     return balances.dormant_accounts(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def balance_ageing(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive quarter-end balances by the age of their money."""
+    """Positive quarter-end balances by the age of their money, to tell stable from fresh funds."""
     return balances.balance_ageing(Ledger.from_extracts(spark, folder), QUARTER)
 
 
 def correspondence_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly postings by debited and credited ledger account."""
+    """Monthly postings by debited and credited ledger account: how money moves in the chart."""
     return flows.correspondence_matrix(Ledger.from_extracts(spark, folder))
 
 
@@ -104,7 +118,7 @@ def counterparty_netting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten accounts with the most turnover per month and ledger account."""
+    """The ten accounts with the most turnover per month and ledger account, and their share."""
     return flows.top_accounts(Ledger.from_extracts(spark, folder))
 
 
@@ -114,5 +128,5 @@ def turnover_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The account-days that hold every millionth debited rouble."""
+    """The account-days that hold every millionth debited rouble: a repeatable audit sample."""
     return flows.monetary_unit_sample(Ledger.from_extracts(spark, folder))

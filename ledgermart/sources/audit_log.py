@@ -4,14 +4,15 @@ The log table is only appended to. A step writes one row before its work and ano
 same `log_id` after it, so a step that was killed still shows as `STARTED`. Times are UTC.
 """
 
+from __future__ import annotations
+
 import json
-import uuid
+import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +25,6 @@ STARTED = "STARTED"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-_STEP_SCHEMA = pa.schema(
-    {
-        "step_name": pa.string(),
-        "details": pa.string(),
-        "rows_affected": pa.int64(),
-        "error_affected": pa.string(),
-    }
-)
-
 
 @dataclass
 class Step:
@@ -48,59 +40,84 @@ class Step:
         """The details as the log stores them."""
         return json.dumps(self.details, ensure_ascii=False, default=str) if self.details else None
 
+    @property
+    def status(self) -> str:
+        """The status of the step once it is over."""
+        return FAILED if self.error else SUCCESS
+
+
+@contextmanager
+def logged(warehouse: Warehouse, process: str, steps: Iterable[Step]) -> Iterator[None]:
+    """Log steps that start together, and close each with what the block recorded in it.
+
+    If the block raises, every step is logged as failed and the error goes on to the caller.
+    Logging needs no executor, so it also records the loss of the cluster.
+    """
+    steps_by_id, start_time = {_new_id(): step for step in steps}, _now()
+
+    def write(end_time: datetime | None) -> None:
+        entries = [
+            {
+                "log_id": log_id,
+                "process_name": process,
+                "step_name": step.name,
+                "status": step.status if end_time else STARTED,
+                "rows_affected": step.rows,
+                "error_affected": step.error,
+                "details": step.details_json,
+                "start_time": start_time,
+                "end_time": end_time,
+            }
+            for log_id, step in steps_by_id.items()
+        ]
+        warehouse.append_records(AUDIT_LOG, entries)
+
+    write(end_time=None)
+    try:
+        yield
+    except BaseException as error:
+        for step in steps_by_id.values():
+            step.rows, step.error = None, step.error or _describe(error)
+        raise
+    finally:
+        write(end_time=_now())
+
 
 class LoggedRun:
-    """Context manager that logs a DataFrame of steps, however many there are.
+    """Like `logged`, for steps that are rows of a DataFrame because there may be millions.
 
     `steps` has the columns `step_name` and `details`. Before the block ends it must set
-    `outcomes` to the same rows with `rows_affected` and `error_affected`. If the block raises,
-    every step is logged as failed and the error goes on to the caller.
+    `outcomes` to the same rows with `rows_affected` and `error_affected`.
     """
 
     def __init__(self, warehouse: Warehouse, process: str, steps: DataFrame) -> None:
+        log_id = F.xxhash64(F.lit(_new_id()), "step_name", "details")
         self._warehouse = warehouse
-        self._process = process
         self._steps = steps
-        self._run_id = uuid.uuid4().hex
-        self._start_time = _now()
+        self._stamps = {
+            "log_id": F.shiftrightunsigned(log_id, 1),
+            "process_name": F.lit(process),
+            "start_time": zoneless(_now()),
+        }
         self.outcomes = self._all_with_error(None)
 
-    def __enter__(self) -> "LoggedRun":
-        self._append(self.outcomes, F.lit(STARTED), end_time=F.lit(None))
+    def __enter__(self) -> LoggedRun:
+        self._append(F.lit(STARTED), end_time=F.lit(None))
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is not None:
-            self.outcomes = self._all_with_error(f"{error_type.__name__}: {error}")
-        self._append(self.outcomes, status_of("error_affected"), end_time=_now())
+            self.outcomes = self._all_with_error(_describe(error))
+        status = F.when(F.col("error_affected").isNull(), SUCCESS).otherwise(FAILED)
+        self._append(status, end_time=zoneless(_now()))
 
     def _all_with_error(self, error: str | None) -> DataFrame:
-        return self._steps.withColumns({"rows_affected": F.lit(None), "error_affected": F.lit(error)})
-
-    def _append(self, steps: DataFrame, status: Column, end_time: Column) -> None:
-        stamps = {
-            "log_id": F.shiftrightunsigned(F.xxhash64(F.lit(self._run_id), "step_name", "details"), 1),
-            "process_name": F.lit(self._process),
-            "status": status,
-            "start_time": self._start_time,
-            "end_time": end_time,
-        }
-        self._warehouse.append(AUDIT_LOG, steps.withColumns(stamps))
-
-
-@contextmanager
-def logged(warehouse: Warehouse, process: str, steps: Iterable[Step]) -> Iterator[None]:
-    """Log steps that start together, and close each with what the block recorded in it."""
-    steps = list(steps)
-
-    def as_rows() -> DataFrame:
-        values = [(step.name, step.details_json, step.rows, step.error) for step in steps]
-        table = pa.Table.from_pylist([dict(zip(_STEP_SCHEMA.names, v)) for v in values], _STEP_SCHEMA)
-        return warehouse.spark.createDataFrame(table).coalesce(1)
+        outcome = {"rows_affected": F.lit(None), "error_affected": F.lit(error)}
+        return self._steps.withColumns(outcome)
 
-    with LoggedRun(warehouse, process, as_rows()) as run:
-        yield
-        run.outcomes = as_rows()
+    def _append(self, status: Column, end_time: Column) -> None:
+        entries = self.outcomes.withColumns(self._stamps | {"status": status, "end_time": end_time})
+        self._warehouse.append(AUDIT_LOG, entries)
 
 
 def read_log(warehouse: Warehouse) -> DataFrame:
@@ -108,10 +125,13 @@ def read_log(warehouse: Warehouse) -> DataFrame:
     return first_per_key(warehouse.read(AUDIT_LOG), ["log_id"], [F.desc_nulls_last("end_time")])
 
 
-def status_of(error: str) -> Column:
-    """The status of finished work, given the column that holds its error."""
-    return F.when(F.col(error).isNull(), SUCCESS).otherwise(FAILED)
+def _new_id() -> int:
+    return secrets.randbits(63)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _now() -> Column:
-    return zoneless(datetime.now(timezone.utc))
+def _describe(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}"

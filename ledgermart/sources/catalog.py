@@ -1,6 +1,6 @@
 """Making warehouse tables visible to SQL users through Spark's catalog."""
 
-from dataclasses import dataclass
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +9,14 @@ from ledgermart.sources.tables import Table
 _FOLDER_PROPERTY = "ledgermart.folder"
 
 
-@dataclass(frozen=True)
 class Catalog:
     """Databases `<prefix><layer>` of external tables, which own none of the files they show."""
 
-    spark: SparkSession
-    prefix: str = ""
+    def __init__(self, spark: SparkSession, prefix: str = "") -> None:
+        self.spark = spark
+        self.prefix = prefix
+        self._layers: set[str] = set()
+        self._changing = threading.Lock()
 
     def name(self, table: Table) -> str:
         """The name that SQL users know the table by."""
@@ -22,24 +24,32 @@ class Catalog:
 
     def create_layer(self, layer: str, folder: str) -> None:
         """Create a layer's database, if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {folder!r}")
+        if layer not in self._layers:
+            name = self.prefix + layer
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {folder!r}")
+            self._layers.add(layer)
 
     def publish(self, table: Table, folder: str) -> None:
         """Make the table show what `folder` holds now, creating it if absent."""
         name = self.name(table)
-        if self.spark.catalog.tableExists(name) and self._folder_of(name) != folder:
-            self.spark.sql(f"DROP TABLE {name}")
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} "
-            f"LOCATION {folder!r} TBLPROPERTIES ({_FOLDER_PROPERTY!r} = {folder!r})"
-        )
+        with self._changing:
+            shown = self._folder_of(name)
+            if shown not in (None, folder):
+                self.spark.sql(f"DROP TABLE {name}")
+            if shown != folder:
+                layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} "
+                    f"LOCATION {folder!r} TBLPROPERTIES ({_FOLDER_PROPERTY!r} = {folder!r})"
+                )
         if table.partition:
             self.spark.catalog.recoverPartitions(name)
-        else:
+        elif shown == folder:
             self.spark.catalog.refreshTable(name)
 
-    def _folder_of(self, name: str) -> str:
+    def _folder_of(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
         if _FOLDER_PROPERTY not in properties:
             raise ValueError(f"{name} belongs to someone else; choose another catalog prefix")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,14 @@ class Ledger:
         """The same ledger with only the postings that meet `condition`."""
         return replace(self, postings=self.postings.where(condition))
 
+    def postings_in(self, period: Period) -> DataFrame:
+        """The postings dated within the period."""
+        return self.postings.where(period.holds("oper_date"))
+
+    def snapshot(self, on_date: date) -> DataFrame:
+        """The balances that the source reported for one day."""
+        return self.snapshots.where(Period.day(on_date).holds("on_date"))
+
     def posting_days(self) -> Period:
         """The period from the first posting to the last. Runs one Spark job."""
         return Period.covering(self.postings, "oper_date")

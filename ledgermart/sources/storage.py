@@ -1,11 +1,8 @@
-"""Paths on the storage that Spark reads and writes, and scratch space on it."""
+"""Paths on the storage that Spark reads and writes."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 
 
 class StoragePath:
@@ -14,7 +11,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._hadoop("Path")(path)
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._path.getFileSystem(self._settings)
 
@@ -41,16 +38,24 @@ class StoragePath:
         """Create an empty file, if absent."""
         self._files.createNewFile(self._path)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Put a small new file in this folder. Spark's readers see it whole or not at all."""
+        hidden, target = self / f"_{name}", self / name
+        stream = self._files.create(hidden._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self._files.rename(hidden._path, target._path):
+            raise OSError(f"could not create {target}")
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this path in one step. A file that `target` already names is replaced."""
-        jvm = self._spark._jvm
-        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        rename = self._hadoop("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
-        context.getFileContext(self._files.getUri(), self._settings).rename(
-            self._path, target._path, options
-        )
+        context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
+        context.rename(self._path, target._path, options)
 
     def copy_to(self, target: StoragePath) -> None:
         """Copy this file to a new path, which may lie on another file system.
@@ -59,45 +64,9 @@ class StoragePath:
         """
         is_local = target._files.getUri().getScheme() == "file"
         files = target._files.getRawFileSystem() if is_local else target._files
-        getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        self._hadoop("FileUtil").copy(
             self._files, self._path, files, target._path, False, False, self._settings
         )
 
-    def temporary_folder(self) -> StoragePath:
-        """A new, uniquely named folder in this one that goes away when the application ends."""
-        folder = self / f"ledgermart-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._files.deleteOnExit(folder._path)
-        return folder
-
-
-def scratch_folder(spark: SparkSession) -> StoragePath:
-    """A new temporary folder in the shared folder that `spark.checkpoint.dir` names.
-
-    Only a session on a single machine may leave that setting out.
-    """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = f"file://{tempfile.gettempdir()}"
-    return StoragePath(spark, shared).temporary_folder()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared scratch space and read them back.
-
-    The result is computed once, survives the loss of executors and has a known size, which
-    lets Spark choose the right join for it.
-    """
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """Like `materialize`, and also compute some aggregates over all rows in the same pass."""
-    observation = Observation()
-    named = {f"total_{index}": total for index, total in enumerate(totals)}
-    stored = materialize(rows.observe(observation, *[t.alias(name) for name, t in named.items()]))
-    return stored, [observation.get[name] for name in named]
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")

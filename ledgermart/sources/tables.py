@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgermart.functions.money import MONEY
 
@@ -30,6 +33,11 @@ class Table:
         """The columns in DDL form."""
         return ", ".join(f"{name} {dtype}" for name, dtype in self.types.items())
 
+    @property
+    def arrow_schema(self) -> pa.Schema:
+        """The columns as an Arrow schema."""
+        return to_arrow_schema(StructType.fromDDL(self.schema))
+
     @property
     def public(self) -> Table:
         """The table without its bookkeeping columns."""
@@ -44,6 +52,11 @@ class Table:
         """The same table as a plain set of files."""
         return replace(self, partition=None)
 
+    def by_batch(self, **types: str) -> Table:
+        """The table with further columns, and a partition per batch of the stream that feeds it."""
+        types = self.types | types | {"batch_id": "bigint"}
+        return replace(self, types=types, partition="batch_id")
+
     def like(self, name: str) -> Table:
         """Another table of the same shape."""
         return replace(self, name=name)
@@ -105,7 +118,7 @@ REPORT = Table(
     partition="to_date",
 )
 
-REPORT_COPY = REPORT.like("dm_f101_round_f_v2")
+REPORT_COPY = REPORT.like("dm_f101_round_f_v2").unpartitioned()
 
 AUDIT_LOG = Table(
     "logs",

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermart.sources.feeds import Feed
-from ledgermart.sources.storage import StoragePath, materialize, scratch_folder
+from ledgermart.sources.scratch import ScratchFolder, materialize
+from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.tables import Table
 
 # The shape in which the jobs take their files: one row per line, numbered from 1 in each file.
@@ -59,7 +60,7 @@ def write_single_file(rows: DataFrame, line: Column, order: Sequence[Column], pa
     An older file is replaced only once the new one is complete.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark) / "text"
+    folder = ScratchFolder(spark) / "text"
     rows.repartition(1).sortWithinPartitions(*order).select(line).write.text(str(folder))
     (part,) = [name for name in folder.names() if name.startswith("part-")]
     beside_target = StoragePath(spark, f"{path}.{part}")
@@ -81,12 +82,12 @@ def read_single_file(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value").cast("binary")
-    without_return = line.substr(F.lit(1), F.length(line) - F.col("value").endswith("\r").cast("int"))
+    length_without_return = F.length(line) - F.col("value").endswith("\r").cast("int")
     return text.select(
         _file_name(),
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        without_return.alias("line_bytes"),
+        line.substr(F.lit(1), length_without_return).alias("line_bytes"),
     )
 
 

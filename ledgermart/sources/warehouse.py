@@ -1,4 +1,4 @@
-"""Parquet tables under one root folder, and the four ways to write them.
+"""Parquet tables under one root folder, and the ways to write them.
 
 Plain Parquet has no transactions, so no write here touches stored rows until the new ones are
 complete:
@@ -7,16 +7,20 @@ complete:
   the highest ready folder. Earlier folders stay for readers in flight and for rolling back.
 * `replace_slices` relies on Spark's dynamic partition overwrite, which stages its output.
 * `upsert` is one of the two, depending on whether the table is partitioned.
-* `append` only adds files.
+* `append`, `append_records` and `append_batch` only add rows.
 
 Each table must have one writing application at a time.
 """
 
+import io
 import re
 import threading
-from collections.abc import Callable, Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +82,19 @@ class Warehouse:
         with self._appending:
             writer = _writer(table, _arrange(table, rows))
             writer.mode("append").parquet(str(self._own_folder(table)))
-            self._publish(table)
+        self._publish(table)
+
+    def append_records(self, table: Table, records: Sequence[dict]) -> None:
+        """Add a few rows that the application holds to an unpartitioned table, without a job."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist(records, table.arrow_schema), content)
+        self._own_folder(table).add_file(f"part-{uuid.uuid4()}.parquet", content.getvalue())
+        self._publish(table)
+
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to a table `by_batch`. A repeat replaces the earlier attempt."""
+        _write_slice(self._own_folder(table), table, rows, batch_id)
+        self._publish(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content. `rows` may be computed from the table itself."""
@@ -87,7 +103,9 @@ class Warehouse:
         (folder / _READY).touch()
         self._publish(table)
 
-    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable = ()) -> dict[Any, int]:
+    def replace_slices(
+        self, table: Table, rows: DataFrame, slices: Iterable = ()
+    ) -> dict[Any, int]:
         """Replace the partitions that `rows` fall in, and empty those of `slices` that get none.
 
         Other partitions stay as they are. Returns the number of rows now in each replaced one.
@@ -101,8 +119,9 @@ class Warehouse:
         writer.mode("overwrite").parquet(str(folder))
         counts = dict.fromkeys(slices, 0) | dict(written.get["counts"])
 
-        for path in _stored_slices(folder, table, [v for v, count in counts.items() if count == 0]):
-            table.fit(rows).drop(table.partition).limit(0).write.mode("overwrite").parquet(path)
+        without_rows = [value for value, count in counts.items() if count == 0]
+        for value in _stored_values(folder, table, without_rows):
+            _write_slice(folder, table, rows.limit(0), value)
         self._publish(table)
         return counts
 
@@ -114,7 +133,7 @@ class Warehouse:
         )
 
     def merge(self, table: Table, rows: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows by `apply(stored)`, in just the partitions that `rows` fall in."""
+        """Replace the stored rows by `apply(stored)` in just the partitions that `rows` fall in."""
         if table.partition and not self._is_inherited(table):
             touched = slices_of(rows, table.partition)
             self.replace_slices(table, apply(self.read(table, touched)), touched)
@@ -135,11 +154,11 @@ class Warehouse:
 
     def _versions(self, table: Table) -> list[int]:
         names = (self.root / f"{table.layer}/{table.name}").names()
-        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), reverse=True)
+        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
     def _current_version(self, table: Table) -> int:
-        ready = (n for n in self._versions(table) if (self._version(table, n) / _READY).exists())
-        return next(ready, 0)
+        newest_first = reversed(self._versions(table))
+        return next((n for n in newest_first if (self._version(table, n) / _READY).exists()), 0)
 
     def _folder(self, table: Table) -> StoragePath:
         return self._version(table, self._current_version(table))
@@ -164,10 +183,19 @@ def slices_of(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _stored_values(folder: StoragePath, table: Table, slices: Collection) -> list:
+    """Those of `slices` that have been written."""
+    names = set(folder.names()) if slices else set()
+    return [value for value in set(slices) if f"{table.partition}={value}" in names]
+
+
 def _stored_slices(folder: StoragePath, table: Table, slices: Collection) -> list[str]:
-    """The folders of those `slices` that have been written."""
-    wanted = {f"{table.partition}={value}" for value in slices}
-    return [f"{folder}/{name}" for name in folder.names() if name in wanted] if wanted else []
+    return sorted(f"{folder}/{table.partition}={v}" for v in _stored_values(folder, table, slices))
+
+
+def _write_slice(folder: StoragePath, table: Table, rows: DataFrame, value: Any) -> None:
+    fitted = table.fit(rows.withColumn(table.partition, F.lit(None))).drop(table.partition)
+    fitted.write.mode("overwrite").parquet(f"{folder}/{table.partition}={value}")
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:

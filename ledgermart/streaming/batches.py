@@ -5,16 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgermart.sources.storage import StoragePath, scratch_folder
+from ledgermart.sources.scratch import ScratchFolder, scratch_scope
+from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.warehouse import Warehouse
 
 
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that calls `write(batch, batch_id)` and resumes from the checkpoint called `name`."""
+    """A writer that calls `write(batch, batch_id)` and resumes from the checkpoint `name`.
+
+    A batch's intermediate results are discarded as soon as it is written.
+    """
+
+    def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write(batch, batch_id)
+
     checkpoint = str(warehouse.root / "checkpoints" / name)
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write_and_tidy_up)
 
 
 def replay(rows: DataFrame, batch: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:
@@ -23,10 +33,11 @@ def replay(rows: DataFrame, batch: Column, job: Callable[[DataFrame], DataStream
     This rebuilds a streamed table from history in an empty warehouse.
     """
     spark = rows.sparkSession
-    waiting, inbox = scratch_folder(spark) / "batches", scratch_folder(spark)
+    waiting, inbox = ScratchFolder(spark) / "batches", ScratchFolder(spark)
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(waiting))
     stream = spark.readStream.schema(rows.schema).parquet(str(inbox), recursiveFileLookup=True)
     deliver(waiting, inbox, job(stream))
+    inbox.discard()
 
 
 def deliver(waiting: StoragePath, inbox: StoragePath, writer: DataStreamWriter) -> None:

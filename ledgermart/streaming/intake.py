@@ -1,7 +1,5 @@
 """Typing and storing deliveries as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,24 +12,19 @@ from ledgermart.plans.landing import load_typed_files
 from ledgermart.plans.loading import DELIVERY, dated_deliveries, judged_backlog
 from ledgermart.sources.audit_log import FAILED, SUCCESS
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import Table
 from ledgermart.sources.text_files import number_lines
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.batches import for_each_batch
 
-
-def _by_batch(table: Table, **types: str) -> Table:
-    """A table with one partition per batch, which a repeated batch simply writes again."""
-    return replace(table, types=table.types | types | {"batch_id": "bigint"}, partition="batch_id")
-
-
-FILED_POSTINGS = _by_batch(POSTINGS.detail.like("ft_posting_filed"), file_name="string")
-POSTING_FILES = _by_batch(
-    Table("logs", "posting_files", {"file_name": "string", "records": "bigint", "error": "string"})
-)
-ACCEPTED_POSTINGS = _by_batch(POSTINGS.detail.like("ft_posting_accepted"), delivered_on="date")
-REJECTED_POSTINGS = _by_batch(
-    POSTINGS.raw.like("ft_posting_rejected"), delivered_on="date", bad_column="string", reason="string"
+FILED_POSTINGS = POSTINGS.detail.like("ft_posting_filed").by_batch(file_name="string")
+POSTING_FILES = Table(
+    "logs", "posting_files", {"file_name": "string", "records": "bigint", "error": "string"}
+).by_batch()
+ACCEPTED_POSTINGS = POSTINGS.detail.like("ft_posting_accepted").by_batch(delivered_on="date")
+REJECTED_POSTINGS = POSTINGS.raw.like("ft_posting_rejected").by_batch(
+    delivered_on="date", bad_column="string", reason="string"
 )
 
 # Account versions with the date of the delivery that last wrote them.
@@ -39,15 +32,15 @@ DELIVERED_ACCOUNTS = ACCOUNTS.detail.extended(delivered_on="date")
 
 
 def take_in_posting_files(warehouse: Warehouse, text: DataFrame) -> DataStreamWriter:
-    """Append each file of a stream from `watch_feed_files` to `FILED_POSTINGS`, whole or not at all.
+    """Append each file from `watch_feed_files` to `FILED_POSTINGS`, whole or not at all.
 
     `POSTING_FILES` and the audit log record every file, a refused one with its error.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(records: DataFrame, files: DataFrame) -> None:
-            _write_batch(warehouse, FILED_POSTINGS, records, batch_id)
-            _write_batch(warehouse, POSTING_FILES, files, batch_id)
+            warehouse.append_batch(FILED_POSTINGS, records, batch_id)
+            warehouse.append_batch(POSTING_FILES, files, batch_id)
 
         lines = number_lines(batch)
         load_typed_files(warehouse, "csv_stream", "append_ft_posting_f", lines, POSTINGS, store)
@@ -63,16 +56,19 @@ def take_in_postings(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = conform(batch, POSTINGS)
         is_good = F.col("bad_field").isNull()
-        rejected = typed.where(~is_good).select(
+        text_if_bad = F.when(~is_good, F.col("raw_row")).alias("raw_row")
+        kept = ["delivered_on", "bad_field", text_if_bad, *POSTINGS.columns]
+        typed = materialize(conform(batch, POSTINGS).select(kept))
+        bad_rows = typed.where(~is_good).select("delivered_on", "raw_row.*")
+        rejected = conform(bad_rows, POSTINGS).select(
             "delivered_on",
             "raw_row.*",
             bad_column(POSTINGS).alias("bad_column"),
             F.col("offences")[0]["reason"].alias("reason"),
         )
-        _write_batch(warehouse, ACCEPTED_POSTINGS, typed.where(is_good), batch_id)
-        _write_batch(warehouse, REJECTED_POSTINGS, rejected, batch_id)
+        warehouse.append_batch(ACCEPTED_POSTINGS, typed.where(is_good), batch_id)
+        warehouse.append_batch(REJECTED_POSTINGS, rejected, batch_id)
 
     return for_each_batch(warehouse, "posting_intake", raw, write)
 
@@ -94,7 +90,7 @@ def take_in_accounts(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
 
 
 def posting_file_totals(warehouse: Warehouse) -> DataFrame:
-    """Per file that has arrived: its status, and the count, sums and dates of its stored postings."""
+    """Per file that has arrived: its status, and the count, sums and dates of its postings."""
     files = warehouse.read(POSTING_FILES).withColumn("refused", F.col("error").isNotNull())
     return (
         warehouse.read(FILED_POSTINGS)
@@ -111,17 +107,15 @@ def posting_file_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def intake_totals(warehouse: Warehouse) -> DataFrame:
-    """Per delivery: the accepted rows with their sums, and the rejected rows by first bad column."""
+    """Per delivery: accepted rows with their sums, and rejected rows by first bad column."""
     accepted = warehouse.read(ACCEPTED_POSTINGS).select(
         "delivered_on", F.lit("accepted").alias("outcome"), *[or_zero(c).alias(c) for c in AMOUNTS]
     )
-    rejected = warehouse.read(REJECTED_POSTINGS).select("delivered_on", F.col("bad_column").alias("outcome"))
+    rejected = warehouse.read(REJECTED_POSTINGS).select(
+        "delivered_on", F.col("bad_column").alias("outcome")
+    )
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)
         .groupBy("delivered_on", "outcome")
         .agg(F.count("*").alias("row_count"), *[F.sum(c).cast(TOTAL).alias(c) for c in AMOUNTS])
     )
-
-
-def _write_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    warehouse.replace_slices(table, rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])

@@ -1,26 +1,28 @@
 """Turnover and balances that follow a stream of postings.
 
-The tables themselves are the state: a batch is added to the stored sums of just the days it
-touches. Rows carry the id of the last batch they took in, so a repeated batch adds nothing.
+A late posting can change any past day, so the state would never shrink. It therefore lives in
+warehouse tables instead of the executors' state store.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgermart.functions.accounts import signed
 from ledgermart.functions.money import MONEY, convert, or_zero, sum_or_zero
-from ledgermart.operators.balances import balance_runs, closing_balances, condense, opening_balance
+from ledgermart.operators.balances import closing_balances, net_debit, rolled_balances, side_spans
 from ledgermart.operators.sets import union_all
-from ledgermart.operators.turnover import AMOUNTS, in_roubles, native_turnover
+from ledgermart.operators.turnover import AMOUNTS, in_roubles, native_turnover, turnover_terms
+from ledgermart.operators.validity import join_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.storage import materialize, materialize_with_totals
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import TURNOVER, Table
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import Warehouse, slices_of
 from ledgermart.streaming.batches import for_each_batch
 
+# In both tables, `batch_id` is the last batch that a row has taken in, so a repeat adds nothing.
 LIVE_TURNOVER = TURNOVER.extended(legs="bigint", batch_id="bigint")
-
 LIVE_BALANCE = Table(
     "dm",
     "dm_account_live_balance",
@@ -34,19 +36,34 @@ LIVE_BALANCE = Table(
     },
 )
 
-# The balance stream's own daily sums, so that it can run beside the turnover stream.
-BALANCE_DAYS = LIVE_TURNOVER.like("dm_account_live_balance_days")
-
-_SUMS = (*AMOUNTS, "legs")
+# What each batch of the balance stream brought per account and day, and at which rate.
+BATCH_TURNOVER = Table(
+    "dm",
+    "dm_account_batch_turnover",
+    {
+        "on_date": "date",
+        "account_rk": "bigint",
+        "credit_amount": MONEY,
+        "debet_amount": MONEY,
+        "legs": "bigint",
+        "rate": MONEY,
+    },
+).by_batch()
 
 
 def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -> DataStreamWriter:
-    """Keep the turnover mart current. Accounts and rates come from `ledger`."""
+    """Keep the turnover mart current. Accounts and rates come from `ledger`.
+
+    A batch is added to the stored native sums of just the days it touches, and the whole sums
+    are converted anew, so that each is rounded once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = _changed_days(warehouse, LIVE_TURNOVER, ledger, batch, batch_id)
-        if changed is not None:
-            warehouse.upsert(LIVE_TURNOVER, changed)
+        days = slices_of(batch, "oper_date")
+        if days:
+            sums = _add_batch(warehouse.read(LIVE_TURNOVER, days), batch, batch_id)
+            priced = in_roubles(sums, ledger, Period(days[0], days[-1]))
+            warehouse.replace_slices(LIVE_TURNOVER, priced.withColumn("batch_id", F.lit(batch_id)))
 
     return for_each_batch(warehouse, "turnover", postings, write)
 
@@ -54,79 +71,79 @@ def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -
 def follow_balances(
     warehouse: Warehouse, ledger: Ledger, period: Period, postings: DataFrame
 ) -> DataStreamWriter:
-    """Keep every account's balance at the end of `period` current, from the snapshot of its eve.
-
-    Rouble amounts are rounded per day, so a batch moves a balance by the difference between each
-    touched day's new and old rouble sum.
-    """
-    opening = opening_balance(ledger, period.eve)
-
-    def closing(start: DataFrame, turnover: DataFrame) -> DataFrame:
-        return closing_balances(balance_runs(start, turnover, ledger.accounts, period), period)
+    """Keep every account's balance at the end of `period` current, from the snapshot of its eve."""
+    sides = materialize(_lasting_sides(ledger.accounts, period))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = _changed_days(warehouse, BALANCE_DAYS, ledger, batch, batch_id)
-        if changed is None:
-            return
-        moves = closing(opening.limit(0), condense(_added(changed), ledger.accounts, period))
-        activity = changed.groupBy("account_rk").agg(
-            F.sum("added_legs").alias("legs"), F.max("on_date").alias("last_oper_date")
-        )
-        balances = _apply(warehouse.read(LIVE_BALANCE), moves.join(activity, "account_rk"), batch_id)
-
-        # Balances go first: a repeat can only work out the changes while the days are as before.
-        warehouse.replace(LIVE_BALANCE, balances)
-        warehouse.upsert(BALANCE_DAYS, changed)
+        priced = in_roubles(native_turnover(batch), ledger, period)
+        warehouse.append_batch(BATCH_TURNOVER, priced, batch_id)
+        changes = _balance_changes(_added_turnover(warehouse, batch_id), sides)
+        warehouse.replace(LIVE_BALANCE, _apply(warehouse.read(LIVE_BALANCE), changes, batch_id))
 
     if warehouse.read(LIVE_BALANCE).isEmpty():
-        idle = closing(opening, warehouse.read(TURNOVER, slices=[]))
+        idle = closing_balances(rolled_balances(ledger.with_postings(F.lit(False)), period), period)
         unused = {"legs": F.lit(0), "last_oper_date": F.lit(None), "batch_id": F.lit(-1)}
         warehouse.replace(LIVE_BALANCE, idle.withColumns(unused))
     return for_each_batch(warehouse, "balances", postings.where(period.holds("oper_date")), write)
 
 
-def _changed_days(
-    warehouse: Warehouse, table: Table, ledger: Ledger, batch: DataFrame, batch_id: int
-) -> DataFrame | None:
-    """The table's rows for the batch's accounts and days, with the batch added; None if empty.
+def _add_batch(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The stored native sums plus the batch, except on days that an earlier attempt has written."""
+    done = slices_of(stored.where(F.col("batch_id") >= batch_id), "on_date")
+    terms = union_all([stored, turnover_terms(batch.where(~F.col("oper_date").isin(done)))])
+    sums = [sum_or_zero(name).alias(name) for name in (*AMOUNTS, "legs")]
+    return terms.groupBy(*TURNOVER.key).agg(*sums)
 
-    `added_<sum>` tells what the batch contributed to each native sum.
-    """
-    key = list(table.key)
-    arrived = native_turnover(batch).withColumnsRenamed({name: f"added_{name}" for name in _SUMS})
-    arrived, (days,) = materialize_with_totals(arrived, F.sort_array(F.collect_set("on_date")))
-    if not days:
-        return None
 
-    is_repeat, sums = F.max("batch_id") >= batch_id, []
-    for name in _SUMS:
-        added = F.when(is_repeat, 0).otherwise(F.sum(f"added_{name}")).cast(table.types[name])
-        sums += [(sum_or_zero(name) + added).alias(name), added.alias(f"added_{name}")]
-    stored = warehouse.read(table, days).join(arrived, key, "semi")
-    changed = union_all([stored, arrived]).groupBy(key).agg(*sums)
-    priced = in_roubles(changed, ledger, Period(days[0], days[-1])).drop("quote", "rate_date")
-    return materialize(priced).withColumn("batch_id", F.lit(batch_id))
+def _lasting_sides(accounts: DataFrame, period: Period) -> DataFrame:
+    """The spans whose turnover reaches the closing balance: no unknown side wipes it later."""
+    last_era = F.max("era").over(Window.partitionBy("account_rk"))
+    spans = side_spans(accounts, period).withColumn("lasts", F.col("era") == last_era)
+    return spans.where("lasts").select("account_rk", "valid_from", "valid_to", "sign")
+
 
+def _added_turnover(warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """What a batch adds to each account's days, native and in roubles.
 
-def _added(changed: DataFrame) -> DataFrame:
-    """By how much the batch changed each row of `_changed_days`, shaped like turnover."""
+    Rouble amounts are rounded per day, so the batch adds the converted new sum less the converted
+    old one. At a rate of 1 nothing is rounded, and earlier batches need not be looked at.
+    """
+    batches, key = warehouse.read(BATCH_TURNOVER), list(TURNOVER.key)
+    arrived, at_par = batches.where(F.col("batch_id") == batch_id), F.col("rate") == 1
+    converted = arrived.where(~at_par)
+    earlier = batches.where((F.col("batch_id") < batch_id) & ~at_par).join(converted, key, "semi")
+
+    def added(name: str) -> Column:
+        return F.sum(F.when(F.col("batch_id") == batch_id, F.col(name)))
 
     def added_roubles(amount: str) -> Column:
-        earlier = (F.col(amount) - F.col(f"added_{amount}")).cast(MONEY)
-        return F.col(f"{amount}_rub") - convert(earlier, F.col("rate"))
+        new, old = F.sum(amount).cast(MONEY), (F.sum(amount) - added(amount)).cast(MONEY)
+        return convert(new, F.col("rate")) - convert(old, F.col("rate"))
 
-    return changed.select(
-        *TURNOVER.key,
-        *[F.col(f"added_{amount}").alias(amount) for amount in AMOUNTS],
-        *[added_roubles(amount).alias(f"{amount}_rub") for amount in AMOUNTS],
-    )
+    sums = [added(name).alias(name) for name in (*AMOUNTS, "legs")]
+    sums += [added_roubles(amount).alias(f"{amount}_rub") for amount in AMOUNTS]
+    return union_all(
+        [
+            arrived.where(at_par).withColumns({f"{c}_rub": F.col(c) for c in AMOUNTS}),
+            converted.unionByName(earlier).groupBy(*key, "rate").agg(*sums),
+        ]
+    ).withColumns({amount: F.col(amount).cast(MONEY) for amount in AMOUNTS})
+
+
+def _balance_changes(turnover: DataFrame, sides: DataFrame) -> DataFrame:
+    def change(suffix: str) -> Column:
+        return F.sum(signed(net_debit(suffix), F.col("sign"))).alias(f"balance_out{suffix}")
+
+    activity = F.sum("legs").alias("legs"), F.max("on_date").alias("last_oper_date")
+    by_account = join_span(turnover, sides).groupBy("account_rk")
+    return by_account.agg(change(""), change("_rub"), *activity)
 
 
 def _apply(balances: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-    is_due = (F.col("old.account_rk") == F.col("change.account_rk")) & (F.col("old.batch_id") < batch_id)
+    same_account = F.col("old.account_rk") == F.col("change.account_rk")
     return (
         balances.alias("old")
-        .join(changes.alias("change"), is_due, "left")
+        .join(changes.alias("change"), same_account & (F.col("old.batch_id") < batch_id), "left")
         .select(
             "old.account_rk",
             *[

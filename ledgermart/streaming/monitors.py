@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.analytics.repeats import count_arrivals, repeat_alerts
 from ledgermart.functions.dates import microseconds_between, start_of
+from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.audit_log import STARTED
 from ledgermart.sources.feeds import ARRIVED_POSTINGS, POSTINGS
-from ledgermart.sources.storage import materialize
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import AUDIT_LOG, Table
 from ledgermart.sources.warehouse import Warehouse, slices_of
 from ledgermart.streaming.batches import for_each_batch
@@ -93,7 +94,7 @@ def alert_on_repeats(
             .where("is_due")
         )
         # A batch's rows are distinct, so equal rows can only come from a repeated batch.
-        affected = arrivals.join(materialize(repeated), "fingerprint", "semi").distinct()
+        affected = skewed_join(arrivals, materialize(repeated), ["fingerprint"], "semi").distinct()
         alerts = repeat_alerts(affected, within_seconds).withColumns(stamps)
         warehouse.upsert(REPEAT_ALERTS, materialize(alerts))
 
@@ -110,15 +111,17 @@ def fold_step_events(warehouse: Warehouse, events: DataFrame) -> DataStreamWrite
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         rows = LIVE_STEPS.fit(batch.withColumn("shard", shard))
-        warehouse.merge(
-            LIVE_STEPS, rows, lambda stored: stored.union(rows).groupBy("shard", "log_id").agg(*facts)
-        )
+
+        def fold(stored: DataFrame) -> DataFrame:
+            return stored.union(rows).groupBy("shard", "log_id").agg(*facts)
+
+        warehouse.merge(LIVE_STEPS, rows, fold)
 
     return for_each_batch(warehouse, "step_events", events, write)
 
 
 def current_steps(warehouse: Warehouse) -> DataFrame:
-    """Every step in `LIVE_STEPS` with its status and duration; one without a finish is `STARTED`."""
+    """Each step in `LIVE_STEPS` with its status and duration; an unfinished one is `STARTED`."""
     return warehouse.read(LIVE_STEPS).select(
         "log_id",
         "process_name",

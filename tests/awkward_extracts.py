@@ -4,6 +4,7 @@ Everything here, including the corrupt text and bytes, is made up for the tests.
 """
 
 import random
+from codecs import BOM_UTF8
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -19,7 +20,8 @@ from tests.builders import FAR_AHEAD, YEAR_END, chart_row, day, frame, line_rows
 
 KNOWN_ACCOUNTS = [-7, 0, *range(1, 25), 2**40, 2**63 - 1]
 ALL_ACCOUNTS = [*KNOWN_ACCOUNTS, 900, 901]
-NUMBERS = ["30101810001", "30101840002", "30102643003", "00042", "42", "3O1O1", "", 'a;"\nb', " 301 "]
+ODD_NUMBERS = ["00042", "42", "3O1O1", "", 'a;"\nb', " 301 "]
+NUMBERS = ["30101810001", "30101840002", "30102643003", *ODD_NUMBERS]
 SIDES = [ASSET] * 4 + [LIABILITY] * 4 + ["A", " ", "", ";"]
 AMOUNTS = [None, 0, 1, 1, 250, 250, "-3.5", "0.00000001", "1.00000001", "987654.32109876", 500_000]
 RATES = [None, 0, 1, "0.5", "1.5", "57.60020001", "-2", "0.00000001", "1234567.87654321"]
@@ -35,7 +37,8 @@ def write_awkward_extracts(spark: SparkSession, folder: str, seed: int = 1) -> N
         frame(spark, table.schema, rows).coalesce(2).write.parquet(extract_path(folder, table))
 
     write(feeds.ARRIVED_POSTINGS, maker.arrived_postings())
-    for feed, size in ((feeds.BALANCES, 90), (feeds.ACCOUNTS, 110), (feeds.RATES, 40), (feeds.CHART, 14)):
+    sizes = {feeds.BALANCES: 90, feeds.ACCOUNTS: 110, feeds.RATES: 40, feeds.CHART: 14}
+    for feed, size in sizes.items():
         write(feed.detail, maker.rows(feed, size))
     for feed in feeds.FEEDS:
         if feed is not feeds.CURRENCIES:
@@ -50,13 +53,15 @@ class _Maker(random.Random):
         """Typed rows of a feed, without repeated keys."""
         rows = [self._row(feed) for _ in range(size)]
         places = [feed.columns.index(name) for name in feed.key]
-        return list({tuple(row[p] for p in places): row for row in rows}.values()) if places else rows
+        by_key = {tuple(row[place] for place in places): row for row in rows}
+        return list(by_key.values()) if feed.key else rows
 
     def arrived_postings(self) -> list[tuple]:
         """Postings with copies and reversals, some arriving in the hour that clocks skip."""
         postings = []
         for on, credited, debited, credit, debit in self.rows(feeds.POSTINGS, 900):
-            arrival = datetime(on.year, on.month, on.day) + timedelta(self.choice([0, 0, -1, 3, 40]))
+            delay = timedelta(self.choice([0, 0, -1, 3, 40]))
+            arrival = datetime(on.year, on.month, on.day) + delay
             arrival = self.choice([arrival] * 9 + [datetime(2018, 3, 11, 1, 30)])
             for _ in range(self.choice([1, 1, 1, 2, 5])):
                 arrival += timedelta(seconds=self.choice([0, 0.5, 59, 3600, 3600.000001]))
@@ -67,7 +72,7 @@ class _Maker(random.Random):
         return postings
 
     def deliveries(self, feed: Feed) -> list[tuple]:
-        """Six deliveries, of which the second and last have bad values and the fourth repeats keys."""
+        """Six deliveries: the second and last have bad values, and the fourth repeats keys."""
         delivered, earlier = [], []
         for number in range(6):
             rows = self.rows(feed, 25)
@@ -83,10 +88,12 @@ class _Maker(random.Random):
         rows = self._texts(feed, self.rows(feed, 240 if not feed.key else 36))
         header = ";".join(feed.columns).encode()
         body = self._file(feed, rows[:3], feed.columns)
+        plain = self._file(feed, rows[0::3], feed.columns)
+        shuffled = self._file(feed, rows[1::3], self.sample(feed.columns, len(feed.columns)))
         files = {
-            "plain.csv": self._file(feed, rows[0::3], feed.columns),
-            "shuffled+ü.csv": self._file(feed, rows[1::3], self.sample(feed.columns, len(feed.columns))),
-            "marked file.csv": b"\xef\xbb\xbf" + self._file(feed, rows[2::3], feed.columns) + b"\n\n",
+            "plain.csv": plain,
+            "shuffled+ü.csv": shuffled,
+            "marked file.csv": BOM_UTF8 + self._file(feed, rows[2::3], feed.columns) + b"\n\n",
             "bare.csv": header,
             "headless.csv": b"\n" + body,
             "unknown.csv": b"office;" + body,
@@ -103,7 +110,8 @@ class _Maker(random.Random):
 
     def audit_log(self) -> list[tuple]:
         """Runs of few tasks on a coarse clock, so that many start, end or touch at one instant."""
-        details = [None, "", "[]", "{broken", '{"on_date": "2017-2-3"}', '{"on_date": "2017-02-30"}']
+        details = [None, "", "[]", "{broken"]
+        details += ['{"on_date": "2017-2-3"}', '{"on_date": "2017-02-30"}']
         details += [f'{{"by": "night", "on_date": "{day(n)}"}}' for n in range(-6, 6)]
         runs = []
         for log_id in self.sample(range(-50, 3_000_000), 600):
@@ -139,7 +147,8 @@ class _Maker(random.Random):
             letters = self.choice(["USD", "U$SDX", "usd", "NA", "ÉUR", None])
             return (currency, start, open_end, self.choice([code, " 6431 ", "  "]), letters)
         if feed is feeds.RATES:
-            return (start, open_end, self.randint(2, 5), money(self.choice(RATES)), self.choice([code, None]))
+            quote = self.randint(2, 5), money(self.choice(RATES)), self.choice([code, None])
+            return (start, open_end, *quote)
         if feed is feeds.CHART:
             chapter, side = self.choice(["А", "Б", '"', None]), self.choice([*SIDES, None])
             return chart_row(self.choice([30101, 30102, 42, 301]), chapter, start, open_end, side)

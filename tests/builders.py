@@ -1,11 +1,14 @@
 """Short ways to write down small ledgers and files, and to read results."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,7 +39,9 @@ def posting(on, debited, credited, debit=1, credit=..., received_at=None) -> tup
     return (on, credited, debited, money(debit if credit is ... else credit), money(debit), arrival)
 
 
-def account(key, side=ASSET, currency=ROUBLE, ledger="30101", start=LONG_AGO, end=FAR_AHEAD) -> tuple:
+def account(
+    key, side=ASSET, currency=ROUBLE, ledger="30101", start=LONG_AGO, end=FAR_AHEAD
+) -> tuple:
     code = "643" if currency == ROUBLE else "840"
     return (start, end, key, f"{ledger}{code}{key:012d}", side, currency, code)
 
@@ -94,3 +99,16 @@ def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = rows.select(*columns or "*")
     return [tuple(row) for row in chosen.orderBy(chosen.columns).collect()]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task").values()
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

@@ -67,3 +67,14 @@ def configure(spark):
     yield change
     for name, value in reversed(changed):
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(configure):
+    """Plan as for tables that are too large to broadcast or to fit a few tasks."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

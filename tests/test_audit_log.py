@@ -24,7 +24,8 @@ def test_a_step_shows_as_started_until_it_is_closed(warehouse):
 def test_an_error_is_logged_and_raised(warehouse):
     with pytest.raises(OSError, match="disk full"), logged(warehouse, "nightly", [Step("write")]):
         raise OSError("disk full")
-    assert listed(read_log(warehouse), *OUTCOME) == [("write", "FAILED", None, "OSError: disk full")]
+    (entry,) = listed(read_log(warehouse), *OUTCOME)
+    assert entry == ("write", "FAILED", None, "OSError: disk full")
 
 
 def test_steps_of_one_block_and_of_a_rerun_stay_apart(warehouse):

@@ -3,6 +3,8 @@
 import pytest
 
 from ledgermart.cli import main
+from ledgermart.streaming.intake import FILED_POSTINGS
+from tests.builders import bag, listed
 
 INBOX = {
     "ft_balance_f.csv": "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n31.12.2017;1;1;1000\n",
@@ -63,3 +65,26 @@ def test_a_full_run_goes_on_after_bad_input_and_reports_it(command, inbox, tmp_p
     errors = capsys.readouterr().err
     assert "refused ft_posting_f_2.csv" in errors and "failed md_exchange_rate_d" in errors
     assert exported.read_text(encoding="utf-8").endswith(";1120.00000000\n")
+
+
+def test_an_analysis_is_shown_or_written(spark, command, inbox, tmp_path, capsys):
+    assert (command("land", inbox), command("load")) == (0, 0)
+    assert command("analyse", "postings_outside_validity") == 0
+    assert "unknown" in capsys.readouterr().out
+
+    output = str(tmp_path / "sheet")
+    months = ("--month", "2018-01", "--through", "2018-02")
+    assert command("analyse", "turnover_sheet", *months, "--output", output) == 0
+    assert listed(spark.read.parquet(output), "balance_out") == [(1100,), (1120,)]
+    with pytest.raises(ValueError, match="needs a period"):
+        command("analyse", "turnover_sheet")
+
+
+def test_watching_takes_each_file_in_once(command, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for name in ("monday.csv", "tuesday.csv"):
+        (folder / name).write_text(INBOX["ft_posting_f.csv"])
+        assert command("watch", folder) == 0
+    stored = bag(warehouse.read(FILED_POSTINGS), "file_name")
+    assert stored == {("monday.csv",): 2, ("tuesday.csv",): 2}

@@ -1,6 +1,7 @@
 """However a close is cut up, stopped, resumed or corrected, it must leave the same marts."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from itertools import count
 
@@ -55,7 +56,9 @@ def test_closing_piece_by_piece_gives_the_same_marts(warehouse, awkward_ledger,
     [(BALANCE, 1), (TURNOVER, 1), (BALANCE, 3), (REPORT, 1)],
     ids=["opening", "turnover", "later balances", "report"],
 )
-def test_a_resumed_close_gives_the_same_marts(monkeypatch, warehouse, awkward_ledger, closed, mart, at_write):
+def test_a_resumed_close_gives_the_same_marts(
+    monkeypatch, warehouse, awkward_ledger, closed, mart, at_write
+):
     break_down(monkeypatch, warehouse, mart, at_write)
     with pytest.raises(OSError, match="outage"):
         closing.close_months(warehouse, awkward_ledger, TWO_MONTHS, YEAR_END, days_per_write=40)
@@ -91,6 +94,14 @@ def test_a_restated_month_equals_a_fresh_close(warehouse, awkward_ledger, closed
     assert marts(warehouse) == marts(closed)
 
 
+def test_postings_without_a_time_of_arrival_are_restated_too(warehouse, awkward_ledger, closed):
+    cut_off = datetime(2018, 2, 1)
+    closing.close_months(warehouse, known_before(awkward_ledger, cut_off), JANUARY, YEAR_END)
+    reloaded = awkward_ledger.postings.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    restate_month(warehouse, replace(awkward_ledger, postings=reloaded), JANUARY, cut_off)
+    assert bag(warehouse.read(REPORT)) == bag(closed.read(REPORT, [JANUARY.end]))
+
+
 def test_the_log_holds_each_days_row_count(closed):
     logged = read_log(closed).where(F.col("step_name") == closing.TURNOVER_STEP)
     logged = logged.select(F.get_json_object("details", "$.on_date").cast("date"), "rows_affected")
@@ -99,7 +110,8 @@ def test_the_log_holds_each_days_row_count(closed):
 
 
 def test_a_rerun_empties_a_day_whose_postings_are_gone(spark, warehouse):
-    closing.write_turnover(warehouse, ledger(spark, [posting(day(n), 1, 1) for n in (1, 2)]), JANUARY)
+    postings = [posting(day(1), 1, 1), posting(day(2), 1, 1)]
+    closing.write_turnover(warehouse, ledger(spark, postings), JANUARY)
     closing.write_turnover(warehouse, ledger(spark), Period.day(day(1)))
     assert listed(warehouse.read(TURNOVER), "on_date") == [(day(2),)]
 

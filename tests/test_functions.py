@@ -24,7 +24,7 @@ def applied(spark, expression, inputs) -> dict:
 
 
 def converted(spark, pairs) -> list[Decimal]:
-    rows = frame(spark, f"amount {MONEY}, rate {MONEY}", [tuple(map(money, pair)) for pair in pairs])
+    rows = frame(spark, f"amount {MONEY}, rate {MONEY}", [map(money, pair) for pair in pairs])
     return [row[0] for row in rows.select(convert(F.col("amount"), F.col("rate"))).collect()]
 
 
@@ -68,24 +68,29 @@ def test_amounts(spark):
         "0.00000000" + "4" + "9" * 40: "0",
         "999999999999999.99999999": "999999999999999.99999999",
         "0e50": "0",
+        "-0.e+99999999999": "0",
+        "7e-99999": "0",
+        "7e-0000000001": "0.7",
         "1e-99999999999": "0",
         "0." + "0" * 40 + "1e41": "1",
     }
     bad = ["", ".", "1,5", "1 000", "NaN", "e3", "1e", "1d", "1e15", "999999999999999.999999995"]
-    bad += ["1e99999999999", "1\n"]
+    bad += ["1e99999999999", "1e99999", "1e2147483647", "+-0e1", "0..e1", "1\n"]
     expected = {spelling: money(value) for spelling, value in good.items()} | dict.fromkeys(bad)
     assert applied(spark, text.read_amount, expected) == expected
 
 
 def test_year_first_dates(spark):
     good = {" 2018-1-5 ": date(2018, 1, 5), "2016-02-29": date(2016, 2, 29), "0001-01-01": date.min}
-    bad = ["", "2018", "2018-01", "2018-02-29", "18-01-05", "0000-01-01", "2018-01-05T00", "5-1-2018"]
+    bad = ["", "2018", "2018-01", "2018-02-29", "18-01-05", "0000-01-01"]
+    bad += ["2018-01-05T00", "5-1-2018"]
     assert applied(spark, text.read_year_first_date, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
 def test_day_first_dates(spark):
     good = {"31.12.2017": date(2017, 12, 31), " 1.2.2018": date(2018, 2, 1)}
-    bad = ["31.02.2018", "31-12-2017", "31x12x2017", "12.31.2017", "2017.12.31", "1.2.18", "001.2.2018"]
+    bad = ["31.02.2018", "31-12-2017", "31x12x2017", "12.31.2017", "2017.12.31"]
+    bad += ["1.2.18", "001.2.2018", "1. 2.2018", "1.2.0000"]
     read = partial(text.read_day_first_date, separator=".")
     assert applied(spark, read, [*good, *bad]) == good | dict.fromkeys(bad)
 
@@ -108,7 +113,7 @@ def test_every_short_line_splits_as_in_pythons_strict_reader(spark):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     value = 'a";' * 200_000
     line = '"' + value.replace('"', '""') + '"' + ";x" * 50_000
-    (fields,) = applied(spark, lambda c: F.when(~has_broken_quote(c), split_fields(c)), [line]).values()
+    fields = applied(spark, lambda c: F.when(~has_broken_quote(c), split_fields(c)), [line])[line]
     assert fields == [value] + ["x"] * 50_000
 
 
@@ -118,6 +123,7 @@ def test_fields_are_quoted_only_where_needed(spark):
 
 
 def test_clock_arithmetic_ignores_the_hour_that_the_sessions_zone_skips(spark):
-    earlier, later = zoneless(datetime(2018, 3, 11, 1, 30)), zoneless(datetime(2018, 3, 11, 2, 30, 5, 7))
-    row = spark.range(1).select(microseconds_between(earlier, later), start_of("hour", later)).first()
-    assert tuple(row) == (3_605_000_007, datetime(2018, 3, 11, 2))
+    earlier = zoneless(datetime(2018, 3, 11, 1, 30))
+    later = zoneless(datetime(2018, 3, 11, 2, 30, 5, 7))
+    rows = spark.range(1).select(microseconds_between(earlier, later), start_of("hour", later))
+    assert tuple(rows.first()) == (3_605_000_007, datetime(2018, 3, 11, 2))

@@ -15,8 +15,9 @@ def random_postings(accounts: int, size: int, days: int) -> list[tuple]:
     """Postings with a hub, repeats, self-postings and amounts that are null, 0 or negative."""
     chance = random.Random(5)
     keys = [*range(-2, accounts), *[0] * (accounts // 4)]
+    amounts = [*[5] * 9, None, 0, -1]
     return [
-        posting(day(chance.randint(1, days)), *chance.choices(keys, k=2), chance.choice([*[5] * 9, None, 0, -1]))
+        posting(day(chance.randint(1, days)), *chance.choices(keys, k=2), chance.choice(amounts))
         for _ in range(size)
     ]
 
@@ -53,7 +54,10 @@ def test_tracing_equals_extending_every_chain(spark):
     chain_ends = {(payer, date.min): 0 for _, payer, _ in moves if payer not in known}
     for hops in range(1, 40):
         extended = {
-            (payee, on): hops for on, payer, payee in moves for at, since in chain_ends if at == payer and since <= on
+            (payee, on): hops
+            for on, payer, payee in moves
+            for at, since in chain_ends
+            if at == payer and since <= on
         }
         chain_ends = extended | chain_ends
     expected = [

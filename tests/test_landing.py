@@ -1,7 +1,7 @@
 """Landing CSV files. The broken files here are made up for the tests."""
 
 from ledgermart.plans.landing import land_files
-from ledgermart.queries.cross_check import expand
+from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.loads import landing_audit_trail
 from ledgermart.sources.feeds import BALANCES, CURRENCIES, FEEDS
 from ledgermart.sources.text_files import read_inbox
@@ -10,15 +10,6 @@ from tests.second_engine import assert_matches_sql
 
 HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n"
 
-FILE_STEPS_SQL = """
-SELECT 'csv_to_raw' AS process_name, 'load_raw_' || feed AS step_name, file_name AS csv_file,
-       if(landed, 'SUCCESS', 'FAILED') AS status, if(landed, count(texts), NULL) AS rows_affected,
-       NOT landed AS error_affected
-FROM {landed_files} LEFT JOIN {landed_records} USING (feed, file_name)
-WHERE feed <> 'dm_f101_round_f'
-GROUP BY feed, file_name, landed
-"""
-
 
 def land(warehouse, files, feed=BALANCES) -> dict[str, str | None]:
     landed = land_files(warehouse, file_lines(warehouse.spark, feed, files), [feed])
@@ -85,11 +76,12 @@ def test_files_on_disk_are_read_in_blocks_and_keep_their_bytes(spark, tmp_path,
     (tmp_path / "ft_balance_f 1+ü%.csv").write_bytes(b"\r\n".join(lines))
     (tmp_path / "notes.txt").write_text("not a feed")
     assert listed(read_inbox(spark, str(tmp_path), FEEDS)) == [
-        ("ft_balance_f", "ft_balance_f 1+ü%.csv", number, line) for number, line in enumerate(lines, 1)
+        ("ft_balance_f", "ft_balance_f 1+ü%.csv", number, line)
+        for number, line in enumerate(lines, 1)
     ]
 
 
 def test_the_log_has_one_closed_step_per_file(spark, awkward_extracts):
     log = landing_audit_trail(spark, awkward_extracts)
     has_errors = log.withColumn("error_affected", log.error_affected.isNotNull())
-    assert_matches_sql(has_errors, awkward_extracts, expand(FILE_STEPS_SQL))
+    assert_matches_sql(has_errors, awkward_extracts, duckdb_sql("landed_file_steps"))

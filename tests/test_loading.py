@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgermart.operators.validity import VERSION_END, VERSION_START
 from ledgermart.plans.loading import load_feed, quarantine_bad_rows
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES
@@ -12,7 +13,8 @@ from tests.builders import YEAR_END, day, frame, listed
 def load(warehouse, feed, *deliveries):
     """Load deliveries that are given as lists of text rows; return the outcomes."""
     rows = [(*row, number) for number, delivery in enumerate(deliveries) for row in delivery]
-    return load_feed(warehouse, feed, frame(warehouse.spark, f"{feed.raw.schema}, delivery int", rows))
+    raw = frame(warehouse.spark, f"{feed.raw.schema}, delivery int", rows)
+    return load_feed(warehouse, feed, raw, count_table_rows=True)
 
 
 def test_deliveries_apply_in_order_and_a_failed_one_changes_nothing(warehouse):
@@ -34,7 +36,7 @@ def test_deliveries_apply_in_order_and_a_failed_one_changes_nothing(warehouse):
     assert [(o.status, o.rows_affected, o.table_rows) for o in outcomes] == expected
     assert "on_date" in outcomes[1].error and "more than once" in outcomes[5].error
     logged = listed(read_log(warehouse), "details", "status", "rows_affected", "error_affected")
-    assert [entry[1:] for entry in logged] == [(o.status, o.rows_affected, o.error) for o in outcomes]
+    assert [row[1:] for row in logged] == [(o.status, o.rows_affected, o.error) for o in outcomes]
 
     load(warehouse, BALANCES, *deliveries)
     assert listed(warehouse.read(BALANCES.detail)) == table
@@ -56,13 +58,15 @@ def test_no_delivery_leaves_the_table_alone(warehouse):
 
 def test_account_text_is_cut_by_characters_and_not_trimmed(warehouse):
     load(warehouse, ACCOUNTS, [("2018-1-1", "2018-1-2", "1", " " + "1" * 30, "𝔸𝔹", "1", "")])
-    assert listed(warehouse.read(ACCOUNTS.detail)) == [(day(1), day(2), 1, " " + "1" * 19, "𝔸", 1, "")]
+    (stored,) = listed(warehouse.read(ACCOUNTS.detail))
+    assert stored == (day(1), day(2), 1, " " + "1" * 19, "𝔸", 1, "")
 
 
 def test_currency_codes_are_cleaned_before_they_are_cut(warehouse):
     codes = [(" 6431 ", "U$SDX"), ("  ", "usd"), ("008", "NA")]
-    load(warehouse, CURRENCIES, [(str(n), "2018-01-01", None, *pair) for n, pair in enumerate(codes)])
-    stored = listed(warehouse.read(CURRENCIES.detail), "currency_rk", "currency_code", "code_iso_char")
+    rows = [(str(key), "2018-01-01", None, *pair) for key, pair in enumerate(codes)]
+    load(warehouse, CURRENCIES, rows)
+    stored = listed(warehouse.read(CURRENCIES.detail).drop(VERSION_START, VERSION_END))
     assert stored == [(0, "643", "USD"), (1, None, None), (2, "008", "NA")]
 
 

@@ -28,7 +28,8 @@ def balances(books, days: int, key: int = 1, column: str = "balance_out") -> lis
 
 
 def report(books, **options):
-    return trial_balance(figures_from_ledger(books, JANUARY, [JANUARY]), books, [JANUARY], **options)
+    figures = figures_from_ledger(books, JANUARY, [JANUARY])
+    return trial_balance(figures, books, [JANUARY], **options)
 
 
 def rouble_debits(books) -> list:
@@ -54,7 +55,8 @@ def test_a_rouble_asset_and_a_dollar_liability_from_opening_to_report(spark):
 
 
 def test_turnover_counts_repeats_both_legs_of_one_account_and_null_as_zero(spark):
-    postings = [posting(day(1), 1, 1, 5, 7)] * 2 + [posting(day(1), 2, 3, None), posting(day(32), 1, 1)]
+    postings = [posting(day(1), 1, 1, 5, 7)] * 2
+    postings += [posting(day(1), 2, 3, None), posting(day(32), 1, 1)]
     assert listed(account_turnover(ledger(spark, postings), JANUARY), *TURNOVER.columns) == [
         (day(1), 1, 14, 14, 10, 10),
         (day(1), 2, 0, 0, 0, 0),
@@ -121,7 +123,11 @@ def test_closed_and_future_accounts_have_balances_but_no_report_line(spark):
     books = ledger(
         spark,
         snapshots=[snapshot(1, 5)],
-        accounts=[account(1, end=YEAR_END), account(2, start=day(40)), account(2, "?", start=day(50))],
+        accounts=[
+            account(1, end=YEAR_END),
+            account(2, start=day(40)),
+            account(2, "?", start=day(50)),
+        ],
     )
     assert (balances(books, 2), balances(books, 2, key=2)) == ([5, 5], [0, 0])
     assert report(books).isEmpty()
@@ -138,9 +144,10 @@ def test_an_account_counts_once_under_its_latest_version(spark):
 
 
 def test_the_chapter_comes_from_the_latest_chart_row_that_has_an_end(spark):
+    numbers = ["30101", "30102", "00042", "+0042"]
     books = ledger(
         spark,
-        accounts=[account(n, ledger=text) for n, text in enumerate(["30101", "30102", "00042", "+0042"])],
+        accounts=[account(key, ledger=number) for key, number in enumerate(numbers)],
         chart=[
             chart_row(30101, "А"),
             chart_row(30101, "Б", start=day(31)),
@@ -155,4 +162,5 @@ def test_the_chapter_comes_from_the_latest_chart_row_that_has_an_end(spark):
 
 def test_the_home_currency_is_a_parameter(spark):
     books = ledger(spark, snapshots=[snapshot(1, 5)], accounts=[account(1, currency=DOLLAR)])
-    assert listed(report(books, rouble_codes=["840"]), "balance_in_rub", "balance_in_val") == [(5, 0)]
+    lines = report(books, rouble_codes=["840"])
+    assert listed(lines, "balance_in_rub", "balance_in_val") == [(5, 0)]

@@ -12,25 +12,13 @@ from ledgermart.analytics.anomalies import score_postings
 from ledgermart.analytics.behaviour import predict_sides, segment_accounts
 from ledgermart.analytics.forecast import forecast_volume
 from ledgermart.functions.accounts import ASSET
-from ledgermart.queries.cross_check import expand
+from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
 from tests.builders import account, bag, day, ledger, listed, posting
 from tests.second_engine import assert_matches_sql, run_sql
 
 TRAINING, MARCH = Period(day(1), day(59)), Period.month(day(60))
 
-DAILY_LEGS_SQL = """
-SELECT account_number[:5], oper_date, count(*) FROM {posting_legs_enriched}
-WHERE account_number IS NOT NULL GROUP BY ALL
-"""
-
-ACTIVITY_SQL = """
-SELECT account_rk, count(*) FILTER (leg = 'debit') AS debet_legs,
-       count(*) FILTER (leg = 'credit') AS credit_legs, count(DISTINCT oper_date) AS active_days,
-       count(DISTINCT other_account_rk) AS partners
-FROM {posting_legs} GROUP BY ALL
-"""
-
 
 @pytest.fixture(scope="module")
 def books(spark, small_extracts) -> Ledger:
@@ -38,14 +26,16 @@ def books(spark, small_extracts) -> Ledger:
 
 
 def test_the_forecast_beats_the_plain_mean_and_the_weekday_mean(books, small_extracts):
-    legs = {(name, on): n for name, on, n in run_sql(small_extracts, expand(DAILY_LEGS_SQL))[1]}
+    _, exact = run_sql(small_extracts, duckdb_sql("daily_ledger_legs"))
+    legs = {(name, on): n for name, on, n in exact}
     rows = forecast_volume(books, TRAINING, MARCH).collect()
-    assert len(rows) == 31 * len({name for name, on in legs if TRAINING.start <= on <= TRAINING.end})
+    trained = {name for name, on in legs if TRAINING.start <= on <= TRAINING.end}
+    assert len(rows) == 31 * len(trained)
 
     errors = np.zeros(3)
     for name, on, actual, baseline, forecast in rows:
         history = {other: legs.get((name, other), 0) for other in TRAINING.days()}
-        weekday_mean = np.mean([n for other, n in history.items() if other.weekday() == on.weekday()])
+        weekday_mean = np.mean([n for past, n in history.items() if past.weekday() == on.weekday()])
         assert (actual, baseline) == (legs.get((name, on), 0), sum(history.values()) / 59)
         errors += np.abs(np.array([forecast, baseline, weekday_mean]) - actual)
     assert errors[0] < min(0.8 * errors[1], errors[2])
@@ -88,25 +78,27 @@ def test_segments_are_tight_and_repeatable(books):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
 
-    assert ((points - means[segments]) ** 2).sum() < 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() < 0.25 * overall_spread
     assert (distances.argmin(axis=1) == segments).mean() > 0.97
     assert listed(segment_accounts(books.postings.repartition(5))) == rows
 
 
 def test_segments_count_every_kind_of_leg(awkward_ledger, awkward_extracts):
     counts = segment_accounts(awkward_ledger.postings).drop("segment")
-    assert_matches_sql(counts, awkward_extracts, expand(ACTIVITY_SQL))
+    assert_matches_sql(counts, awkward_extracts, duckdb_sql("account_activity"))
 
 
 def test_fewer_points_than_segments(spark):
     postings = [posting(day(1), 1, 2), posting(day(1), 3, 4)]
-    segments = dict(listed(segment_accounts(ledger(spark, postings).postings), "account_rk", "segment"))
+    segmented = segment_accounts(ledger(spark, postings).postings)
+    segments = dict(listed(segmented, "account_rk", "segment"))
     assert segments[1] == segments[3] != segments[2] == segments[4]
 
 
 def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
     mondays = [day(n) for n in range(1, 90, 7)]
-    routine = [posting(on, key, key + 100, 1000 + on.day) for on in mondays * 3 for key in range(1, 9)]
+    routine = [posting(on, n, n + 100, 1000 + on.day) for on in mondays * 3 for n in range(1, 9)]
     planted = {
         "amount_surprise": posting(day(8), 1, 101, 90_000_000),
         "partner_surprise": posting(day(8), 2, 107, 1010),

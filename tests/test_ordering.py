@@ -6,22 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import MONEY
-from ledgermart.operators import ordering
-from tests.builders import bag, frame, listed
+from ledgermart.operators import ordering, skew
+from tests.builders import frame, largest_task_share, listed
 
 
 @pytest.fixture(autouse=True)
 def many_small_tasks(configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ordering, "_SMALL_GROUP_ROWS", 0)
+    monkeypatch.setattr(skew, "_FEW_ROWS", 0)
     monkeypatch.setattr(ordering, "_NUMBERS_PER_CHUNK", 10)
 
 
-def largest_task_share(rows) -> float:
-    sizes = bag(rows.withColumn("task", F.spark_partition_id()), "task").values()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("group", [["name"], []], ids=["per group", "overall"])
 def test_running_totals_are_exact_for_large_small_and_null_groups(spark, group):
     chance = random.Random(6)

@@ -4,17 +4,35 @@ from importlib.resources import files
 
 import pytest
 
+from ledgermart.operators import skew
 from ledgermart.queries import audit, loads, marts, mining, quality, reporting, streams
 from ledgermart.queries.cross_check import duckdb_sql
 from tests.second_engine import assert_matches_sql
 
-STATEMENTS = {path.name.removesuffix(".sql") for path in (files("ledgermart.queries") / "sql").iterdir()}
+STATEMENTS = files("ledgermart.queries") / "sql"
 
 QUERIES = [
     function
     for module in (loads, marts, quality, reporting, audit, streams, mining)
     for name, function in vars(module).items()
-    if name in STATEMENTS and function.__module__ == module.__name__
+    if (STATEMENTS / f"{name}.sql").is_file() and function.__module__ == module.__name__
+]
+
+# Between them, these go through every join and running total that splits busy keys.
+SPLITTING_QUERIES = [
+    audit.audit_concurrent_runs,
+    audit.audit_failure_recovery,
+    audit.audit_step_summary,
+    marts.account_balance,
+    mining.account_clusters,
+    mining.circular_flows,
+    quality.duplicate_postings,
+    quality.imported_report_checks,
+    quality.reversal_matching,
+    reporting.account_statement,
+    reporting.account_turnover_sheet,
+    reporting.correspondence_matrix,
+    streams.stream_repeat_alerts,
 ]
 
 
@@ -28,3 +46,13 @@ def test_on_ordinary_data(spark, smallest_extracts, query):
 def test_on_awkward_data(spark, awkward_extracts, query):
     folder = awkward_extracts
     assert assert_matches_sql(query(spark, folder), folder, duckdb_sql(query.__name__)) > 0
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("query", SPLITTING_QUERIES)
+def test_with_the_plans_of_a_large_ledger(spark, monkeypatch, awkward_extracts, query):
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 0.2)
+    monkeypatch.setattr(skew, "_FEW_ROWS", 0)
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda rows: 200)
+    folder = awkward_extracts
+    assert assert_matches_sql(query(spark, folder), folder, duckdb_sql(query.__name__)) > 0

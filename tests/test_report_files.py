@@ -35,7 +35,8 @@ def test_the_file_is_sorted_exact_and_replaces_an_older_one(warehouse, tmp_path)
         "2018-02-01;2018-02-28;А;2;А" + zeros,
     ]
     assert list(path.parent.iterdir()) == [path]
-    assert listed(read_log(warehouse), "status", "rows_affected") == [("SUCCESS", 1), ("SUCCESS", 3)]
+    steps = listed(read_log(warehouse), "status", "rows_affected")
+    assert steps == [("SUCCESS", 1), ("SUCCESS", 3)]
 
 
 def test_an_export_never_replaces_a_folder(warehouse, tmp_path):
@@ -49,7 +50,8 @@ def test_an_export_never_replaces_a_folder(warehouse, tmp_path):
 
 def test_export_then_import_loses_nothing(spark, warehouse, tmp_path):
     path = tmp_path / "report.csv"
-    export(warehouse, path, line('a;"\nb', '"', ";", amount=LARGE), line(" 1 ", amount="-0.00000001"))
+    lines = line('a;"\nb', '"', ";", amount=LARGE), line(" 1 ", amount="-0.00000001")
+    export(warehouse, path, *lines)
     for _ in range(2):
         import_report(warehouse, read_single_file(spark, str(path), REPORT_FILES))
         assert listed(warehouse.read(REPORT_COPY)) == listed(warehouse.read(REPORT))

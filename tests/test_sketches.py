@@ -8,15 +8,10 @@ import pytest
 
 from ledgermart.analytics import sketches
 from ledgermart.queries import mining
-from ledgermart.queries.cross_check import expand
+from ledgermart.queries.cross_check import duckdb_sql
 from tests.builders import account, bag, day, ledger, posting
 from tests.second_engine import run_sql
 
-LEGS_SQL = """
-SELECT oper_date, leg, account_rk, account_number[:5], currency_rk, amount::DOUBLE
-FROM {posting_legs_enriched}
-"""
-
 
 @pytest.fixture(params=["awkward_extracts", "small_extracts"])
 def folder(request) -> str:
@@ -25,7 +20,7 @@ def folder(request) -> str:
 
 @pytest.fixture
 def legs(folder) -> list[tuple]:
-    return run_sql(folder, expand(LEGS_SQL))[1]
+    return run_sql(folder, duckdb_sql("classified_legs"))[1]
 
 
 def test_active_accounts(spark, folder, legs):
@@ -37,7 +32,7 @@ def test_active_accounts(spark, folder, legs):
     assert len(rows) == sum(map(len, active.values()))
     for ledger_account, on, leg_count, that_day, trailing in rows:
         days = active[ledger_account]
-        recent = {key for other, keys in days.items() if 0 <= (on - other).days < 30 for key in keys}
+        recent = {key for past, keys in days.items() if 0 <= (on - past).days < 30 for key in keys}
         assert leg_count == len(days[on])
         assert that_day == pytest.approx(len(set(days[on])), rel=0.05)
         assert trailing == pytest.approx(len(recent), rel=0.05)
@@ -46,7 +41,8 @@ def test_active_accounts(spark, folder, legs):
 def test_large_estimates_are_close_and_ignore_order_and_repeats(spark):
     postings = [posting(day(1 + n % 2), n, n + 20_000) for n in range(20_000)]
     accounts = [account(key) for key in range(40_000)]
-    estimates = bag(sketches.active_accounts(ledger(spark, postings, accounts=accounts)).drop("legs"))
+    books = ledger(spark, postings, accounts=accounts)
+    estimates = bag(sketches.active_accounts(books).drop("legs"))
     for _, on, that_day, trailing in estimates:
         assert that_day == pytest.approx(20_000, rel=0.05)
         assert trailing == pytest.approx(20_000 * on.day, rel=0.05)

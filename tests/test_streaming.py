@@ -1,4 +1,4 @@
-"""Streams must end with the batch result, however rows are spread over batches and whenever they crash."""
+"""Streams must end with the batch result, however rows are batched and whenever they crash."""
 
 from datetime import datetime
 from functools import partial
@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart import Warehouse
@@ -25,7 +26,7 @@ def crash_after_write(monkeypatch, warehouse: Warehouse, method: str, table, at_
 
     def crashing_write(target, *arguments):
         result = write(target, *arguments)
-        if target.name == table and next(numbers) == at_write:
+        if target.name == table.name and next(numbers) == at_write:
             raise OSError("made-up crash")
         return result
 
@@ -53,70 +54,95 @@ def stream_in(folder, batches, job) -> int:
     return crashes
 
 
-def test_turnover_survives_a_crash(monkeypatch, tmp_path, warehouse, awkward_ledger, awkward_extracts):
-    crash_after_write(monkeypatch, warehouse, "replace_slices", marts.LIVE_TURNOVER.name, 2)
-    job = partial(marts.follow_turnover, warehouse, awkward_ledger)
-    assert stream_in(tmp_path, awkward_ledger.postings.randomSplit([1.0, 1.0], seed=1), job) == 1
-    stored = warehouse.read(marts.LIVE_TURNOVER).drop("batch_id")
-    assert_matches_sql(stored, awkward_extracts, duckdb_sql("stream_account_turnover"))
+def halves(rows: DataFrame) -> list[DataFrame]:
+    return rows.randomSplit([1.0, 1.0], seed=1)
+
+
+@pytest.fixture
+def stream_postings(tmp_path, awkward_ledger):
+    return partial(stream_in, tmp_path, halves(awkward_ledger.postings))
+
+
+@pytest.fixture
+def expect(awkward_extracts):
+    return lambda rows, name: assert_matches_sql(rows, awkward_extracts, duckdb_sql(name))
+
+
+def test_turnover_survives_a_crash(monkeypatch, warehouse, awkward_ledger, stream_postings, expect):
+    crash_after_write(monkeypatch, warehouse, "replace_slices", marts.LIVE_TURNOVER, 2)
+    assert stream_postings(partial(marts.follow_turnover, warehouse, awkward_ledger)) == 1
+    expect(warehouse.read(marts.LIVE_TURNOVER).drop("batch_id"), "stream_account_turnover")
+
+
+def test_turnover_survives_a_crash_between_two_days(
+    monkeypatch, warehouse, awkward_ledger, stream_postings, expect
+):
+    write, numbers = warehouse.replace_slices, count(1)
+
+    def write_only_some_days(table, rows):
+        if next(numbers) != 2:
+            return write(table, rows)
+        write(table, rows.where(F.col("on_date") < day(12)))
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(warehouse, "replace_slices", write_only_some_days)
+    assert stream_postings(partial(marts.follow_turnover, warehouse, awkward_ledger)) == 1
+    expect(warehouse.read(marts.LIVE_TURNOVER).drop("batch_id"), "stream_account_turnover")
 
 
 @pytest.mark.parametrize(
     "crash",
-    [("replace", marts.LIVE_BALANCE.name, 3), ("replace_slices", marts.BALANCE_DAYS.name, 1)],
+    [("append_batch", marts.BATCH_TURNOVER, 2), ("replace", marts.LIVE_BALANCE, 2)],
     ids=["between its two writes", "after both"],
 )
-def test_balances_survive_a_crash(monkeypatch, tmp_path, warehouse, awkward_ledger, awkward_extracts, crash):
+def test_balances_survive_a_crash(
+    monkeypatch, warehouse, awkward_ledger, stream_postings, expect, crash
+):
     crash_after_write(monkeypatch, warehouse, *crash)
-    job = partial(marts.follow_balances, warehouse, awkward_ledger, QUARTER)
-    assert stream_in(tmp_path, awkward_ledger.postings.randomSplit([1.0, 1.0], seed=1), job) == 1
-    stored = warehouse.read(marts.LIVE_BALANCE).drop("batch_id")
-    assert_matches_sql(stored, awkward_extracts, duckdb_sql("stream_account_balance"))
+    assert stream_postings(partial(marts.follow_balances, warehouse, awkward_ledger, QUARTER)) == 1
+    expect(warehouse.read(marts.LIVE_BALANCE).drop("batch_id"), "stream_account_balance")
 
 
-def test_repeats_are_found_across_batches(monkeypatch, tmp_path, warehouse, awkward_ledger, awkward_extracts):
-    crash_after_write(monkeypatch, warehouse, "upsert", monitors.REPEAT_ALERTS.name, 1)
-    job = partial(monitors.alert_on_repeats, warehouse)
-    assert stream_in(tmp_path, awkward_ledger.postings.randomSplit([1.0, 1.0], seed=1), job) == 1
-    stored = warehouse.read(monitors.REPEAT_ALERTS).drop("fingerprint")
-    assert_matches_sql(stored, awkward_extracts, duckdb_sql("stream_repeat_alerts"))
+def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_postings, expect):
+    crash_after_write(monkeypatch, warehouse, "upsert", monitors.REPEAT_ALERTS, 1)
+    assert stream_postings(partial(monitors.alert_on_repeats, warehouse)) == 1
+    expect(warehouse.read(monitors.REPEAT_ALERTS).drop("fingerprint"), "stream_repeat_alerts")
 
 
-def test_hourly_arrivals_survive_a_crash(monkeypatch, tmp_path, warehouse, awkward_ledger, awkward_extracts):
-    crash_after_write(monkeypatch, warehouse, "upsert", monitors.HOURLY_ARRIVALS.name, 2)
-    job = partial(monitors.monitor_arrivals, warehouse)
-    assert stream_in(tmp_path, awkward_ledger.postings.randomSplit([1.0, 1.0], seed=1), job) == 1
-    stored = warehouse.read(monitors.HOURLY_ARRIVALS)
-    assert_matches_sql(stored, awkward_extracts, duckdb_sql("stream_arrival_monitor"))
+def test_hourly_arrivals_survive_a_crash(monkeypatch, warehouse, stream_postings, expect):
+    crash_after_write(monkeypatch, warehouse, "upsert", monitors.HOURLY_ARRIVALS, 2)
+    assert stream_postings(partial(monitors.monitor_arrivals, warehouse)) == 1
+    expect(warehouse.read(monitors.HOURLY_ARRIVALS), "stream_arrival_monitor")
 
 
-def test_raw_postings_are_stored_once(spark, monkeypatch, tmp_path, warehouse, awkward_extracts):
-    crash_after_write(monkeypatch, warehouse, "replace_slices", intake.ACCEPTED_POSTINGS.name, 2)
-    batches = deliveries(spark, awkward_extracts, POSTINGS).randomSplit([1.0, 1.0], seed=1)
+def test_raw_postings_are_stored_once(monkeypatch, tmp_path, warehouse, awkward_extracts, expect):
+    crash_after_write(monkeypatch, warehouse, "append_batch", intake.ACCEPTED_POSTINGS, 2)
+    batches = halves(deliveries(warehouse.spark, awkward_extracts, POSTINGS))
     assert stream_in(tmp_path, batches, partial(intake.take_in_postings, warehouse)) == 1
-    assert_matches_sql(intake.intake_totals(warehouse), awkward_extracts, duckdb_sql("stream_posting_intake"))
+    expect(intake.intake_totals(warehouse), "stream_posting_intake")
 
 
-def test_a_delayed_delivery_never_overwrites_a_newer_one(spark, monkeypatch, tmp_path, awkward_extracts):
+def test_a_delayed_delivery_never_overwrites_a_newer_one(
+    spark, monkeypatch, tmp_path, awkward_extracts, expect
+):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), inherits=awkward_extracts)
-    crash_after_write(monkeypatch, warehouse, "upsert", ACCOUNTS.name, 2)
+    crash_after_write(monkeypatch, warehouse, "upsert", ACCOUNTS.detail, 2)
     raw, is_newer = deliveries(spark, awkward_extracts, ACCOUNTS), F.col("delivered_on") > day(101)
     job = partial(intake.take_in_accounts, warehouse)
     assert stream_in(tmp_path, [raw.where(is_newer), raw.where(~is_newer)], job) == 1
-    stored = warehouse.read(intake.DELIVERED_ACCOUNTS)
-    assert_matches_sql(stored, awkward_extracts, duckdb_sql("stream_account_upsert"))
+    expect(warehouse.read(intake.DELIVERED_ACCOUNTS), "stream_account_upsert")
 
 
 def test_each_arriving_file_is_appended_once_or_refused(spark, monkeypatch, tmp_path, warehouse):
-    header = ";".join(POSTINGS.columns)
+    head = ";".join(POSTINGS.columns)
     # Made-up files, two of them broken on purpose.
     arrivals = [
-        {"a.csv": header + "\n1-1-2018;1;2;3;4" * 2, "bad.csv": header + "\n1-1-2018;1;2\n1-1-2018;1"},
-        {"b.csv": header + "\n2-1-2018;1;2\n5-1-2018;1;2;;7", "bare.csv": header, "odd.csv": "office"},
+        {"a.csv": head + "\n1-1-2018;1;2;3;4" * 2, "bad.csv": head + "\n1-1-2018;1;2\n1-1-2018;1"},
+        {"b.csv": head + "\n2-1-2018;1;2\n5-1-2018;1;2;;7", "bare.csv": head, "odd.csv": "office"},
     ]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    crash_after_write(monkeypatch, warehouse, "replace_slices", intake.FILED_POSTINGS.name, 2)
+    crash_after_write(monkeypatch, warehouse, "append_batch", intake.FILED_POSTINGS, 2)
     crashes = 0
     for files in arrivals:
         for name, content in files.items():
@@ -138,7 +164,7 @@ def test_a_finish_may_come_before_its_start(spark, monkeypatch, tmp_path, wareho
     noon = datetime(2018, 1, 1, 12)
     finishes = [(1, None, None, "FAILED", None, "disk full", None, None, noon.replace(second=2))]
     starts = [(log_id, "nightly", "load", *[None] * 4, noon, None) for log_id in (1, -(2**62))]
-    crash_after_write(monkeypatch, warehouse, "replace_slices", monitors.LIVE_STEPS.name, 2)
+    crash_after_write(monkeypatch, warehouse, "replace_slices", monitors.LIVE_STEPS, 2)
     batches = [frame(spark, AUDIT_LOG.schema, events) for events in (finishes, starts)]
     assert stream_in(tmp_path, batches, partial(monitors.fold_step_events, warehouse)) == 1
     assert listed(monitors.current_steps(warehouse)) == [

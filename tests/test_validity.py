@@ -1,14 +1,16 @@
 import random
+from datetime import date
 
 import pytest
 
 from ledgermart import Period
 from ledgermart.operators.validity import account_spans
+from ledgermart.periods import ALL_TIME
 from ledgermart.sources.feeds import ACCOUNTS
-from tests.builders import account, day, frame
+from tests.builders import account, day, frame, listed
 
 
-@pytest.mark.parametrize("period", [None, Period(day(10), day(20))])
+@pytest.mark.parametrize("period", [ALL_TIME, Period(day(10), day(20)), Period.day(day(16))])
 def test_spans_give_each_day_its_latest_starting_version(spark, period):
     chance = random.Random(3)
     versions = [
@@ -16,7 +18,7 @@ def test_spans_give_each_day_its_latest_starting_version(spark, period):
         for key in range(300)
         for start in chance.sample(range(30), chance.randint(1, 12))
     ]
-    days = set((period or Period(day(0), day(60))).days())
+    days = {day(n) for n in range(61) if period.start <= day(n) <= period.end}
     expected = {
         (key, on): currency
         for start, end, key, _, _, currency, _ in sorted(versions)
@@ -38,3 +40,19 @@ def test_thousands_of_short_versions_over_a_long_one(spark):
     versions += [account(1, currency=1, start=day(n), end=day(n)) for n in range(1, 40_000, 2)]
     spans = account_spans(frame(spark, ACCOUNTS.detail.schema, versions), ["currency_rk"])
     assert dict(spans.groupBy("currency_rk").count().collect()) == {0: 20_001, 1: 20_000}
+
+
+def test_thousands_of_versions_nested_in_one_another(spark):
+    versions = [account(1, currency=n, start=day(n), end=day(40_000 - n)) for n in range(20_000)]
+    spans = account_spans(frame(spark, ACCOUNTS.detail.schema, versions), ["currency_rk"])
+    in_order = [currency for _, currency in listed(spans, "valid_from", "currency_rk")]
+    assert in_order == [*range(20_000), *reversed(range(19_999))]
+
+
+def test_versions_may_span_the_whole_calendar(spark):
+    versions = [account(1, start=date.min, end=date.max), account(1, start=day(1), end=day(1))]
+    assert listed(account_spans(frame(spark, ACCOUNTS.detail.schema, versions), [])) == [
+        (1, date.min, day(0)),
+        (1, day(1), day(1)),
+        (1, day(2), date.max),
+    ]

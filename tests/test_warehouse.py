@@ -10,11 +10,11 @@ from ledgermart import Warehouse
 from ledgermart.plans import setup
 from ledgermart.queries.loads import init_warehouse
 from ledgermart.sources.catalog import Catalog
-from ledgermart.sources.storage import materialize
 from ledgermart.sources.tables import Table, extract_path
 from tests.builders import day, frame, listed
 
-FLAT = Table("ds", "notes", {"on_date": "date", "id": "bigint", "note": "string"}, ("on_date", "id"))
+NOTE_TYPES = {"on_date": "date", "id": "bigint", "note": "string"}
+FLAT = Table("ds", "notes", NOTE_TYPES, key=("on_date", "id"))
 DAILY = replace(FLAT, partition="on_date")
 STORED = [(day(1), 1, "a"), (day(1), 2, "b"), (day(2), 1, "c"), (day(3), 1, "d")]
 
@@ -119,13 +119,25 @@ def test_a_foreign_catalog_table_is_left_alone(spark, tmp_path, notes, catalog):
 def test_a_repeated_setup_keeps_sixteen_tables_and_all_rows(spark, awkward_extracts):
     def stored_rows(table: Table) -> int:
         path = extract_path(awkward_extracts, table)
-        return spark.read.parquet(path).count() if table.layer != "raw" and Path(path).exists() else 0
+        is_filled = table.layer != "raw" and Path(path).exists()
+        return spark.read.parquet(path).count() if is_filled else 0
 
-    expected = [(t.layer, t.name, ",".join(sorted(t.columns)), stored_rows(t)) for t in setup.TABLES]
+    expected = [
+        (table.layer, table.name, ",".join(sorted(table.columns)), stored_rows(table))
+        for table in setup.TABLES
+    ]
     assert len(expected) == 16
     assert listed(init_warehouse(spark, awkward_extracts)) == sorted(expected)
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, notes):
-    files = materialize(notes(*STORED)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_a_repeated_batch_replaces_its_earlier_attempt(warehouse, notes):
+    table = FLAT.by_batch()
+    for batch_id, rows in ((0, STORED[:1]), (1, STORED), (1, STORED[3:])):
+        warehouse.append_batch(table, notes(*rows), batch_id)
+    assert listed(warehouse.read(table)) == [(*STORED[0], 0), (*STORED[3], 1)]
+
+
+def test_records_are_appended_beside_rows_that_spark_wrote(warehouse, notes):
+    warehouse.append(FLAT, notes(*STORED))
+    warehouse.append_records(FLAT, [{"on_date": day(9), "id": 9}])
+    assert listed(warehouse.read(FLAT)) == [*STORED, (day(9), 9, None)]
