@@ -7,7 +7,7 @@ from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.money import or_zero
 from ledgermart.operators.ordering import number_rows
 from ledgermart.operators.skew import skewed_join
-from ledgermart.operators.turnover import with_accounts, with_prices
+from ledgermart.operators.turnover import LEG_PREFIXES, with_accounts, with_prices
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
@@ -35,21 +35,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
     * `partner_surprise`: the credited account, among those that the debited account pays.
     * `timing_surprise`: the weekday and the delay of arrival, between the two ledger accounts.
     """
-    delay = F.datediff(F.col("received_at").cast("date"), "oper_date")
-    postings = materialize(
-        with_prices(ledger.postings, ledger, ["account_number"]).select(
-            *ARRIVED_POSTINGS.columns,
-            F.col("debet_amount_rub").alias("amount_rub"),
-            F.log1p(F.abs(or_zero("debet_amount_rub"))).cast("decimal(6,4)").alias("size"),
-            F.struct(
-                ledger_account("debet_account_number").alias("debet_ledger"),
-                ledger_account("credit_account_number").alias("credit_ledger"),
-            ).alias("ledgers"),
-            F.weekday("oper_date").alias("weekday"),
-            (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
-        )
-    )
-    profiled = postings
+    profiled = postings = materialize(_with_traits(ledger))
     for wide, narrow, key in _PROFILES:
         profiles = _profiles(postings, wide, narrow, key)
         profiled = skewed_join(profiled, profiles, key, keys_from=postings)
@@ -58,13 +44,10 @@ def score_postings(ledger: Ledger) -> DataFrame:
         "partner_surprise": _rarity("partner", among="account"),
         "timing_surprise": _rarity("timing", among="route"),
     }
-    scored = profiled.select(
-        *ARRIVED_POSTINGS.columns,
-        "ledgers.*",
-        "amount_rub",
-        *[surprise.alias(name) for name, surprise in surprises.items()],
-    ).withColumn("score", sum(map(F.col, surprises)))
-    return number_rows(materialize(scored), [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
+    shown = [*ARRIVED_POSTINGS.columns, "debet_ledger", "credit_ledger", "amount_rub", *surprises]
+    score = sum(map(F.col, surprises)).alias("score")
+    scored = profiled.withColumns(surprises).select(*shown, score)
+    return number_rows(scored, [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
 
 
 def leading_digits(ledger: Ledger) -> DataFrame:
@@ -84,25 +67,46 @@ def leading_digits(ledger: Ledger) -> DataFrame:
     )
     digit, total = (F.col("index") + 1).cast("bigint"), F.col("total")
     share, expected = F.col("postings") / total, F.log10(1 + 1 / digit)
+    z_score = (share - expected) / F.sqrt(expected * (1 - expected) / total)
     return ledgers.select("*", F.posexplode("counts").alias("index", "postings")).select(
         "ledger_account",
         digit.alias("digit"),
         "postings",
         share.alias("share"),
-        expected.alias("expected_share"),
-        ((share - expected) / F.sqrt(expected * (1 - expected) / total)).alias("z_score"),
+        F.round(expected, 6).alias("expected_share"),
+        F.round(z_score, 3).alias("z_score"),
+    )
+
+
+def _with_traits(ledger: Ledger) -> DataFrame:
+    """The postings with what they are judged by.
+
+    The `size` of an amount is its logarithm in steps of 1/32. Such doubles add up exactly, so
+    scores do not depend on the order of the rows. An unknown time of arrival counts as on time.
+    """
+    ledgers = {f"{leg}ledger": ledger_account(f"{leg}account_number") for leg in LEG_PREFIXES}
+    delay = or_zero(F.datediff(F.col("received_at").cast("date"), "oper_date"))
+    priced = with_prices(ledger.postings, ledger, ["account_number"]).withColumns(ledgers)
+    return priced.select(
+        *ARRIVED_POSTINGS.columns,
+        *ledgers,
+        F.col("debet_amount_rub").alias("amount_rub"),
+        (F.rint(F.log1p(F.abs(or_zero("debet_amount_rub"))) * 32) / 32).alias("size"),
+        F.array_join(F.array(*ledgers), " to ", null_replacement="unknown").alias("ledgers"),
+        F.weekday("oper_date").alias("weekday"),
+        (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
     )
 
 
 def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> DataFrame:
     """One row per narrow group of postings, with its own profile and that of its wide group.
 
-    A profile is a struct of the count and the exact sums of size and squared size.
+    A profile is a struct of the count and the sums of size and squared size.
     """
     size = F.col("size")
     terms = {"n": F.lit(1), "sum": size, "squares": size * size}
     of_postings = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
-    of_groups = F.struct(*[F.sum(f"{narrow}.{name}").cast("double").alias(name) for name in terms])
+    of_groups = F.struct(*[F.sum(f"{narrow}.{name}").alias(name) for name in terms])
     groups = materialize(postings.groupBy(key).agg(of_postings.alias(narrow)))
     totals = materialize(groups.groupBy(key[0]).agg(of_groups.alias(wide)))
     return materialize(skewed_join(groups, totals, key[:1]))
@@ -110,7 +114,7 @@ def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> Da
 
 def _amount_surprise() -> Column:
     """Under a Student t distribution with four degrees of freedom, whose tails suit money."""
-    size = F.col("size").cast("double")
+    size = F.col("size")
 
     def moment(name: str, own: Column) -> Column:
         on_route = F.try_divide(F.col(f"route.{name}") - own, F.col("route.n") - 1)

@@ -103,10 +103,11 @@ def off_rate_postings(ledger: Ledger, tolerance: Decimal = Decimal("0.05")) -> D
     period, attributes = ledger.posting_days(), ["currency_rk", "currency_code"]
     deals = with_accounts(ledger.postings, ledger.accounts, period, attributes)
     deals = deals.where(F.col("debet_currency_rk") != F.col("credit_currency_rk"))
+    rates = daily_rates(ledger.rates, period)
     for leg in LEG_PREFIXES:
         rate = F.when(is_rouble(f"{leg}currency_code"), 1).otherwise(F.col(f"{leg}quote"))
         deals = (
-            join_rate(deals, daily_rates(ledger.rates, period), "oper_date", leg)
+            join_rate(deals, rates, "oper_date", leg)
             .withColumn(f"{leg}rate", rate)
             .withColumn(f"{leg}rub", convert(F.col(f"{leg}amount"), F.col(f"{leg}rate")))
         )

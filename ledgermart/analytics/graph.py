@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import sum_or_zero
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import skewed_join
-from ledgermart.sources.scratch import materialize, materialize_with_totals
+from ledgermart.sources.scratch import ScratchTable, materialize, materialize_with_totals
 
 _LINKS_PER_SHARD = 100_000
 
@@ -41,88 +42,58 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     links = _links(postings).where(F.col("payer") != F.col("payee"))
     links = materialize(links.groupBy("payer", "payee").count())
-    by_account = _both_ends(links).groupBy("account_rk")
-    accounts = by_account.agg(
-        F.sum(F.when(F.col("pays"), F.col("count"))).alias("paid"),
-        F.ceil(F.count_if("pays") / _LINKS_PER_SHARD).alias("shards"),
-    )
+    paid = F.sum(F.when(F.col("pays"), F.col("count"))).alias("paid")
+    shards = F.ceil(F.count_if("pays") / _LINKS_PER_SHARD).alias("shards")
     pays_nobody = F.col("paid").isNull()
     accounts, (total, dead_ends) = materialize_with_totals(
-        accounts, F.count("*"), F.count_if(pays_nobody)
+        _both_ends(links).groupBy("account_rk").agg(paid, shards),
+        F.count("*"),
+        F.count_if(pays_nobody),
     )
-    even_share = 1 / max(total, 1)
 
-    # Links are partitioned once and stay in place; only scores move. A hub's links are spread
-    # over several shards, each of which gets a copy of the hub's score.
-    shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
-    links = (
-        skewed_join(links, shards, ["payer"])
-        .select("payer", "payee", "count", F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
-        .repartition("payer", "shard")
-        .sortWithinPartitions("payer", "shard")
-        .persist()
-    )
-    scores, stranded = accounts.withColumn("score", F.lit(even_share)), dead_ends * even_share
+    even_share = 1 / max(total, 1)
+    scores, unspent = accounts.withColumn("score", F.lit(even_share)), dead_ends * even_share
+    sharded_links = _sharded(links, accounts).persist()
     try:
         for _ in range(iterations):
-            offers = scores.where(~pays_nobody).select(
-                F.col("account_rk").alias("payer"),
-                F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                (F.col("score") / F.col("paid")).alias("per_posting"),
-            )
-            receipts = links.join(offers, ["payer", "shard"]).select(
-                F.col("payee").alias("account_rk"),
-                (F.col("count") * F.col("per_posting")).alias("received"),
+            score = (1 - damping + damping * unspent) * even_share + damping * F.col("received")
+            scores, (unspent,) = materialize_with_totals(
+                _hand_out(scores, sharded_links).select(*accounts.columns, score.alias("score")),
+                sum_or_zero(F.when(pays_nobody, F.col("score"))),
             )
-            floor = (1 - damping + damping * stranded) * even_share
-            scores = (
-                receipts.unionByName(accounts, allowMissingColumns=True)
-                .groupBy("account_rk")
-                .agg(
-                    F.max("paid").alias("paid"),
-                    F.max("shards").alias("shards"),
-                    (floor + damping * sum_or_zero("received")).alias("score"),
-                )
-            )
-            unspent = sum_or_zero(F.when(pays_nobody, F.col("score")))
-            scores, (stranded,) = materialize_with_totals(scores, unspent)
     finally:
-        links.unpersist()
+        sharded_links.unpersist()
     return scores.select("account_rk", "score")
 
 
 def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The registered accounts that money from unregistered ones could have reached.
 
-    Money moves on only through postings of the same or a later day. Step n finds the earliest
-    arrivals over at most n postings, and follows just the accounts whose arrival it improved.
+    Money moves on only through postings of the same or a later day. Step n finds the accounts
+    that n postings reach earlier than fewer do, and the next step follows just those.
     """
     moves = materialize(_links(postings.where(F.col("debet_amount") > 0)).distinct())
     registered = materialize(accounts.select("account_rk").distinct())
     onward = skewed_join(moves, registered.toDF("payer"), ["payer"], "anti")
-    reached = moves.sparkSession.createDataFrame(
-        [], "account_rk bigint, first_reached_on date, min_hops bigint"
-    ).limit(0)
+    reached = ScratchTable(moves.sparkSession, "account_rk bigint, since date, hops bigint")
+    known, found = F.min("since"), F.min("oper_date")
 
     for hops in count(1):
         arrivals = onward.select(F.col("payee").alias("account_rk"), "oper_date")
-        known, found = F.min("first_reached_on"), F.min("oper_date")
-        merged = (
-            reached.unionByName(arrivals, allowMissingColumns=True)
+        frontier, size = reached.add(
+            union_all([reached.read(), arrivals])
             .groupBy("account_rk")
-            .agg(
-                F.least(known, found).alias("first_reached_on"),
-                F.coalesce(F.min("min_hops"), F.lit(hops)).alias("min_hops"),
-                (known.isNull() | (found < known)).alias("improved"),
-            )
+            .agg(F.when(known.isNull() | (found < known), found).alias("since"))
+            .dropna()
+            .withColumn("hops", F.lit(hops).cast("bigint"))
         )
-        merged, (improved,) = materialize_with_totals(merged, F.count_if("improved"))
-        reached = merged.drop("improved")
-        if not improved:
-            return reached.join(registered, "account_rk", "semi")
-        frontier = merged.where("improved").select("account_rk", "first_reached_on")
-        in_time = F.col("oper_date") >= F.col("since")
-        onward = skewed_join(moves, frontier.toDF("payer", "since"), ["payer"], "semi", in_time)
+        if size == 0:
+            break
+        payers = frontier.select(F.col("account_rk").alias("payer"), "since")
+        onward = skewed_join(moves, payers, ["payer"], "semi", F.col("oper_date") >= F.col("since"))
+
+    firsts = F.min("since").alias("first_reached_on"), F.min("hops").alias("min_hops")
+    return reached.read().groupBy("account_rk").agg(*firsts).join(registered, "account_rk", "semi")
 
 
 def circular_flows(postings: DataFrame) -> DataFrame:
@@ -163,6 +134,33 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     )
 
 
+def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The links laid out once for all iterations, with a hub's spread over its `shards`."""
+    shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
+    return (
+        skewed_join(links, shards, ["payer"])
+        .select("payer", "payee", "count", F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
+        .repartition("payer", "shard")
+        .sortWithinPartitions("payer", "shard")
+    )
+
+
+def _hand_out(scores: DataFrame, sharded_links: DataFrame) -> DataFrame:
+    """Every account with what it `received`. Only scores move; the links stay where they are."""
+    offers = scores.where(F.col("paid").isNotNull()).select(
+        F.col("account_rk").alias("payer"),
+        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+        (F.col("score") / F.col("paid")).alias("per_posting"),
+    )
+    receipts = sharded_links.join(offers, ["payer", "shard"]).select(
+        F.col("payee").alias("account_rk"),
+        (F.col("count") * F.col("per_posting")).alias("received"),
+    )
+    kept = [F.max(name).alias(name) for name in ("paid", "shards")]
+    by_account = union_all([scores, receipts]).groupBy("account_rk")
+    return by_account.agg(*kept, sum_or_zero("received").alias("received"))
+
+
 def _component_labels(links: DataFrame) -> DataFrame:
     """A `label` per linked `account_rk` that is shared exactly by connected accounts.
 

@@ -70,15 +70,10 @@ def match_reversals(postings: DataFrame) -> DataFrame:
     )
 
 
-def count_arrivals(postings: DataFrame) -> DataFrame:
-    """One row per posting and instant of arrival, with the `copies` that arrived then."""
-    return postings.groupBy(ARRIVED_POSTINGS.columns).agg(F.count("*").alias("copies"))
-
-
 def repeat_alerts(arrivals: DataFrame, within_seconds: int = 3600) -> DataFrame:
     """Each posting that arrived at most `within_seconds` after an equal one, with that gap.
 
-    `arrivals` holds rows from one or more calls of `count_arrivals`.
+    `arrivals` holds postings with the number of `copies` that each row stands for.
     """
     arrivals = (
         arrivals.groupBy(ARRIVED_POSTINGS.columns)

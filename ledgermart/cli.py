@@ -16,7 +16,7 @@ from ledgermart.plans import closing, setup
 from ledgermart.plans.analysing import ANALYSES, analyse
 from ledgermart.plans.full_run import run_warehouse
 from ledgermart.plans.landing import land_files
-from ledgermart.plans.loading import Outcome, load_landed
+from ledgermart.plans.loading import Deliveries, Outcome, load_detail
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import restate_month
 from ledgermart.session import start_session
@@ -58,7 +58,8 @@ def _land(warehouse: Warehouse, options: Namespace) -> int:
 def _load(warehouse: Warehouse, options: Namespace) -> int:
     """Load the raw layer into the detail layer."""
     feeds = [feed for feed in FEEDS if options.table in (None, feed.name)]
-    return _report_deliveries(load_landed(warehouse, feeds))
+    waiting = [Deliveries.landed(warehouse, feed) for feed in feeds]
+    return _report_deliveries(load_detail(warehouse, waiting))
 
 
 def _close(warehouse: Warehouse, options: Namespace) -> None:

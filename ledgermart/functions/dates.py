@@ -6,6 +6,9 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The day that Spark counts dates from.
+EPOCH = date(1970, 1, 1)
+
 # The last day of an interval that has no end date.
 OPEN_END = date(2999, 12, 31)
 

@@ -78,11 +78,15 @@ def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame
 def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows along `order` into partitions of about equal size, numbered in `_block`.
 
-    Tied rows are told apart by the task that read them, so they are split too. The bounds come
-    from a sample, so the result must be stored before anything depends on them.
+    Tied rows are told apart by the task that read them, so they are split too. The number of
+    blocks is fixed, or Spark would merge those of copies again because they compress so well.
+    The bounds come from a sample, so the result must be stored before anything depends on them.
     """
-    blocks = rows.withColumn("_block", F.spark_partition_id()).repartitionByRange(*order, "_block")
-    return blocks.withColumn("_block", F.spark_partition_id())
+    return (
+        rows.withColumn("_block", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows), *order, "_block")
+        .withColumn("_block", F.spark_partition_id())
+    )
 
 
 def _sum_in_blocks(

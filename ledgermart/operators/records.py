@@ -19,9 +19,9 @@ FILE = ["feed", "file_name"]
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def lines_of(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines that belong to one of `feeds`."""
-    return lines.where(F.col("feed").isin([feed.name for feed in feeds]))
+def of_feeds(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines or files that belong to one of `feeds`."""
+    return rows.where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
 def inspect_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -30,7 +30,7 @@ def inspect_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     A file is refused, with an `error`, if its header is missing or has an unknown or repeated
     name, or if a line is undecodable, has a broken quote or has more fields than the header.
     """
-    lines = lines_of(lines, feeds)
+    lines = of_feeds(lines, feeds)
     line, line_no = F.col("line"), F.col("line_no")
     findings = (
         lines.withColumn("line", _decode(feeds))
@@ -65,10 +65,10 @@ def file_records(lines: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     Empty fields, missing trailing fields and absent columns are null; other text is verbatim.
     """
     places = F.array(*[F.array_position("header", name) - 1 for name in feed.columns])
-    accepted = lines_of(files, [feed]).where(F.col("error").isNull())
+    accepted = of_feeds(files, [feed]).where(F.col("error").isNull())
     layouts = accepted.select("file_name", places.cast("array<int>").alias("places"))
     records = (
-        skewed_join(lines_of(lines, [feed]).where(_is_record()), layouts, ["file_name"])
+        skewed_join(of_feeds(lines, [feed]).where(_is_record()), layouts, ["file_name"])
         .select("file_name", "places", _decode([feed]).alias("line"))
         .withColumn("fields", split_fields(F.col("line")))
     )

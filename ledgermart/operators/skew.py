@@ -71,8 +71,8 @@ def skewed_join(
     rows. The lookup should be stored, so that its size is known. `keys_from` is a table with
     the same keys as `rows` that is cheaper to sample.
     """
-    busy = None if _fits_broadcast(lookup) else BusyKeys.find(keys_from or rows, key)
-    if busy:
+    sampled = rows if keys_from is None else keys_from
+    if not _fits_broadcast(lookup) and (busy := BusyKeys.find(sampled, key)):
         # Unlike a random number, the number of the reading task stays the same on a retry.
         salt = F.spark_partition_id() % F.col("_parts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))

@@ -15,10 +15,13 @@ from ledgermart.functions.money import MONEY
 from ledgermart.operators.ordering import so_far
 from ledgermart.operators.skew import join_on
 from ledgermart.periods import ALL_TIME, Period
+from ledgermart.sources.scratch import materialize
 
 VERSION_START = "data_actual_date"
 VERSION_END = "data_actual_end_date"
 
+_LONG_PERIOD_DAYS = 1_000
+
 
 def account_spans(
     accounts: DataFrame, attributes: Sequence[str], period: Period = ALL_TIME
@@ -79,7 +82,7 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
     the rows that cover the day. An expired rate is not carried forward.
     """
     first, last = period.clip(VERSION_START, end_or_open(VERSION_END))
-    return (
+    days = (
         rates.where(first <= last)
         .withColumn("on_date", each_day(first, last))
         .groupBy("currency_rk", "on_date")
@@ -89,6 +92,9 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
             F.count("*").alias("covering"),
         )
     )
+    # Spark decides on a broadcast by the size of the rate table, which says little about the days
+    # of a very long period. Those are stored, so that it goes by their real size.
+    return materialize(days) if period.length > _LONG_PERIOD_DAYS else days
 
 
 def join_rate(rows: DataFrame, rates_by_day: DataFrame, day: str, prefix: str = "") -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import day_literal
+from ledgermart.functions.dates import EPOCH, day_literal
 
 ONE_DAY = timedelta(days=1)
 
@@ -26,6 +26,9 @@ class Period:
         if self.start > self.end:
             raise ValueError(f"the period ends on {self.end}, before it starts on {self.start}")
 
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day <= self.end
+
     @classmethod
     def day(cls, day: date) -> Period:
         """A single day."""
@@ -54,7 +57,7 @@ class Period:
         Any period covers an empty table, which gets a single arbitrary day.
         """
         first, last = rows.agg(F.min(column), F.max(column)).first()
-        return cls(first, last) if first else cls.day(date(1970, 1, 1))
+        return cls(first, last) if first else cls.day(EPOCH)
 
     @property
     def eve(self) -> date:

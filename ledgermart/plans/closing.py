@@ -21,7 +21,7 @@ from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.audit_log import SUCCESS, Step, logged
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import AUDIT_LOG, BALANCE, REPORT, TURNOVER, Table
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.warehouse import Warehouse, slices_of
 
 PROCESS = "ds_to_dm"
 
@@ -45,11 +45,17 @@ def write_turnover(
 
     A day without postings is emptied.
     """
-    rows = account_turnover(ledger, period)
+    days = period.days() if only is None else sorted(day for day in only if day in period)
     if only is not None:
-        rows = rows.where(F.col("on_date").isin(list(only)))
-    days = [day for day in period.days() if only is None or day in only]
-    _write_slices(warehouse, TURNOVER, rows, {day: _day_step(TURNOVER_STEP, day) for day in days})
+        ledger = ledger.with_postings(F.col("oper_date").isin([day.isoformat() for day in days]))
+    steps = {day: _day_step(TURNOVER_STEP, day) for day in days}
+    _write_slices(warehouse, TURNOVER, account_turnover(ledger, period), steps)
+
+
+def write_all_turnover(warehouse: Warehouse, ledger: Ledger) -> None:
+    """Replace every day that has postings in the turnover mart."""
+    if days := slices_of(ledger.postings, "oper_date"):
+        write_turnover(warehouse, ledger, Period(days[0], days[-1]), only=days)
 
 
 def write_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgermart.periods import Period
 from ledgermart.plans.closing import close_months
 from ledgermart.plans.landing import land_files
-from ledgermart.plans.loading import Outcome, load_landed
+from ledgermart.plans.loading import Deliveries, Outcome, load_detail
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.setup import create_tables
 from ledgermart.sources.feeds import FEEDS, REPORT_FILES
@@ -39,7 +39,8 @@ def run_warehouse(
     """
     create_tables(warehouse)
     landed = land_files(warehouse, inbox_lines)
-    deliveries = load_landed(warehouse, FEEDS)
+    waiting = [Deliveries.landed(warehouse, feed, landed) for feed in FEEDS]
+    deliveries = load_detail(warehouse, waiting)
     close_months(warehouse, Ledger.from_warehouse(warehouse), months, opening_date)
     export_report(warehouse, export_path)
     exported = read_single_file(warehouse.spark, export_path, REPORT_FILES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.conform import type_files
-from ledgermart.operators.records import FILE, file_records, inspect_files, lines_of
+from ledgermart.operators.records import FILE, file_records, inspect_files, of_feeds
 from ledgermart.session import side_by_side
 from ledgermart.sources.audit_log import LoggedRun
 from ledgermart.sources.feeds import FEEDS, Feed
@@ -33,7 +33,7 @@ def land_files(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[Feed] = F
         return files
 
     step_name = F.concat(F.lit("load_raw_"), F.col("feed"))
-    return _log_per_file(warehouse, PROCESS, step_name, lines_of(lines, feeds), land)
+    return _log_per_file(warehouse, PROCESS, step_name, of_feeds(lines, feeds), land)
 
 
 def load_typed_files(
@@ -55,7 +55,7 @@ def load_typed_files(
         write(records, files)
         return files
 
-    return _log_per_file(warehouse, process, F.lit(step_name), lines_of(lines, [feed]), load)
+    return _log_per_file(warehouse, process, F.lit(step_name), of_feeds(lines, [feed]), load)
 
 
 def _log_per_file(

@@ -5,10 +5,12 @@ table, so a backlog is judged in one pass and written once: per key the latest g
 wins, which leaves the same table as applying them one after another.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import starmap
+from dataclasses import dataclass, field
+from itertools import chain, starmap
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.conform import conform, judge_deliveries
 from ledgermart.operators.ordering import first_per_key
+from ledgermart.operators.records import of_feeds
 from ledgermart.operators.sets import union_all
 from ledgermart.session import side_by_side
 from ledgermart.sources.audit_log import Step, logged
-from ledgermart.sources.feeds import CURRENCIES, Feed
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.feeds import Feed
+from ledgermart.sources.scratch import materialize, scratch_scope
 from ledgermart.sources.tables import QUARANTINE
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
@@ -30,6 +33,36 @@ PROCESS = "raw_to_ds"
 DELIVERY = "delivery"
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """A feed's text rows, each with its `DELIVERY`, waiting to be loaded.
+
+    `announced` names deliveries that may have brought no rows, each with the error that it was
+    refused for, if any.
+    """
+
+    feed: Feed
+    rows: DataFrame
+    announced: dict[Any, str | None] = field(default_factory=dict)
+
+    @classmethod
+    def dated(cls, feed: Feed, raw: DataFrame) -> Deliveries:
+        """One delivery per `delivered_on`."""
+        return cls(feed, raw.withColumnRenamed("delivered_on", DELIVERY))
+
+    @classmethod
+    def landed(cls, warehouse: Warehouse, feed: Feed, files: DataFrame | None = None) -> Deliveries:
+        """The feed's raw table: one delivery per file if the feed says so, else one in all.
+
+        With the `files` that landing returned, refused and empty files are deliveries too.
+        """
+        delivery = F.col("file_name") if feed.delivery_per_file else F.lit("inbox")
+        rows = warehouse.read(feed.landed).select(delivery.alias(DELIVERY), *feed.columns)
+        if files is None or not feed.delivery_per_file:
+            return cls(feed, rows)
+        return cls(feed, rows, dict(of_feeds(files, [feed]).select("file_name", "error").collect()))
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What became of one delivery. `table_rows`, if counted, is the table's size right after it."""
@@ -60,27 +93,32 @@ class Backlog:
 
 
 @contextmanager
-def judged_backlog(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Iterator[Backlog]:
-    """Type and judge the deliveries in `raw`, logging a step for each around the block."""
-    deliveries = slices_of(raw, DELIVERY)
-    steps = {name: Step(f"load_ds_{feed.name}", {"delivery": name}) for name in deliveries}
-    with logged(warehouse, PROCESS, steps.values()):
-        typed = materialize(conform(raw, feed).select(DELIVERY, "bad_field", *feed.columns))
-        for delivery, records, error in judge_deliveries(typed, feed, DELIVERY).collect():
-            steps[delivery].rows = None if error else records
-            steps[delivery].error = error
+def judged_backlog(warehouse: Warehouse, deliveries: Deliveries) -> Iterator[Backlog]:
+    """Type and judge deliveries, logging a step for each. The typed rows last for the block."""
+    feed, announced = deliveries.feed, deliveries.announced
+    names = sorted({*slices_of(deliveries.rows, DELIVERY), *announced})
+    steps = {name: Step(f"load_ds_{feed.name}", {"delivery": name}) for name in names}
+    with logged(warehouse, PROCESS, steps.values()), scratch_scope(warehouse.spark):
+        typed = conform(deliveries.rows, feed).select(DELIVERY, "bad_field", *feed.columns)
+        typed = materialize(typed)
+        verdicts = {name: (0, error) for name, error in announced.items()}
+        verdicts |= {row[0]: row[1:] for row in judge_deliveries(typed, feed, DELIVERY).collect()}
+        for name, (records, error) in verdicts.items():
+            steps[name].rows = None if error else records
+            steps[name].error = error
         yield Backlog(steps, typed)
 
 
 def load_feed(
-    warehouse: Warehouse, feed: Feed, raw: DataFrame, *, count_table_rows: bool = False
+    warehouse: Warehouse, deliveries: Deliveries, *, count_table_rows: bool = False
 ) -> list[Outcome]:
-    """Apply the deliveries in `raw` to the feed's detail table.
+    """Apply a feed's deliveries to its detail table.
 
     A failed delivery changes nothing and stops no later one; the outcomes say which failed.
     Counting the table's rows after each delivery takes another pass over its keys.
     """
-    with judged_backlog(warehouse, feed, raw) as backlog:
+    feed = deliveries.feed
+    with judged_backlog(warehouse, deliveries) as backlog:
         sizes = _table_sizes(warehouse.read(feed.detail), feed, backlog) if count_table_rows else {}
         if backlog.accepted and feed.key:
             order = [F.desc(DELIVERY), *(feed.prefer() if feed.prefer else [])]
@@ -95,19 +133,14 @@ def load_feed(
 
 
 def load_detail(
-    warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFrame]], *, count_table_rows: bool = False
+    warehouse: Warehouse, waiting: Sequence[Deliveries], *, count_table_rows: bool = False
 ) -> list[Outcome]:
-    """Load several feeds, or a single one, side by side."""
-
-    def load(pair: tuple[Feed, DataFrame]) -> list[Outcome]:
-        return load_feed(warehouse, *pair, count_table_rows=count_table_rows)
-
-    return [outcome for of_feed in side_by_side(warehouse.spark, load, raw) for outcome in of_feed]
+    """Load the deliveries of several feeds, or of a single one, side by side."""
 
+    def load(deliveries: Deliveries) -> list[Outcome]:
+        return load_feed(warehouse, deliveries, count_table_rows=count_table_rows)
 
-def load_landed(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Outcome]:
-    """Load what the raw tables of `feeds` hold."""
-    return load_detail(warehouse, [(feed, landed_deliveries(warehouse, feed)) for feed in feeds])
+    return list(chain.from_iterable(side_by_side(warehouse.spark, load, waiting)))
 
 
 def quarantine_bad_rows(warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFrame]]) -> None:
@@ -135,17 +168,6 @@ def quarantine_bad_rows(warehouse: Warehouse, raw: Sequence[tuple[Feed, DataFram
         step.rows = warehouse.read(QUARANTINE).count()
 
 
-def landed_deliveries(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The feed's raw table as deliveries: one per currency file, else one for all files."""
-    delivery = F.col("file_name") if feed is CURRENCIES else F.lit("inbox")
-    return warehouse.read(feed.landed).select(delivery.alias(DELIVERY), *feed.columns)
-
-
-def dated_deliveries(raw: DataFrame) -> DataFrame:
-    """Raw rows as deliveries: one per `delivered_on`."""
-    return raw.withColumnRenamed("delivered_on", DELIVERY)
-
-
 def _table_sizes(stored: DataFrame, feed: Feed, backlog: Backlog) -> dict[Any, int]:
     """How many rows the table will hold after each delivery."""
     origins = stored.select(F.lit(None).alias(DELIVERY))

@@ -11,6 +11,10 @@ from ledgermart.sources.tables import REPORT, REPORT_COPY
 from ledgermart.sources.text_files import write_single_file
 from ledgermart.sources.warehouse import Warehouse
 
+# The process and step names that the two jobs go by in the audit log.
+EXPORT_PROCESS, EXPORT_STEP = "csv_export_f101", "export_to_csv"
+IMPORT_PROCESS, IMPORT_STEP = "csv_import_f101", "import_from_csv"
+
 _HEADER = SEPARATOR.join(REPORT.columns)
 _FILE_ORDER = ("ledger_account", "characteristic", "from_date", "to_date")
 
@@ -21,8 +25,8 @@ def export_report(warehouse: Warehouse, path: str) -> None:
     Amounts keep all 8 places. The report has a line per period, ledger account and side, so its
     size does not depend on the number of accounts or postings.
     """
-    step = Step("export_to_csv", {"csv_file": path})
-    with logged(warehouse, "csv_export_f101", [step]):
+    step = Step(EXPORT_STEP, {"csv_file": path})
+    with logged(warehouse, EXPORT_PROCESS, [step]):
         report = warehouse.read(REPORT)
         header = warehouse.spark.range(1).select(F.lit(_HEADER).alias("header"))
         write_single_file(
@@ -46,6 +50,4 @@ def import_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             warehouse.replace(REPORT_COPY, records)
 
     warehouse.create(REPORT_COPY)
-    return load_typed_files(
-        warehouse, "csv_import_f101", "import_from_csv", lines, REPORT_FILES, write
-    )
+    return load_typed_files(warehouse, IMPORT_PROCESS, IMPORT_STEP, lines, REPORT_FILES, write)

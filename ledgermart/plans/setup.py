@@ -30,11 +30,15 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def take_over(warehouse: Warehouse, folder: str) -> None:
-    """Copy the detail tables and the audit log that a folder of extracts holds."""
+    """Copy the detail tables and the audit log that a folder of extracts holds.
+
+    A table that already has rows is left alone, so a repeat never undoes later loads.
+    """
     spark = warehouse.spark
 
     def copy(table: Table) -> None:
-        if StoragePath(spark, extract_path(folder, table)).exists():
+        has_extract = StoragePath(spark, extract_path(folder, table)).exists()
+        if has_extract and warehouse.read(table).isEmpty():
             warehouse.replace(table, read_extract(spark, folder, table))
 
     side_by_side(spark, copy, (*DETAIL_TABLES, AUDIT_LOG))

@@ -1,7 +1,6 @@
 """Setting up the warehouse, landing files and loading deliveries."""
 
 import uuid
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.operators.sets import union_all
 from ledgermart.plans import setup
 from ledgermart.plans.landing import land_files
-from ledgermart.plans.loading import dated_deliveries, landed_deliveries, load_detail, load_feed
+from ledgermart.plans.loading import Deliveries, load_detail, load_feed
 from ledgermart.queries.inputs import DELIVERED_FEEDS, deliveries, inbox_lines, scratch_warehouse
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.catalog import Catalog
@@ -39,7 +38,10 @@ _OUTCOME_SCHEMA = pa.schema(
 
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the tables, copy the stored data in, repeat the setup and list what is there."""
+    """Create the tables, copy the stored data in, repeat the setup and list what is there.
+
+    The repeat shows that the setup is safe to run with every deployment.
+    """
     catalog = Catalog(spark, prefix=f"w{uuid.uuid4().hex[:12]}_")
     warehouse = Warehouse(spark, str(ScratchFolder(spark)), catalog=catalog)
     setup.create_tables(warehouse)
@@ -49,7 +51,10 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the inbox and return every record of the six raw tables, its values joined by `|`."""
+    """Land the inbox and return every record of the six raw tables, its values joined by `|`.
+
+    Text stays as it was sent, so that a failed load can be traced back to its file.
+    """
     warehouse = _landed(spark, folder)
     return union_all(
         warehouse.read(feed.landed).select(
@@ -62,7 +67,7 @@ def csv_to_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the inbox and return the audit log of that run, one row per file."""
+    """Land the inbox and return that run's log: each file's row count, or why it was refused."""
     csv_file = F.from_json("details", "csv_file string")["csv_file"].alias("csv_file")
     return read_log(_landed(spark, folder)).select(
         "process_name", "step_name", csv_file, "status", "rows_affected", "error_affected"
@@ -71,54 +76,61 @@ def landing_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_to_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six feeds in one run and return the outcome of every delivery."""
-    warehouse = _landed(spark, folder, [CURRENCIES])
-    raw = [(feed, dated_deliveries(deliveries(spark, folder, feed))) for feed in DELIVERED_FEEDS]
-    raw.append((CURRENCIES, landed_deliveries(warehouse, CURRENCIES)))
-    outcomes = load_detail(warehouse, raw, count_table_rows=True)
+    warehouse = scratch_warehouse(spark, folder)
+    waiting = [Deliveries.dated(feed, deliveries(spark, folder, feed)) for feed in DELIVERED_FEEDS]
+    waiting.append(_currency_files(warehouse, folder))
+    outcomes = load_detail(warehouse, waiting, count_table_rows=True)
     rows = [vars(outcome) | {"delivery": str(outcome.delivery)} for outcome in outcomes]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _OUTCOME_SCHEMA))
 
 
 def load_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """The reported balances after all their deliveries are upserted."""
-    return loaded_table(spark, folder, BALANCES)
+    """The reported balances after their deliveries are upserted, each whole or not at all."""
+    return _loaded(spark, folder, BALANCES)
 
 
 def load_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """The postings after each good extract has replaced them."""
-    return loaded_table(spark, folder, POSTINGS)
+    """The postings after the latest good extract has replaced them, as they have no key."""
+    return _loaded(spark, folder, POSTINGS)
 
 
 def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The account versions after all their deliveries are upserted."""
-    return loaded_table(spark, folder, ACCOUNTS)
+    """The account versions after their deliveries are upserted, each whole or not at all."""
+    return _loaded(spark, folder, ACCOUNTS)
 
 
 def load_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The exchange rates after all their deliveries are upserted, one row per key of each."""
-    return loaded_table(spark, folder, RATES)
+    """The exchange rates after their deliveries are upserted.
+
+    The source repeats keys, so the longest-running and then the highest rate of each is kept.
+    """
+    return _loaded(spark, folder, RATES)
 
 
 def load_chart(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart of accounts after all its deliveries are upserted."""
-    return loaded_table(spark, folder, CHART)
+    """The chart of accounts after its deliveries are upserted, with names cut to their widths."""
+    return _loaded(spark, folder, CHART)
 
 
 def load_currencies(spark: SparkSession, folder: str) -> DataFrame:
     """The currencies after the Latin-1 files are landed, cleaned and upserted in name order."""
-    warehouse = _landed(spark, folder, [CURRENCIES])
-    load_feed(warehouse, CURRENCIES, landed_deliveries(warehouse, CURRENCIES))
+    warehouse = scratch_warehouse(spark)
+    load_feed(warehouse, _currency_files(warehouse, folder))
     return warehouse.read(CURRENCIES.detail)
 
 
-def loaded_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The feed's detail table after its dated deliveries are loaded."""
+def _loaded(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     warehouse = scratch_warehouse(spark, folder)
-    load_feed(warehouse, feed, dated_deliveries(deliveries(spark, folder, feed)))
+    load_feed(warehouse, Deliveries.dated(feed, deliveries(spark, folder, feed)))
     return warehouse.read(feed.detail)
 
 
-def _landed(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> Warehouse:
-    warehouse = scratch_warehouse(spark, folder)
-    land_files(warehouse, inbox_lines(spark, folder), feeds)
+def _landed(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    land_files(warehouse, inbox_lines(spark, folder))
     return warehouse
+
+
+def _currency_files(warehouse: Warehouse, folder: str) -> Deliveries:
+    files = land_files(warehouse, inbox_lines(warehouse.spark, folder), [CURRENCIES])
+    return Deliveries.landed(warehouse, CURRENCIES, files)

@@ -8,7 +8,7 @@ from ledgermart.functions.money import or_zero
 from ledgermart.periods import Period
 from ledgermart.plans import closing
 from ledgermart.plans.full_run import run_warehouse
-from ledgermart.plans.loading import dated_deliveries, load_feed
+from ledgermart.plans.loading import Deliveries, load_feed
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import known_before, restate_month
 from ledgermart.queries.inputs import (
@@ -42,7 +42,10 @@ def account_turnover(spark: SparkSession, folder: str, period: Period | None = N
     It holds each account's daily debits and credits, in its own currency and in roubles.
     """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
-    closing.write_turnover(warehouse, ledger, period or ledger.posting_days())
+    if period:
+        closing.write_turnover(warehouse, ledger, period)
+    else:
+        closing.write_all_turnover(warehouse, ledger)
     return warehouse.read(TURNOVER)
 
 
@@ -102,8 +105,8 @@ def turnover_slice_rerun(spark: SparkSession, folder: str, period: Period = JANU
     Other days keep their rows, so a correction does not disturb what was already reported.
     """
     warehouse, ledger = warehouse_and_ledger(spark, folder)
-    closing.write_turnover(warehouse, ledger, ledger.posting_days())
-    load_feed(warehouse, POSTINGS, dated_deliveries(deliveries(spark, folder, POSTINGS)))
+    closing.write_all_turnover(warehouse, ledger)
+    load_feed(warehouse, Deliveries.dated(POSTINGS, deliveries(spark, folder, POSTINGS)))
     closing.write_turnover(warehouse, Ledger.from_warehouse(warehouse), period)
     return warehouse.read(TURNOVER)
 

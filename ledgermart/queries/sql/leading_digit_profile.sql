@@ -4,8 +4,10 @@ WITH debits AS (
     WHERE leg = 'debit' AND amount <> 0
 )
 SELECT ledger_account, digit, count(*) FILTER (first_digit = digit::VARCHAR) AS postings,
-       postings / count(*) AS share, log10(digit + 1) - log10(digit) AS expected_share,
-       (postings - count(*) * expected_share)
-           / sqrt(count(*) * expected_share * (1 - expected_share)) AS z_score
-FROM (SELECT *, unnest(range(1, 10)) AS digit FROM debits)
-GROUP BY ledger_account, digit
+       postings / count(*) AS share, round(chance, 6) AS expected_share,
+       round((postings - count(*) * chance) / sqrt(count(*) * chance * (1 - chance)), 3) + 0 AS z_score
+FROM (
+    SELECT *, log10(digit + 1) - log10(digit) AS chance
+    FROM (SELECT *, unnest(range(1, 10)) AS digit FROM debits)
+)
+GROUP BY ledger_account, digit, chance

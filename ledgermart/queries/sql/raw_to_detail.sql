@@ -3,6 +3,10 @@ WITH records AS MATERIALIZED (
 ), outcomes AS (
     SELECT feed, delivery, passes, if(passes, if(count(key) = 0, count(*), count(DISTINCT key)), NULL) AS written
     FROM records GROUP BY feed, delivery, passes
+    UNION ALL
+    SELECT feed, file_name, landed, if(landed, 0, NULL)
+    FROM {landed_files}
+    WHERE feed = 'md_currency_d' AND file_name NOT IN (SELECT delivery FROM records WHERE source = 'file')
 ), keys AS (
     SELECT feed, delivery, key FROM records WHERE passes
     UNION ALL SELECT 'ft_balance_f', '', [on_date::VARCHAR, account_rk::VARCHAR] FROM ft_balance_f

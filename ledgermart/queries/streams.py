@@ -25,14 +25,14 @@ def stream_account_balance(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     job = partial(marts.follow_balances, warehouse, ledger, QUARTER)
     replay(ledger.postings, _by_arrival_month(), job)
-    return warehouse.read(marts.LIVE_BALANCE).drop("batch_id")
+    return warehouse.read(marts.LIVE_BALANCE).drop("on_date", "batch_id")
 
 
 def stream_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Volume and back-dating of the posting stream per hour of arrival."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     replay(ledger.postings, _by_arrival_month(), partial(monitors.monitor_arrivals, warehouse))
-    return warehouse.read(monitors.HOURLY_ARRIVALS)
+    return warehouse.read(monitors.HOURLY_ARRIVALS).drop("month_start")
 
 
 def stream_repeat_alerts(spark: SparkSession, folder: str) -> DataFrame:

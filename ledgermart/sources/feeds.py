@@ -48,6 +48,7 @@ class Feed:
 
     A feed with a `key` is upserted into its detail table, and one without replaces the table.
     A repeated key fails a delivery, unless `prefer` gives a sort order that picks one row.
+    The files in the inbox are together one delivery, unless `delivery_per_file` is set.
     """
 
     name: str
@@ -56,6 +57,7 @@ class Feed:
     partition: str | None = None
     encoding: str = "UTF-8"
     prefer: Callable[[], list[Column]] | None = None
+    delivery_per_file: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -165,6 +167,7 @@ CURRENCIES = Feed(
     ),
     key=("data_actual_date", "currency_rk"),
     encoding="ISO-8859-1",
+    delivery_per_file=True,
 )
 
 RATES = Feed(

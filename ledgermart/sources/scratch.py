@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.sources.storage import StoragePath
 
@@ -32,6 +33,24 @@ class ScratchFolder(StoragePath):
         self._files.cancelDeleteOnExit(self._path)
 
 
+class ScratchTable:
+    """Rows that an iteration gathers step by step, and reads back with a plan of constant size."""
+
+    def __init__(self, spark: SparkSession, schema: str) -> None:
+        self._reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        self._folder = ScratchFolder(spark)
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store more rows; return them as stored, and their number."""
+        path, written = f"{self._folder}/{uuid.uuid4().hex}", Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        return self._reader.parquet(path), written.get["rows"]
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._reader.parquet(str(self._folder))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard what the block puts in scratch space when it ends, so that streams do not fill it."""

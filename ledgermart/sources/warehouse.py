@@ -17,6 +17,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import timedelta
 from typing import Any
 
 import pyarrow as pa
@@ -24,15 +25,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.dates import EPOCH
 from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.tables import Table, extract_path, read_extract
 
 _READY = "_READY"
-
-# A frequent-items sketch counts exactly while it sees fewer values than it has room for, and no
-# write comes near this many partitions.
-_SLICE_COUNTS = "approx_top_k({partition}, 1000000, 1000000) as counts"
+_MOST_SLICES_PER_WRITE = 1_000_000
 
 
 class Warehouse:
@@ -111,14 +110,7 @@ class Warehouse:
         Other partitions stay as they are. Returns the number of rows now in each replaced one.
         """
         folder = self._own_folder(table)
-        written = Observation()
-        counted = _arrange(table, rows).observe(
-            written, F.expr(_SLICE_COUNTS.format(partition=table.partition))
-        )
-        writer = _writer(table, counted).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(folder))
-        counts = dict.fromkeys(slices, 0) | dict(written.get["counts"])
-
+        counts = dict.fromkeys(slices, 0) | _overwrite_slices(folder, table, rows)
         without_rows = [value for value, count in counts.items() if count == 0]
         for value in _stored_values(folder, table, without_rows):
             _write_slice(folder, table, rows.limit(0), value)
@@ -193,6 +185,20 @@ def _stored_slices(folder: StoragePath, table: Table, slices: Collection) -> lis
     return sorted(f"{folder}/{table.partition}={v}" for v in _stored_values(folder, table, slices))
 
 
+def _overwrite_slices(folder: StoragePath, table: Table, rows: DataFrame) -> dict[Any, int]:
+    """Write the partitions that `rows` fall in, counting the rows of each on the way.
+
+    A frequent-items sketch counts exactly while it has room for all values. Dates are counted as
+    day numbers, because observed dates come back through Java's old calendar.
+    """
+    is_dated, room = table.types[table.partition] == "date", _MOST_SLICES_PER_WRITE
+    number = f"unix_date({table.partition})" if is_dated else table.partition
+    written, counts = Observation(), F.expr(f"approx_top_k({number}, {room}, {room}) as counts")
+    writer = _writer(table, _arrange(table, rows).observe(written, counts))
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(str(folder))
+    return {EPOCH + timedelta(n) if is_dated else n: count for n, count in written.get["counts"]}
+
+
 def _write_slice(folder: StoragePath, table: Table, rows: DataFrame, value: Any) -> None:
     fitted = table.fit(rows.withColumn(table.partition, F.lit(None))).drop(table.partition)
     fitted.write.mode("overwrite").parquet(f"{folder}/{table.partition}={value}")

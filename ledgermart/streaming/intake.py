@@ -9,7 +9,7 @@ from ledgermart.operators.conform import bad_column, conform
 from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.turnover import AMOUNTS
 from ledgermart.plans.landing import load_typed_files
-from ledgermart.plans.loading import DELIVERY, dated_deliveries, judged_backlog
+from ledgermart.plans.loading import DELIVERY, Deliveries, judged_backlog
 from ledgermart.sources.audit_log import FAILED, SUCCESS
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
 from ledgermart.sources.scratch import materialize
@@ -78,7 +78,7 @@ def take_in_accounts(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     key = list(ACCOUNTS.key)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        with judged_backlog(warehouse, ACCOUNTS, dated_deliveries(batch)) as backlog:
+        with judged_backlog(warehouse, Deliveries.dated(ACCOUNTS, batch)) as backlog:
             if backlog.accepted:
                 rows = backlog.rows_of(backlog.accepted).withColumnRenamed(DELIVERY, "delivered_on")
                 rivals = warehouse.read(DELIVERED_ACCOUNTS).join(rows, key, "semi")

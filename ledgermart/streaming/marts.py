@@ -17,7 +17,7 @@ from ledgermart.operators.validity import join_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
-from ledgermart.sources.tables import TURNOVER, Table
+from ledgermart.sources.tables import BALANCE, TURNOVER, Table
 from ledgermart.sources.warehouse import Warehouse, slices_of
 from ledgermart.streaming.batches import for_each_batch
 
@@ -26,17 +26,12 @@ LIVE_TURNOVER = TURNOVER.extended(legs="bigint", batch_id="bigint")
 LIVE_BALANCE = Table(
     "dm",
     "dm_account_live_balance",
-    {
-        "account_rk": "bigint",
-        "balance_out": MONEY,
-        "balance_out_rub": MONEY,
-        "legs": "bigint",
-        "last_oper_date": "date",
-        "batch_id": "bigint",
-    },
+    BALANCE.types | {"legs": "bigint", "last_oper_date": "date", "batch_id": "bigint"},
+    partition="on_date",
 )
 
-# What each batch of the balance stream brought per account and day, and at which rate.
+# What each batch of a balance stream brought per account and day, and at which rate. Every
+# period that is followed has a table of this shape.
 BATCH_TURNOVER = Table(
     "dm",
     "dm_account_batch_turnover",
@@ -72,19 +67,27 @@ def follow_balances(
     warehouse: Warehouse, ledger: Ledger, period: Period, postings: DataFrame
 ) -> DataStreamWriter:
     """Keep every account's balance at the end of `period` current, from the snapshot of its eve."""
+    batches_table = BATCH_TURNOVER.like(f"{BATCH_TURNOVER.name}_{period.end:%Y%m%d}")
     sides = materialize(_lasting_sides(ledger.accounts, period))
 
+    def store(balances: DataFrame, batch_id: int) -> None:
+        stamps = {"on_date": F.lit(period.end), "batch_id": F.lit(batch_id)}
+        warehouse.replace_slices(LIVE_BALANCE, balances.withColumns(stamps))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         priced = in_roubles(native_turnover(batch), ledger, period)
-        warehouse.append_batch(BATCH_TURNOVER, priced, batch_id)
-        changes = _balance_changes(_added_turnover(warehouse, batch_id), sides)
-        warehouse.replace(LIVE_BALANCE, _apply(warehouse.read(LIVE_BALANCE), changes, batch_id))
-
-    if warehouse.read(LIVE_BALANCE).isEmpty():
+        warehouse.append_batch(batches_table, priced, batch_id)
+        balances = warehouse.read(LIVE_BALANCE, [period.end])
+        any_row = balances.first()
+        if any_row and any_row.batch_id < batch_id:
+            added = _added_turnover(warehouse.read(batches_table), after=any_row.batch_id)
+            store(_moved(balances, join_span(added, sides)), batch_id)
+
+    if warehouse.read(LIVE_BALANCE, [period.end]).isEmpty():
         idle = closing_balances(rolled_balances(ledger.with_postings(F.lit(False)), period), period)
-        unused = {"legs": F.lit(0), "last_oper_date": F.lit(None), "batch_id": F.lit(-1)}
-        warehouse.replace(LIVE_BALANCE, idle.withColumns(unused))
-    return for_each_batch(warehouse, "balances", postings.where(period.holds("oper_date")), write)
+        store(idle.withColumns({"legs": F.lit(0), "last_oper_date": F.lit(None)}), batch_id=-1)
+    within_period = postings.where(period.holds("oper_date"))
+    return for_each_batch(warehouse, f"balances_{period.end}", within_period, write)
 
 
 def _add_batch(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -102,19 +105,18 @@ def _lasting_sides(accounts: DataFrame, period: Period) -> DataFrame:
     return spans.where("lasts").select("account_rk", "valid_from", "valid_to", "sign")
 
 
-def _added_turnover(warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """What a batch adds to each account's days, native and in roubles.
+def _added_turnover(batches: DataFrame, after: int) -> DataFrame:
+    """What the batches after a given one add to each account's days, native and in roubles.
 
-    Rouble amounts are rounded per day, so the batch adds the converted new sum less the converted
-    old one. At a rate of 1 nothing is rounded, and earlier batches need not be looked at.
+    Rouble amounts are rounded per day, so they add the converted new sum less the converted old
+    one. At a rate of 1 nothing is rounded, and earlier batches need not be looked at.
     """
-    batches, key = warehouse.read(BATCH_TURNOVER), list(TURNOVER.key)
-    arrived, at_par = batches.where(F.col("batch_id") == batch_id), F.col("rate") == 1
-    converted = arrived.where(~at_par)
-    earlier = batches.where((F.col("batch_id") < batch_id) & ~at_par).join(converted, key, "semi")
+    key, is_new, at_par = list(TURNOVER.key), F.col("batch_id") > after, F.col("rate") == 1
+    converted = batches.where(is_new & ~at_par)
+    earlier = batches.where(~is_new & ~at_par).join(converted, key, "semi")
 
     def added(name: str) -> Column:
-        return F.sum(F.when(F.col("batch_id") == batch_id, F.col(name)))
+        return F.sum(F.when(is_new, F.col(name))).cast(BATCH_TURNOVER.types[name])
 
     def added_roubles(amount: str) -> Column:
         new, old = F.sum(amount).cast(MONEY), (F.sum(amount) - added(amount)).cast(MONEY)
@@ -122,35 +124,21 @@ def _added_turnover(warehouse: Warehouse, batch_id: int) -> DataFrame:
 
     sums = [added(name).alias(name) for name in (*AMOUNTS, "legs")]
     sums += [added_roubles(amount).alias(f"{amount}_rub") for amount in AMOUNTS]
-    return union_all(
-        [
-            arrived.where(at_par).withColumns({f"{c}_rub": F.col(c) for c in AMOUNTS}),
-            converted.unionByName(earlier).groupBy(*key, "rate").agg(*sums),
-        ]
-    ).withColumns({amount: F.col(amount).cast(MONEY) for amount in AMOUNTS})
-
-
-def _balance_changes(turnover: DataFrame, sides: DataFrame) -> DataFrame:
-    def change(suffix: str) -> Column:
-        return F.sum(signed(net_debit(suffix), F.col("sign"))).alias(f"balance_out{suffix}")
+    plain = batches.where(is_new & at_par).withColumns({f"{c}_rub": F.col(c) for c in AMOUNTS})
+    return union_all([plain, converted.unionByName(earlier).groupBy(*key, "rate").agg(*sums)])
 
-    activity = F.sum("legs").alias("legs"), F.max("on_date").alias("last_oper_date")
-    by_account = join_span(turnover, sides).groupBy("account_rk")
-    return by_account.agg(change(""), change("_rub"), *activity)
 
-
-def _apply(balances: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-    same_account = F.col("old.account_rk") == F.col("change.account_rk")
+def _moved(balances: DataFrame, turnover: DataFrame) -> DataFrame:
+    """The balances after more turnover, whose `sign` is null on days that do not count."""
+    changes = turnover.groupBy("account_rk").agg(
+        F.sum(signed(net_debit(), F.col("sign"))).alias("added_balance_out"),
+        F.sum(signed(net_debit("_rub"), F.col("sign"))).alias("added_balance_out_rub"),
+        F.sum("legs").alias("added_legs"),
+        F.max("on_date").alias("latest_day"),
+    )
+    summed = ("balance_out", "balance_out_rub", "legs")
     return (
-        balances.alias("old")
-        .join(changes.alias("change"), same_account & (F.col("old.batch_id") < batch_id), "left")
-        .select(
-            "old.account_rk",
-            *[
-                (F.col(f"old.{name}") + or_zero(f"change.{name}")).alias(name)
-                for name in ("balance_out", "balance_out_rub", "legs")
-            ],
-            F.greatest("old.last_oper_date", "change.last_oper_date").alias("last_oper_date"),
-            F.lit(batch_id).alias("batch_id"),
-        )
+        balances.join(changes, "account_rk", "left")
+        .withColumns({name: F.col(name) + or_zero(f"added_{name}") for name in summed})
+        .withColumn("last_oper_date", F.greatest("last_oper_date", "latest_day"))
     )

@@ -1,11 +1,13 @@
 """Watching the posting stream and the warehouse's own steps."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgermart.analytics.repeats import count_arrivals, repeat_alerts
-from ledgermart.functions.dates import microseconds_between, start_of
+from ledgermart.analytics.repeats import repeat_alerts
+from ledgermart.functions.dates import microseconds_between, month_start, start_of
 from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.audit_log import STARTED
 from ledgermart.sources.feeds import ARRIVED_POSTINGS, POSTINGS
@@ -25,8 +27,9 @@ HOURLY_ARRIVALS = Table(
         "past_month": "bigint",
         "max_lag_days": "bigint",
         "oldest_oper_date": "date",
+        "month_start": "date",
     },
-    key=("hour_start",),
+    partition="month_start",
 )
 
 # Equal postings share a `fingerprint`. The alerts of one fingerprint are replaced together, so a
@@ -41,7 +44,7 @@ REPEAT_ALERTS = Table(
 _ARRIVALS = Table(
     "logs",
     "posting_arrivals",
-    ARRIVED_POSTINGS.types | {"copies": "bigint", "fingerprint": "bigint", "batch_id": "bigint"},
+    ARRIVED_POSTINGS.types | {"fingerprint": "bigint", "batch_id": "bigint", "attempt": "string"},
     partition="oper_date",
 )
 
@@ -56,7 +59,7 @@ _SHARDS = 64
 def monitor_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     """Keep `HOURLY_ARRIVALS` current: per hour of arrival, how many postings, and how back-dated.
 
-    The stream's state is one row per hour.
+    The stream's state is one row per hour, however many postings arrive.
     """
     arrival_day = F.col("received_at").cast("date")
     lag = F.datediff(arrival_day, "oper_date")
@@ -69,10 +72,10 @@ def monitor_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWri
         F.min("oper_date").alias("oldest_oper_date"),
     )
 
-    def write(changed_hours: DataFrame, _batch_id: int) -> None:
-        warehouse.upsert(HOURLY_ARRIVALS, materialize(changed_hours))
+    def write(all_hours: DataFrame, _batch_id: int) -> None:
+        warehouse.replace_slices(HOURLY_ARRIVALS, all_hours.select("*", month_start("hour_start")))
 
-    return for_each_batch(warehouse, "arrivals", hours, write).outputMode("update")
+    return for_each_batch(warehouse, "arrivals", hours, write).outputMode("complete")
 
 
 def alert_on_repeats(
@@ -83,19 +86,14 @@ def alert_on_repeats(
     A late row can fall between two known ones and change their alerts, so every arrival is kept,
     and the alerts of each repeated posting in a batch are worked out again.
     """
+    fingerprint = F.xxhash64(*POSTINGS.columns).alias("fingerprint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamps = {"fingerprint": F.xxhash64(*POSTINGS.columns), "batch_id": F.lit(batch_id)}
-        warehouse.append(_ARRIVALS, count_arrivals(batch).withColumns(stamps))
-        arrivals = warehouse.read(_ARRIVALS, slices_of(batch, "oper_date"))
-        repeated = (
-            arrivals.groupBy("fingerprint")
-            .agg(((F.sum("copies") > 1) & (F.max("batch_id") == batch_id)).alias("is_due"))
-            .where("is_due")
-        )
-        # A batch's rows are distinct, so equal rows can only come from a repeated batch.
-        affected = skewed_join(arrivals, materialize(repeated), ["fingerprint"], "semi").distinct()
-        alerts = repeat_alerts(affected, within_seconds).withColumns(stamps)
+        stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
+        warehouse.append(_ARRIVALS, batch.select("*", fingerprint).withColumns(stamps))
+        days = slices_of(batch, "oper_date")
+        repeats = _repeated_arrivals(warehouse.read(_ARRIVALS, days), batch_id)
+        alerts = repeat_alerts(repeats, within_seconds).select("*", fingerprint)
         warehouse.upsert(REPEAT_ALERTS, materialize(alerts))
 
     return for_each_batch(warehouse, "repeat_alerts", postings, write)
@@ -131,3 +129,19 @@ def current_steps(warehouse: Warehouse) -> DataFrame:
         "error_affected",
         microseconds_between(F.col("start_time"), F.col("end_time")).alias("duration_us"),
     )
+
+
+def _repeated_arrivals(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """The `copies` per batch and instant of each posting of a batch that came more than once.
+
+    A batch that crashed may be stored several times, in whole or part; its fullest attempt counts.
+    """
+    is_due = (F.count("*") > 1) & (F.max("batch_id") == batch_id)
+    due = arrivals.groupBy("fingerprint").agg(is_due.alias("is_due")).where("is_due")
+    return (
+        skewed_join(arrivals, materialize(due), ["fingerprint"], "semi")
+        .groupBy(*ARRIVED_POSTINGS.columns, "batch_id", "attempt")
+        .count()
+        .groupBy(*ARRIVED_POSTINGS.columns, "batch_id")
+        .agg(F.max("count").alias("copies"))
+    )

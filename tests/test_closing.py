@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
@@ -14,7 +14,18 @@ from ledgermart.plans import closing
 from ledgermart.plans.restating import known_before, restate_month
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.tables import BALANCE, REPORT, TURNOVER
-from tests.builders import JANUARY, YEAR_END, bag, day, ledger, listed, posting
+from tests.builders import (
+    DOLLAR,
+    JANUARY,
+    YEAR_END,
+    account,
+    bag,
+    day,
+    ledger,
+    listed,
+    posting,
+    rate,
+)
 
 FEBRUARY = Period.month(day(32))
 TWO_MONTHS = Period(JANUARY.start, FEBRUARY.end)
@@ -116,6 +127,20 @@ def test_a_rerun_empties_a_day_whose_postings_are_gone(spark, warehouse):
     assert listed(warehouse.read(TURNOVER), "on_date") == [(day(2),)]
 
 
+def test_postings_with_a_mistyped_year_are_stored_and_logged(spark, warehouse):
+    days = [date(201, 3, 4), date(1582, 10, 10), day(1), date(9018, 1, 1)]
+    books = ledger(
+        spark,
+        postings=[posting(on, 1, 1, received_at=datetime(2018, 1, 1)) for on in days],
+        accounts=[account(1, currency=DOLLAR)],
+        rates=[rate(60, day(1), day(1))],
+    )
+    closing.write_all_turnover(warehouse, books)
+    stored = listed(warehouse.read(TURNOVER), "on_date", "debet_amount_rub")
+    assert stored == list(zip(days, [1, 1, 60, 1]))
+    assert bag(read_log(warehouse), "rows_affected") == {(1,): 4}
+
+
 def test_the_opening_date_must_come_first(spark, warehouse):
     with pytest.raises(ValueError, match="opening date"):
         closing.close_months(warehouse, ledger(spark), JANUARY, day(1))

@@ -3,18 +3,19 @@
 import pytest
 
 from ledgermart.operators.validity import VERSION_END, VERSION_START
-from ledgermart.plans.loading import load_feed, quarantine_bad_rows
+from ledgermart.plans.landing import land_files
+from ledgermart.plans.loading import Deliveries, load_feed, quarantine_bad_rows
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, CHART, CURRENCIES, POSTINGS, RATES
 from ledgermart.sources.tables import QUARANTINE
-from tests.builders import YEAR_END, day, frame, listed
+from tests.builders import YEAR_END, day, file_lines, frame, listed
 
 
 def load(warehouse, feed, *deliveries):
     """Load deliveries that are given as lists of text rows; return the outcomes."""
     rows = [(*row, number) for number, delivery in enumerate(deliveries) for row in delivery]
     raw = frame(warehouse.spark, f"{feed.raw.schema}, delivery int", rows)
-    return load_feed(warehouse, feed, raw, count_table_rows=True)
+    return load_feed(warehouse, Deliveries(feed, raw), count_table_rows=True)
 
 
 def test_deliveries_apply_in_order_and_a_failed_one_changes_nothing(warehouse):
@@ -70,6 +71,35 @@ def test_currency_codes_are_cleaned_before_they_are_cut(warehouse):
     assert stored == [(0, "643", "USD"), (1, None, None), (2, "008", "NA")]
 
 
+def test_every_currency_file_is_a_delivery_even_if_refused_or_empty(spark, warehouse):
+    header = "currency_rk;data_actual_date"
+    contents = {"1.csv": "office\n17", "2.csv": f"{header}\n1;2018-01-01", "3.csv": header}
+    files = land_files(warehouse, file_lines(spark, CURRENCIES, contents), [CURRENCIES])
+    waiting = Deliveries.landed(warehouse, CURRENCIES, files)
+    outcomes = load_feed(warehouse, waiting, count_table_rows=True)
+    assert [(o.delivery, o.status, o.rows_affected, o.table_rows) for o in outcomes] == [
+        ("1.csv", "FAILED", None, 0),
+        ("2.csv", "SUCCESS", 1, 1),
+        ("3.csv", "SUCCESS", 0, 1),
+    ]
+
+
+def test_a_load_that_broke_down_halfway_can_be_run_again(monkeypatch, warehouse):
+    deliveries = [("1.1.2018", "1", "1", "5")], [("2.1.2018", "1", "1", "7")]
+    upsert = warehouse.upsert
+
+    def write_one_day(table, rows):
+        upsert(table, rows.where(rows.on_date == day(2)))
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(warehouse, "upsert", write_one_day)
+        load(warehouse, BALANCES, *deliveries)
+    load(warehouse, BALANCES, *deliveries)
+    assert listed(warehouse.read(BALANCES.detail)) == [(day(1), 1, 1, 5), (day(2), 1, 1, 7)]
+    assert listed(read_log(warehouse), "status") == [("FAILED",)] * 2 + [("SUCCESS",)] * 2
+
+
 def test_of_repeated_rates_the_longest_then_the_highest_stays(warehouse):
     (outcome,) = load(
         warehouse,

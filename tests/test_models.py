@@ -29,7 +29,7 @@ def test_the_forecast_beats_the_plain_mean_and_the_weekday_mean(books, small_ext
     _, exact = run_sql(small_extracts, duckdb_sql("daily_ledger_legs"))
     legs = {(name, on): n for name, on, n in exact}
     rows = forecast_volume(books, TRAINING, MARCH).collect()
-    trained = {name for name, on in legs if TRAINING.start <= on <= TRAINING.end}
+    trained = {name for name, on in legs if on in TRAINING}
     assert len(rows) == 31 * len(trained)
 
     errors = np.zeros(3)
@@ -116,3 +116,9 @@ def test_every_posting_gets_a_score_and_its_own_rank(awkward_ledger):
     assert bag(scored, *ARRIVED_POSTINGS.columns) == bag(awkward_ledger.postings)
     assert ranks == tuple(range(1, len(ranks) + 1))
     assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+
+
+def test_postings_without_a_time_of_arrival_are_scored_too(awkward_ledger):
+    postings = awkward_ledger.postings.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    scored = score_postings(replace(awkward_ledger, postings=postings))
+    assert scored.where("score >= 0").count() == postings.count()

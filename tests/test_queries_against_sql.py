@@ -26,6 +26,7 @@ SPLITTING_QUERIES = [
     marts.account_balance,
     mining.account_clusters,
     mining.circular_flows,
+    mining.funds_tracing,
     quality.duplicate_postings,
     quality.imported_report_checks,
     quality.reversal_matching,

@@ -26,7 +26,7 @@ def crash_after_write(monkeypatch, warehouse: Warehouse, method: str, table, at_
 
     def crashing_write(target, *arguments):
         result = write(target, *arguments)
-        if target.name == table.name and next(numbers) == at_write:
+        if target.name.startswith(table.name) and next(numbers) == at_write:
             raise OSError("made-up crash")
         return result
 
@@ -92,7 +92,7 @@ def test_turnover_survives_a_crash_between_two_days(
 
 @pytest.mark.parametrize(
     "crash",
-    [("append_batch", marts.BATCH_TURNOVER, 2), ("replace", marts.LIVE_BALANCE, 2)],
+    [("append_batch", marts.BATCH_TURNOVER, 2), ("replace_slices", marts.LIVE_BALANCE, 3)],
     ids=["between its two writes", "after both"],
 )
 def test_balances_survive_a_crash(
@@ -100,7 +100,7 @@ def test_balances_survive_a_crash(
 ):
     crash_after_write(monkeypatch, warehouse, *crash)
     assert stream_postings(partial(marts.follow_balances, warehouse, awkward_ledger, QUARTER)) == 1
-    expect(warehouse.read(marts.LIVE_BALANCE).drop("batch_id"), "stream_account_balance")
+    expect(warehouse.read(marts.LIVE_BALANCE).drop("on_date", "batch_id"), "stream_account_balance")
 
 
 def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_postings, expect):
@@ -110,9 +110,9 @@ def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_posting
 
 
 def test_hourly_arrivals_survive_a_crash(monkeypatch, warehouse, stream_postings, expect):
-    crash_after_write(monkeypatch, warehouse, "upsert", monitors.HOURLY_ARRIVALS, 2)
+    crash_after_write(monkeypatch, warehouse, "replace_slices", monitors.HOURLY_ARRIVALS, 2)
     assert stream_postings(partial(monitors.monitor_arrivals, warehouse)) == 1
-    expect(warehouse.read(monitors.HOURLY_ARRIVALS), "stream_arrival_monitor")
+    expect(warehouse.read(monitors.HOURLY_ARRIVALS).drop("month_start"), "stream_arrival_monitor")
 
 
 def test_raw_postings_are_stored_once(monkeypatch, tmp_path, warehouse, awkward_extracts, expect):

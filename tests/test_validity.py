@@ -18,7 +18,7 @@ def test_spans_give_each_day_its_latest_starting_version(spark, period):
         for key in range(300)
         for start in chance.sample(range(30), chance.randint(1, 12))
     ]
-    days = {day(n) for n in range(61) if period.start <= day(n) <= period.end}
+    days = {day(n) for n in range(61) if day(n) in period}
     expected = {
         (key, on): currency
         for start, end, key, _, _, currency, _ in sorted(versions)

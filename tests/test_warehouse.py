@@ -10,8 +10,9 @@ from ledgermart import Warehouse
 from ledgermart.plans import setup
 from ledgermart.queries.loads import init_warehouse
 from ledgermart.sources.catalog import Catalog
+from ledgermart.sources.feeds import RATES
 from ledgermart.sources.tables import Table, extract_path
-from tests.builders import day, frame, listed
+from tests.builders import day, frame, ledger, listed, rate
 
 NOTE_TYPES = {"on_date": "date", "id": "bigint", "note": "string"}
 FLAT = Table("ds", "notes", NOTE_TYPES, key=("on_date", "id"))
@@ -130,6 +131,15 @@ def test_a_repeated_setup_keeps_sixteen_tables_and_all_rows(spark, awkward_extra
     assert listed(init_warehouse(spark, awkward_extracts)) == sorted(expected)
 
 
+def test_taking_over_again_keeps_what_was_loaded_since(spark, warehouse, tmp_path):
+    rates, folder = ledger(spark, rates=[rate(60, day(1), None)]).rates, str(tmp_path / "extracts")
+    rates.write.parquet(extract_path(folder, RATES.detail))
+    setup.take_over(warehouse, folder)
+    warehouse.upsert(RATES.detail, rates.withColumn("currency_rk", F.lit(9)))
+    setup.take_over(warehouse, folder)
+    assert warehouse.read(RATES.detail).count() == 2
+
+
 def test_a_repeated_batch_replaces_its_earlier_attempt(warehouse, notes):
     table = FLAT.by_batch()
     for batch_id, rows in ((0, STORED[:1]), (1, STORED), (1, STORED[3:])):
