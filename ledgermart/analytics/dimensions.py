@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import is_rouble
 from ledgermart.functions.dates import each_day, end_or_open
-from ledgermart.operators.ordering import before, so_far
+from ledgermart.operators.ordering import before, first_per_key, so_far
 from ledgermart.operators.sets import union_all
+from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.trial_balance import accounts_in, join_chart
 from ledgermart.operators.validity import VERSION_END, VERSION_START, account_spans, daily_rates
 from ledgermart.periods import Period
@@ -114,9 +115,9 @@ def currency_code_conflicts(accounts: DataFrame, currencies: DataFrame, on_date:
         .when(is_rouble() != is_rouble("listed_code"), "wrong_report_column")
         .when(~is_rouble() & (F.col("currency_code") != F.col("listed_code")), "other_code")
     )
+    current = first_per_key(accounts.where(in_force), ["account_rk"], [F.desc(VERSION_START)])
     return (
-        account_spans(accounts, ["currency_rk", "currency_code"], Period.day(on_date))
-        .join(listed, "currency_rk", "left")
+        skewed_join(current, listed, ["currency_rk"], "left", keys_from=accounts)
         .select("account_rk", "currency_rk", "currency_code", "listed_code", issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )

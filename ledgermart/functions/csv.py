@@ -34,7 +34,7 @@ def count_fields(line: Column) -> Column:
 
 
 def join_fields(values: list[Column]) -> Column:
-    """One line of the values. Null is an empty field, and decimals keep all their places."""
+    """One line of the values. Null is an empty field."""
     return F.concat_ws(SEPARATOR, *[_quote(value.cast("string")) for value in values])
 
 

@@ -47,6 +47,11 @@ def convert(amount: Column, rate: Column) -> Column:
     )
 
 
+def as_text(amount: Column | str) -> Column:
+    """The amount with all 8 places. A cast writes small ones with an exponent outside ANSI mode."""
+    return F.call_function("format_number", amount, F.lit("0.00000000"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two decimals as a double; decimal division would cut it to 6 places."""
     return numerator.cast("double") / denominator.cast("double")

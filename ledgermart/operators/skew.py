@@ -98,7 +98,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with; for a stored table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark broadcasts `lookup` of its own accord, going by the same two figures."""
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_in_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import day_literal, each_day, end_or_open
 from ledgermart.functions.money import MONEY
 from ledgermart.operators.ordering import so_far
-from ledgermart.operators.skew import join_on
+from ledgermart.operators.skew import join_on, size_in_bytes
 from ledgermart.periods import ALL_TIME, Period
 from ledgermart.sources.scratch import materialize
 
 VERSION_START = "data_actual_date"
 VERSION_END = "data_actual_end_date"
 
-_LONG_PERIOD_DAYS = 1_000
+_BROADCAST_ROWS = 2_000_000
 
 
 def account_spans(
@@ -92,9 +92,10 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
             F.count("*").alias("covering"),
         )
     )
-    # Spark decides on a broadcast by the size of the rate table, which says little about the days
-    # of a very long period. Those are stored, so that it goes by their real size.
-    return materialize(days) if period.length > _LONG_PERIOD_DAYS else days
+    # The rate table has more bytes than currencies, which bounds the rows without running a job.
+    # Where that bound is too high they are stored, and Spark picks the join by their real size.
+    most_rows = size_in_bytes(rates) * period.length
+    return F.broadcast(days) if most_rows <= _BROADCAST_ROWS else materialize(days)
 
 
 def join_rate(rows: DataFrame, rates_by_day: DataFrame, day: str, prefix: str = "") -> DataFrame:

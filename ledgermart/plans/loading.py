@@ -100,7 +100,9 @@ def judged_backlog(warehouse: Warehouse, deliveries: Deliveries) -> Iterator[Bac
     steps = {name: Step(f"load_ds_{feed.name}", {"delivery": name}) for name in names}
     with logged(warehouse, PROCESS, steps.values()), scratch_scope(warehouse.spark):
         typed = conform(deliveries.rows, feed).select(DELIVERY, "bad_field", *feed.columns)
-        typed = materialize(typed)
+        # Of several full extracts only one is loaded, which is cheaper to type again.
+        if feed.key or len(names) == 1:
+            typed = materialize(typed)
         verdicts = {name: (0, error) for name, error in announced.items()}
         verdicts |= {row[0]: row[1:] for row in judge_deliveries(typed, feed, DELIVERY).collect()}
         for name, (records, error) in verdicts.items():

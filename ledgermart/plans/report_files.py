@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.csv import SEPARATOR, join_fields
+from ledgermart.functions.money import as_text
 from ledgermart.plans.landing import load_typed_files
 from ledgermart.sources.audit_log import Step, logged
 from ledgermart.sources.feeds import REPORT_FILES
-from ledgermart.sources.tables import REPORT, REPORT_COPY
+from ledgermart.sources.tables import REPORT, REPORT_AMOUNTS, REPORT_COPY
 from ledgermart.sources.text_files import write_single_file
 from ledgermart.sources.warehouse import Warehouse
 
@@ -25,13 +26,14 @@ def export_report(warehouse: Warehouse, path: str) -> None:
     Amounts keep all 8 places. The report has a line per period, ledger account and side, so its
     size does not depend on the number of accounts or postings.
     """
+    values = [as_text(c) if c in REPORT_AMOUNTS else F.col(c) for c in REPORT.columns]
     step = Step(EXPORT_STEP, {"csv_file": path})
     with logged(warehouse, EXPORT_PROCESS, [step]):
         report = warehouse.read(REPORT)
         header = warehouse.spark.range(1).select(F.lit(_HEADER).alias("header"))
         write_single_file(
             report.unionByName(header, allowMissingColumns=True),
-            line=F.coalesce("header", join_fields([F.col(name) for name in REPORT.columns])),
+            line=F.coalesce("header", join_fields(values)),
             order=[F.asc_nulls_last(name) for name in ("header", *_FILE_ORDER)],
             path=path,
         )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,15 +14,14 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = self._hadoop("Path")(path)
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._path.getFileSystem(self._settings)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        child = StoragePath(self._spark, f"{self._text}/{name}")
+        child._files = self._files
+        return child
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -68,5 +70,17 @@ class StoragePath:
             self._files, self._path, files, target._path, False, False, self._settings
         )
 
-    def _hadoop(self, class_name: str):
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._hadoop("Path")(self._text)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self._settings)
+
+    @property
+    def _settings(self) -> JavaObject:
+        return self._spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")

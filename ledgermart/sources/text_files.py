@@ -25,31 +25,43 @@ FEED_LINES = Table(
 
 def read_inbox(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
     """The lines of the folder's files whose names start with the name of one of `feeds`."""
-    feed = F.regexp_extract("file_name", f"^({'|'.join(feed.name for feed in feeds)})", 1)
-    blocks = _with_origin(spark.read.text(folder, lineSep="\n")).withColumn("feed", feed)
-    return number_lines(blocks.where(F.col("feed") != ""))
+    name = F.col("_metadata.file_name")
+    feed_name = F.coalesce(*[F.when(name.startswith(feed.name), feed.name) for feed in feeds])
+    text = _with_origin(spark.read.text(folder, lineSep="\n"), feed_name)
+    return number_lines(text.where(F.col("feed").isNotNull()))
 
 
 def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The lines of one file or of a folder of files that belong to `feed`, whatever their names."""
-    blocks = _with_origin(spark.read.text(path, lineSep="\n"))
-    return number_lines(blocks.withColumn("feed", F.lit(feed.name)))
+    return number_lines(_with_origin(spark.read.text(path, lineSep="\n"), F.lit(feed.name)))
 
 
 def watch_feed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A stream of the lines of files that arrive under `folder`, to be numbered batch by batch."""
+    """A stream of the lines of files that arrive under `folder`, to be numbered batch by batch.
+
+    Files are known by their names, which must differ even across subfolders.
+    """
     text = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return _with_origin(text).withColumn("feed", F.lit(feed.name))
+    return _with_origin(text, F.lit(feed.name))
+
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number freshly read lines within their files, without gathering any file in one task.
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number freshly read lines within their files, without gathering any file in one task."""
-    block = ["file_path", "block_start"]
-    lines = materialize(blocks.withColumn("position", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(block).agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = sizes.select(*block, (lines_so_far - F.col("last")).alias("shift"))
-    numbered = lines.join(shifts, block).withColumn("line_no", F.col("position") + F.col("shift"))
+    The lines are stored, so a file cannot change between being inspected and being landed.
+    """
+    stamps = {
+        "block": F.xxhash64("file_path", "block_start"),
+        "position": F.monotonically_increasing_id(),
+    }
+    lines = materialize(text.withColumns(stamps).drop("file_path"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("encoded_name").orderBy("block_start"))
+    blocks = materialize(
+        lines.groupBy("block", "encoded_name", "block_start")
+        .agg(F.count("*").alias("size"), F.max("position").alias("last"))
+        .select("block", _file_name("encoded_name"), (lines_so_far - F.col("last")).alias("shift"))
+    )
+    numbered = lines.join(blocks, "block").withColumn("line_no", F.col("position") + F.col("shift"))
     return numbered.select(FEED_LINES.columns)
 
 
@@ -71,8 +83,8 @@ def write_single_file(rows: DataFrame, line: Column, order: Sequence[Column], pa
 def read_single_file(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read back a file from `write_single_file`. A line break inside quotes ends no record."""
     records = F.regexp_extract_all("value", F.lit('\\G((?:[^"\n]++|"[^"]*+")*+)\n'))
-    text = spark.read.text(path, wholetext=True)
-    return text.select(_file_name(), F.posexplode(records).alias("index", "record")).select(
+    text, file_name = spark.read.text(path, wholetext=True), _file_name("_metadata.file_name")
+    return text.select(file_name, F.posexplode(records).alias("index", "record")).select(
         F.lit(feed.name).alias("feed"),
         "file_name",
         (F.col("index") + 1).cast("bigint").alias("line_no"),
@@ -80,18 +92,18 @@ def read_single_file(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, feed_name: Column) -> DataFrame:
     line = F.col("value").cast("binary")
     length_without_return = F.length(line) - F.col("value").endswith("\r").cast("int")
     return text.select(
-        _file_name(),
+        feed_name.alias("feed"),
         F.col("_metadata.file_path"),
+        F.col("_metadata.file_name").alias("encoded_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         line.substr(F.lit(1), length_without_return).alias("line_bytes"),
     )
 
 
-def _file_name() -> Column:
+def _file_name(encoded_name: str) -> Column:
     """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
