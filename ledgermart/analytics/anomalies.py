@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ledger_account
-from ledgermart.functions.money import or_zero
+from ledgermart.functions.money import magnitude, or_zero
 from ledgermart.operators.ordering import number_rows
 from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.turnover import LEG_PREFIXES, with_accounts, with_prices
@@ -79,11 +79,7 @@ def leading_digits(ledger: Ledger) -> DataFrame:
 
 
 def _with_traits(ledger: Ledger) -> DataFrame:
-    """The postings with what they are judged by.
-
-    The `size` of an amount is its logarithm in steps of 1/32. Such doubles add up exactly, so
-    scores do not depend on the order of the rows. An unknown time of arrival counts as on time.
-    """
+    """The postings with what they are judged by. An unknown time of arrival counts as on time."""
     ledgers = {f"{leg}ledger": ledger_account(f"{leg}account_number") for leg in LEG_PREFIXES}
     delay = or_zero(F.datediff(F.col("received_at").cast("date"), "oper_date"))
     priced = with_prices(ledger.postings, ledger, ["account_number"]).withColumns(ledgers)
@@ -91,7 +87,7 @@ def _with_traits(ledger: Ledger) -> DataFrame:
         *ARRIVED_POSTINGS.columns,
         *ledgers,
         F.col("debet_amount_rub").alias("amount_rub"),
-        (F.rint(F.log1p(F.abs(or_zero("debet_amount_rub"))) * 32) / 32).alias("size"),
+        magnitude(or_zero("debet_amount_rub")).alias("size"),
         F.array_join(F.array(*ledgers), " to ", null_replacement="unknown").alias("ledgers"),
         F.weekday("oper_date").alias("weekday"),
         (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),

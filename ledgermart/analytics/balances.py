@@ -4,7 +4,6 @@ Each rolls the balances over `period` from the snapshot of its eve, and works on
 balance instead of a row per account and day.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -15,7 +14,6 @@ from ledgermart.functions.accounts import is_rouble, ledger_account
 from ledgermart.functions.dates import each_day
 from ledgermart.functions.money import MONEY, SUBTOTAL, TOTAL, convert, or_zero, sum_or_zero
 from ledgermart.operators.balances import (
-    balance_runs,
     closing_balances,
     condense,
     condensed_balances,
@@ -23,7 +21,7 @@ from ledgermart.operators.balances import (
     rolled_balances,
 )
 from ledgermart.operators.ordering import so_far
-from ledgermart.operators.turnover import AMOUNTS, account_turnover, native_turnover, posting_legs
+from ledgermart.operators.turnover import AMOUNTS, native_turnover, posting_legs
 from ledgermart.operators.validity import (
     VERSION_END,
     VERSION_START,
@@ -31,10 +29,11 @@ from ledgermart.operators.validity import (
     daily_rates,
     join_rate,
     join_span,
+    within_span,
 )
 from ledgermart.periods import Period, for_each_period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import TURNOVER
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.warehouse import slices_of
 
 # The bands of the ageing report, each with the greatest age in days that it holds.
@@ -72,11 +71,11 @@ def currency_revaluation(ledger: Ledger, period: Period) -> DataFrame:
 
     A missing rate is not taken as 1 here: it leaves the revaluation null.
     """
-    months = period.months()
+    months, ever_foreign = period.months(), ledger.accounts.where(~is_rouble())
+    runs = condensed_balances(ledger, period, [month.end for month in months], among=ever_foreign)
     month_ends = (
-        for_each_period(condensed_balances(ledger, period, [m.end for m in months]), months)
-        .where(F.col("to_date").between(F.col("valid_from"), F.col("valid_to")))
-        .where(F.col("balance_out").isNotNull())
+        for_each_period(runs, months)
+        .where(within_span("to_date") & F.col("balance_out").isNotNull())
         .select(F.col("to_date").alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
     )
     spans = account_spans(ledger.accounts, ["currency_rk", "currency_code"], period)
@@ -123,7 +122,7 @@ def reconcile_balances(ledger: Ledger, period: Period) -> DataFrame:
     reported = ledger.snapshots.where(period.holds("on_date")).select(
         "on_date", "account_rk", F.col("balance_out").alias("reported")
     )
-    turnover = native_turnover(ledger.postings_in(period))
+    turnover = native_turnover(ledger.postings_in(period)).join(reported, "account_rk", "semi")
     condensed = condense(turnover, ledger.accounts, period, slices_of(reported, "on_date"))
     runs = native_balances(ledger, period, condensed).select(
         "account_rk", "valid_from", "valid_to", "sign", F.col("balance_out").alias("computed")
@@ -177,7 +176,7 @@ def dormant_accounts(ledger: Ledger, period: Period, quiet_days: int = 60) -> Da
         .groupBy("account_rk")
         .agg(F.max("oper_date").alias("last_activity"))
     )
-    dormant = (
+    dormant = materialize(
         open_accounts.join(activity, "account_rk", "left")
         .where(F.col("last_activity").isNull() | ~quiet.holds("last_activity"))
         .withColumn("idle_days", F.datediff(F.lit(period.end), "last_activity").cast("bigint"))
@@ -185,7 +184,7 @@ def dormant_accounts(ledger: Ledger, period: Period, quiet_days: int = 60) -> Da
 
     # Postings of the quiet days cannot concern a dormant account, so they need not be read.
     earlier = ledger.with_postings(F.col("oper_date") < quiet.start)
-    closing = closing_balances(condensed_balances(earlier, period), period)
+    closing = closing_balances(condensed_balances(earlier, period, among=dormant), period)
     return dormant.join(closing.select("account_rk", "balance_out_rub"), "account_rk")
 
 
@@ -213,42 +212,3 @@ def balance_ageing(ledger: Ledger, period: Period) -> DataFrame:
     ]
     aged = runs.groupBy("account_rk").agg(balance.alias("balance_out"), *parts)
     return aged.where(F.col("balance_out") > 0)
-
-
-def rate_correction_effects(ledger: Ledger, corrected: DataFrame, period: Period) -> DataFrame:
-    """The accounts whose rouble turnover or closing balance changes under `corrected` rates.
-
-    Postings are read and summed once, and priced at both sets of rates side by side.
-    """
-    days = Period(period.eve, period.end)
-    rates = {"_rub": daily_rates(ledger.rates, days), "_new": daily_rates(corrected, days)}
-
-    def priced(rows: DataFrame, amounts: Sequence[str], suffix: str) -> DataFrame:
-        converted = [convert(F.col(name), F.col("rate")).alias(name + suffix) for name in amounts]
-        return join_rate(rows, rates[suffix], "on_date").select(*rows.columns, *converted)
-
-    opening = ledger.snapshots.where(F.col("on_date") == period.eve)
-    for suffix in rates:
-        opening = priced(opening, ["balance_out"], suffix)
-
-    turnover = account_turnover(ledger, period).select(*TURNOVER.columns, "currency_rk")
-    debit_moved, credit_moved = (F.col(f"{c}_rub") != F.col(f"{c}_new") for c in AMOUNTS)
-    turnover = priced(turnover, AMOUNTS, "_new").select(
-        *TURNOVER.key,
-        *[amount + suffix for amount in AMOUNTS for suffix in rates],
-        (debit_moved | credit_moved).cast("int").alias("changed_days"),
-    )
-    turnover = condense(turnover, ledger.accounts, period)
-
-    old, new = F.max_by("balance_out_rub", "valid_to"), F.max_by("balance_out_new", "valid_to")
-    return (
-        balance_runs(opening, turnover, ledger.accounts, period, suffixes=list(rates))
-        .groupBy("account_rk")
-        .agg(
-            sum_or_zero("changed_days").alias("changed_days"),
-            old.alias("balance_rub_before"),
-            new.alias("balance_rub_after"),
-            (new - old).cast(MONEY).alias("difference"),
-        )
-        .where((F.col("changed_days") > 0) | (F.col("difference") != 0))
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import side_sign
-from ledgermart.functions.money import sum_or_zero
+from ledgermart.functions.money import magnitude, sum_or_zero
 from ledgermart.operators.turnover import CREDIT, DEBIT, posting_legs
 from ledgermart.operators.validity import VERSION_START
 from ledgermart.sources.ledger import Ledger
@@ -62,14 +62,19 @@ def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 1) -> D
 
 
 def _activity(postings: DataFrame) -> DataFrame:
+    """One pass counts each account's legs per day and per partner; a second counts those rows."""
+    per_day, per_partner = ["account_rk", "oper_date"], ["account_rk", "other_account_rk"]
+    legs = {"debet_legs": DEBIT, "credit_legs": CREDIT}
+    is_day = F.col("oper_date").isNotNull()
     return (
         posting_legs(postings)
+        .groupingSets([per_day, per_partner], *per_day, "other_account_rk")
+        .agg(*[F.count_if(F.col("leg") == leg).alias(name) for name, leg in legs.items()])
         .groupBy("account_rk")
         .agg(
-            F.count_if(F.col("leg") == DEBIT).alias("debet_legs"),
-            F.count_if(F.col("leg") == CREDIT).alias("credit_legs"),
-            F.count_distinct("oper_date").alias("active_days"),
-            F.count_distinct("other_account_rk").alias("partners"),
+            *[F.sum(F.when(is_day, F.col(name))).alias(name) for name in legs],
+            F.count("oper_date").alias("active_days"),
+            F.count("other_account_rk").alias("partners"),
         )
     )
 
@@ -79,16 +84,15 @@ def _side_features(postings: DataFrame) -> DataFrame:
 
     Sums are exact, so that features do not depend on the order in which rows are added.
     """
-    size = F.abs("amount")
-    magnitude = F.log1p(size).cast("decimal(8,6)")
     features = []
     for leg in (DEBIT, CREDIT):
         is_leg = F.col("leg") == leg
-        typical = sum_or_zero(F.when(is_leg, magnitude)) / F.greatest(F.count_if(is_leg), F.lit(1))
+        amount = F.when(is_leg, F.col("amount"))
+        typical = sum_or_zero(magnitude(amount)) / F.greatest(F.count_if(is_leg), F.lit(1))
         features += [
             F.log1p(F.count_if(is_leg)).alias(f"{leg}_legs"),
-            F.log1p(sum_or_zero(F.when(is_leg, size))).alias(f"{leg}_volume"),
-            typical.cast("double").alias(f"{leg}_typical"),
+            F.log1p(sum_or_zero(F.abs(amount))).alias(f"{leg}_volume"),
+            typical.alias(f"{leg}_typical"),
         ]
     debit_share = (F.count_if(F.col("leg") == DEBIT) + 1) / (F.count("*") + 2)
     by_account = posting_legs(postings).groupBy("account_rk")

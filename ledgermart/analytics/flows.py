@@ -9,7 +9,7 @@ from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.dates import month_start
 from ledgermart.functions.money import TOTAL, or_zero, ratio, sum_or_zero
 from ledgermart.operators.ordering import running_totals
-from ledgermart.operators.turnover import account_turnover, with_prices
+from ledgermart.operators.turnover import account_turnover, in_roubles, with_prices
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
 
@@ -54,14 +54,14 @@ def counterparty_netting(ledger: Ledger) -> DataFrame:
 
 def top_accounts(ledger: Ledger, places: int = 10) -> DataFrame:
     """Per month and ledger account: the accounts with most rouble turnover, and their share."""
-    group = F.struct(month_start("on_date"), ledger_account().alias("ledger_account"))
     both_sides = F.col("debet_amount_rub") + F.col("credit_amount_rub")
-    sums = (
+    group = F.struct("month_start", "ledger_account")
+    sums = materialize(
         account_turnover(ledger, ledger.posting_days(), ["account_number"])
-        .groupBy(group.alias("group"), "account_rk")
+        .groupBy(month_start("on_date"), ledger_account().alias("ledger_account"), "account_rk")
         .agg(F.sum(both_sides).cast(TOTAL).alias("turnover_rub"))
         .where(F.col("turnover_rub") > 0)
-        .transform(materialize)
+        .select(group.alias("group"), "account_rk", "turnover_rub")
     )
 
     # Totals come from an aggregate, not a second window, so that Spark can drop all but the
@@ -129,6 +129,14 @@ def monetary_unit_sample(
 
 
 def _debit_days(ledger: Ledger) -> DataFrame:
-    turnover = account_turnover(ledger, ledger.posting_days())
-    debited = turnover.where(F.col("debet_amount_rub") > 0)
-    return debited.select("on_date", "account_rk", "debet_amount_rub")
+    """The positive rouble debits of the daily turnover, for which credit legs are not needed."""
+    debits = (
+        ledger.postings.groupBy("oper_date", "debet_account_rk")
+        .agg(F.sum("debet_amount"), F.lit(0))
+        .toDF("on_date", "account_rk", "debet_amount", "credit_amount")
+    )
+    return (
+        in_roubles(debits, ledger, ledger.posting_days())
+        .where(F.col("debet_amount_rub") > 0)
+        .select("on_date", "account_rk", "debet_amount_rub")
+    )

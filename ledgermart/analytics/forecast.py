@@ -7,10 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.money import or_zero
-from ledgermart.operators.turnover import native_turnover
-from ledgermart.operators.validity import account_spans, join_span
+from ledgermart.operators.turnover import legs_by_ledger
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
@@ -31,12 +29,11 @@ def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFr
     that weekday and day of the month, times the ledger account's own leaning to that weekday.
     Only postings of `training` go into it.
     """
-    whole = Period(training.start, horizon.end)
-    spans = account_spans(ledger.accounts, ["account_number"], whole)
     legs = materialize(
-        join_span(native_turnover(ledger.postings_in(whole)), spans, how="inner")
-        .groupBy(ledger_account().alias("ledger_account"), "on_date")
-        .agg(F.sum("legs").alias("legs"))
+        legs_by_ledger(ledger, Period(training.start, horizon.end))
+        .where(F.col("ledger_account").isNotNull())
+        .groupBy("ledger_account", "on_date")
+        .agg(F.count("*").alias("legs"))
     )
     is_training = training.holds("on_date")
     daily_totals = dict(legs.where(is_training).groupBy("on_date").sum("legs").collect())

@@ -5,10 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.dates import month_start
-from ledgermart.operators.turnover import native_turnover, posting_legs, with_accounts
-from ledgermart.operators.validity import account_spans, join_span
+from ledgermart.operators.turnover import legs_by_ledger, posting_legs, with_accounts
 from ledgermart.sources.ledger import Ledger
 
 # A HyperLogLog sketch with 2^13 registers has a standard error of about 1.2%.
@@ -23,12 +21,11 @@ def active_accounts(ledger: Ledger, trailing_days: int = 30) -> DataFrame:
 
     The trailing estimate merges daily sketches; postings are not read again for it.
     """
-    spans = account_spans(ledger.accounts, ["account_number"], ledger.posting_days())
     sketch = F.hll_sketch_agg("account_rk", _REGISTER_BITS)
     days = (
-        join_span(native_turnover(ledger.postings), spans)
-        .groupBy(ledger_account().alias("ledger_account"), "on_date")
-        .agg(F.sum("legs").alias("legs"), sketch.alias("sketch"))
+        legs_by_ledger(ledger, ledger.posting_days())
+        .groupBy("ledger_account", "on_date")
+        .agg(F.count("*").alias("legs"), sketch.alias("sketch"))
         .withColumn("accounts", _estimate(F.col("sketch")))
     )
     same_day = F.col("age") == 0

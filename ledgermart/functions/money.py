@@ -52,6 +52,14 @@ def as_text(amount: Column | str) -> Column:
     return F.call_function("format_number", amount, F.lit("0.00000000"))
 
 
+def magnitude(amount: Column) -> Column:
+    """The logarithm of an amount's size, in steps of 1/32.
+
+    Such doubles add up exactly, so what is learned from them does not depend on row order.
+    """
+    return F.rint(F.log1p(F.abs(amount)) * 32) / 32
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient of two decimals as a double; decimal division would cut it to 6 places."""
     return numerator.cast("double") / denominator.cast("double")

@@ -6,6 +6,7 @@ moves on days with postings or a new account version, so it is computed over jus
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from ledgermart.functions.money import MONEY, SUBTOTAL, convert, or_zero
 from ledgermart.operators.ordering import so_far
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import join_on
-from ledgermart.operators.turnover import account_turnover, native_turnover
+from ledgermart.operators.turnover import account_turnover, in_roubles, native_turnover
 from ledgermart.operators.validity import VERSION_START, daily_rates, join_rate, within_span
 from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.ledger import Ledger
@@ -116,13 +117,19 @@ def rolled_balances(ledger: Ledger, period: Period) -> DataFrame:
     return balance_runs(opening_balance(ledger, period.eve), turnover, ledger.accounts, period)
 
 
-def condensed_balances(ledger: Ledger, period: Period, ends: Sequence[date] = ()) -> DataFrame:
+def condensed_balances(
+    ledger: Ledger, period: Period, ends: Sequence[date] = (), among: DataFrame | None = None
+) -> DataFrame:
     """Like `rolled_balances`, but cheaper and only right on the days `ends` and the last day.
 
-    The runs also count their `active_days`.
+    The runs also count their `active_days`. `among` limits the work to the accounts in it.
     """
-    days = account_turnover(ledger, period).select(*TURNOVER.columns, F.lit(1).alias("active_days"))
-    turnover = condense(days, ledger.accounts, period, ends)
+    turnover = native_turnover(ledger.postings_in(period))
+    if among is not None:
+        turnover = turnover.join(among, "account_rk", "semi")
+        ledger = replace(ledger, accounts=ledger.accounts.join(among, "account_rk", "semi"))
+    days = in_roubles(turnover, ledger, period).select(TURNOVER.columns)
+    turnover = condense(days.withColumn("active_days", F.lit(1)), ledger.accounts, period, ends)
     return balance_runs(opening_balance(ledger, period.eve), turnover, ledger.accounts, period)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.accounts import ledger_account
 from ledgermart.functions.money import MONEY, convert, sum_or_zero
 from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.validity import (
@@ -103,6 +104,14 @@ def with_accounts(
     return joined
 
 
+def legs_by_ledger(ledger: Ledger, period: Period) -> DataFrame:
+    """Each leg of the period as its day, its account and the `ledger_account` in force, if any."""
+    legs = posting_legs(ledger.postings_in(period))
+    return with_accounts(legs, ledger.accounts, period, ["account_number"], prefixes=[""]).select(
+        F.col("oper_date").alias("on_date"), "account_rk", ledger_account().alias("ledger_account")
+    )
+
+
 def with_prices(
     rows: DataFrame,
     ledger: Ledger,

@@ -80,6 +80,9 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
 
     `quote` and `rate_date` are the rate and start of the row in force, and `covering` counts
     the rows that cover the day. An expired rate is not carried forward.
+
+    The result is marked for broadcast if currencies times days are few. Otherwise it is stored,
+    so that Spark picks the join by its real size.
     """
     first, last = period.clip(VERSION_START, end_or_open(VERSION_END))
     days = (
@@ -92,10 +95,8 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
             F.count("*").alias("covering"),
         )
     )
-    # The rate table has more bytes than currencies, which bounds the rows without running a job.
-    # Where that bound is too high they are stored, and Spark picks the join by their real size.
-    most_rows = size_in_bytes(rates) * period.length
-    return F.broadcast(days) if most_rows <= _BROADCAST_ROWS else materialize(days)
+    is_small = _has_at_most(rates, currencies=_BROADCAST_ROWS // period.length)
+    return F.broadcast(days) if is_small else materialize(days)
 
 
 def join_rate(rows: DataFrame, rates_by_day: DataFrame, day: str, prefix: str = "") -> DataFrame:
@@ -112,6 +113,13 @@ def join_rate(rows: DataFrame, rates_by_day: DataFrame, day: str, prefix: str =
     return joined.withColumn(f"{prefix}rate", F.coalesce(f"{prefix}quote", F.lit(1).cast(MONEY)))
 
 
+def _has_at_most(rates: DataFrame, currencies: int) -> bool:
+    """A table has more bytes than currencies, which spares counting those of a small one."""
+    if size_in_bytes(rates) <= currencies:
+        return True
+    return rates.select("currency_rk").distinct().count() <= currencies
+
+
 def _notices(versions: DataFrame, period: Period) -> DataFrame:
     """A row per start, and rows through which an ended version finds the one that takes over.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.analytics import balances, dimensions, flows, reports, statements
+from ledgermart.analytics import balances, corrections, dimensions, flows, reports, statements
 from ledgermart.operators.trial_balance import figures_from_ledger, trial_balance
 from ledgermart.periods import Period
 from ledgermart.queries.inputs import JANUARY, OPENING_DATE, QUARTER
@@ -68,7 +68,7 @@ def trial_balance_bridge(spark: SparkSession, folder: str) -> DataFrame:
 def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """What the delivered rate corrections change in each account's rouble figures."""
     ledger, corrected = Ledger.from_extracts(spark, folder), load_exchange_rates(spark, folder)
-    return balances.rate_correction_effects(ledger, corrected, QUARTER)
+    return corrections.rate_correction_effects(ledger, corrected, QUARTER)
 
 
 def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:

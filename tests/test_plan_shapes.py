@@ -7,10 +7,11 @@ import pytest
 from ledgermart import Ledger, Period
 from ledgermart.operators.balances import daily_balances, rolled_balances
 from ledgermart.operators.turnover import account_turnover
+from ledgermart.operators.validity import daily_rates, join_rate
 from ledgermart.plans.analysing import ANALYSES, analyse, needs_period
 from ledgermart.queries.inputs import QUARTER, scratch_warehouse
 from ledgermart.sources.tables import TURNOVER
-from tests.builders import JANUARY, day, physical_plan
+from tests.builders import JANUARY, day, ledger, physical_plan, rate, snapshot
 
 UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|Python|ExistingRDD"
 
@@ -42,6 +43,17 @@ def test_the_balance_plan_does_not_grow_with_the_period(books):
     assert operators(2) == operators(365)
 
 
+def test_daily_rates_are_broadcast_only_while_they_are_few(spark, without_broadcasts):
+    def is_broadcast(currencies: int) -> bool:
+        rates = [rate(60, day(1), day(1), currency) for currency in range(currencies)]
+        books = ledger(spark, snapshots=[snapshot(1, 5)], rates=rates)
+        days = daily_rates(books.rates, Period(day(1), day(3650)))
+        return "BroadcastHashJoin" in physical_plan(join_rate(books.snapshots, days, "on_date"))
+
+    assert is_broadcast(currencies=200)
+    assert not is_broadcast(currencies=2000)
+
+
 def test_reading_some_days_of_a_mart_touches_no_other_files(warehouse, books):
     warehouse.replace_slices(TURNOVER, account_turnover(books, JANUARY))
     (file,) = warehouse.read(TURNOVER, [day(15)]).inputFiles()
