@@ -16,6 +16,7 @@ from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.scratch import ScratchTable, materialize, materialize_with_totals
 
 _LINKS_PER_SHARD = 100_000
+_LINKS_PER_PARTITION = 2_000_000
 
 
 def account_clusters(postings: DataFrame) -> DataFrame:
@@ -135,12 +136,17 @@ def circular_flows(postings: DataFrame) -> DataFrame:
 
 
 def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The links laid out once for all iterations, with a hub's spread over its `shards`."""
+    """The links laid out once for all iterations, with a hub's spread over its `shards`.
+
+    Spark does not merge the partitions of cached rows, so their number is chosen here.
+    """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, links.count() // _LINKS_PER_PARTITION)
     shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
     return (
         skewed_join(links, shards, ["payer"])
         .select("payer", "payee", "count", F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
-        .repartition("payer", "shard")
+        .repartition(partitions, "payer", "shard")
         .sortWithinPartitions("payer", "shard")
     )
 

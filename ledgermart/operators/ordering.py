@@ -70,7 +70,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from `first` to `last`, spreading long ranges over tasks."""
     starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK)))
-    chunks = rows.withColumn("_start", starts).repartition(shuffle_partitions(rows))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    chunks = rows.withColumn("_start", starts).repartition(cores)
     end = F.least(F.col("_start") + (_NUMBERS_PER_CHUNK - 1), F.col(last))
     return chunks.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
 

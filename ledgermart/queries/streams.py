@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.queries.inputs import QUARTER, deliveries, scratch_warehouse, warehouse_and_ledger
+from ledgermart.session import overridden
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
 from ledgermart.streaming import intake, marts, monitors
 from ledgermart.streaming.batches import replay
 
 _BATCHES = 3
+_STATE_STORES = 4
 
 
 def stream_account_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    """The turnover mart after all postings have streamed in."""
+    """The turnover mart after all postings have streamed in, however late, without a close."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     replay(ledger.postings, _by_arrival_month(), partial(marts.follow_turnover, warehouse, ledger))
     return warehouse.read(marts.LIVE_TURNOVER).drop("batch_id")
 
 
 def stream_account_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every account's quarter-end balance after all postings have streamed in."""
+    """Every account's quarter-end balance, brought up to date after each batch of postings."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     job = partial(marts.follow_balances, warehouse, ledger, QUARTER)
     replay(ledger.postings, _by_arrival_month(), job)
@@ -29,28 +31,35 @@ def stream_account_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume and back-dating of the posting stream per hour of arrival."""
+    """Volume and back-dating of the postings per hour of arrival: how far back to close again."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
-    replay(ledger.postings, _by_arrival_month(), partial(monitors.monitor_arrivals, warehouse))
+    with overridden(spark, "spark.sql.shuffle.partitions", _STATE_STORES):
+        replay(ledger.postings, _by_arrival_month(), partial(monitors.monitor_arrivals, warehouse))
     return warehouse.read(monitors.HOURLY_ARRIVALS).drop("month_start")
 
 
 def stream_repeat_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The postings that streamed in again within an hour."""
+    """The postings that streamed in again within an hour, and so were probably sent twice."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     replay(ledger.postings, _by_arrival_month(), partial(monitors.alert_on_repeats, warehouse))
     return warehouse.read(monitors.REPEAT_ALERTS).drop("fingerprint")
 
 
 def stream_account_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The account versions after their deliveries have streamed in out of order."""
+    """The account versions after their deliveries have streamed in out of order.
+
+    Each row keeps its delivery's date, so that a delayed delivery cannot undo a newer one.
+    """
     warehouse, raw = scratch_warehouse(spark, folder), deliveries(spark, folder, ACCOUNTS)
     replay(raw, _by_delivery(), partial(intake.take_in_accounts, warehouse))
     return warehouse.read(intake.DELIVERED_ACCOUNTS)
 
 
 def stream_posting_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted and quarantined rows per delivery after the raw postings have streamed in."""
+    """Accepted and quarantined rows per delivery after the raw postings have streamed in.
+
+    Unlike the batch load, this judges each row alone, so good rows never wait for a repair.
+    """
     warehouse, raw = scratch_warehouse(spark), deliveries(spark, folder, POSTINGS)
     replay(raw, _by_delivery(), partial(intake.take_in_postings, warehouse))
     return intake.intake_totals(warehouse)

@@ -1,7 +1,8 @@
 """Starting Spark, and running independent jobs side by side in one session."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,17 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ledgermart").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting of the session for the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

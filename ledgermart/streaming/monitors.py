@@ -59,7 +59,8 @@ _SHARDS = 64
 def monitor_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     """Keep `HOURLY_ARRIVALS` current: per hour of arrival, how many postings, and how back-dated.
 
-    The stream's state is one row per hour, however many postings arrive.
+    The stream's state is one row per hour, however many postings arrive. Spark keeps a state
+    store per shuffle partition, so start this stream with only a few of them.
     """
     arrival_day = F.col("received_at").cast("date")
     lag = F.datediff(arrival_day, "oper_date")

@@ -1,11 +1,12 @@
 """The Spark session and the folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from ledgermart import Ledger, Warehouse
-from ledgermart.session import start_session
+from ledgermart.session import overridden, start_session
 from tests.awkward_extracts import write_awkward_extracts
 
 
@@ -57,16 +58,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    with ExitStack() as changes:
 
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            changed.append((name, spark.conf.get(name)))
-            spark.conf.set(name, value)
+        def change(settings: dict[str, str]) -> None:
+            for name, value in settings.items():
+                changes.enter_context(overridden(spark, name, value))
 
-    yield change
-    for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        yield change
 
 
 @pytest.fixture
