@@ -91,7 +91,10 @@ def days_to_rerun(log: DataFrame) -> DataFrame:
 
 
 def failure_recovery(log: DataFrame) -> DataFrame:
-    """Every failed run with the next successful run of its task, if there was one."""
+    """Every failed run with the next successful run of its task, if there was one.
+
+    A failure that follows n successes of its task is repaired by success number n + 1.
+    """
     runs = running_totals(
         log.select(F.struct(_TASK).alias("task"), "log_id", "status", "start_time"),
         group=["task"],

@@ -22,7 +22,8 @@ def offending_values(quarantine: DataFrame) -> DataFrame:
 def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     """Keys that come more than once in a delivery, however they are spelt.
 
-    `variants` counts the different rows of a key: 1 means plain copies, more means a conflict.
+    The feed's key must be a date and an id, in that order. `variants` counts the different rows
+    of a key: 1 means plain copies, more means a conflict.
     """
     fields = {field.name: field for field in feed.fields}
     key_date, key_id = (fields[name].value() for name in feed.key)

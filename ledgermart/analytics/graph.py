@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.money import sum_or_zero
 from ledgermart.operators.sets import union_all
-from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.skew import cores, skewed_join
 from ledgermart.sources.scratch import ScratchTable, materialize, materialize_with_totals
 
 _LINKS_PER_SHARD = 100_000
@@ -140,8 +140,7 @@ def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Spark does not merge the partitions of cached rows, so their number is chosen here.
     """
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, links.count() // _LINKS_PER_PARTITION)
+    partitions = max(cores(links), links.count() // _LINKS_PER_PARTITION)
     shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
     return (
         skewed_join(links, shards, ["payer"])

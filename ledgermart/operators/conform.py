@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.records import FILE, file_records, inspect_files
-from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.records import FILE, file_records, inspect_files, of_feeds
+from ledgermart.operators.skew import over_all_cores, skewed_join
 from ledgermart.sources.feeds import Feed, Field
 from ledgermart.sources.scratch import materialize
 
@@ -76,8 +76,8 @@ def type_files(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     every file with its `records` and `error`.
     """
     inspected = materialize(inspect_files(lines, [feed]))
-    typed = conform(file_records(lines, inspected, feed), feed)
-    typed = materialize(typed.select("file_name", "bad_field", *feed.columns))
+    records = file_records(over_all_cores(of_feeds(lines, [feed])), inspected, feed)
+    typed = materialize(conform(records, feed).select("file_name", "bad_field", *feed.columns))
     verdicts = judge_deliveries(typed, feed, "file_name").withColumnRenamed("error", "bad")
     files = inspected.join(verdicts.select("file_name", "bad"), "file_name", "left")
     files = materialize(files.select(*FILE, "records", F.coalesce("error", "bad").alias("error")))

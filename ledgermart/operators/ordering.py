@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import BusyKeys, shuffle_partitions
+from ledgermart.operators.skew import BusyKeys, cores, shuffle_partitions
 from ledgermart.sources.scratch import materialize
 
 _NUMBERS_PER_CHUNK = 100_000
@@ -70,8 +70,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from `first` to `last`, spreading long ranges over tasks."""
     starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK)))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    chunks = rows.withColumn("_start", starts).repartition(cores)
+    chunks = rows.withColumn("_start", starts).repartition(cores(rows))
     end = F.least(F.col("_start") + (_NUMBERS_PER_CHUNK - 1), F.col(last))
     return chunks.withColumn(name, F.explode(F.sequence("_start", end))).drop("_start")
 

@@ -1,4 +1,4 @@
-"""Keeping joins parallel when one key holds much of the data.
+"""Keeping work parallel when one key holds much of the data.
 
 A settlement account, a large file or a posting that was sent over and over may account for a
 third of all rows. Sums shrink such a key before the shuffle; a join has to split it.
@@ -24,6 +24,8 @@ _FEW_ROWS = 5_000
 # A busy key is cut into this many parts for each shuffle partition that it would fill.
 _PARTS_PER_PARTITION = 8
 
+_BYTES_PER_SCAN_TASK = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class BusyKeys:
@@ -93,6 +95,21 @@ def join_on(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small source out to all cores, ahead of costly work on each row.
+
+    Its few scan tasks may hold very unequal shares after a filter. A large source has enough
+    tasks to keep all cores busy, and is not shuffled.
+    """
+    is_small = size_in_bytes(rows) <= cores(rows) * _BYTES_PER_SCAN_TASK
+    return rows.repartition(cores(rows)) if is_small else rows
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster of `rows` runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of `rows` has."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

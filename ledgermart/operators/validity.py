@@ -70,7 +70,7 @@ def within_span(day: str) -> Column:
 
 
 def join_span(days: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of the covering span to rows that are unique by account and `on_date`."""
+    """Add the columns of the covering span to daily rows, by account and `on_date`."""
     joined = join_on(days, spans, ["account_rk"], how, within_span("on_date"))
     return joined.drop("valid_from", "valid_to")
 

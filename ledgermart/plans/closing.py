@@ -5,7 +5,7 @@ which slices can be trusted. A job that fails logs the failure and raises.
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from ledgermart.functions.accounts import ROUBLE_CODES
 from ledgermart.functions.money import TOTAL, sum_or_zero
 from ledgermart.operators.balances import balance_runs, daily_balances, opening_balance
-from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.trial_balance import figures_from_marts, trial_balance
 from ledgermart.operators.turnover import account_turnover
 from ledgermart.periods import ONE_DAY, Period
-from ledgermart.sources.audit_log import SUCCESS, Step, logged
+from ledgermart.sources.audit_log import Step, logged, steps_due
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import AUDIT_LOG, BALANCE, REPORT, TURNOVER, Table
+from ledgermart.sources.tables import BALANCE, REPORT, TURNOVER, Table
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
 PROCESS = "ds_to_dm"
@@ -130,25 +129,22 @@ def resume_close(
     turnover = {day: _day_step(TURNOVER_STEP, day) for day in period.days()}
     balances = {day: _day_step(BALANCE_STEP, day) for day in period.days()}
     reports = {month: _report_step(month) for month in months.months()}
-    progress = _Progress(warehouse, [opening, *turnover.values(), *reports.values()])
-
-    opening_is_due = opening_date and progress.is_due(opening)
-    turnover_due = {day for day, step in turnover.items() if progress.is_due(step)}
-    balances_due = [
-        day
-        for day, step in balances.items()
-        if progress.is_due(step, turnover[day], balances.get(day - ONE_DAY, opening))
-    ]
-    reports_due = [m for m, step in reports.items() if progress.is_due(step, balances[m.end])]
-
-    if opening_is_due:
+
+    sources = [(opening, [])] if opening_date else []
+    for day in period.days():
+        day_before = balances.get(day - ONE_DAY, opening)
+        sources += [(turnover[day], []), (balances[day], [turnover[day], day_before])]
+    sources += [(step, [balances[month.end]]) for month, step in reports.items()]
+    due = steps_due(warehouse, PROCESS, sources)
+
+    if opening.task in due:
         write_opening_balance(warehouse, ledger, opening_date)
-    if turnover_due:
-        write_turnover(warehouse, ledger, period, only=turnover_due)
-    if balances_due:
-        write_balances(warehouse, ledger, Period(balances_due[0], period.end))
-    if reports_due:
-        write_reports(warehouse, ledger, reports_due)
+    if days := [day for day, step in turnover.items() if step.task in due]:
+        write_turnover(warehouse, ledger, period, only=days)
+    if days := [day for day, step in balances.items() if step.task in due]:
+        write_balances(warehouse, ledger, Period(days[0], period.end))
+    if periods := [month for month, step in reports.items() if step.task in due]:
+        write_reports(warehouse, ledger, periods)
 
 
 def control_totals(warehouse: Warehouse, months: Period) -> DataFrame:
@@ -170,33 +166,6 @@ def control_totals(warehouse: Warehouse, months: Period) -> DataFrame:
     return union_all(parts).groupBy("mart", "slice_date").agg(*totals)
 
 
-class _Progress:
-    """When each slice of a close was last written, according to the audit log."""
-
-    def __init__(self, warehouse: Warehouse, steps: Sequence[Step]) -> None:
-        entries = warehouse.read(AUDIT_LOG).where(
-            (F.col("process_name") == PROCESS)
-            & F.col("details").isin([step.details_json for step in steps])
-        )
-        newest_first = [F.desc("start_time"), F.desc_nulls_last("end_time")]
-        latest = first_per_key(entries, ["step_name", "details"], newest_first)
-        self._written_at = {
-            (entry.step_name, entry.details): entry.start_time
-            for entry in latest.where(F.col("status") == SUCCESS).collect()
-        }
-
-    def is_due(self, step: Step, *inputs: Step) -> bool:
-        """Whether the step must run again. If so, steps that depend on it will be due too."""
-        written_at = self._time_of(step)
-        due = written_at == datetime.min or any(self._time_of(i) > written_at for i in inputs)
-        if due:
-            self._written_at[step.name, step.details_json] = datetime.max
-        return due
-
-    def _time_of(self, step: Step) -> datetime:
-        return self._written_at.get((step.name, step.details_json), datetime.min)
-
-
 def _days_to_write(period: Period, opening_date: date | None) -> Period:
     if opening_date and opening_date >= period.start:
         raise ValueError(f"the opening date {opening_date} must lie before {period.start}")

@@ -125,7 +125,7 @@ def load_feed(
         if backlog.accepted and feed.key:
             order = [F.desc(DELIVERY), *(feed.prefer() if feed.prefer else [])]
             winners = first_per_key(backlog.rows_of(backlog.accepted), feed.key, order)
-            warehouse.upsert(feed.detail, winners)
+            warehouse.upsert(feed.detail, materialize(winners))
         elif backlog.accepted:
             warehouse.replace(feed.detail, backlog.rows_of(backlog.accepted[-1:]))
     return [

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -25,6 +25,9 @@ STARTED = "STARTED"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+# A step's name and details.
+Task = tuple[str, str | None]
+
 
 @dataclass
 class Step:
@@ -40,6 +43,11 @@ class Step:
         """The details as the log stores them."""
         return json.dumps(self.details, ensure_ascii=False, default=str) if self.details else None
 
+    @property
+    def task(self) -> Task:
+        """What all runs of this step have in common."""
+        return self.name, self.details_json
+
     @property
     def status(self) -> str:
         """The status of the step once it is over."""
@@ -125,6 +133,35 @@ def read_log(warehouse: Warehouse) -> DataFrame:
     return first_per_key(warehouse.read(AUDIT_LOG), ["log_id"], [F.desc_nulls_last("end_time")])
 
 
+def steps_due(
+    warehouse: Warehouse, process: str, sources: Sequence[tuple[Step, Sequence[Step]]]
+) -> set[Task]:
+    """Which steps must run again, given each with the earlier steps that it is computed from.
+
+    A step is due if its latest run did not succeed, or if a source is due or ran after it.
+    """
+    details = {step.details_json for first, others in sources for step in (first, *others)}
+    entries = warehouse.read(AUDIT_LOG).where(
+        (F.col("process_name") == process) & F.col("details").isin(details)
+    )
+    newest_first = [F.desc("start_time"), F.desc_nulls_last("end_time")]
+    latest = first_per_key(entries, ["step_name", "details"], newest_first)
+    succeeded_at = {
+        (entry.step_name, entry.details): entry.start_time
+        for entry in latest.where(F.col("status") == SUCCESS).collect()
+    }
+
+    due = set()
+    for step, its_sources in sources:
+        own_time = succeeded_at.get(step.task)
+        if own_time is None or any(
+            source.task in due or succeeded_at.get(source.task, own_time) > own_time
+            for source in its_sources
+        ):
+            due.add(step.task)
+    return due
+
+
 def _new_id() -> int:
     return secrets.randbits(63)
 

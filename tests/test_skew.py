@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermart.operators.skew import BusyKeys, join_on, skewed_join
+from ledgermart.operators.skew import BusyKeys, join_on, over_all_cores, skewed_join
 from ledgermart.sources.scratch import materialize
 from tests.builders import bag, frame, largest_task_share, physical_plan
 
@@ -46,3 +46,10 @@ def test_only_busy_keys_are_split(spark, rows):
     assert set(bag(marked.where("_parts > 1"), "key")) == {(BUSY,), (None,)}
     assert BusyKeys.find(spark.range(90_000), ["id"]) is None
     assert BusyKeys.find(spark.range(0), ["id"]) is None
+
+
+def test_only_a_small_source_is_dealt_out_to_all_cores(spark):
+    in_one_task = spark.range(80_000, numPartitions=8).where("id < 10000")
+    fair_share = 1 / spark.sparkContext.defaultParallelism
+    assert largest_task_share(over_all_cores(in_one_task)) == pytest.approx(fair_share, abs=0.01)
+    assert "Exchange" not in physical_plan(over_all_cores(spark.range(10**12)))
