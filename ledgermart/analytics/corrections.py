@@ -1,15 +1,21 @@
-"""What corrections to past exchange rates do to the accounts' rouble figures."""
+"""What corrections to the detail tables do to figures that were already computed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.money import MONEY, convert, sum_or_zero
+from ledgermart.functions.money import MONEY, TOTAL, convert, sum_or_zero
 from ledgermart.operators.balances import balance_runs, condense
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import skewed_join
-from ledgermart.operators.turnover import AMOUNTS, in_roubles, native_turnover
+from ledgermart.operators.turnover import (
+    AMOUNTS,
+    LEG_PREFIXES,
+    account_turnover,
+    in_roubles,
+    native_turnover,
+)
 from ledgermart.operators.validity import daily_rates, join_rate
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
@@ -20,6 +26,29 @@ from ledgermart.sources.tables import TURNOVER
 _OLD, _NEW = "_rub", "_new"
 
 
+def stale_days(turnover_mart: DataFrame, ledger: Ledger, period: Period) -> DataFrame:
+    """The days of the period whose stored turnover is not what the ledger gives now.
+
+    `accounts` counts the rows that a rerun would add, drop or change. Going by the data finds
+    what the audit log cannot: reloaded postings, and corrected accounts and rates.
+    """
+    key = list(TURNOVER.key)
+    amounts = F.struct([name for name in TURNOVER.columns if name not in key])
+    stored = turnover_mart.where(period.holds("on_date")).select(*key, amounts.alias("stored"))
+    fresh = account_turnover(ledger, period).select(*key, amounts.alias("fresh"))
+
+    def change(leg: str) -> Column:
+        new, old = (sum_or_zero(f"{side}.{leg}amount_rub") for side in ("fresh", "stored"))
+        return (new - old).cast(TOTAL).alias(f"{leg}change_rub")
+
+    return (
+        stored.join(fresh, key, "full")
+        .where(~F.col("stored").eqNullSafe(F.col("fresh")))
+        .groupBy("on_date")
+        .agg(F.count("*").alias("accounts"), *map(change, LEG_PREFIXES))
+    )
+
+
 def rate_correction_effects(ledger: Ledger, corrected: DataFrame, period: Period) -> DataFrame:
     """The accounts whose rouble turnover or closing balance changes under `corrected` rates.
 

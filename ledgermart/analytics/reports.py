@@ -1,4 +1,4 @@
-"""Subtotals of trial balances, bridges between their months, and checks of their arithmetic."""
+"""Subtotals of trial balances, bridges between their months, and checks of imported ones."""
 
 from decimal import Decimal
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.accounts import side_sign, signed
 from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
 from ledgermart.operators.balances import condensed_balances
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.trial_balance import accounts_in
 from ledgermart.operators.validity import join_span
@@ -108,3 +109,21 @@ def check_reports(records: DataFrame, tolerance: Decimal = Decimal("0.000001"))
         .unpivot(record, list(differences), "check_name", "difference")
         .where(F.abs("difference") > F.lit(tolerance))
     )
+
+
+def report_differences(report: DataFrame, copy: DataFrame) -> DataFrame:
+    """The amounts in which an imported `copy` differs from the report, for the copy's periods.
+
+    A line that only one of the two has shows all its amounts, with null for the other. A line
+    that the copy repeats is added up.
+    """
+    line = ["from_date", "to_date", "ledger_account", "characteristic"]
+    same_periods = report.join(copy.select("to_date").distinct(), "to_date", "semi")
+    sides = {"computed": same_periods, "imported": copy}
+    cells = [rows.unpivot(line, REPORT_AMOUNTS, "amount", side) for side, rows in sides.items()]
+    return (
+        union_all(cells)
+        .groupBy(*line, "amount")
+        .agg(*[F.sum(side).cast(TOTAL).alias(side) for side in sides])
+        .where(~F.col("computed").eqNullSafe(F.col("imported")))
+    )

@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.analytics.corrections import stale_days
+from ledgermart.analytics.reports import report_differences
 from ledgermart.periods import Period
 from ledgermart.plans import closing, setup
 from ledgermart.plans.analysing import ANALYSES, analyse
@@ -24,7 +26,7 @@ from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.feeds import FEEDS, POSTINGS, REPORT_FILES
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import REPORT_COPY
+from ledgermart.sources.tables import REPORT, REPORT_COPY, TURNOVER
 from ledgermart.sources.text_files import read_feed_files, read_inbox, watch_feed_files
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.intake import posting_file_totals, take_in_posting_files
@@ -84,6 +86,13 @@ def _report(warehouse: Warehouse, options: Namespace) -> None:
     closing.write_reports(warehouse, Ledger.from_warehouse(warehouse), [period])
 
 
+def _stale(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the days of a month whose stored turnover no longer fits the detail tables."""
+    stored = warehouse.read(TURNOVER, options.month.days())
+    days = stale_days(stored, Ledger.from_warehouse(warehouse), options.month)
+    _show(days.orderBy("on_date"), options)
+
+
 def _restate(warehouse: Warehouse, options: Namespace) -> None:
     """Take late postings into a closed month and show the report lines that moved."""
     ledger = Ledger.from_warehouse(warehouse)
@@ -101,6 +110,12 @@ def _import(warehouse: Warehouse, options: Namespace) -> int:
     return _report_files(import_report(warehouse, lines), options)
 
 
+def _compare(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the amounts in which the imported copy differs from the computed trial balance."""
+    differences = report_differences(warehouse.read(REPORT), warehouse.read(REPORT_COPY))
+    _show(differences.orderBy(differences.columns), options)
+
+
 def _run(warehouse: Warehouse, options: Namespace) -> int:
     """Run init, land, load, close, export and import in one go."""
     lines = read_inbox(warehouse.spark, options.inbox, FEEDS)
@@ -143,7 +158,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     parser.add_argument("--extracts", help="Parquet extracts to read unwritten detail tables from")
     parser.add_argument("--catalog", metavar="PREFIX", help="publish tables in Spark's catalog")
-    parser.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[])
+    parser.add_argument(
+        "--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting"
+    )
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
     commands = parser.add_subparsers(required=True)
 
@@ -161,12 +178,14 @@ def _parser() -> ArgumentParser:
     close.add_argument("--resume", action="store_true", help="only write unfinished slices")
     add("close-day", _close_day).add_argument("day", type=date.fromisoformat)
     add("report", _report).add_argument("report_date", type=date.fromisoformat)
+    add("stale", _stale).add_argument("month", type=_month)
     restate = add("restate", _restate)
     restate.add_argument("month", type=_month)
     restate.add_argument("--cut-off", type=datetime.fromisoformat, required=True)
 
     add("export", _export).add_argument("path")
     add("import", _import).add_argument("path")
+    add("compare", _compare)
     run = _with_months(add("run", _run))
     run.add_argument("--inbox", required=True)
     run.add_argument("--export", required=True, help="the CSV file to write")

@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermart.analytics.corrections import stale_days
 from ledgermart.functions.money import or_zero
 from ledgermart.periods import Period
 from ledgermart.plans import closing
 from ledgermart.plans.full_run import run_warehouse
-from ledgermart.plans.loading import Deliveries, load_feed
+from ledgermart.plans.loading import Deliveries, load_detail, load_feed
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import known_before, restate_month
 from ledgermart.queries.inputs import (
@@ -20,7 +21,7 @@ from ledgermart.queries.inputs import (
     scratch_warehouse,
     warehouse_and_ledger,
 )
-from ledgermart.sources.feeds import POSTINGS, REPORT_FILES
+from ledgermart.sources.feeds import ACCOUNTS, POSTINGS, RATES, REPORT_FILES
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.tables import BALANCE, REPORT, REPORT_COPY, TURNOVER
 from ledgermart.sources.text_files import read_single_file
@@ -111,6 +112,18 @@ def turnover_slice_rerun(spark: SparkSession, folder: str, period: Period = JANU
     return warehouse.read(TURNOVER)
 
 
+def stale_turnover_days(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
+    """Store the turnover, load the delivered accounts and rates, and list the days to rerun.
+
+    Those deliveries change past days without any trace in the log of the marts.
+    """
+    warehouse, ledger = warehouse_and_ledger(spark, folder)
+    closing.write_turnover(warehouse, ledger, period)
+    feeds = (ACCOUNTS, RATES)
+    load_detail(warehouse, [Deliveries.dated(f, deliveries(spark, folder, f)) for f in feeds])
+    return stale_days(warehouse.read(TURNOVER), Ledger.from_warehouse(warehouse), period)
+
+
 def late_posting_restatement(
     spark: SparkSession, folder: str, cut_off: datetime = datetime(2018, 2, 1)
 ) -> DataFrame:

@@ -46,6 +46,9 @@ def test_step_by_step(command, inbox, tmp_path, capsys):
         ["report", "2018-02-02"],
         ["export", exported],
         ["import", exported],
+        ["compare"],
+        ["stale", "2018-01"],
+        ["restate", "2018-01", "--cut-off", "2018-02-01"],
         ["sql", "SELECT to_date, balance_out_total FROM dm.dm_f101_round_f_v2"],
         ["log"],
     ]

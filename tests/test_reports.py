@@ -7,23 +7,29 @@ import pytest
 from ledgermart import Period
 from ledgermart.analytics.anomalies import leading_digits
 from ledgermart.analytics.balances import balance_ageing
+from ledgermart.analytics.corrections import stale_days
 from ledgermart.analytics.dimensions import currency_code_conflicts
 from ledgermart.analytics.flows import monetary_unit_sample
-from ledgermart.analytics.reports import bridge_months
+from ledgermart.analytics.reports import bridge_months, report_differences
 from ledgermart.analytics.statements import account_statements
 from ledgermart.functions.accounts import ASSET, LIABILITY
+from ledgermart.operators.turnover import account_turnover
 from ledgermart.sources.feeds import CURRENCIES
+from ledgermart.sources.tables import REPORT
 from tests.builders import (
     DOLLAR,
     JANUARY,
     LONG_AGO,
     ROUBLE,
     account,
+    bag,
     day,
     frame,
     ledger,
     listed,
+    money,
     posting,
+    rate,
     snapshot,
 )
 
@@ -116,3 +122,29 @@ def test_amounts_just_under_a_limit_stand_out_by_their_first_digit(spark):
     rows = listed(leading_digits(books), "digit", "postings", "z_score")
     assert sum(postings for _, postings, _ in rows) == 1100
     assert [digit for digit, _, z_score in rows if abs(z_score) > 3] == [4]
+
+
+def test_days_are_stale_if_rows_would_be_added_dropped_or_changed(spark):
+    def books(postings, dollar_rate):
+        rates = [rate(dollar_rate, day(3), day(3))]
+        return ledger(spark, postings, accounts=[account(1, currency=DOLLAR)], rates=rates)
+
+    kept = [posting(day(1), 1, 2), posting(day(3), 1, 2, 10)]
+    stored = account_turnover(books([*kept, posting(day(2), 3, 3, None)], 60), JANUARY)
+    corrected = books([*kept, posting(day(4), 2, 3, 5, 7), posting(day(32), 1, 2)], 61)
+    assert listed(stale_days(stored, corrected, JANUARY)) == [
+        (day(2), 1, 0, 0),
+        (day(3), 1, 10, 0),
+        (day(4), 2, 5, 7),
+    ]
+
+
+def test_an_edited_copy_differs_in_changed_cells_and_in_whole_missing_lines(spark):
+    def line(ledger_account, first=1, balance_in_rub=1):
+        amounts = map(money, [balance_in_rub, *[1] * 11])
+        return (day(first), day(first + 27), "А", ledger_account, ASSET, *amounts)
+
+    report = frame(spark, REPORT.schema, [line("1"), line("2"), line("3"), line("1", first=32)])
+    copy = frame(spark, REPORT.schema, [line("1"), line("2", balance_in_rub=7)])
+    differences = bag(report_differences(report, copy), "ledger_account", "computed", "imported")
+    assert differences == {("2", 1, 7): 1, ("3", 1, None): 12}
