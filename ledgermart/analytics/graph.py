@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import sum_or_zero
+from ledgermart.operators.components import component_labels
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import cores, skewed_join
 from ledgermart.sources.scratch import ScratchTable, materialize, materialize_with_totals
@@ -27,7 +28,9 @@ def account_clusters(postings: DataFrame) -> DataFrame:
         .groupBy("account_rk")
         .agg(sum_or_zero(F.when(F.col("pays"), F.col("count"))).alias("postings"))
     )
-    members = materialize(accounts.join(_component_labels(pairs), "account_rk"))
+    labels = component_labels(pairs.select("payer", "payee")).toDF("account_rk", "label")
+    own_label = F.coalesce("label", "account_rk")
+    members = materialize(accounts.join(labels, "account_rk", "left").withColumn("label", own_label))
     clusters = members.groupBy("label").agg(
         F.min("account_rk").alias("cluster_id"),
         F.count("*").alias("cluster_accounts"),
@@ -166,44 +169,6 @@ def _hand_out(scores: DataFrame, sharded_links: DataFrame) -> DataFrame:
     return by_account.agg(*kept, sum_or_zero("received").alias("received"))
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
-    """A `label` per linked `account_rk` that is shared exactly by connected accounts.
-
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every account merges into the one
-    with the least hash among itself and its neighbours, until no link is left. That takes a
-    logarithmic number of steps even for one long chain, and the graph shrinks with each.
-    """
-    merges, links_left = [], True
-    while links_left:
-        seed = F.lit(len(merges))
-        payer_leads = F.xxhash64(seed, "payer") < F.xxhash64(seed, "payee")
-        leader = F.when(payer_leads, F.col("payer")).otherwise(F.col("payee"))
-        merge = materialize(
-            _both_ends(links.withColumn("leader", leader))
-            .groupBy("account_rk")
-            .agg(F.min_by("leader", F.xxhash64(seed, "leader")).alias("label"))
-        )
-        merges.append(merge)
-        contracted = _undirected(_relabel(links, ["payer", "payee"], merge))
-        contracted = contracted.where(F.col("payer") != F.col("payee")).distinct()
-        links, (links_left,) = materialize_with_totals(contracted, F.count("*"))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, ["label"], labels))
-    return labels
-
-
-def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
-    """Replace the accounts in `columns` by their labels, where they have one."""
-    relabelled = rows
-    for column in columns:
-        lookup = labels.select("account_rk", "label").toDF(column, "new_label")
-        joined = skewed_join(relabelled, lookup, [column], "left", keys_from=rows)
-        relabelled = joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
-    return relabelled
-
-
 def _links(postings: DataFrame) -> DataFrame:
     ends = postings.select("oper_date", "debet_account_rk", "credit_account_rk")
     return ends.toDF("oper_date", "payer", "payee")

@@ -5,28 +5,37 @@ Only a session on a single machine may leave that setting out.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.session import overridden
 from ledgermart.sources.storage import StoragePath
 
+_DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
 
 
 class ScratchFolder(StoragePath):
     """A new, uniquely named folder that lasts until its `scratch_scope` or the application ends."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        scope = _scope.get()
+    def __init__(self, spark: SparkSession, outlives_scope: bool = False) -> None:
+        scope = None if outlives_scope else _scope.get()
         super().__init__(spark, f"{scope or _shared_folder(spark)}/ledgermart-{uuid.uuid4().hex}")
         self.make_folder()
         if scope is None:
             self._files.deleteOnExit(self._path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to this folder and read them back."""
+        path = f"{self}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def discard(self) -> None:
         """Remove the folder and its content now."""
         self._files.delete(self._path, True)
@@ -69,9 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is computed once, survives the loss of executors and has a known size, which
     lets Spark choose the right join for it.
     """
-    path = f"{ScratchFolder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).store(rows)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `job` returns, and release all else that it wrote on the way.
+
+    Shuffle files go as soon as their step ends, so the job needs only the disk of one step.
+    """
+    folder = ScratchFolder(spark)
+    with scratch_scope(spark), overridden(spark, _DROP_USED_SHUFFLES, "true"):
+        return folder.store(job())
 
 
 def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
