@@ -1,6 +1,7 @@
 """Token ids and character spans of whole texts, from a vocabulary of the tokenizers library."""
 
 import os
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -71,10 +72,9 @@ class TextEncoder:
         # A post-processor adds no token here, but may trim a span until it leaves its word.
         self._library.post_processor = None
         self._memory = {}
-        self._by_word = True
-        _, by_word = self.ids(Texts(pa.array([_PROBE])))
-        whole = self._library.encode(_PROBE, add_special_tokens=False)
-        self._by_word = by_word.tolist() == whole.ids
+        probes = [_PROBE, *re.split(r"(?<=\S)(?=\s)", _PROBE)]
+        whole, *words = self._library.encode_batch(probes, add_special_tokens=False)
+        self._by_word = whole.ids == _flat(word.ids for word in words).tolist()
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and token ids of the texts."""
