@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.tasks import valid_text
 from ledgermart.operators.ordering import number_rows
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import over_all_cores, skewed_join
 from ledgermart.sources.scratch import materialize
 
@@ -52,8 +53,15 @@ class Corpus:
         return skewed_join(rows, self._rows.select("key", "row.doc_id").toDF(key, name), [key])
 
     def beside(self, findings: DataFrame) -> DataFrame:
-        """Every document as a `row`, with the findings about its key or nulls."""
-        return self._rows.join(findings, "key", "left")
+        """Every document as a `row`, with the stored findings about its key or nulls.
+
+        Only the documents with findings are shuffled, unless those are too many to broadcast.
+        """
+        if not _has_few_keys(findings):
+            return self._rows.join(findings, "key", "left")
+        keys = F.broadcast(findings.select("key"))
+        concerned = self._rows.join(keys, "key", "semi").join(findings, "key")
+        return union_all([concerned, self._rows.join(keys, "key", "anti")])
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The documents whose key is not in the stored table `unwanted`."""
@@ -84,7 +92,7 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
 def filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on `key` that leaves `rows` in place unless many keys are `listed`."""
     keys = listed.select("key")
-    return rows.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, "key", how)
+    return rows.join(F.broadcast(keys) if _has_few_keys(keys) else keys, "key", how)
 
 
 def text_digest(text: Column | str) -> Column:
@@ -117,6 +125,10 @@ def shared_hashes(places: DataFrame) -> DataFrame:
     return skewed_join(places, shared, ["hash"])
 
 
+def _has_few_keys(rows: DataFrame) -> bool:
+    return rows.count() <= _BROADCAST_KEYS
+
+
 def _has_integer_keys(documents: DataFrame) -> bool:
     ids = documents.select("doc_id")
     if ids.dtypes[0][1] not in ("bigint", "int"):
