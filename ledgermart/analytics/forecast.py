@@ -1,6 +1,6 @@
 """Forecasting the daily number of posting legs per ledger account."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 import numpy as np
@@ -22,12 +22,15 @@ _DAY_PRIOR_WEIGHT = 0.25
 _FITTING_PASSES = 50
 
 
-def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFrame:
+def forecast_volume(
+    ledger: Ledger, training: Period, horizon: Period, holidays: Collection[date] = ()
+) -> DataFrame:
     """Per ledger account and day of `horizon`: actual legs, the training mean and a forecast.
 
     The forecast is the ledger account's share of all legs, times the bank's expected legs for
     that weekday and day of the month, times the ledger account's own leaning to that weekday.
-    Only postings of `training` go into it.
+    Only postings of `training` go into it. Its `holidays` say nothing about the same days of
+    other months, so they count for the shares but not for the calendar.
     """
     legs = materialize(
         legs_by_ledger(ledger, Period(training.start, horizon.end))
@@ -37,7 +40,8 @@ def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFr
     )
     is_training = training.holds("on_date")
     daily_totals = dict(legs.where(is_training).groupBy("on_date").sum("legs").collect())
-    expected = _fit_calendar(daily_totals, training.days(), horizon.days())
+    ordinary = [day for day in training.days() if day not in holidays] or training.days()
+    expected = _fit_calendar(daily_totals, ordinary, horizon.days())
     bank_legs = daily_totals | expected
     calendar = [F.struct(F.lit(day), F.lit(float(total))) for day, total in bank_legs.items()]
 
@@ -63,13 +67,9 @@ def forecast_volume(ledger: Ledger, training: Period, horizon: Period) -> DataFr
 
 
 def _fit_calendar(
-    totals: dict[date, int], training: Sequence[date], horizon: Sequence[date]
+    totals: dict[date, int], days: Sequence[date], horizon: Sequence[date]
 ) -> dict[date, float]:
-    """The bank's expected legs per day of `horizon`: a weekday level times a day-of-month factor.
-
-    The New Year holidays, 1 to 8 January, say nothing about other months and are left out.
-    """
-    days = [day for day in training if (day.month, day.day) > (1, 8)] or training
+    """The bank's expected legs per day of `horizon`: a weekday level times a month-day factor."""
     observed = np.array([totals.get(day, 0) for day in days], dtype=float)
     weekdays, month_days = np.array([(day.weekday(), day.day) for day in days]).T
     prior = max(_DAY_PRIOR_WEIGHT * observed.mean(), 1.0)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import side_sign, signed
 from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
+from ledgermart.functions.text import empty_to_null
 from ledgermart.operators.balances import condensed_balances
+from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import skewed_join
 from ledgermart.operators.trial_balance import accounts_in
@@ -15,7 +17,15 @@ from ledgermart.operators.validity import join_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
-from ledgermart.sources.tables import REPORT_AMOUNTS, REPORT_MEASURES
+from ledgermart.sources.tables import (
+    REPORT,
+    REPORT_AMOUNTS,
+    REPORT_LINE,
+    REPORT_MEASURES,
+    REPORT_PERIOD,
+)
+
+_CELLS = ["chapter", *REPORT_AMOUNTS]
 
 # The levels of the rollup, by the number of columns that each sums over.
 _LEVELS = ["ledger", "group", "chapter", "all"]
@@ -111,19 +121,65 @@ def check_reports(records: DataFrame, tolerance: Decimal = Decimal("0.000001"))
     )
 
 
-def report_differences(report: DataFrame, copy: DataFrame) -> DataFrame:
-    """The amounts in which an imported `copy` differs from the report, for the copy's periods.
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines whose `action` between two reports is "added", "removed" or "changed".
 
-    A line that only one of the two has shows all its amounts, with null for the other. A line
-    that the copy repeats is added up.
+    They come with their new values, which are null for a removed line.
     """
-    line = ["from_date", "to_date", "ledger_account", "characteristic"]
-    same_periods = report.join(copy.select("to_date").distinct(), "to_date", "semi")
-    sides = {"computed": same_periods, "imported": copy}
-    cells = [rows.unpivot(line, REPORT_AMOUNTS, "amount", side) for side, rows in sides.items()]
+    old, new = (
+        rows.select(*REPORT_LINE, F.struct(*_CELLS).alias(name))
+        for name, rows in (("old", before), ("new", after))
+    )
+    action = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        union_all(cells)
-        .groupBy(*line, "amount")
-        .agg(*[F.sum(side).cast(TOTAL).alias(side) for side in sides])
-        .where(~F.col("computed").eqNullSafe(F.col("imported")))
+        old.join(new, REPORT_LINE, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*REPORT_LINE, action.alias("action"), "new.*")
     )
+
+
+def report_differences(
+    report: DataFrame, copy: DataFrame, tolerance: Decimal = Decimal("0.000001")
+) -> DataFrame:
+    """How each imported file, whose records `copy` has with their origin, differs from the report.
+
+    A `finding` is "changed" for each cell that is off, amounts by more than `tolerance`; "added"
+    for a record whose line the report lacks or the file already had; and "missing" for a line
+    that the file lacks although it covers the period. Empty text counts as null.
+    """
+
+    def lines_of(rows: DataFrame, side: str, *origin: str) -> DataFrame:
+        texts = {c: empty_to_null(F.col(c)) for c, kind in REPORT.types.items() if kind == "string"}
+        parts = {"period": REPORT_PERIOD, "line": REPORT_LINE, side: _CELLS}
+        structs = [F.struct(*columns).alias(name) for name, columns in parts.items()]
+        return rows.withColumns(texts).select(*origin, *structs)
+
+    def cell(name: str) -> Column:
+        ours, theirs = F.col("mart")[name], F.col("copy")[name]
+        is_amount = name in REPORT_AMOUNTS
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (as_text(ours) if is_amount else ours).alias("mart_value"),
+            (as_text(theirs) if is_amount else theirs).alias("copy_value"),
+            (theirs - ours if is_amount else F.lit(None)).cast(TOTAL).alias("difference"),
+        )
+
+    origin, place = ["file_name", "line_no"], ["file_name", "line"]
+    records = lines_of(copy, "copy", *origin)
+    covered = records.select("file_name", "period").distinct()
+    firsts = first_per_key(records, place, [F.col("line_no")])
+    expected = skewed_join(covered, lines_of(report, "mart"), ["period"]).join(firsts, place, "left")
+    cells = [F.when(~F.col("mart")[c].eqNullSafe(F.col("copy")[c]), cell(c)) for c in _CELLS]
+    changed = (
+        expected.where(F.isnotnull("line_no"))
+        .select(*origin, "line", F.inline(F.array_compact(F.array(*cells))))
+        .where(F.isnull("difference") | (F.abs("difference") > F.lit(tolerance)))
+    )
+    findings = {
+        "changed": changed,
+        "added": records.join(expected, origin, "anti").select(*origin, "line"),
+        "missing": expected.where(F.isnull("line_no")).select(*origin, "line"),
+    }
+    found = union_all(rows.withColumn("finding", F.lit(name)) for name, rows in findings.items())
+    details = "column_name", "mart_value", "copy_value", "difference"
+    return found.select(*origin, "line.*", "finding", *details)

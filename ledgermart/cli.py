@@ -1,6 +1,7 @@
 """The warehouse jobs as commands, for a person or a scheduler to run.
 
-A batch command exits with 1 if a file was refused or a delivery failed, after all other work.
+A batch command exits with 1 if a feed was absent or unexpected, a file was refused or a delivery
+failed, after all other work.
 """
 
 import sys
@@ -16,22 +17,26 @@ from ledgermart.analytics.reports import report_differences
 from ledgermart.periods import Period
 from ledgermart.plans import closing, setup
 from ledgermart.plans.analysing import ANALYSES, analyse
+from ledgermart.plans.completeness import EMPTY, PRESENT, check_inbox
 from ledgermart.plans.full_run import run_warehouse
 from ledgermart.plans.landing import land_files
 from ledgermart.plans.loading import Deliveries, Outcome, load_detail
+from ledgermart.plans.nightly import run_night
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import restate_month
+from ledgermart.plans.tying_out import tie_out
+from ledgermart.queries.inputs import all_deliveries
 from ledgermart.session import start_session
 from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.feeds import FEEDS, POSTINGS, REPORT_FILES
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import REPORT, REPORT_COPY, TURNOVER
+from ledgermart.sources.tables import REPORT, REPORT_CHANGES, REPORT_COPY, TURNOVER
 from ledgermart.sources.text_files import read_feed_files, read_inbox, watch_feed_files
 from ledgermart.sources.warehouse import Warehouse
-from ledgermart.streaming.intake import posting_file_totals, take_in_posting_files
+from ledgermart.streaming import intake
 
-# A command returns the number of files or deliveries that it turned down, if it can turn any down.
+# A command returns the number of faults that it found in its input, if it looks for any.
 Command = Callable[[Warehouse, Namespace], int | None]
 
 
@@ -54,7 +59,8 @@ def _init(warehouse: Warehouse, options: Namespace) -> None:
 def _land(warehouse: Warehouse, options: Namespace) -> int:
     """Land an inbox's CSV files in the raw layer."""
     lines = read_inbox(warehouse.spark, options.inbox, FEEDS)
-    return _report_files(land_files(warehouse, lines), options)
+    files = land_files(warehouse, lines)
+    return _report_feeds(check_inbox(warehouse, lines, files), options) + _report_files(files, options)
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> int:
@@ -99,6 +105,24 @@ def _restate(warehouse: Warehouse, options: Namespace) -> None:
     _show(restate_month(warehouse, ledger, options.month, options.cut_off), options)
 
 
+def _night(warehouse: Warehouse, options: Namespace) -> int:
+    """Load one day's deliveries, refresh a closed month and show how its report changed."""
+    raw, day = all_deliveries(warehouse.spark, options.deliveries), options.day
+    outcomes = run_night(warehouse, raw, day, options.month, options.opening_date)
+    _show(warehouse.read(REPORT_CHANGES, [day]).orderBy("ledger_account"), options)
+    return _report_deliveries(outcomes)
+
+
+def _tie_out(warehouse: Warehouse, options: Namespace) -> int:
+    """Show what the trial balances leave out of the daily marts, and fail if they are off."""
+    result = tie_out(warehouse, Ledger.from_warehouse(warehouse), _months(options))
+    _show(result.scopes.orderBy("month_start", "scope"), options)
+    gaps = result.gaps.collect()
+    for gap in gaps:
+        print(f"{gap.measure} of {gap.month_start:%Y-%m} is off by {gap.gap}", file=sys.stderr)
+    return len(gaps)
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Export all trial balances to one CSV file."""
     export_report(warehouse, options.path)
@@ -111,8 +135,8 @@ def _import(warehouse: Warehouse, options: Namespace) -> int:
 
 
 def _compare(warehouse: Warehouse, options: Namespace) -> None:
-    """Show the amounts in which the imported copy differs from the computed trial balance."""
-    differences = report_differences(warehouse.read(REPORT), warehouse.read(REPORT_COPY))
+    """Show the cells and lines in which the imported files differ from the trial balance."""
+    differences = report_differences(warehouse.read(REPORT), warehouse.read(REPORT_COPY.full))
     _show(differences.orderBy(differences.columns), options)
 
 
@@ -120,15 +144,26 @@ def _run(warehouse: Warehouse, options: Namespace) -> int:
     """Run init, land, load, close, export and import in one go."""
     lines = read_inbox(warehouse.spark, options.inbox, FEEDS)
     result = run_warehouse(warehouse, lines, _months(options), options.opening_date, options.export)
-    return _report_files(result.files, options) + _report_deliveries(result.deliveries)
+    faults = _report_feeds(result.feeds, options) + _report_files(result.files, options)
+    return faults + _report_deliveries(result.deliveries)
 
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
-    """Append the posting files that are new in a folder to a typed table, each exactly once."""
-    text = watch_feed_files(warehouse.spark, options.inbox, POSTINGS)
+    """Add the posting files that are new in a folder to the ledger, each exactly once."""
+    inbox = watch_feed_files(warehouse.spark, options.inbox, POSTINGS)
+    if options.month:
+        job = intake.close_as_files_arrive(warehouse, inbox, _months(options))
+    else:
+        job = intake.take_in_posting_files(warehouse, inbox)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    take_in_posting_files(warehouse, text).trigger(**trigger).start().awaitTermination()
-    _show(posting_file_totals(warehouse).orderBy("status", "file_name"), options)
+    job.trigger(**trigger).start().awaitTermination()
+    _show(intake.posting_file_totals(warehouse).orderBy("status", "file_name"), options)
+
+
+def _compact(warehouse: Warehouse, _options: Namespace) -> None:
+    """Fold the rows that streams have written into their tables, where SQL users see them."""
+    for table in setup.TABLES:
+        warehouse.compact(table)
 
 
 def _analyse(warehouse: Warehouse, options: Namespace) -> None:
@@ -183,6 +218,15 @@ def _parser() -> ArgumentParser:
     restate.add_argument("month", type=_month)
     restate.add_argument("--cut-off", type=datetime.fromisoformat, required=True)
 
+    night = add("night", _night)
+    night.add_argument("day", type=date.fromisoformat)
+    night.add_argument("--deliveries", required=True, help="Parquet extracts of dated deliveries")
+    night.add_argument("--month", type=_month, required=True, help="the closed month, as YYYY-MM")
+    night.add_argument("--opening-date", type=date.fromisoformat, required=True)
+    tying = add("tie-out", _tie_out)
+    tying.add_argument("month", type=_month, help="the first month, as YYYY-MM")
+    tying.add_argument("--through", type=_month, help="the last month")
+
     add("export", _export).add_argument("path")
     add("import", _import).add_argument("path")
     add("compare", _compare)
@@ -193,6 +237,9 @@ def _parser() -> ArgumentParser:
     watch = add("watch", _watch)
     watch.add_argument("inbox")
     watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    watch.add_argument("--month", type=_month, help="the first closed month to keep up to date")
+    watch.add_argument("--through", type=_month, help="the last one")
+    add("compact", _compact)
 
     analysis = add("analyse", _analyse)
     analysis.add_argument("name", choices=sorted(ANALYSES), metavar="NAME", help="%(choices)s")
@@ -227,6 +274,13 @@ def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _report_feeds(feeds: DataFrame, options: Namespace) -> int:
+    faulty = feeds.where(~F.col("status").isin(PRESENT, EMPTY))
+    for feed in faulty.orderBy("feed").take(options.rows):
+        print(f"{feed.status} feed {feed.feed}", file=sys.stderr)
+    return faulty.count()
+
+
 def _report_files(files: DataFrame, options: Namespace) -> int:
     refused = files.where(F.col("error").isNotNull())
     for file in refused.orderBy("file_name").take(options.rows):

@@ -72,12 +72,12 @@ def accepted_deliveries(typed: DataFrame, feed: Feed, delivery: str) -> list:
 def type_files(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Read and type the feed's files, each as a delivery of its own.
 
-    Returns the typed records of the files that pass, with their `file_name`, and one row for
-    every file with its `records` and `error`.
+    Returns the typed records of the files that pass, with their `file_name` and `line_no`, and
+    one row for every file with its `records` and `error`.
     """
     inspected = materialize(inspect_files(lines, [feed]))
     records = file_records(over_all_cores(of_feeds(lines, [feed])), inspected, feed)
-    typed = materialize(conform(records, feed).select("file_name", "bad_field", *feed.columns))
+    typed = materialize(conform(records, feed).drop("raw_row", "offences"))
     verdicts = judge_deliveries(typed, feed, "file_name").withColumnRenamed("error", "bad")
     files = inspected.join(verdicts.select("file_name", "bad"), "file_name", "left")
     files = materialize(files.select(*FILE, "records", F.coalesce("error", "bad").alias("error")))

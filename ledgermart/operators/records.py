@@ -60,7 +60,7 @@ def inspect_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def file_records(lines: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of the feed's accepted `files`, as `file_name` and the feed's text columns.
+    """The records of the feed's accepted `files`: `file_name`, `line_no` and the text columns.
 
     Empty fields, missing trailing fields and absent columns are null; other text is verbatim.
     """
@@ -69,14 +69,14 @@ def file_records(lines: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     layouts = accepted.select("file_name", places.cast("array<int>").alias("places"))
     records = (
         skewed_join(of_feeds(lines, [feed]).where(_is_record()), layouts, ["file_name"])
-        .select("file_name", "places", _decode([feed]).alias("line"))
+        .select("file_name", "line_no", "places", _decode([feed]).alias("line"))
         .withColumn("fields", split_fields(F.col("line")))
     )
     values = [
         empty_to_null(F.get("fields", F.col("places")[index])).alias(name)
         for index, name in enumerate(feed.columns)
     ]
-    return records.select("file_name", *values)
+    return records.select("file_name", "line_no", *values)
 
 
 def _is_record() -> Column:

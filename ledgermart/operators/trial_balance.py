@@ -13,12 +13,10 @@ from ledgermart.operators.sets import union_all
 from ledgermart.operators.validity import VERSION_END, VERSION_START
 from ledgermart.periods import Period, for_each_period
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import REPORT
-
-_PERIOD = ["from_date", "to_date"]
+from ledgermart.sources.tables import REPORT, REPORT_PERIOD
 
 # The per-account figure that each measure of the report adds up.
-_MEASURES = {
+MEASURED_FIGURES = {
     "balance_in": "balance_in_rub",
     "turn_deb": "debet_amount_rub",
     "turn_cre": "credit_amount_rub",
@@ -39,6 +37,12 @@ def figures_from_ledger(ledger: Ledger, rolled: Period, periods: Sequence[Period
 
     Balances are rolled forward over `rolled`, which must hold all the periods.
     """
+    for period in periods:
+        if period.start not in rolled or period.end not in rolled:
+            raise ValueError(
+                f"cannot report on {period.start} to {period.end}: "
+                f"balances are only known from {rolled.eve} to {rolled.end}"
+            )
     runs = condensed_balances(ledger, rolled, sorted({d for p in periods for d in (p.eve, p.end)}))
     if any(period.start == rolled.start for period in periods):
         opening = opening_balance(ledger, rolled.eve).join(ledger.accounts, "account_rk", "semi")
@@ -58,11 +62,11 @@ def join_chart(rows: DataFrame, chart: DataFrame, periods: Sequence[Period]) ->
     A ledger account that is not all digits, or a chart row without an end date, never matches.
     """
     chosen = _latest_overlapping(chart, "ledger_account", "start_date", "end_date", periods).select(
-        *_PERIOD, F.col("ledger_account").alias("number"), F.struct(chart.columns).alias("chart")
+        *REPORT_PERIOD, F.col("ledger_account").alias("number"), F.struct(chart.columns).alias("chart")
     )
     text = F.col("ledger_account")
     numbered = rows.withColumn("number", F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))
-    return numbered.join(chosen, [*_PERIOD, "number"], "left").drop("number")
+    return numbered.join(chosen, [*REPORT_PERIOD, "number"], "left").drop("number")
 
 
 def trial_balance(
@@ -78,7 +82,7 @@ def trial_balance(
     without movement are still reported.
     """
     accounts = accounts_in(ledger.accounts, periods).select(
-        *_PERIOD,
+        *REPORT_PERIOD,
         "account_rk",
         "ledger_account",
         F.col("char_type").alias("characteristic"),
@@ -87,13 +91,13 @@ def trial_balance(
     parts = {"rub": F.col("is_rouble"), "val": ~F.col("is_rouble")}
     sums = [
         sum_or_zero(F.when(belongs, F.col(figure))).cast(SUBTOTAL).alias(f"{measure}_{part}")
-        for measure, figure in _MEASURES.items()
+        for measure, figure in MEASURED_FIGURES.items()
         for part, belongs in parts.items()
     ]
-    totals = {f"{m}_total": F.col(f"{m}_rub") + F.col(f"{m}_val") for m in _MEASURES}
+    totals = {f"{m}_total": F.col(f"{m}_rub") + F.col(f"{m}_val") for m in MEASURED_FIGURES}
     lines = (
-        accounts.join(figures, [*_PERIOD, "account_rk"], "left")
-        .groupBy(*_PERIOD, "ledger_account", "characteristic")
+        accounts.join(figures, [*REPORT_PERIOD, "account_rk"], "left")
+        .groupBy(*REPORT_PERIOD, "ledger_account", "characteristic")
         .agg(*sums)
         .withColumns(totals)
     )
@@ -127,7 +131,7 @@ def _period_figures(runs: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return (
         for_each_period(runs, periods)
         .where(opens | moves | closes)
-        .groupBy(*_PERIOD, "account_rk")
+        .groupBy(*REPORT_PERIOD, "account_rk")
         .agg(sum_or_zero(F.when(moves, F.col("active_days"))).alias("active_days"), *sums)
     )
 
@@ -138,4 +142,4 @@ def _latest_overlapping(
     overlapping = for_each_period(versions, periods).where(
         (F.col(start) <= F.col("to_date")) & (F.col(end) >= F.col("from_date"))
     )
-    return first_per_key(overlapping, [*_PERIOD, key], [F.desc(start)])
+    return first_per_key(overlapping, [*REPORT_PERIOD, key], [F.desc(start)])

@@ -74,8 +74,13 @@ def in_roubles(
     version in force; its other `attributes` and the columns of `join_rate` are added too.
     """
     spans = account_spans(ledger.accounts, ["currency_rk", *attributes], period)
+    return converted(turnover, spans, daily_rates(ledger.rates, period))
+
+
+def converted(turnover: DataFrame, spans: DataFrame, rates_by_day: DataFrame) -> DataFrame:
+    """Like `in_roubles`, with the accounts' currency spans and the daily rates at hand."""
     turnover = turnover.withColumns({c: F.col(c).cast(MONEY) for c in AMOUNTS})
-    turnover = join_rate(join_span(turnover, spans), daily_rates(ledger.rates, period), "on_date")
+    turnover = join_rate(join_span(turnover, spans), rates_by_day, "on_date")
     return turnover.withColumns({f"{c}_rub": convert(F.col(c), F.col("rate")) for c in AMOUNTS})
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import day_literal, each_day, end_or_open
+from ledgermart.functions.dates import day_literal, end_or_open
 from ledgermart.functions.money import MONEY
 from ledgermart.operators.ordering import so_far
 from ledgermart.operators.skew import join_on, size_in_bytes
@@ -76,7 +76,7 @@ def join_span(days: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame
 
 
 def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
-    """One row per currency and day of the period that some rate row covers.
+    """One row per currency and used day of the period that some rate row covers.
 
     `quote` and `rate_date` are the rate and start of the row in force, and `covering` counts
     the rows that cover the day. An expired rate is not carried forward.
@@ -87,7 +87,7 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
     first, last = period.clip(VERSION_START, end_or_open(VERSION_END))
     days = (
         rates.where(first <= last)
-        .withColumn("on_date", each_day(first, last))
+        .withColumn("on_date", period.each_used_day(first, last))
         .groupBy("currency_rk", "on_date")
         .agg(
             F.max_by("reduced_cource", VERSION_START).alias("quote"),
@@ -95,7 +95,8 @@ def daily_rates(rates: DataFrame, period: Period) -> DataFrame:
             F.count("*").alias("covering"),
         )
     )
-    is_small = _has_at_most(rates, currencies=_BROADCAST_ROWS // period.length)
+    day_count = len(period.used_days) if period.used_days else period.length
+    is_small = _has_at_most(rates, currencies=_BROADCAST_ROWS // day_count)
     return F.broadcast(days) if is_small else materialize(days)
 
 

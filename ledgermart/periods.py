@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import EPOCH, day_literal
+from ledgermart.functions.dates import EPOCH, day_literal, each_day
 
 ONE_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
 class Period:
-    """The days from `start` to `end`, both included."""
+    """The days from `start` to `end`, both included.
+
+    `used_days`, if known, are the only ones that have data. Calendars then skip the others, so a
+    mistyped year adds one day to them and not centuries.
+    """
 
     start: date
     end: date
+    used_days: tuple[date, ...] | None = field(default=None, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.start > self.end:
@@ -56,8 +61,13 @@ class Period:
 
         Any period covers an empty table, which gets a single arbitrary day.
         """
-        first, last = rows.agg(F.min(column), F.max(column)).first()
-        return cls(first, last) if first else cls.day(EPOCH)
+        return cls.of_days(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+    @classmethod
+    def of_days(cls, days: Iterable[date]) -> Period:
+        """The shortest period that holds these days, which are its `used_days`."""
+        used = tuple(sorted(days)) or (EPOCH,)
+        return cls(used[0], used[-1], used)
 
     @property
     def eve(self) -> date:
@@ -95,6 +105,13 @@ class Period:
         """The first and last day of an interval within the period. A null bound is open."""
         return F.greatest(start, day_literal(self.start)), F.least(end, day_literal(self.end))
 
+    def each_used_day(self, first: Column, last: Column) -> Column:
+        """Generator: one row per day from `first` to `last` that may have data."""
+        if self.used_days is None:
+            return each_day(first, last)
+        days = F.split(F.lit(" ".join(map(str, self.used_days))), " ").cast("array<date>")
+        return F.explode(F.filter(days, lambda day: day.between(first, last)))
+
 
 ALL_TIME = Period(date.min, date.max)
 

@@ -6,8 +6,10 @@ which slices can be trusted. A job that fails logs the failure and raises.
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ROUBLE_CODES
@@ -19,6 +21,7 @@ from ledgermart.operators.turnover import account_turnover
 from ledgermart.periods import ONE_DAY, Period
 from ledgermart.sources.audit_log import Step, logged, steps_due
 from ledgermart.sources.ledger import Ledger
+from ledgermart.sources.scratch import materialize_with_totals, scratch_scope
 from ledgermart.sources.tables import BALANCE, REPORT, TURNOVER, Table
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
@@ -47,14 +50,16 @@ def write_turnover(
     days = period.days() if only is None else sorted(day for day in only if day in period)
     if only is not None:
         ledger = ledger.with_postings(F.col("oper_date").isin([day.isoformat() for day in days]))
+        period = Period.of_days(days)
     steps = {day: _day_step(TURNOVER_STEP, day) for day in days}
     _write_slices(warehouse, TURNOVER, account_turnover(ledger, period), steps)
 
 
 def write_all_turnover(warehouse: Warehouse, ledger: Ledger) -> None:
-    """Replace every day that has postings in the turnover mart."""
-    if days := slices_of(ledger.postings, "oper_date"):
-        write_turnover(warehouse, ledger, Period(days[0], days[-1]), only=days)
+    """Replace the whole turnover mart: every day that has postings, or had some before."""
+    known = warehouse.read(TURNOVER).select("on_date").union(ledger.postings.select("oper_date"))
+    if days := slices_of(known, "on_date"):
+        write_turnover(warehouse, ledger, Period.of_days(days), only=days)
 
 
 def write_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
@@ -75,12 +80,57 @@ def write_reports(
     periods: Sequence[Period],
     rouble_codes: Sequence[str] = ROUBLE_CODES,
 ) -> None:
-    """Replace the periods' trial balances in the report mart, from the stored daily marts."""
+    """Replace the periods' trial balances in the report mart, from the stored daily marts.
+
+    A period goes by both of its dates, so another one that ends on the same day stays.
+    """
+    rows = trial_balance(stored_figures(warehouse, periods), ledger, periods, rouble_codes)
+    steps, ends = {period: _report_step(period) for period in periods}, {p.end for p in periods}
+    is_kept = ~reduce(or_, map(is_of_period, periods))
+    if len(ends) == len(steps) and warehouse.read(REPORT, ends).where(is_kept).isEmpty():
+        _write_slices(warehouse, REPORT, rows, {period.end: step for period, step in steps.items()})
+        return
+    with logged(warehouse, PROCESS, steps.values()), scratch_scope(warehouse.spark):
+        rows, counts = materialize_with_totals(rows, *[F.count_if(is_of_period(p)) for p in steps])
+        warehouse.merge(REPORT, ends, lambda stored: stored.where(is_kept).union(rows))
+        for step, count in zip(steps.values(), counts):
+            step.rows = count
+
+
+def stored_figures(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
+    """Each account's opening balance, turnover and closing balance per period, from the marts."""
     balances = warehouse.read(BALANCE, {day for p in periods for day in (p.eve, p.end)})
     turnover = warehouse.read(TURNOVER, {day for p in periods for day in p.days()})
-    figures = figures_from_marts(balances, turnover, periods)
-    rows = trial_balance(figures, ledger, periods, rouble_codes)
-    _write_slices(warehouse, REPORT, rows, {period.end: _report_step(period) for period in periods})
+    return figures_from_marts(balances, turnover, periods)
+
+
+def is_of_period(period: Period) -> Column:
+    """Whether a row of a trial balance belongs to exactly this period."""
+    return (F.col("from_date") == period.start) & (F.col("to_date") == period.end)
+
+
+def read_report(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The stored trial balance of one period."""
+    return warehouse.read(REPORT, [period.end]).where(is_of_period(period))
+
+
+def reclose_days(
+    warehouse: Warehouse,
+    ledger: Ledger,
+    months: Period,
+    days: Collection[date],
+    opening_date: date | None = None,
+) -> None:
+    """Bring a `close_months` up to date after the postings of some of its days have changed.
+
+    Turnover is rewritten for those days only, and balances and reports from the first one on.
+    """
+    period = _days_to_write(months, opening_date)
+    if days := [day for day in days if day in period]:
+        first = min(days)
+        write_turnover(warehouse, ledger, period, only=days)
+        write_balances(warehouse, ledger, Period(first, months.end))
+        write_reports(warehouse, ledger, [m for m in months.months() if m.end >= first])
 
 
 def close_days(
@@ -158,7 +208,10 @@ def control_totals(warehouse: Warehouse, months: Period) -> DataFrame:
     parts = []
     for mart, slices, amount in marts:
         expected = warehouse.spark.range(1).select(F.explode(F.lit(slices)).alias("slice_date"))
-        stored = warehouse.read(mart, slices).select(
+        stored = warehouse.read(mart, slices)
+        if mart is REPORT:
+            stored = stored.where(reduce(or_, map(is_of_period, months.months())))
+        stored = stored.select(
             F.col(mart.partition).alias("slice_date"), F.lit(1).alias("row"), amount.alias("amount")
         )
         parts.append(union_all([stored, expected]).withColumn("mart", F.lit(mart.name)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgermart.periods import Period
 from ledgermart.plans.closing import close_months
+from ledgermart.plans.completeness import check_inbox
 from ledgermart.plans.landing import land_files
 from ledgermart.plans.loading import Deliveries, Outcome, load_detail
 from ledgermart.plans.report_files import export_report, import_report
@@ -19,8 +20,9 @@ from ledgermart.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RunResult:
-    """What became of each file that the run read, and of each delivery that it loaded."""
+    """The status of each feed, and what became of each file and of each delivery."""
 
+    feeds: DataFrame
     files: DataFrame
     deliveries: list[Outcome]
 
@@ -34,15 +36,16 @@ def run_warehouse(
 ) -> RunResult:
     """Set up, land, load, close, export and import.
 
-    Refused files and failed deliveries are logged and reported but do not stop the run, which
-    then closes the months on what the detail tables hold.
+    Absent feeds, refused files and failed deliveries are logged and reported but do not stop the
+    run, which then closes the months on what the detail tables hold.
     """
     create_tables(warehouse)
     landed = land_files(warehouse, inbox_lines)
+    feeds = check_inbox(warehouse, inbox_lines, landed)
     waiting = [Deliveries.landed(warehouse, feed, landed) for feed in FEEDS]
     deliveries = load_detail(warehouse, waiting)
     close_months(warehouse, Ledger.from_warehouse(warehouse), months, opening_date)
     export_report(warehouse, export_path)
     exported = read_single_file(warehouse.spark, export_path, REPORT_FILES)
     imported = import_report(warehouse, exported)
-    return RunResult(landed.union(imported), deliveries)
+    return RunResult(feeds, landed.union(imported), deliveries)

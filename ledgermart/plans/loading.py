@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import chain, starmap
 from typing import Any
 
@@ -20,6 +21,7 @@ from ledgermart.operators.conform import conform, judge_deliveries
 from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.records import of_feeds
 from ledgermart.operators.sets import union_all
+from ledgermart.operators.skew import join_on
 from ledgermart.session import side_by_side
 from ledgermart.sources.audit_log import Step, logged
 from ledgermart.sources.feeds import Feed
@@ -123,9 +125,7 @@ def load_feed(
     with judged_backlog(warehouse, deliveries) as backlog:
         sizes = _table_sizes(warehouse.read(feed.detail), feed, backlog) if count_table_rows else {}
         if backlog.accepted and feed.key:
-            order = [F.desc(DELIVERY), *(feed.prefer() if feed.prefer else [])]
-            winners = first_per_key(backlog.rows_of(backlog.accepted), feed.key, order)
-            warehouse.upsert(feed.detail, materialize(winners))
+            warehouse.upsert(feed.detail, winning_rows(warehouse, feed, backlog))
         elif backlog.accepted:
             warehouse.replace(feed.detail, backlog.rows_of(backlog.accepted[-1:]))
     return [
@@ -134,6 +134,24 @@ def load_feed(
     ]
 
 
+def winning_rows(warehouse: Warehouse, feed: Feed, backlog: Backlog) -> DataFrame:
+    """Per key, the row of the latest good delivery of a keyed feed.
+
+    Where the table records `delivered_on`, a stored row of a later delivery wins instead, whether
+    a load or a stream wrote it. Files from the inbox count as delivered today.
+    """
+    rows = backlog.rows_of(backlog.accepted)
+    if feed.prefer or len(backlog.accepted) > 1:
+        order = [F.desc(DELIVERY), *(feed.prefer() if feed.prefer else [])]
+        rows = materialize(first_per_key(rows, feed.key, order))
+    if "delivered_on" not in feed.detail.hidden:
+        return rows
+    is_dated = isinstance(backlog.accepted[0], date)
+    rows = rows.withColumn("delivered_on", F.col(DELIVERY) if is_dated else F.lit(date.today()))
+    stored = warehouse.read(feed.detail.full).select(*feed.key, F.col("delivered_on").alias("held"))
+    return join_on(rows, stored, feed.key, "anti", F.col("held") > F.col("delivered_on"))
+
+
 def load_detail(
     warehouse: Warehouse, waiting: Sequence[Deliveries], *, count_table_rows: bool = False
 ) -> list[Outcome]:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import zoneless
 from ledgermart.functions.money import MONEY
 from ledgermart.periods import Period
-from ledgermart.plans.closing import write_balances, write_reports, write_turnover
+from ledgermart.plans.closing import read_report, reclose_days
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
-from ledgermart.sources.tables import REPORT
 from ledgermart.sources.warehouse import Warehouse, slices_of
 
 _LINE = ["ledger_account", "characteristic"]
@@ -32,14 +31,11 @@ def restate_month(
     day to the month's end. Postings without a time of arrival, such as those from CSV files,
     count as late. Later months that are already closed must be closed again.
     """
-    first_report = materialize(warehouse.read(REPORT, [month.end]))
+    first_report = materialize(read_report(warehouse, month))
     may_be_late = F.col("received_at").isNull() | (F.col("received_at") >= zoneless(cut_off))
     days = slices_of(ledger.postings_in(month).where(may_be_late), "oper_date")
-    if days:
-        write_turnover(warehouse, ledger, month, only=days)
-        write_balances(warehouse, ledger, Period(days[0], month.end))
-        write_reports(warehouse, ledger, [month])
-    return _moved_lines(first_report, warehouse.read(REPORT, [month.end]))
+    reclose_days(warehouse, ledger, month, days)
+    return _moved_lines(first_report, read_report(warehouse, month))
 
 
 def _moved_lines(first: DataFrame, corrected: DataFrame) -> DataFrame:

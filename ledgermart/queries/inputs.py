@@ -35,6 +35,11 @@ def deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_extract(spark, folder, feed.delivered)
 
 
+def all_deliveries(spark: SparkSession, folder: str) -> list[tuple[Feed, DataFrame]]:
+    """Each delivered feed with its dated text deliveries."""
+    return [(feed, deliveries(spark, folder, feed)) for feed in DELIVERED_FEEDS]
+
+
 def inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files in the inbox."""
     return read_extract(spark, folder, FEED_LINES)

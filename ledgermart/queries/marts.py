@@ -5,17 +5,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics.corrections import stale_days
+from ledgermart.analytics.reports import report_differences
 from ledgermart.functions.money import or_zero
+from ledgermart.operators.sets import union_all
 from ledgermart.periods import Period
 from ledgermart.plans import closing
 from ledgermart.plans.full_run import run_warehouse
 from ledgermart.plans.loading import Deliveries, load_detail, load_feed
+from ledgermart.plans.nightly import run_night
 from ledgermart.plans.report_files import export_report, import_report
 from ledgermart.plans.restating import known_before, restate_month
+from ledgermart.plans.tying_out import tie_out
 from ledgermart.queries.inputs import (
     JANUARY,
     OPENING_DATE,
     QUARTER,
+    all_deliveries,
     deliveries,
     inbox_lines,
     scratch_warehouse,
@@ -23,8 +28,17 @@ from ledgermart.queries.inputs import (
 )
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS, RATES, REPORT_FILES
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.tables import BALANCE, REPORT, REPORT_COPY, TURNOVER
-from ledgermart.sources.text_files import read_single_file
+from ledgermart.sources.tables import (
+    BALANCE,
+    REPORT,
+    REPORT_AMOUNTS,
+    REPORT_CHANGES,
+    REPORT_COPY,
+    TURNOVER,
+    read_extract,
+)
+from ledgermart.sources.text_files import FEED_LINES, read_single_file
+from ledgermart.sources.warehouse import slices_of
 
 
 def opening_balance(spark: SparkSession, folder: str, on_date: date = OPENING_DATE) -> DataFrame:
@@ -136,6 +150,30 @@ def late_posting_restatement(
     return restate_month(warehouse, ledger, JANUARY, cut_off)
 
 
+def nightly_refresh(spark: SparkSession, folder: str, month: Period = JANUARY) -> DataFrame:
+    """Close a month, run every night of deliveries, and list what each changed in its report."""
+    warehouse, ledger = warehouse_and_ledger(spark, folder)
+    closing.close_months(warehouse, ledger, month, OPENING_DATE)
+    raw = all_deliveries(spark, folder)
+    for day in slices_of(union_all(rows for _, rows in raw), "delivered_on"):
+        run_night(warehouse, raw, day, month, OPENING_DATE)
+    line = "delivered_on", "ledger_account", "characteristic"
+    return warehouse.read(REPORT_CHANGES).select(*line, "action", "chapter", *REPORT_AMOUNTS)
+
+
+def report_tie_out(spark: SparkSession, folder: str, months: Period = QUARTER) -> DataFrame:
+    """Close the months and show what their reports leave out of the daily marts, and why.
+
+    Fails if the accounts that are reported do not add up to the stored report.
+    """
+    warehouse, ledger = warehouse_and_ledger(spark, folder)
+    closing.close_months(warehouse, ledger, months, OPENING_DATE)
+    result = tie_out(warehouse, ledger, months)
+    if gaps := result.gaps.collect():
+        raise ValueError(f"the report does not tie to the daily marts: {gaps}")
+    return result.scopes
+
+
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Close the quarter, export its trial balances and return the lines of the file."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
@@ -156,6 +194,18 @@ def report_import(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(REPORT_COPY)
 
 
+def report_copy_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells and lines in which the offices' copies of trial balances differ from the mart.
+
+    The mart is what earlier closes left, with the quarter closed on top of it.
+    """
+    warehouse, ledger = warehouse_and_ledger(spark, folder)
+    warehouse.replace(REPORT, read_extract(spark, folder, REPORT.like("report_history")))
+    closing.close_months(warehouse, ledger, QUARTER, OPENING_DATE)
+    import_report(warehouse, read_extract(spark, folder, FEED_LINES.like("report_copy_lines")))
+    return report_differences(warehouse.read(REPORT), warehouse.read(REPORT_COPY.full))
+
+
 def files_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain on the inbox for January and return the re-imported trial balance."""
     warehouse = scratch_warehouse(spark, folder)

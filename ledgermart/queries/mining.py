@@ -53,7 +53,8 @@ def posting_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """
     march = Period.month(date(2018, 3, 1))
     training = Period(QUARTER.start, march.eve)
-    return forecast.forecast_volume(Ledger.from_extracts(spark, folder), training, march)
+    new_year = Period(date(2018, 1, 1), date(2018, 1, 8)).days()
+    return forecast.forecast_volume(Ledger.from_extracts(spark, folder), training, march, new_year)
 
 
 def account_side_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,12 @@ from ledgermart.analytics import balances, controls, dimensions, repeats, report
 from ledgermart.analytics import deliveries as delivery_checks
 from ledgermart.operators.conform import type_files
 from ledgermart.operators.sets import union_all
+from ledgermart.plans.completeness import check_delivery_days, check_inbox
 from ledgermart.plans.loading import quarantine_bad_rows
 from ledgermart.queries.inputs import (
     DELIVERED_FEEDS,
     QUARTER,
+    all_deliveries,
     deliveries,
     inbox_lines,
     scratch_warehouse,
@@ -31,11 +33,20 @@ def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
     The sender thus gets the whole list of repairs at once, not one per failed attempt.
     """
     warehouse = scratch_warehouse(spark)
-    raw = [(feed, deliveries(spark, folder, feed)) for feed in DELIVERED_FEEDS]
-    quarantine_bad_rows(warehouse, raw)
+    quarantine_bad_rows(warehouse, all_deliveries(spark, folder))
     return delivery_checks.offending_values(warehouse.read(QUARANTINE))
 
 
+def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of every expected feed, in the inbox and on each day of deliveries.
+
+    A close goes on without an absent feed, so this is where its use of old data comes to light.
+    """
+    warehouse = scratch_warehouse(spark)
+    inbox = check_inbox(warehouse, inbox_lines(spark, folder))
+    return inbox.union(check_delivery_days(warehouse, all_deliveries(spark, folder)))
+
+
 def repeated_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that repeat within a delivery. One variant means copies, several mean a conflict."""
     keyed = [feed for feed in DELIVERED_FEEDS if feed.key]

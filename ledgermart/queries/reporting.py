@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import balances, corrections, dimensions, flows, reports, statements
 from ledgermart.operators.trial_balance import figures_from_ledger, trial_balance
-from ledgermart.periods import Period
+from ledgermart.periods import ONE_DAY, Period
 from ledgermart.queries.inputs import JANUARY, OPENING_DATE, QUARTER
 from ledgermart.queries.loads import load_exchange_rates
 from ledgermart.sources.ledger import Ledger
@@ -47,11 +47,17 @@ def account_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trial_balance_any_date(
-    spark: SparkSession, folder: str, report_date: date = date(2018, 3, 31)
+    spark: SparkSession,
+    folder: str,
+    report_date: date = date(2018, 3, 31),
+    opening_date: date = OPENING_DATE,
 ) -> DataFrame:
-    """The trial balance of the month before `report_date`, which need not be the first."""
+    """The trial balance of the month before `report_date`, which need not be the first.
+
+    Balances are rolled forward from the snapshot of `opening_date`, which must precede that month.
+    """
     ledger, period = Ledger.from_extracts(spark, folder), Period.reported_on(report_date)
-    figures = figures_from_ledger(ledger, Period(QUARTER.start, period.end), [period])
+    figures = figures_from_ledger(ledger, Period(opening_date + ONE_DAY, period.end), [period])
     return trial_balance(figures, ledger, [period])
 
 

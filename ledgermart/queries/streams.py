@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.queries.inputs import QUARTER, deliveries, scratch_warehouse, warehouse_and_ledger
-from ledgermart.session import overridden
+from ledgermart.session import sibling_session
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
+from ledgermart.sources.tables import TURNOVER
 from ledgermart.streaming import intake, marts, monitors
 from ledgermart.streaming.batches import replay
 
@@ -19,7 +20,7 @@ def stream_account_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """The turnover mart after all postings have streamed in, however late, without a close."""
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     replay(ledger.postings, _by_arrival_month(), partial(marts.follow_turnover, warehouse, ledger))
-    return warehouse.read(marts.LIVE_TURNOVER).drop("batch_id")
+    return warehouse.read(TURNOVER.full)
 
 
 def stream_account_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +28,14 @@ def stream_account_balance(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, ledger = warehouse_and_ledger(spark, folder)
     job = partial(marts.follow_balances, warehouse, ledger, QUARTER)
     replay(ledger.postings, _by_arrival_month(), job)
-    return warehouse.read(marts.LIVE_BALANCE).drop("on_date", "batch_id")
+    return warehouse.read(marts.live_balances(QUARTER)).drop("on_date")
 
 
 def stream_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Volume and back-dating of the postings per hour of arrival: how far back to close again."""
-    warehouse, ledger = warehouse_and_ledger(spark, folder)
-    with overridden(spark, "spark.sql.shuffle.partitions", _STATE_STORES):
-        replay(ledger.postings, _by_arrival_month(), partial(monitors.monitor_arrivals, warehouse))
+    session = sibling_session(spark, {"spark.sql.shuffle.partitions": _STATE_STORES})
+    warehouse, ledger = warehouse_and_ledger(session, folder)
+    replay(ledger.postings, _by_arrival_month(), partial(monitors.monitor_arrivals, warehouse))
     return warehouse.read(monitors.HOURLY_ARRIVALS).drop("month_start")
 
 
@@ -52,7 +53,7 @@ def stream_account_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse, raw = scratch_warehouse(spark, folder), deliveries(spark, folder, ACCOUNTS)
     replay(raw, _by_delivery(), partial(intake.take_in_accounts, warehouse))
-    return warehouse.read(intake.DELIVERED_ACCOUNTS)
+    return warehouse.read(ACCOUNTS.detail.full)
 
 
 def stream_posting_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,16 @@ def overridden(spark: SparkSession, name: str, value: str | int) -> Iterator[Non
         spark.conf.set(name, earlier)
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A session like `spark` but for `settings`, which thus affect no job that runs beside it."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if value != inherited.get(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -49,6 +49,7 @@ class Feed:
     A feed with a `key` is upserted into its detail table, and one without replaces the table.
     A repeated key fails a delivery, unless `prefer` gives a sort order that picks one row.
     The files in the inbox are together one delivery, unless `delivery_per_file` is set.
+    `origin` names and types the hidden columns that tell how a row reached the detail table.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Feed:
     encoding: str = "UTF-8"
     prefer: Callable[[], list[Column]] | None = None
     delivery_per_file: bool = False
+    origin: tuple[tuple[str, str], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -83,7 +85,7 @@ class Feed:
     def detail(self) -> Table:
         """The typed table that deliveries are loaded into."""
         types = {field.name: field.dtype for field in self.fields}
-        return Table("ds", self.name, types, self.key, self.partition)
+        return Table("ds", self.name, types, self.key, self.partition, hidden=dict(self.origin))
 
 
 def _integer(name: str, **rules) -> Field:
@@ -140,6 +142,7 @@ POSTINGS = Feed(
         _amount("debet_amount"),
     ),
     partition="oper_date",
+    origin=(("received_at", "timestamp_ntz"), ("file_name", "string")),
 )
 
 ACCOUNTS = Feed(
@@ -154,6 +157,7 @@ ACCOUNTS = Feed(
         _cut_text("currency_code", 3, required=True),
     ),
     key=("data_actual_date", "account_rk"),
+    origin=(("delivered_on", "date"),),
 )
 
 CURRENCIES = Feed(

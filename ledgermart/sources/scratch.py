@@ -91,12 +91,14 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
         return folder.store(job())
 
 
-def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+def materialize_with_totals(
+    rows: DataFrame, *totals: Column, into: ScratchFolder | None = None
+) -> tuple[DataFrame, list]:
     """Like `materialize`, and also compute some aggregates over all rows in the same pass."""
     observation = Observation()
     names = [f"total_{index}" for index in range(len(totals))]
     named = [total.alias(name) for total, name in zip(totals, names)]
-    stored = materialize(rows.observe(observation, *named))
+    stored = (into or ScratchFolder(rows.sparkSession)).store(rows.observe(observation, *named))
     return stored, [observation.get[name] for name in names]
 
 

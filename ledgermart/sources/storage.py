@@ -84,3 +84,23 @@ class StoragePath:
 
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
+class OwnPaths:
+    """The files and folders that one run has made, which are the only ones it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def claim(self, path: StoragePath) -> StoragePath:
+        """Note that this run is about to make `path`."""
+        if path.exists():
+            raise FileExistsError(f"{path} exists; is another application writing this table?")
+        self._made.add(str(path))
+        return path
+
+    def release(self, path: StoragePath) -> None:
+        """Remove `path` if this run made it, and else leave it."""
+        if str(path) in self._made:
+            self._made.remove(str(path))
+            path._files.delete(path._path, True)

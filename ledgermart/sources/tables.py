@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,10 @@ from ledgermart.functions.money import MONEY
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse, its column types, its key and its partition column."""
+    """A table's place in the warehouse, its column types, its key and its partition column.
+
+    `hidden` columns are stored and kept by every writer, but only shown to readers of `full`.
+    """
 
     layer: str
     name: str
@@ -22,6 +25,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition: str | None = None
     bookkeeping: tuple[str, ...] = ()
+    hidden: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -44,6 +48,11 @@ class Table:
         types = {name: dtype for name, dtype in self.types.items() if name not in self.bookkeeping}
         return replace(self, types=types, bookkeeping=())
 
+    @property
+    def full(self) -> Table:
+        """The table with its hidden columns."""
+        return self.extended(**{c: dtype for c, dtype in self.hidden.items() if c not in self.types})
+
     def extended(self, **types: str) -> Table:
         """The same table with bookkeeping columns that readers of the plain one do not see."""
         return replace(self, types=self.types | types, bookkeeping=(*self.bookkeeping, *types))
@@ -62,8 +71,10 @@ class Table:
         return replace(self, name=name)
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of `rows`, in the table's order and types."""
-        return rows.selectExpr(*[f"cast({c} as {dtype}) as {c}" for c, dtype in self.types.items()])
+        """The table's columns of `rows`, in its order and types. Hidden ones may be absent."""
+        absent = dict.fromkeys(self.hidden and set(self.hidden) - set(rows.columns), "null")
+        casts = [f"cast({absent.get(c, c)} as {dtype}) as {c}" for c, dtype in self.types.items()]
+        return rows.selectExpr(*casts)
 
 
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -90,6 +101,7 @@ TURNOVER = Table(
     },
     key=("on_date", "account_rk"),
     partition="on_date",
+    hidden={"legs": "bigint"},
 )
 
 BALANCE = Table(
@@ -118,7 +130,19 @@ REPORT = Table(
     partition="to_date",
 )
 
-REPORT_COPY = REPORT.like("dm_f101_round_f_v2").unpartitioned()
+REPORT_PERIOD = ["from_date", "to_date"]
+REPORT_LINE = [*REPORT_PERIOD, "ledger_account", "characteristic"]
+
+REPORT_COPY = Table(
+    "dm", "dm_f101_round_f_v2", REPORT.types, hidden={"file_name": "string", "line_no": "bigint"}
+)
+
+REPORT_CHANGES = Table(
+    "logs",
+    "report_changes",
+    {"delivered_on": "date", "action": "string", **REPORT.types},
+    partition="delivered_on",
+)
 
 AUDIT_LOG = Table(
     "logs",

@@ -1,12 +1,14 @@
 """CSV files as rows of numbered lines, and rows as one text file.
 
 Lines stay bytes until their feed's encoding is applied, so that a file in the wrong encoding can
-be refused. Large files are read in parallel blocks. A file of no bytes has no lines and goes
-unnoticed.
+be refused. Large files are read in parallel blocks. Spark skips a file of no bytes, so files are
+also listed, each as an empty line 0. None can then go unnoticed.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +25,51 @@ FEED_LINES = Table(
 )
 
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder in which files of one feed arrive, and the stream of their `text`."""
+
+    folder: str
+    feed: Feed
+    text: DataFrame
+
+    def lines(self, batch: DataFrame, recorded: DataFrame) -> DataFrame:
+        """The numbered lines of a batch, with the empty files whose name is not yet `recorded`.
+
+        The stream itself never shows a file of no bytes.
+        """
+        spark = batch.sparkSession
+        filled = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        names = filled.select(_file_name("_metadata.file_name"))
+        empty = _listed(filled).subtract(names.union(recorded.select("file_name")))
+        return number_lines(batch).union(materialize(_line_zero(empty, F.lit(self.feed.name))))
+
+
 def read_inbox(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines of the folder's files whose names start with the name of one of `feeds`."""
-    name = F.col("_metadata.file_name")
-    feed_name = F.coalesce(*[F.when(name.startswith(feed.name), feed.name) for feed in feeds])
-    text = _with_origin(spark.read.text(folder, lineSep="\n"), feed_name)
-    return number_lines(text.where(F.col("feed").isNotNull()))
+    """The lines of the folder's files. A file's feed is the one that its name starts with.
+
+    Case does not matter. Any other file is not read, and its `feed` is its own name.
+    """
+
+    def feed_of(name: str) -> Column:
+        return F.coalesce(*[F.when(F.lower(name).startswith(f.name), f.name) for f in feeds])
+
+    source = spark.read.text(folder, lineSep="\n")
+    text = _with_origin(source, feed_of("_metadata.file_name")).where(F.col("feed").isNotNull())
+    every_file = _line_zero(_listed(source), F.coalesce(feed_of("file_name"), "file_name"))
+    return number_lines(text).union(every_file)
 
 
 def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The lines of one file or of a folder of files that belong to `feed`, whatever their names."""
-    return number_lines(_with_origin(spark.read.text(path, lineSep="\n"), F.lit(feed.name)))
-
+    source, name = spark.read.text(path, lineSep="\n"), F.lit(feed.name)
+    return number_lines(_with_origin(source, name)).union(_line_zero(_listed(source), name))
 
-def watch_feed_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A stream of the lines of files that arrive under `folder`, to be numbered batch by batch.
 
-    Files are known by their names, which must differ even across subfolders.
-    """
+def watch_feed_files(spark: SparkSession, folder: str, feed: Feed) -> WatchedFolder:
+    """Watch for files under `folder`. They go by their names, even across subfolders."""
     text = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return _with_origin(text, F.lit(feed.name))
+    return WatchedFolder(folder, feed, _with_origin(text, F.lit(feed.name)))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -92,6 +119,17 @@ def read_single_file(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     )
 
 
+def _listed(source: DataFrame) -> DataFrame:
+    """The `file_name` of every file that Spark listed for a source, those of no bytes too."""
+    names = pa.array([path.rpartition("/")[2] for path in source.inputFiles()], pa.string())
+    return source.sparkSession.createDataFrame(pa.table({"name": names})).select(_file_name("name"))
+
+
+def _line_zero(files: DataFrame, feed_name: Column) -> DataFrame:
+    line = {"feed": feed_name, "line_no": F.lit(0), "line_bytes": F.lit(b"")}
+    return FEED_LINES.fit(files.withColumns(line))
+
+
 def _with_origin(text: DataFrame, feed_name: Column) -> DataFrame:
     line = F.col("value").cast("binary")
     length_without_return = F.length(line) - F.col("value").endswith("\r").cast("int")

@@ -4,9 +4,12 @@ Plain Parquet has no transactions, so no write here touches stored rows until th
 complete:
 
 * `replace` writes a new numbered folder (`v1`, `v2`, ...) and marks it ready last. Readers use
-  the highest ready folder. Earlier folders stay for readers in flight and for rolling back.
-* `replace_slices` relies on Spark's dynamic partition overwrite, which stages its output.
-* `upsert` is one of the two, depending on whether the table is partitioned.
+  the highest ready folder.
+* `replace_slices` relies on Spark's dynamic partition overwrite, which stages its output. It is
+  for rows that can be computed again, since a stop during the swap can leave a partition missing.
+* `upsert` and `merge` build on stored rows. They keep the new partitions beside the table until
+  the swap is through, and readers and the next writer go by those.
+* `update` keeps a stream's batch beside the table, so that it costs what the batch holds.
 * `append`, `append_records` and `append_batch` only add rows.
 
 Each table must have one writing application at a time.
@@ -26,12 +29,22 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import EPOCH
+from ledgermart.operators.skew import size_in_bytes
 from ledgermart.sources.catalog import Catalog
-from ledgermart.sources.storage import StoragePath
+from ledgermart.sources.changes import BATCH, MERGED, SLICES, ChangeSets
+from ledgermart.sources.storage import OwnPaths, StoragePath
 from ledgermart.sources.tables import Table, extract_path, read_extract
 
 _READY = "_READY"
-_MOST_SLICES_PER_WRITE = 1_000_000
+_MOST_COUNTED_SLICES = 1_000_000
+
+# Earlier versions serve readers in flight. A run removes those of its own beyond this number.
+_KEPT_VERSIONS = 3
+
+# So many batches wait before they are merged. They are folded into the table once that rewrites
+# at most this many stored bytes for each byte that waits.
+_MOST_WAITING_SETS = 16
+_REWRITTEN_PER_CHANGED_BYTE = 8
 
 
 class Warehouse:
@@ -41,6 +54,7 @@ class Warehouse:
     read from there, so an existing ledger is taken over without copying it.
 
     With a `catalog`, each table that is created or written is also published for SQL users.
+    They see a stream's updates once those are folded in, which `compact` does at once.
     """
 
     def __init__(
@@ -55,6 +69,7 @@ class Warehouse:
         self.catalog = catalog
         self._inherits = inherits
         self._appending = threading.Lock()
+        self._own = OwnPaths()
 
     def create(self, table: Table) -> None:
         """Create the table if absent. An existing table keeps its rows."""
@@ -66,15 +81,22 @@ class Warehouse:
 
         With `slices`, only those partitions are listed and read, however long the history is.
         """
-        if self._is_inherited(table):
-            rows = read_extract(self.spark, self._inherits, table)
-            return rows if slices is None else rows.where(F.col(table.partition).isin(list(slices)))
         folder = self._folder(table)
         reader = self.spark.read.schema(table.schema)
-        if not folder.exists():
+        if self._is_inherited(table):
+            stored, is_pruned = read_extract(self.spark, self._inherits, table), False
+        elif folder.exists():
+            paths = [str(folder)] if slices is None else _stored_slices(folder, table, slices)
+            stored = reader.option("basePath", str(folder)).parquet(*paths).select(table.columns)
+            is_pruned = True
+        else:
             return reader.parquet()
-        paths = [str(folder)] if slices is None else _stored_slices(folder, table, slices)
-        return reader.option("basePath", str(folder)).parquet(*paths).select(table.columns)
+        changes = ChangeSets(self.spark, folder, table, self._own)
+        rows = changes.applied_to(stored)
+        if slices is None or (is_pruned and not changes.waiting):
+            return rows
+        dtype = table.types[table.partition]
+        return rows.where(F.col(table.partition).isin([F.lit(str(s)).cast(dtype) for s in slices]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Threads take turns, because Spark's writers share one staging folder."""
@@ -97,10 +119,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole content. `rows` may be computed from the table itself."""
-        folder = self._version(table, max(self._versions(table), default=0) + 1)
+        earlier = [self._version(table, number) for number in self._versions(table)]
+        folder = self._own.claim(self._version(table, max(self._versions(table), default=0) + 1))
         _writer(table, _arrange(table, rows)).parquet(str(folder))
         (folder / _READY).touch()
         self._publish(table)
+        for version in [*earlier, folder][:-_KEPT_VERSIONS]:
+            self._own.release(version)
 
     def replace_slices(
         self, table: Table, rows: DataFrame, slices: Iterable = ()
@@ -109,28 +134,76 @@ class Warehouse:
 
         Other partitions stay as they are. Returns the number of rows now in each replaced one.
         """
-        folder = self._own_folder(table)
-        counts = dict.fromkeys(slices, 0) | _overwrite_slices(folder, table, rows)
-        without_rows = [value for value, count in counts.items() if count == 0]
-        for value in _stored_values(folder, table, without_rows):
-            _write_slice(folder, table, rows.limit(0), value)
+        counts = _overwrite_slices(self._own_folder(table), table, rows, slices)
         self._publish(table)
         return counts
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows with new keys and overwrite those with known keys. Nothing is deleted."""
-        key = list(table.key)
-        self.merge(
-            table, rows, lambda stored: stored.join(rows, key, "anti").unionByName(table.fit(rows))
-        )
 
-    def merge(self, table: Table, rows: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows by `apply(stored)` in just the partitions that `rows` fall in."""
-        if table.partition and not self._is_inherited(table):
-            touched = slices_of(rows, table.partition)
-            self.replace_slices(table, apply(self.read(table, touched)), touched)
+        def apply(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(table.key), "anti").unionByName(table.full.fit(rows))
+
+        self.merge(table, slices_of(rows, table.partition) if self._has_slices(table) else (), apply)
+
+    def merge(
+        self, table: Table, slices: Collection, apply: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows by `apply(stored)`, which must change only these `slices`."""
+        if self._has_slices(table):
+            self.compact(table)
+            self._changes(table).add(apply(self.read(table.full, slices)), SLICES)
+            self._finish_swap(table, slices)
         else:
-            self.replace(table, apply(self.read(table)))
+            self.replace(table, apply(self.read(table.full)))
+
+    def update(self, table: Table, batch_id: int, changed_rows: Callable[[], DataFrame]) -> None:
+        """Upsert the rows that a stream's batch changes, or add them to a table without a key.
+
+        Only those rows are written. If the batch went through before a crash, nothing is done,
+        so `changed_rows` may add to what it reads from the table. One stream may feed a table.
+        """
+        changes = self._changes(table)
+        if changes.ends_with_batch(batch_id):
+            return
+        if changes.is_swapping or len(changes.waiting) >= _MOST_WAITING_SETS:
+            changes.release_superseded()
+            if changes.is_swapping or self._is_worth_folding(table, changes):
+                self.compact(table)
+            else:
+                changes.add(changes.rows(), MERGED)
+        self._changes(table).add(changed_rows(), f"{BATCH}{batch_id}")
+
+    def compact(self, table: Table) -> None:
+        """Fold waiting updates into the table's own files, and finish an interrupted swap."""
+        changes = self._changes(table)
+        if changes.waiting and not self._has_slices(table):
+            self.replace(table, self.read(table.full))
+        elif changes.waiting:
+            if not changes.is_swapping:
+                changes.add(self._touched_by(table, changes), SLICES)
+            self._finish_swap(table)
+
+    def _finish_swap(self, table: Table, slices: Iterable = ()) -> None:
+        changes = self._changes(table)
+        _overwrite_slices(self._folder(table), table, changes.rows(), slices)
+        changes.release_superseded()
+        changes.mark_folded()
+        self._publish(table)
+
+    def _is_worth_folding(self, table: Table, changes: ChangeSets) -> bool:
+        rewritten = size_in_bytes(self._touched_by(table, changes))
+        return rewritten <= _REWRITTEN_PER_CHANGED_BYTE * size_in_bytes(changes.rows())
+
+    def _touched_by(self, table: Table, changes: ChangeSets) -> DataFrame:
+        slices = slices_of(changes.rows(), table.partition) if self._has_slices(table) else None
+        return self.read(table.full, slices)
+
+    def _changes(self, table: Table) -> ChangeSets:
+        return ChangeSets(self.spark, self._folder(table), table.full, self._own)
+
+    def _has_slices(self, table: Table) -> bool:
+        return table.partition is not None and not self._is_inherited(table)
 
     def _publish(self, table: Table) -> None:
         if self.catalog is None:
@@ -156,7 +229,8 @@ class Warehouse:
         return self._version(table, self._current_version(table))
 
     def _own_folder(self, table: Table) -> StoragePath:
-        """The folder to write into in place. An inherited table is copied there first."""
+        """The folder to write into in place, once it holds all of the table's rows."""
+        self.compact(table)
         if self._is_inherited(table):
             self.replace(table, self.read(table))
         return self._folder(table)
@@ -185,28 +259,38 @@ def _stored_slices(folder: StoragePath, table: Table, slices: Collection) -> lis
     return sorted(f"{folder}/{table.partition}={v}" for v in _stored_values(folder, table, slices))
 
 
-def _overwrite_slices(folder: StoragePath, table: Table, rows: DataFrame) -> dict[Any, int]:
-    """Write the partitions that `rows` fall in, counting the rows of each on the way.
+def _overwrite_slices(
+    folder: StoragePath, table: Table, rows: DataFrame, slices: Iterable
+) -> dict[Any, int]:
+    """Write the partitions that `rows` fall in, empty the other `slices`, and count their rows.
 
-    A frequent-items sketch counts exactly while it has room for all values. Dates are counted as
-    day numbers, because observed dates come back through Java's old calendar.
+    What is emptied goes by the exact set of written values. The counts, which only serve the log,
+    come from a frequent-items sketch that is exact for up to a million slices. Dates are observed
+    as day numbers, because they would come back through Java's old calendar.
     """
-    is_dated, room = table.types[table.partition] == "date", _MOST_SLICES_PER_WRITE
+    is_dated, room = table.types[table.partition] == "date", _MOST_COUNTED_SLICES
     number = f"unix_date({table.partition})" if is_dated else table.partition
-    written, counts = Observation(), F.expr(f"approx_top_k({number}, {room}, {room}) as counts")
-    writer = _writer(table, _arrange(table, rows).observe(written, counts))
+    facts = f"collect_set({number}) as written", f"approx_top_k({number}, {room}, {room}) as counts"
+    seen = Observation()
+    writer = _writer(table, _arrange(table, rows).observe(seen, *map(F.expr, facts)))
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(str(folder))
-    return {EPOCH + timedelta(n) if is_dated else n: count for n, count in written.get["counts"]}
+
+    counts = dict(seen.get["counts"])
+    written = {EPOCH + timedelta(n) if is_dated else n: counts.get(n) for n in seen.get["written"]}
+    emptied = {value: 0 for value in slices if value not in written}
+    for value in _stored_values(folder, table, emptied):
+        _write_slice(folder, table, rows.limit(0), value)
+    return written | emptied
 
 
 def _write_slice(folder: StoragePath, table: Table, rows: DataFrame, value: Any) -> None:
-    fitted = table.fit(rows.withColumn(table.partition, F.lit(None))).drop(table.partition)
+    fitted = table.full.fit(rows.withColumn(table.partition, F.lit(None))).drop(table.partition)
     fitted.write.mode("overwrite").parquet(f"{folder}/{table.partition}={value}")
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together in well-sized files; Spark splits large partitions."""
-    fitted = table.fit(rows)
+    fitted = table.full.fit(rows)
     return fitted.hint("rebalance", table.partition) if table.partition else fitted
 
 

@@ -1,51 +1,74 @@
 """Typing and storing deliveries as they arrive."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
 from ledgermart.operators.conform import bad_column, conform
-from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.turnover import AMOUNTS
+from ledgermart.periods import Period
+from ledgermart.plans.closing import reclose_days
 from ledgermart.plans.landing import load_typed_files
-from ledgermart.plans.loading import DELIVERY, Deliveries, judged_backlog
-from ledgermart.sources.audit_log import FAILED, SUCCESS
+from ledgermart.plans.loading import PROCESS, Deliveries, judged_backlog, winning_rows
+from ledgermart.sources.audit_log import FAILED, SUCCESS, Step, logged
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
+from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import Table
-from ledgermart.sources.text_files import number_lines
-from ledgermart.sources.warehouse import Warehouse
+from ledgermart.sources.text_files import WatchedFolder
+from ledgermart.sources.warehouse import Warehouse, slices_of
 from ledgermart.streaming.batches import for_each_batch
 
-FILED_POSTINGS = POSTINGS.detail.like("ft_posting_filed").by_batch(file_name="string")
 POSTING_FILES = Table(
     "logs", "posting_files", {"file_name": "string", "records": "bigint", "error": "string"}
 ).by_batch()
-ACCEPTED_POSTINGS = POSTINGS.detail.like("ft_posting_accepted").by_batch(delivered_on="date")
+ACCEPTED_POSTINGS = Table("ds", "ft_posting_accepted", POSTINGS.detail.types).by_batch(
+    delivered_on="date"
+)
 REJECTED_POSTINGS = POSTINGS.raw.like("ft_posting_rejected").by_batch(
     delivered_on="date", bad_column="string", reason="string"
 )
 
-# Account versions with the date of the delivery that last wrote them.
-DELIVERED_ACCOUNTS = ACCOUNTS.detail.extended(delivered_on="date")
-
 
-def take_in_posting_files(warehouse: Warehouse, text: DataFrame) -> DataStreamWriter:
-    """Append each file from `watch_feed_files` to `FILED_POSTINGS`, whole or not at all.
+def take_in_posting_files(
+    warehouse: Warehouse,
+    inbox: WatchedFolder,
+    afterwards: Callable[[DataFrame], None] = lambda postings: None,
+) -> DataStreamWriter:
+    """Add each file that arrives to the posting table, whole or not at all, and exactly once.
 
+    Every later close reads those postings, until a full extract replaces the table.
     `POSTING_FILES` and the audit log record every file, a refused one with its error.
+    `afterwards` gets each batch's postings once they are stored, and again on a retry.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(records: DataFrame, files: DataFrame) -> None:
-            warehouse.append_batch(FILED_POSTINGS, records, batch_id)
+            warehouse.update(POSTINGS.detail, batch_id, lambda: records)
             warehouse.append_batch(POSTING_FILES, files, batch_id)
+            afterwards(records)
 
-        lines = number_lines(batch)
+        recorded = warehouse.read(POSTING_FILES).where(F.col("batch_id") < batch_id)
+        lines = inbox.lines(batch, recorded)
         load_typed_files(warehouse, "csv_stream", "append_ft_posting_f", lines, POSTINGS, store)
 
-    return for_each_batch(warehouse, "posting_files", text, write)
+    return for_each_batch(warehouse, "posting_files", inbox.text, write)
+
+
+def close_as_files_arrive(
+    warehouse: Warehouse, inbox: WatchedFolder, months: Period, opening_date: date | None = None
+) -> DataStreamWriter:
+    """Take in posting files, and after each batch bring a `close_months` up to date."""
+
+    def reclose(postings: DataFrame) -> None:
+        days = slices_of(postings, "oper_date")
+        reclose_days(warehouse, Ledger.from_warehouse(warehouse), months, days, opening_date)
+
+    return take_in_posting_files(warehouse, inbox, reclose)
 
 
 def take_in_postings(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
@@ -73,27 +96,36 @@ def take_in_postings(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     return for_each_batch(warehouse, "posting_intake", raw, write)
 
 
+def adopt_postings(warehouse: Warehouse, delivered_on: date) -> None:
+    """Replace the posting table with the rows that `take_in_postings` accepted of one extract."""
+    rows = warehouse.read(ACCEPTED_POSTINGS).where(F.col("delivered_on") == delivered_on)
+    step = Step("adopt_ft_posting_f", {"delivery": delivered_on})
+    with logged(warehouse, PROCESS, [step]):
+        step.rows = rows.count()
+        if not step.rows:
+            raise ValueError(f"no posting delivered on {delivered_on} was accepted")
+        warehouse.replace(POSTINGS.detail, rows)
+
+
 def take_in_accounts(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Upsert account deliveries that arrive whole but in any order. The latest-dated one wins."""
-    key = list(ACCOUNTS.key)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         with judged_backlog(warehouse, Deliveries.dated(ACCOUNTS, batch)) as backlog:
             if backlog.accepted:
-                rows = backlog.rows_of(backlog.accepted).withColumnRenamed(DELIVERY, "delivered_on")
-                rivals = warehouse.read(DELIVERED_ACCOUNTS).join(rows, key, "semi")
-                candidates = rivals.unionByName(DELIVERED_ACCOUNTS.fit(rows))
-                winners = first_per_key(candidates, key, [F.desc_nulls_last("delivered_on")])
-                warehouse.upsert(DELIVERED_ACCOUNTS, winners)
+                warehouse.update(
+                    ACCOUNTS.detail, batch_id, lambda: winning_rows(warehouse, ACCOUNTS, backlog)
+                )
 
     return for_each_batch(warehouse, "account_intake", raw, write)
 
 
 def posting_file_totals(warehouse: Warehouse) -> DataFrame:
-    """Per file that has arrived: its status, and the count, sums and dates of its postings."""
+    """Per arrived file: its status, and the count, sums and dates of its stored postings."""
     files = warehouse.read(POSTING_FILES).withColumn("refused", F.col("error").isNotNull())
     return (
-        warehouse.read(FILED_POSTINGS)
+        warehouse.read(POSTINGS.detail.full)
+        .where(F.col("file_name").isNotNull())
         .unionByName(files, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(

@@ -1,64 +1,64 @@
 """Turnover and balances that follow a stream of postings.
 
 A late posting can change any past day, so the state would never shrink. It therefore lives in
-warehouse tables instead of the executors' state store.
+warehouse tables instead of the executors' state store. A batch reads only the days that it
+touches, and writes only the rows that it changes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.functions.accounts import signed
-from ledgermart.functions.money import MONEY, convert, or_zero, sum_or_zero
+from ledgermart.functions.money import MONEY, convert, or_zero
 from ledgermart.operators.balances import closing_balances, net_debit, rolled_balances, side_spans
-from ledgermart.operators.sets import union_all
-from ledgermart.operators.turnover import AMOUNTS, in_roubles, native_turnover, turnover_terms
-from ledgermart.operators.validity import join_span
+from ledgermart.operators.turnover import AMOUNTS, converted, native_turnover
+from ledgermart.operators.validity import account_spans, daily_rates, join_span
 from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import BALANCE, TURNOVER, Table
-from ledgermart.sources.warehouse import Warehouse, slices_of
+from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.batches import for_each_batch
 
-# In both tables, `batch_id` is the last batch that a row has taken in, so a repeat adds nothing.
-LIVE_TURNOVER = TURNOVER.extended(legs="bigint", batch_id="bigint")
-LIVE_BALANCE = Table(
-    "dm",
-    "dm_account_live_balance",
-    BALANCE.types | {"legs": "bigint", "last_oper_date": "date", "batch_id": "bigint"},
-    partition="on_date",
-)
-
-# What each batch of a balance stream brought per account and day, and at which rate. Every
-# period that is followed has a table of this shape.
-BATCH_TURNOVER = Table(
-    "dm",
-    "dm_account_batch_turnover",
-    {
-        "on_date": "date",
-        "account_rk": "bigint",
-        "credit_amount": MONEY,
-        "debet_amount": MONEY,
-        "legs": "bigint",
-        "rate": MONEY,
-    },
-).by_batch()
+_KEY = list(TURNOVER.key)
+_SUMS = (*AMOUNTS, "legs")
+
+
+def live_balances(period: Period) -> Table:
+    """The table in which `follow_balances` keeps the balances at the end of `period`."""
+    return Table(
+        "dm",
+        f"dm_account_live_balance_{period.end:%Y%m%d}",
+        BALANCE.types | {"legs": "bigint", "last_oper_date": "date"},
+        key=("account_rk",),
+        partition="on_date",
+    )
+
+
+def foreign_sums(period: Period) -> Table:
+    """The native sums behind `live_balances`, for the account-days whose conversion rounds."""
+    types = {name: TURNOVER.full.types[name] for name in (*_KEY, *_SUMS)}
+    name = f"dm_account_live_sums_{period.end:%Y%m%d}"
+    return Table("dm", name, types, TURNOVER.key, TURNOVER.partition)
 
 
 def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -> DataStreamWriter:
     """Keep the turnover mart current. Accounts and rates come from `ledger`.
 
-    A batch is added to the stored native sums of just the days it touches, and the whole sums
-    are converted anew, so that each is rounded once.
+    A batch is added to the stored native sums of its account-days, and those whole sums are
+    converted anew, so that each is rounded once.
     """
+    spans = materialize(account_spans(ledger.accounts, ["currency_rk"]))
+    rates = materialize(ledger.rates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = slices_of(batch, "oper_date")
-        if days:
-            sums = _add_batch(warehouse.read(LIVE_TURNOVER, days), batch, batch_id)
-            priced = in_roubles(sums, ledger, Period(days[0], days[-1]))
-            warehouse.replace_slices(LIVE_TURNOVER, priced.withColumn("batch_id", F.lit(batch_id)))
+        def changed_rows() -> DataFrame:
+            added, days = _batch_turnover(batch)
+            sums = _plus_stored(added, warehouse.read(TURNOVER.full, days.used_days))
+            return converted(sums, _of_accounts(spans, added), daily_rates(rates, days))
+
+        warehouse.update(TURNOVER, batch_id, changed_rows)
 
     return for_each_batch(warehouse, "turnover", postings, write)
 
@@ -67,65 +67,68 @@ def follow_balances(
     warehouse: Warehouse, ledger: Ledger, period: Period, postings: DataFrame
 ) -> DataStreamWriter:
     """Keep every account's balance at the end of `period` current, from the snapshot of its eve."""
-    batches_table = BATCH_TURNOVER.like(f"{BATCH_TURNOVER.name}_{period.end:%Y%m%d}")
-    sides = materialize(_lasting_sides(ledger.accounts, period))
-
-    def store(balances: DataFrame, batch_id: int) -> None:
-        stamps = {"on_date": F.lit(period.end), "batch_id": F.lit(batch_id)}
-        warehouse.replace_slices(LIVE_BALANCE, balances.withColumns(stamps))
+    balances_table, sums_table = live_balances(period), foreign_sums(period)
+    spans = materialize(account_spans(ledger.accounts, ["currency_rk"], period))
+    sides, rates = materialize(_lasting_sides(ledger.accounts, period)), materialize(ledger.rates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        priced = in_roubles(native_turnover(batch), ledger, period)
-        warehouse.append_batch(batches_table, priced, batch_id)
-        balances = warehouse.read(LIVE_BALANCE, [period.end])
-        any_row = balances.first()
-        if any_row and any_row.batch_id < batch_id:
-            added = _added_turnover(warehouse.read(batches_table), after=any_row.batch_id)
-            store(_moved(balances, join_span(added, sides)), batch_id)
-
-    if warehouse.read(LIVE_BALANCE, [period.end]).isEmpty():
+        added, days = _batch_turnover(batch)
+        added = materialize(converted(added, _of_accounts(spans, added), daily_rates(rates, days)))
+        at_par = F.col("rate") == 1
+
+        def new_sums() -> DataFrame:
+            return _plus_stored(added.where(~at_par), warehouse.read(sums_table, days.used_days))
+
+        def new_balances() -> DataFrame:
+            moves = added.where(at_par).union(_rounded_difference(new_sums()).select(added.columns))
+            balances = _of_accounts(warehouse.read(balances_table), added)
+            return _moved(balances, join_span(moves, _of_accounts(sides, added)))
+
+        # Balances go first: they need the sums as they were before this batch, also on a retry.
+        warehouse.update(balances_table, batch_id, new_balances)
+        warehouse.update(sums_table, batch_id, new_sums)
+
+    if warehouse.read(balances_table).isEmpty():
         idle = closing_balances(rolled_balances(ledger.with_postings(F.lit(False)), period), period)
-        store(idle.withColumns({"legs": F.lit(0), "last_oper_date": F.lit(None)}), batch_id=-1)
+        facts = {"on_date": F.lit(period.end), "legs": F.lit(0), "last_oper_date": F.lit(None)}
+        warehouse.replace(balances_table, idle.withColumns(facts))
     within_period = postings.where(period.holds("oper_date"))
     return for_each_batch(warehouse, f"balances_{period.end}", within_period, write)
 
 
-def _add_batch(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The stored native sums plus the batch, except on days that an earlier attempt has written."""
-    done = slices_of(stored.where(F.col("batch_id") >= batch_id), "on_date")
-    terms = union_all([stored, turnover_terms(batch.where(~F.col("oper_date").isin(done)))])
-    sums = [sum_or_zero(name).alias(name) for name in (*AMOUNTS, "legs")]
-    return terms.groupBy(*TURNOVER.key).agg(*sums)
+def _batch_turnover(batch: DataFrame) -> tuple[DataFrame, Period]:
+    """The batch's sums and days. The sums are stored, so Spark sees when it can broadcast them."""
+    added = materialize(native_turnover(batch))
+    return added, Period.covering(added, "on_date")
 
 
-def _lasting_sides(accounts: DataFrame, period: Period) -> DataFrame:
-    """The spans whose turnover reaches the closing balance: no unknown side wipes it later."""
-    last_era = F.max("era").over(Window.partitionBy("account_rk"))
-    spans = side_spans(accounts, period).withColumn("lasts", F.col("era") == last_era)
-    return spans.where("lasts").select("account_rk", "valid_from", "valid_to", "sign")
+def _of_accounts(rows: DataFrame, added: DataFrame) -> DataFrame:
+    return rows.join(added, "account_rk", "semi")
 
 
-def _added_turnover(batches: DataFrame, after: int) -> DataFrame:
-    """What the batches after a given one add to each account's days, native and in roubles.
+def _plus_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `added` account-days with their whole sums, and the stored part as `old_<sum>`."""
+    olds = [F.col(name).alias(f"old_{name}") for name in _SUMS]
+    earlier = stored.join(added, _KEY, "semi").select(*_KEY, *olds)
+    sums = {name: F.col(name) + or_zero(f"old_{name}") for name in _SUMS}
+    return added.join(earlier, _KEY, "left").withColumns(sums)
 
-    Rouble amounts are rounded per day, so they add the converted new sum less the converted old
-    one. At a rate of 1 nothing is rounded, and earlier batches need not be looked at.
-    """
-    key, is_new, at_par = list(TURNOVER.key), F.col("batch_id") > after, F.col("rate") == 1
-    converted = batches.where(is_new & ~at_par)
-    earlier = batches.where(~is_new & ~at_par).join(converted, key, "semi")
 
-    def added(name: str) -> Column:
-        return F.sum(F.when(is_new, F.col(name))).cast(BATCH_TURNOVER.types[name])
+def _rounded_difference(sums: DataFrame) -> DataFrame:
+    """What a batch adds to each day: in roubles, the converted new sum less the converted old."""
+    differences, rate = {"legs": F.col("legs") - or_zero("old_legs")}, F.col("rate")
+    for amount in AMOUNTS:
+        new, old = F.col(amount).cast(MONEY), or_zero(f"old_{amount}").cast(MONEY)
+        differences[amount] = new - old
+        differences[f"{amount}_rub"] = convert(new, rate) - convert(old, rate)
+    return sums.withColumns(differences)
 
-    def added_roubles(amount: str) -> Column:
-        new, old = F.sum(amount).cast(MONEY), (F.sum(amount) - added(amount)).cast(MONEY)
-        return convert(new, F.col("rate")) - convert(old, F.col("rate"))
 
-    sums = [added(name).alias(name) for name in (*AMOUNTS, "legs")]
-    sums += [added_roubles(amount).alias(f"{amount}_rub") for amount in AMOUNTS]
-    plain = batches.where(is_new & at_par).withColumns({f"{c}_rub": F.col(c) for c in AMOUNTS})
-    return union_all([plain, converted.unionByName(earlier).groupBy(*key, "rate").agg(*sums)])
+def _lasting_sides(accounts: DataFrame, period: Period) -> DataFrame:
+    """The spans whose turnover reaches the closing balance: no unknown side wipes it later."""
+    last_era = F.max("era").over(Window.partitionBy("account_rk"))
+    spans = side_spans(accounts, period).withColumn("lasts", F.col("era") == last_era)
+    return spans.where("lasts").select("account_rk", "valid_from", "valid_to", "sign")
 
 
 def _moved(balances: DataFrame, turnover: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def _moved(balances: DataFrame, turnover: DataFrame) -> DataFrame:
     )
     summed = ("balance_out", "balance_out_rub", "legs")
     return (
-        balances.join(changes, "account_rk", "left")
+        balances.join(changes, "account_rk")
         .withColumns({name: F.col(name) + or_zero(f"added_{name}") for name in summed})
         .withColumn("last_oper_date", F.greatest("last_oper_date", "latest_day"))
     )

@@ -48,12 +48,7 @@ _ARRIVALS = Table(
     partition="oper_date",
 )
 
-# Neighbouring ids share a `shard`, so a batch of recent steps rewrites only one or two.
-LIVE_STEPS = Table(
-    "logs", "live_steps", AUDIT_LOG.types | {"shard": "bigint"}, key=("log_id",), partition="shard"
-)
-_IDS_PER_SHARD = 1_000_000
-_SHARDS = 64
+LIVE_STEPS = Table("logs", "live_steps", AUDIT_LOG.types, key=("log_id",))
 
 
 def monitor_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
@@ -90,12 +85,15 @@ def alert_on_repeats(
     fingerprint = F.xxhash64(*POSTINGS.columns).alias("fingerprint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
-        warehouse.append(_ARRIVALS, batch.select("*", fingerprint).withColumns(stamps))
-        days = slices_of(batch, "oper_date")
-        repeats = _repeated_arrivals(warehouse.read(_ARRIVALS, days), batch_id)
-        alerts = repeat_alerts(repeats, within_seconds).select("*", fingerprint)
-        warehouse.upsert(REPEAT_ALERTS, materialize(alerts))
+        def changed_alerts() -> DataFrame:
+            stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
+            arrived = materialize(batch.select("*", fingerprint).withColumns(stamps))
+            warehouse.append(_ARRIVALS, arrived)
+            history = warehouse.read(_ARRIVALS, slices_of(arrived, "oper_date"))
+            repeats = _repeated_arrivals(history, arrived)
+            return repeat_alerts(repeats, within_seconds).select("*", fingerprint)
+
+        warehouse.update(REPEAT_ALERTS, batch_id, changed_alerts)
 
     return for_each_batch(warehouse, "repeat_alerts", postings, write)
 
@@ -106,15 +104,14 @@ def fold_step_events(warehouse: Warehouse, events: DataFrame) -> DataStreamWrite
     Events have the columns of the audit log, with nulls for what the other event tells.
     """
     facts = [F.max(name).alias(name) for name in AUDIT_LOG.columns if name != "log_id"]
-    shard = F.pmod(F.floor(F.col("log_id") / _IDS_PER_SHARD), F.lit(_SHARDS))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        rows = LIVE_STEPS.fit(batch.withColumn("shard", shard))
-
-        def fold(stored: DataFrame) -> DataFrame:
-            return stored.union(rows).groupBy("shard", "log_id").agg(*facts)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def changed_steps() -> DataFrame:
+            rows = materialize(LIVE_STEPS.fit(batch))
+            stored = warehouse.read(LIVE_STEPS).join(rows, "log_id", "semi")
+            return stored.union(rows).groupBy("log_id").agg(*facts)
 
-        warehouse.merge(LIVE_STEPS, rows, fold)
+        warehouse.update(LIVE_STEPS, batch_id, changed_steps)
 
     return for_each_batch(warehouse, "step_events", events, write)
 
@@ -132,13 +129,15 @@ def current_steps(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _repeated_arrivals(arrivals: DataFrame, batch_id: int) -> DataFrame:
+def _repeated_arrivals(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """The `copies` per batch and instant of each posting of a batch that came more than once.
 
-    A batch that crashed may be stored several times, in whole or part; its fullest attempt counts.
+    History is cut down to the batch's fingerprints before anything is counted. A batch that
+    crashed may be stored several times, in whole or part; its fullest attempt counts.
     """
-    is_due = (F.count("*") > 1) & (F.max("batch_id") == batch_id)
-    due = arrivals.groupBy("fingerprint").agg(is_due.alias("is_due")).where("is_due")
+    fingerprints = materialize(arrived.select("fingerprint").distinct())
+    arrivals = materialize(skewed_join(history, fingerprints, ["fingerprint"], "semi"))
+    due = arrivals.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return (
         skewed_join(arrivals, materialize(due), ["fingerprint"], "semi")
         .groupBy(*ARRIVED_POSTINGS.columns, "batch_id", "attempt")

@@ -3,7 +3,8 @@
 import pytest
 
 from ledgermart.cli import main
-from ledgermart.streaming.intake import FILED_POSTINGS
+from ledgermart.sources.audit_log import read_log
+from ledgermart.sources.feeds import POSTINGS
 from tests.builders import bag, listed
 
 INBOX = {
@@ -16,6 +17,9 @@ INBOX = {
         "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;"
         "CURRENCY_CODE\n2018-01-01;2018-12-31;1;30101810000000000001;А;1;643\n"
     ),
+    "MD_CURRENCY_D.csv": "CURRENCY_RK;DATA_ACTUAL_DATE\n1;2018-01-01\n",
+    "md_exchange_rate_d.csv": "DATA_ACTUAL_DATE;CURRENCY_RK\n",
+    "md_ledger_account_s.csv": "LEDGER_ACCOUNT;START_DATE\n",
 }
 JANUARY = ("2018-01", "--opening-date", "2017-12-31")
 
@@ -48,6 +52,8 @@ def test_step_by_step(command, inbox, tmp_path, capsys):
         ["import", exported],
         ["compare"],
         ["stale", "2018-01"],
+        ["tie-out", "2018-01"],
+        ["compact"],
         ["restate", "2018-01", "--cut-off", "2018-02-01"],
         ["sql", "SELECT to_date, balance_out_total FROM dm.dm_f101_round_f_v2"],
         ["log"],
@@ -70,6 +76,21 @@ def test_a_full_run_goes_on_after_bad_input_and_reports_it(command, inbox, tmp_p
     assert exported.read_text(encoding="utf-8").endswith(";1120.00000000\n")
 
 
+def test_no_file_or_feed_goes_missing_in_silence(command, warehouse, tmp_path, capsys):
+    folder = tmp_path / "sparse"
+    folder.mkdir()
+    files = {"ft_posting_f_a.csv": INBOX["ft_posting_f.csv"], "ft_posting_f_b.csv": "", "x.txt": "x"}
+    for name, content in files.items():
+        (folder / name).write_text(content)
+
+    assert command("land", folder) == 1
+    errors = capsys.readouterr().err.splitlines()
+    assert "refused ft_posting_f_b.csv: no header line" in errors
+    assert {"partial feed ft_posting_f", "absent feed md_account_d", "unexpected feed x.txt"} < set(errors)
+    failed = bag(read_log(warehouse).where("status = 'FAILED'"), "process_name")
+    assert failed == {("csv_to_raw",): 1, ("feed_check",): 5}
+
+
 def test_an_analysis_is_shown_or_written(spark, command, inbox, tmp_path, capsys):
     assert (command("land", inbox), command("load")) == (0, 0)
     assert command("analyse", "postings_outside_validity") == 0
@@ -89,5 +110,5 @@ def test_watching_takes_each_file_in_once(command, warehouse, tmp_path):
     for name in ("monday.csv", "tuesday.csv"):
         (folder / name).write_text(INBOX["ft_posting_f.csv"])
         assert command("watch", folder) == 0
-    stored = bag(warehouse.read(FILED_POSTINGS), "file_name")
+    stored = bag(warehouse.read(POSTINGS.detail.full), "file_name")
     assert stored == {("monday.csv",): 2, ("tuesday.csv",): 2}

@@ -76,8 +76,8 @@ def test_files_on_disk_are_read_in_blocks_and_keep_their_bytes(spark, tmp_path,
     (tmp_path / "ft_balance_f 1+ü%.csv").write_bytes(b"\r\n".join(lines))
     (tmp_path / "notes.txt").write_text("not a feed")
     assert listed(read_inbox(spark, str(tmp_path), FEEDS)) == [
-        ("ft_balance_f", "ft_balance_f 1+ü%.csv", number, line)
-        for number, line in enumerate(lines, 1)
+        *[("ft_balance_f", "ft_balance_f 1+ü%.csv", *line) for line in enumerate([b"", *lines])],
+        ("notes.txt", "notes.txt", 0, b""),
     ]
 
 

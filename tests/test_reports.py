@@ -15,7 +15,7 @@ from ledgermart.analytics.statements import account_statements
 from ledgermart.functions.accounts import ASSET, LIABILITY
 from ledgermart.operators.turnover import account_turnover
 from ledgermart.sources.feeds import CURRENCIES
-from ledgermart.sources.tables import REPORT
+from ledgermart.sources.tables import REPORT, REPORT_COPY
 from tests.builders import (
     DOLLAR,
     JANUARY,
@@ -139,12 +139,27 @@ def test_days_are_stale_if_rows_would_be_added_dropped_or_changed(spark):
     ]
 
 
-def test_an_edited_copy_differs_in_changed_cells_and_in_whole_missing_lines(spark):
-    def line(ledger_account, first=1, balance_in_rub=1):
-        amounts = map(money, [balance_in_rub, *[1] * 11])
-        return (day(first), day(first + 27), "А", ledger_account, ASSET, *amounts)
+def test_each_copy_is_compared_with_the_periods_that_it_covers(spark):
+    def line(ledger_account, first=1, chapter="X", balance_in_rub=1):
+        return (day(first), day(31), chapter, ledger_account, ASSET, money(balance_in_rub), *[1] * 11)
 
-    report = frame(spark, REPORT.schema, [line("1"), line("2"), line("3"), line("1", first=32)])
-    copy = frame(spark, REPORT.schema, [line("1"), line("2", balance_in_rub=7)])
-    differences = bag(report_differences(report, copy), "ledger_account", "computed", "imported")
-    assert differences == {("2", 1, 7): 1, ("3", 1, None): 12}
+    report = frame(spark, REPORT.schema, [*map(line, ["1", "2", "3", "4", ""]), line("1", first=15)])
+    records = [
+        line("1", balance_in_rub="1.000001"),
+        line("2", chapter="x", balance_in_rub=7),
+        line("2"),
+        line("4", balance_in_rub=None),
+        line(None),
+        line("5"),
+    ]
+    origins = [(*record, "a.csv", number) for number, record in enumerate(records, 2)]
+    copy = frame(spark, REPORT_COPY.full.schema, [*origins, (*line("1", first=15), "b.csv", 2)])
+    found = report_differences(report, copy).drop("from_date", "to_date", "characteristic")
+    assert listed(found) == [
+        ("a.csv", None, "3", "missing", None, None, None, None),
+        ("a.csv", 3, "2", "changed", "balance_in_rub", "1.00000000", "7.00000000", 6),
+        ("a.csv", 3, "2", "changed", "chapter", "X", "x", None),
+        ("a.csv", 4, "2", "added", None, None, None, None),
+        ("a.csv", 5, "4", "changed", "balance_in_rub", "1.00000000", None, None),
+        ("a.csv", 7, "5", "added", None, None, None, None),
+    ]

@@ -4,16 +4,19 @@ from datetime import datetime
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart import Warehouse
+from ledgermart.plans.loading import Deliveries, load_feed
 from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.inputs import QUARTER, deliveries
+from ledgermart.sources import warehouse as storing
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
-from ledgermart.sources.tables import AUDIT_LOG
+from ledgermart.sources.tables import AUDIT_LOG, TURNOVER, read_extract
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake, marts, monitors
 from tests.builders import day, frame, listed
@@ -69,46 +72,77 @@ def expect(awkward_extracts):
 
 
 def test_turnover_survives_a_crash(monkeypatch, warehouse, awkward_ledger, stream_postings, expect):
-    crash_after_write(monkeypatch, warehouse, "replace_slices", marts.LIVE_TURNOVER, 2)
+    crash_after_write(monkeypatch, warehouse, "update", TURNOVER, 2)
     assert stream_postings(partial(marts.follow_turnover, warehouse, awkward_ledger)) == 1
-    expect(warehouse.read(marts.LIVE_TURNOVER).drop("batch_id"), "stream_account_turnover")
+    expect(warehouse.read(TURNOVER.full), "stream_account_turnover")
 
 
 def test_turnover_survives_a_crash_between_two_days(
     monkeypatch, warehouse, awkward_ledger, stream_postings, expect
 ):
-    write, numbers = warehouse.replace_slices, count(1)
+    write, numbers = storing._overwrite_slices, count(1)
 
-    def write_only_some_days(table, rows):
-        if next(numbers) != 2:
-            return write(table, rows)
-        write(table, rows.where(F.col("on_date") < day(12)))
+    def write_only_some_days(folder, table, rows, slices):
+        if next(numbers) != 1:
+            return write(folder, table, rows, slices)
+        write(folder, table, rows.where(F.col("on_date") < day(12)), slices)
         raise OSError("made-up crash")
 
-    monkeypatch.setattr(warehouse, "replace_slices", write_only_some_days)
+    monkeypatch.setattr(storing, "_MOST_WAITING_SETS", 1)
+    monkeypatch.setattr(storing, "_overwrite_slices", write_only_some_days)
     assert stream_postings(partial(marts.follow_turnover, warehouse, awkward_ledger)) == 1
-    expect(warehouse.read(marts.LIVE_TURNOVER).drop("batch_id"), "stream_account_turnover")
+    expect(warehouse.read(TURNOVER.full), "stream_account_turnover")
 
 
 @pytest.mark.parametrize(
-    "crash",
-    [("append_batch", marts.BATCH_TURNOVER, 2), ("replace_slices", marts.LIVE_BALANCE, 3)],
+    "table",
+    [marts.live_balances(QUARTER), marts.foreign_sums(QUARTER)],
     ids=["between its two writes", "after both"],
 )
 def test_balances_survive_a_crash(
-    monkeypatch, warehouse, awkward_ledger, stream_postings, expect, crash
+    monkeypatch, warehouse, awkward_ledger, stream_postings, expect, table
 ):
-    crash_after_write(monkeypatch, warehouse, *crash)
+    crash_after_write(monkeypatch, warehouse, "update", table, 2)
     assert stream_postings(partial(marts.follow_balances, warehouse, awkward_ledger, QUARTER)) == 1
-    expect(warehouse.read(marts.LIVE_BALANCE).drop("on_date", "batch_id"), "stream_account_balance")
+    expect(warehouse.read(marts.live_balances(QUARTER)).drop("on_date"), "stream_account_balance")
 
 
-def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_postings, expect):
-    crash_after_write(monkeypatch, warehouse, "upsert", monitors.REPEAT_ALERTS, 1)
+@pytest.mark.parametrize(
+    "crash",
+    [("append", monitors._ARRIVALS, 2), ("update", monitors.REPEAT_ALERTS, 1)],
+    ids=["between its two writes", "after both"],
+)
+def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_postings, expect, crash):
+    crash_after_write(monkeypatch, warehouse, *crash)
     assert stream_postings(partial(monitors.alert_on_repeats, warehouse)) == 1
     expect(warehouse.read(monitors.REPEAT_ALERTS).drop("fingerprint"), "stream_repeat_alerts")
 
 
+@pytest.mark.parametrize("name", ["turnover", "balances", "alerts", "steps", "accounts"])
+def test_one_late_row_writes_a_few_rows_however_long_the_history(
+    spark, tmp_path, awkward_extracts, awkward_ledger, name
+):
+    root = tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(root), inherits=awkward_extracts)
+    postings = awkward_ledger.postings_in(QUARTER).where("debet_account_rk between 1 and 20")
+    postings = postings.drop_duplicates(POSTINGS.columns)
+    versions = [("2010-1-1", "2099-1-1", str(n), "1", "А", "1", "643", day(9)) for n in range(99)]
+    steps = read_extract(spark, awkward_extracts, AUDIT_LOG)
+    accounts = frame(spark, ACCOUNTS.delivered.schema, versions)
+    job, history = {
+        "turnover": (partial(marts.follow_turnover, warehouse, awkward_ledger), postings),
+        "balances": (partial(marts.follow_balances, warehouse, awkward_ledger, QUARTER), postings),
+        "alerts": (partial(monitors.alert_on_repeats, warehouse), postings),
+        "steps": (partial(monitors.fold_step_events, warehouse), steps),
+        "accounts": (partial(intake.take_in_accounts, warehouse), accounts),
+    }[name]
+    stream_in(tmp_path, [history], job)
+    before = set(root.rglob("*.parquet"))
+    stream_in(tmp_path, [history.limit(1)], job)
+    written = sum(pq.read_metadata(file).num_rows for file in set(root.rglob("*.parquet")) - before)
+    assert history.count() > 50 and 0 < written <= 4
+
+
 def test_hourly_arrivals_survive_a_crash(monkeypatch, warehouse, stream_postings, expect):
     crash_after_write(monkeypatch, warehouse, "replace_slices", monitors.HOURLY_ARRIVALS, 2)
     assert stream_postings(partial(monitors.monitor_arrivals, warehouse)) == 1
@@ -126,23 +160,47 @@ def test_a_delayed_delivery_never_overwrites_a_newer_one(
     spark, monkeypatch, tmp_path, awkward_extracts, expect
 ):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), inherits=awkward_extracts)
-    crash_after_write(monkeypatch, warehouse, "upsert", ACCOUNTS.detail, 2)
+    crash_after_write(monkeypatch, warehouse, "update", ACCOUNTS.detail, 2)
     raw, is_newer = deliveries(spark, awkward_extracts, ACCOUNTS), F.col("delivered_on") > day(101)
     job = partial(intake.take_in_accounts, warehouse)
     assert stream_in(tmp_path, [raw.where(is_newer), raw.where(~is_newer)], job) == 1
-    expect(warehouse.read(intake.DELIVERED_ACCOUNTS), "stream_account_upsert")
+    expect(warehouse.read(ACCOUNTS.detail.full), "stream_account_upsert")
+
+
+def test_loads_and_the_stream_respect_each_others_delivery_dates(spark, tmp_path, warehouse):
+    def delivery(on: int, *keys: int) -> DataFrame:
+        rows = [("2010-1-1", "2099-1-1", str(k), f"of {on}", "А", "1", "643", day(on)) for k in keys]
+        return frame(spark, ACCOUNTS.delivered.schema, rows)
+
+    job = partial(intake.take_in_accounts, warehouse)
+    stream_in(tmp_path, [delivery(20, 1)], job)
+    load_feed(warehouse, Deliveries.dated(ACCOUNTS, delivery(10, 1, 2)))
+    stream_in(tmp_path, [delivery(5, 1, 2, 3)], job)
+    stored = listed(warehouse.read(ACCOUNTS.detail), "account_rk", "account_number")
+    assert stored == [(1, "of 20"), (2, "of 10"), (3, "of 5")]
+
+
+def test_the_good_rows_of_a_streamed_extract_can_become_the_ledger(spark, tmp_path, warehouse):
+    rows = [("1-1-2018", "1", "2", "3", amount, day(9)) for amount in ("4", "4,5")]
+    raw = frame(spark, POSTINGS.delivered.schema, rows)
+    stream_in(tmp_path, [raw], partial(intake.take_in_postings, warehouse))
+    intake.adopt_postings(warehouse, day(9))
+    with pytest.raises(ValueError, match="no posting delivered"):
+        intake.adopt_postings(warehouse, day(10))
+    assert listed(warehouse.read(POSTINGS.detail)) == [(day(1), 1, 2, 3, 4)]
 
 
 def test_each_arriving_file_is_appended_once_or_refused(spark, monkeypatch, tmp_path, warehouse):
     head = ";".join(POSTINGS.columns)
-    # Made-up files, two of them broken on purpose.
+    # Made-up files, three of them broken on purpose.
     arrivals = [
         {"a.csv": head + "\n1-1-2018;1;2;3;4" * 2, "bad.csv": head + "\n1-1-2018;1;2\n1-1-2018;1"},
         {"b.csv": head + "\n2-1-2018;1;2\n5-1-2018;1;2;;7", "bare.csv": head, "odd.csv": "office"},
+        {"void.csv": ""},
     ]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    crash_after_write(monkeypatch, warehouse, "append_batch", intake.FILED_POSTINGS, 2)
+    crash_after_write(monkeypatch, warehouse, "update", POSTINGS.detail, 2)
     crashes = 0
     for files in arrivals:
         for name, content in files.items():
@@ -157,6 +215,7 @@ def test_each_arriving_file_is_appended_once_or_refused(spark, monkeypatch, tmp_
         ("bad.csv", "FAILED", 0, 0, 0, None, None),
         ("bare.csv", "SUCCESS", 0, 0, 0, None, None),
         ("odd.csv", "FAILED", 0, 0, 0, None, None),
+        ("void.csv", "FAILED", 0, 0, 0, None, None),
     ]
 
 
@@ -164,7 +223,7 @@ def test_a_finish_may_come_before_its_start(spark, monkeypatch, tmp_path, wareho
     noon = datetime(2018, 1, 1, 12)
     finishes = [(1, None, None, "FAILED", None, "disk full", None, None, noon.replace(second=2))]
     starts = [(log_id, "nightly", "load", *[None] * 4, noon, None) for log_id in (1, -(2**62))]
-    crash_after_write(monkeypatch, warehouse, "replace_slices", monitors.LIVE_STEPS, 2)
+    crash_after_write(monkeypatch, warehouse, "update", monitors.LIVE_STEPS, 2)
     batches = [frame(spark, AUDIT_LOG.schema, events) for events in (finishes, starts)]
     assert stream_in(tmp_path, batches, partial(monitors.fold_step_events, warehouse)) == 1
     assert listed(monitors.current_steps(warehouse)) == [

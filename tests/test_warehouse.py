@@ -1,5 +1,6 @@
 import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart import Warehouse
 from ledgermart.plans import setup
 from ledgermart.queries.loads import init_warehouse
+from ledgermart.sources import warehouse as storing
 from ledgermart.sources.catalog import Catalog
 from ledgermart.sources.feeds import RATES
 from ledgermart.sources.tables import Table, extract_path
@@ -151,3 +153,54 @@ def test_records_are_appended_beside_rows_that_spark_wrote(warehouse, notes):
     warehouse.append(FLAT, notes(*STORED))
     warehouse.append_records(FLAT, [{"on_date": day(9), "id": 9}])
     assert listed(warehouse.read(FLAT)) == [*STORED, (day(9), 9, None)]
+
+
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, monkeypatch, warehouse, notes):
+    def lose_a_day(folder, table, rows, _slices):
+        storing._write_slice(folder, table, rows.limit(0), day(1))
+        raise OSError("made-up crash")
+
+    warehouse.replace(DAILY, notes(*STORED))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(storing, "_overwrite_slices", lose_a_day)
+        warehouse.upsert(DAILY, notes((day(1), 1, "x")))
+
+    restarted, expected = Warehouse(spark, str(warehouse.root)), [(day(1), 1, "x"), *STORED[1:]]
+    assert listed(restarted.read(DAILY)) == expected
+    restarted.upsert(DAILY, notes(STORED[3]))
+    assert listed(spark.read.parquet(f"{warehouse.root}/ds/notes/v1"), *NOTE_TYPES) == expected
+
+
+@pytest.mark.parametrize("rewritten_per_byte", [0, 1_000], ids=["merged", "folded"])
+@pytest.mark.parametrize("table", [FLAT, DAILY, replace(DAILY, key=())], ids=["flat", "daily", "keyless"])
+def test_updates_count_once_and_do_not_pile_up(monkeypatch, warehouse, notes, table, rewritten_per_byte):
+    monkeypatch.setattr(storing, "_MOST_WAITING_SETS", 2)
+    monkeypatch.setattr(storing, "_REWRITTEN_PER_CHANGED_BYTE", rewritten_per_byte)
+    warehouse.replace(table, notes(*STORED))
+    changes = [(day(1), 1, f"batch {number}") for number in range(5)]
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        warehouse.update(table, batch_id, partial(notes, changes[batch_id]))
+    expected = sorted([changes[-1], *STORED[1:]] if table.key else STORED + changes)
+    assert listed(warehouse.read(table)) == expected
+    if table.partition or not rewritten_per_byte:
+        assert not list(Path(str(warehouse.root)).rglob("change_set=1"))
+
+    warehouse.compact(table)
+    warehouse.update(table, 4, partial(notes, changes[4]))
+    assert listed(warehouse.read(table)) == expected
+
+
+def test_a_run_removes_only_its_own_old_versions(spark, warehouse, notes):
+    Warehouse(spark, str(warehouse.root)).replace(FLAT, notes(*STORED))
+    for _ in range(5):
+        warehouse.replace(FLAT, notes(*STORED))
+    assert sorted((warehouse.root / "ds/notes").names()) == ["v1", "v4", "v5", "v6"]
+
+
+@either_layout
+def test_a_writer_that_does_not_know_a_hidden_column_keeps_it(warehouse, notes, table):
+    table = replace(table, hidden={"author": "string"})
+    warehouse.replace(table, notes(*STORED[:2]).withColumn("author", F.lit("stream")))
+    warehouse.upsert(table, notes((day(1), 2, "x")))
+    assert listed(warehouse.read(table.full), "note", "author") == [("a", "stream"), ("x", None)]
+    assert warehouse.read(table).columns == list(NOTE_TYPES)
