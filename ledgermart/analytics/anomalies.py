@@ -20,18 +20,20 @@ _LEAST_VARIANCE = 0.05
 
 # Pairs of a wide and a narrow group of postings. The first column of the key gives the wide one.
 _PROFILES = (
-    ("account", "partner", ["debet_account_rk", "credit_account_rk"]),
+    ("debet_habits", "partner", ["debet_account_rk", "credit_account_rk"]),
+    ("credit_habits", "signing", ["credit_account_rk", "signs"]),
     ("route", "timing", ["ledgers", "weekday", "delay_class"]),
 )
 
 
 def score_postings(ledger: Ledger) -> DataFrame:
-    """Every posting with three surprises, their sum as `score`, and its `rank` by that score.
+    """Every posting with four surprises, their sum as `score`, and its `rank` by that score.
 
     A surprise is a negative log likelihood under what the *other* postings show:
 
-    * `amount_surprise`: the size of the rouble amount, for the debited account. Accounts with
-      few postings lean on what is usual between the two ledger accounts.
+    * `amount_surprise`: the size of a leg's rouble amount for its account, for the odder leg.
+      Accounts with few postings lean on what is usual between the two ledger accounts.
+    * `sign_surprise`: whether the amounts are positive, negative or nil, for the credited account.
     * `partner_surprise`: the credited account, among those that the debited account pays.
     * `timing_surprise`: the weekday and the delay of arrival, between the two ledger accounts.
     """
@@ -40,11 +42,13 @@ def score_postings(ledger: Ledger) -> DataFrame:
         profiles = _profiles(postings, wide, narrow, key)
         profiled = skewed_join(profiled, profiles, key, keys_from=postings)
     surprises = {
-        "amount_surprise": _amount_surprise(),
-        "partner_surprise": _rarity("partner", among="account"),
+        "amount_surprise": F.greatest(*map(_amount_surprise, LEG_PREFIXES)),
+        "sign_surprise": _rarity("signing", among="credit_habits"),
+        "partner_surprise": _rarity("partner", among="debet_habits"),
         "timing_surprise": _rarity("timing", among="route"),
     }
-    shown = [*ARRIVED_POSTINGS.columns, "debet_ledger", "credit_ledger", "amount_rub", *surprises]
+    facts = [leg + name for name in ("ledger", "amount_rub") for leg in LEG_PREFIXES]
+    shown = [*ARRIVED_POSTINGS.columns, *facts, *surprises]
     score = sum(map(F.col, surprises)).alias("score")
     scored = profiled.withColumns(surprises).select(*shown, score)
     return number_rows(scored, [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
@@ -86,8 +90,9 @@ def _with_traits(ledger: Ledger) -> DataFrame:
     return priced.select(
         *ARRIVED_POSTINGS.columns,
         *ledgers,
-        F.col("debet_amount_rub").alias("amount_rub"),
-        magnitude(or_zero("debet_amount_rub")).alias("size"),
+        *[f"{leg}amount_rub" for leg in LEG_PREFIXES],
+        *[magnitude(or_zero(f"{leg}amount_rub")).alias(f"{leg}size") for leg in LEG_PREFIXES],
+        (3 * F.signum(or_zero("debet_amount")) + F.signum(or_zero("credit_amount"))).alias("signs"),
         F.array_join(F.array(*ledgers), " to ", null_replacement="unknown").alias("ledgers"),
         F.weekday("oper_date").alias("weekday"),
         (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
@@ -97,10 +102,12 @@ def _with_traits(ledger: Ledger) -> DataFrame:
 def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> DataFrame:
     """One row per narrow group of postings, with its own profile and that of its wide group.
 
-    A profile is a struct of the count and the sums of size and squared size.
+    A profile is a struct of the count and each leg's sums of size and squared size.
     """
-    size = F.col("size")
-    terms = {"n": F.lit(1), "sum": size, "squares": size * size}
+    terms = {"n": F.lit(1)}
+    for leg in LEG_PREFIXES:
+        size = F.col(f"{leg}size")
+        terms |= {f"{leg}sum": size, f"{leg}squares": size * size}
     of_postings = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
     of_groups = F.struct(*[F.sum(f"{narrow}.{name}").alias(name) for name in terms])
     groups = materialize(postings.groupBy(key).agg(of_postings.alias(narrow)))
@@ -108,14 +115,14 @@ def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> Da
     return materialize(skewed_join(groups, totals, key[:1]))
 
 
-def _amount_surprise() -> Column:
+def _amount_surprise(leg: str) -> Column:
     """Under a Student t distribution with four degrees of freedom, whose tails suit money."""
-    size = F.col("size")
+    size, habits = F.col(f"{leg}size"), F.col(f"{leg}habits")
 
     def moment(name: str, own: Column) -> Column:
-        on_route = F.try_divide(F.col(f"route.{name}") - own, F.col("route.n") - 1)
+        on_route = F.try_divide(F.col("route")[leg + name] - own, F.col("route.n") - 1)
         prior = _PRIOR_POSTINGS * F.coalesce(on_route, own)
-        return (F.col(f"account.{name}") - own + prior) / (F.col("account.n") - 1 + _PRIOR_POSTINGS)
+        return (habits[leg + name] - own + prior) / (habits["n"] - 1 + _PRIOR_POSTINGS)
 
     mean = moment("sum", size)
     variance = F.greatest(moment("squares", size * size) - mean * mean, F.lit(_LEAST_VARIANCE))

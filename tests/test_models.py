@@ -110,6 +110,17 @@ def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
     assert {max(planted, key=row.asDict().get): row[:6] for row in top} == planted
 
 
+def test_a_huge_credit_and_a_negative_amount_rank_first(spark):
+    mondays = [day(n) for n in range(1, 90, 7)]
+    routine = [posting(on, n, n + 100, 1000 + on.day) for on in mondays * 3 for n in range(1, 9)]
+    planted = {
+        "amount_surprise": posting(day(8), 1, 101, 1010, credit=90_000_000),
+        "sign_surprise": posting(day(8), 2, 102, -1010),
+    }
+    top = score_postings(ledger(spark, [*routine, *planted.values()])).where("rank <= 2").collect()
+    assert {max(planted, key=row.asDict().get): row[:6] for row in top} == planted
+
+
 def test_every_posting_gets_a_score_and_its_own_rank(awkward_ledger):
     scored = score_postings(awkward_ledger)
     ranks, scores = zip(*listed(scored, "rank", "score"))
