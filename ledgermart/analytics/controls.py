@@ -6,46 +6,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import is_rouble
-from ledgermart.functions.money import TOTAL, convert, ratio
+from ledgermart.functions.money import TOTAL, convert, ratio, sum_or_zero
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.turnover import (
     AMOUNTS,
+    DEBIT,
     LEG_PREFIXES,
     account_turnover,
+    in_roubles,
     native_turnover,
+    posting_legs,
     with_accounts,
 )
 from ledgermart.operators.validity import VERSION_END, VERSION_START, daily_rates, join_rate
+from ledgermart.periods import Period
 from ledgermart.sources.ledger import Ledger
+from ledgermart.sources.scratch import materialize
 
 
 def double_entry_check(ledger: Ledger) -> DataFrame:
-    """Per day: incomplete or unequal postings, and the gap between rouble debits and credits."""
-    period = ledger.posting_days()
+    """Per day: incomplete or unequal postings, and the gap between rouble debits and credits.
+
+    Postings are read twice: for the turnover, whose debit legs carry the counts along, and for
+    the pairs of accounts between which amounts differ.
+    """
     debit, credit = F.col("debet_amount"), F.col("credit_amount")
-    counts = ledger.postings.groupBy("oper_date").agg(
-        F.count("*").alias("postings"),
-        F.count_if(debit.isNull() | credit.isNull()).alias("missing_amount"),
-        F.count_if(F.col("debet_account_rk") == F.col("credit_account_rk")).alias("same_account"),
+    conditions = {
+        "postings": F.lit(True),
+        "missing_amount": debit.isNull() | credit.isNull(),
+        "same_account": F.col("debet_account_rk") == F.col("credit_account_rk"),
+    }
+    is_debit = F.col("leg") == DEBIT
+    turnover = materialize(
+        posting_legs(ledger.postings)
+        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
+        .agg(
+            *[F.count_if(is_debit & holds).alias(name) for name, holds in conditions.items()],
+            sum_or_zero(F.when(is_debit, debit)).alias("debet_amount"),
+            sum_or_zero(F.when(~is_debit, credit)).alias("credit_amount"),
+        )
     )
-    differing = ledger.postings.where(debit != credit)
+    period = Period.covering(turnover, "on_date")
+
+    pair = "oper_date", "debet_account_rk", "credit_account_rk"
+    differing = materialize(ledger.postings.where(debit != credit).groupBy(*pair).count())
     unequal = (
         with_accounts(differing, ledger.accounts, period, ["currency_rk"])
         .where(F.col("debet_currency_rk") == F.col("credit_currency_rk"))
-        .groupBy("oper_date")
-        .agg(F.count("*").alias("unequal_legs"))
+        .select(F.col("oper_date").alias("on_date"), F.col("count").alias("unequal_legs"))
     )
     debits, credits = F.sum("debet_amount_rub"), F.sum("credit_amount_rub")
-    totals = (
-        account_turnover(ledger, period)
+    return (
+        union_all([in_roubles(turnover, ledger, period), unequal])
         .groupBy(F.col("on_date").alias("oper_date"))
         .agg(
+            *[sum_or_zero(name).alias(name) for name in (*conditions, "unequal_legs")],
             debits.cast(TOTAL).alias("debet_rub"),
             credits.cast(TOTAL).alias("credit_rub"),
             (debits - credits).cast(TOTAL).alias("difference"),
         )
     )
-    counts = counts.join(unequal, "oper_date", "left").fillna({"unequal_legs": 0})
-    return counts.join(totals, "oper_date")
 
 
 def postings_outside_validity(ledger: Ledger) -> DataFrame:

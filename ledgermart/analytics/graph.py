@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import sum_or_zero
 from ledgermart.operators.components import component_labels
 from ledgermart.operators.sets import union_all
-from ledgermart.operators.skew import cores, skewed_join
-from ledgermart.sources.scratch import ScratchTable, materialize, materialize_with_totals
+from ledgermart.operators.skew import cores, join_on, skewed_join
+from ledgermart.sources.scratch import (
+    ScratchFolder,
+    ScratchTable,
+    materialize,
+    materialize_result,
+    materialize_with_totals,
+    scratch_scope,
+)
 
 _LINKS_PER_SHARD = 100_000
 _LINKS_PER_PARTITION = 2_000_000
@@ -58,13 +65,17 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     even_share = 1 / max(total, 1)
     scores, unspent = accounts.withColumn("score", F.lit(even_share)), dead_ends * even_share
     sharded_links = _sharded(links, accounts).persist()
+    folder = ScratchFolder(links.sparkSession)
     try:
         for _ in range(iterations):
             score = (1 - damping + damping * unspent) * even_share + damping * F.col("received")
+            earlier, folder = folder, ScratchFolder(links.sparkSession)
             scores, (unspent,) = materialize_with_totals(
                 _hand_out(scores, sharded_links).select(*accounts.columns, score.alias("score")),
                 sum_or_zero(F.when(pays_nobody, F.col("score"))),
+                into=folder,
             )
+            earlier.discard()
     finally:
         sharded_links.unpersist()
     return scores.select("account_rk", "score")
@@ -76,28 +87,7 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     Money moves on only through postings of the same or a later day. Step n finds the accounts
     that n postings reach earlier than fewer do, and the next step follows just those.
     """
-    moves = materialize(_links(postings.where(F.col("debet_amount") > 0)).distinct())
-    registered = materialize(accounts.select("account_rk").distinct())
-    onward = skewed_join(moves, registered.toDF("payer"), ["payer"], "anti")
-    reached = ScratchTable(moves.sparkSession, "account_rk bigint, since date, hops bigint")
-    known, found = F.min("since"), F.min("oper_date")
-
-    for hops in count(1):
-        arrivals = onward.select(F.col("payee").alias("account_rk"), "oper_date")
-        frontier, size = reached.add(
-            union_all([reached.read(), arrivals])
-            .groupBy("account_rk")
-            .agg(F.when(known.isNull() | (found < known), found).alias("since"))
-            .dropna()
-            .withColumn("hops", F.lit(hops).cast("bigint"))
-        )
-        if size == 0:
-            break
-        payers = frontier.select(F.col("account_rk").alias("payer"), "since")
-        onward = skewed_join(moves, payers, ["payer"], "semi", F.col("oper_date") >= F.col("since"))
-
-    firsts = F.min("since").alias("first_reached_on"), F.min("hops").alias("min_hops")
-    return reached.read().groupBy("account_rk").agg(*firsts).join(registered, "account_rk", "semi")
+    return materialize_result(postings.sparkSession, lambda: _traced(postings, accounts))
 
 
 def circular_flows(postings: DataFrame) -> DataFrame:
@@ -138,6 +128,47 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     )
 
 
+def _traced(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Moves are laid out by payer once, with a row per pair of accounts that lists its days."""
+    used = _links(postings.where(F.col("debet_amount") > 0)).where(F.col("payer") != F.col("payee"))
+    pairs = materialize(used.groupBy("payer", "payee").agg(F.collect_set("oper_date").alias("days")))
+    registered = materialize(accounts.select("account_rk").distinct())
+    # An unregistered account has money from the start, so no move into it can improve anything.
+    moves = materialize(skewed_join(pairs, registered.toDF("payee"), ["payee"], "semi"))
+    shards = F.ceil(F.count("*") / _LINKS_PER_SHARD).alias("shards")
+    payers = materialize(moves.groupBy(F.col("payer").alias("account_rk")).agg(shards))
+    moves = materialize(skewed_join(moves, payers.toDF("payee", "its_shards"), ["payee"], "left"))
+
+    onward = skewed_join(moves, registered.toDF("payer"), ["payer"], "anti")
+    onward = onward.withColumn("arrival", F.array_min("days"))
+    schema = "payee bigint, since date, its_shards bigint, hops bigint"
+    reached, sharded = ScratchTable(moves.sparkSession, schema), _sharded(moves, payers).persist()
+    try:
+        for hops in count(1):
+            with scratch_scope(moves.sparkSession):
+                earlier = _earlier_arrivals(onward, reached.read())
+                frontier, size = reached.add(earlier.withColumn("hops", F.lit(hops).cast("bigint")))
+            if size == 0:
+                break
+            shard = F.explode(F.sequence(F.lit(0), F.col("its_shards") - 1)).alias("shard")
+            senders = frontier.select(F.col("payee").alias("payer"), shard, "since")
+            arrival = F.array_min(F.filter("days", lambda day: day >= F.col("since")))
+            onward = sharded.join(senders, ["payer", "shard"]).withColumn("arrival", arrival)
+    finally:
+        sharded.unpersist()
+
+    firsts = F.min("since").alias("first_reached_on"), F.min("hops").alias("min_hops")
+    return reached.read().groupBy(F.col("payee").alias("account_rk")).agg(*firsts)
+
+
+def _earlier_arrivals(moves: DataFrame, reached: DataFrame) -> DataFrame:
+    """The accounts that these moves reach earlier than was known. No other account is looked at."""
+    arrivals = moves.groupBy("payee", "its_shards").agg(F.min("arrival").alias("since"))
+    arrivals = materialize(arrivals.where(F.isnotnull("since")))
+    known = reached.join(arrivals, "payee", "semi").select("payee", F.col("since").alias("known"))
+    return join_on(arrivals, known, ["payee"], "anti", F.col("known") <= F.col("since"))
+
+
 def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
     """The links laid out once for all iterations, with a hub's spread over its `shards`.
 
@@ -147,7 +178,7 @@ def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
     shards = accounts.select(F.col("account_rk").alias("payer"), "shards")
     return (
         skewed_join(links, shards, ["payer"])
-        .select("payer", "payee", "count", F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
+        .select(*links.columns, F.pmod(F.xxhash64("payee"), "shards").alias("shard"))
         .repartition(partitions, "payer", "shard")
         .sortWithinPartitions("payer", "shard")
     )

@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide whether a job holds up on a large ledger."""
 
 import re
+from datetime import date
 
 import pytest
 
 from ledgermart import Ledger, Period
+from ledgermart.analytics.controls import double_entry_check
 from ledgermart.operators.balances import daily_balances, rolled_balances
 from ledgermart.operators.turnover import account_turnover
 from ledgermart.operators.validity import daily_rates, join_rate
 from ledgermart.plans.analysing import ANALYSES, analyse, needs_period
 from ledgermart.queries.inputs import QUARTER, scratch_warehouse
+from ledgermart.sources.scratch import ScratchFolder
 from ledgermart.sources.tables import TURNOVER
-from tests.builders import JANUARY, day, ledger, physical_plan, rate, snapshot
+from tests.builders import JANUARY, day, ledger, listed, physical_plan, posting, rate, snapshot
 
 UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|Python|ExistingRDD"
 
@@ -54,6 +57,24 @@ def test_daily_rates_are_broadcast_only_while_they_are_few(spark, without_broadc
     assert not is_broadcast(currencies=2000)
 
 
+def test_a_mistyped_year_adds_only_its_own_day_of_rates(spark):
+    days = [day(1), day(2), date(2918, 1, 3)]
+    books = ledger(spark, [posting(on, 1, 2) for on in days], rates=[rate(60, day(1), None)])
+    assert listed(daily_rates(books.rates, books.posting_days()), "on_date") == [(d,) for d in days]
+
+
+def test_the_double_entry_check_reads_the_postings_twice(monkeypatch, books, without_broadcasts):
+    plans, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        plans.append(physical_plan(rows))
+        return store(folder, rows)
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    plans.append(physical_plan(double_entry_check(books)))
+    assert len(re.findall("FileScan.*ft_posting_f", "".join(plans))) == 2
+
+
 def test_reading_some_days_of_a_mart_touches_no_other_files(warehouse, books):
     warehouse.replace_slices(TURNOVER, account_turnover(books, JANUARY))
     (file,) = warehouse.read(TURNOVER, [day(15)]).inputFiles()
