@@ -36,8 +36,8 @@ def account_clusters(postings: DataFrame) -> DataFrame:
         .agg(sum_or_zero(F.when(F.col("pays"), F.col("count"))).alias("postings"))
     )
     labels = component_labels(pairs.select("payer", "payee")).toDF("account_rk", "label")
-    own_label = F.coalesce("label", "account_rk")
-    members = materialize(accounts.join(labels, "account_rk", "left").withColumn("label", own_label))
+    labelled = accounts.join(labels, "account_rk", "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", "account_rk")))
     clusters = members.groupBy("label").agg(
         F.min("account_rk").alias("cluster_id"),
         F.count("*").alias("cluster_accounts"),
@@ -131,7 +131,8 @@ def circular_flows(postings: DataFrame) -> DataFrame:
 def _traced(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Moves are laid out by payer once, with a row per pair of accounts that lists its days."""
     used = _links(postings.where(F.col("debet_amount") > 0)).where(F.col("payer") != F.col("payee"))
-    pairs = materialize(used.groupBy("payer", "payee").agg(F.collect_set("oper_date").alias("days")))
+    days = F.collect_set("oper_date").alias("days")
+    pairs = materialize(used.groupBy("payer", "payee").agg(days))
     registered = materialize(accounts.select("account_rk").distinct())
     # An unregistered account has money from the start, so no move into it can improve anything.
     moves = materialize(skewed_join(pairs, registered.toDF("payee"), ["payee"], "semi"))

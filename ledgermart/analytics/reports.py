@@ -168,7 +168,8 @@ def report_differences(
     records = lines_of(copy, "copy", *origin)
     covered = records.select("file_name", "period").distinct()
     firsts = first_per_key(records, place, [F.col("line_no")])
-    expected = skewed_join(covered, lines_of(report, "mart"), ["period"]).join(firsts, place, "left")
+    due = skewed_join(covered, lines_of(report, "mart"), ["period"])
+    expected = due.join(firsts, place, "left")
     cells = [F.when(~F.col("mart")[c].eqNullSafe(F.col("copy")[c]), cell(c)) for c in _CELLS]
     changed = (
         expected.where(F.isnotnull("line_no"))

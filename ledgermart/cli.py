@@ -60,7 +60,8 @@ def _land(warehouse: Warehouse, options: Namespace) -> int:
     """Land an inbox's CSV files in the raw layer."""
     lines = read_inbox(warehouse.spark, options.inbox, FEEDS)
     files = land_files(warehouse, lines)
-    return _report_feeds(check_inbox(warehouse, lines, files), options) + _report_files(files, options)
+    feeds = check_inbox(warehouse, lines, files)
+    return _report_feeds(feeds, options) + _report_files(files, options)
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> int:

@@ -101,8 +101,12 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     Its few scan tasks may hold very unequal shares after a filter. A large source has enough
     tasks to keep all cores busy, and is not shuffled.
     """
-    is_small = size_in_bytes(rows) <= cores(rows) * _BYTES_PER_SCAN_TASK
-    return rows.repartition(cores(rows)) if is_small else rows
+    return rows.repartition(cores(rows)) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a source comes to at most one full scan task per core."""
+    return size_in_bytes(rows) <= cores(rows) * _BYTES_PER_SCAN_TASK
 
 
 def cores(rows: DataFrame) -> int:

@@ -62,7 +62,9 @@ def join_chart(rows: DataFrame, chart: DataFrame, periods: Sequence[Period]) ->
     A ledger account that is not all digits, or a chart row without an end date, never matches.
     """
     chosen = _latest_overlapping(chart, "ledger_account", "start_date", "end_date", periods).select(
-        *REPORT_PERIOD, F.col("ledger_account").alias("number"), F.struct(chart.columns).alias("chart")
+        *REPORT_PERIOD,
+        F.col("ledger_account").alias("number"),
+        F.struct(chart.columns).alias("chart"),
     )
     text = F.col("ledger_account")
     numbered = rows.withColumn("number", F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))

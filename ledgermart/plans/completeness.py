@@ -31,7 +31,9 @@ _STATUSES = Table(
 )
 
 
-def check_inbox(warehouse: Warehouse, lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def check_inbox(
+    warehouse: Warehouse, lines: DataFrame, files: DataFrame | None = None
+) -> DataFrame:
     """Whether each input feed is present, absent, refused, partial or empty, or is unexpected.
 
     `files` spares inspecting the lines again if they have just been landed.

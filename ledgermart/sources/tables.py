@@ -51,7 +51,8 @@ class Table:
     @property
     def full(self) -> Table:
         """The table with its hidden columns."""
-        return self.extended(**{c: dtype for c, dtype in self.hidden.items() if c not in self.types})
+        unshown = {name: dtype for name, dtype in self.hidden.items() if name not in self.types}
+        return self.extended(**unshown)
 
     def extended(self, **types: str) -> Table:
         """The same table with bookkeeping columns that readers of the plain one do not see."""
@@ -72,7 +73,7 @@ class Table:
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types. Hidden ones may be absent."""
-        absent = dict.fromkeys(self.hidden and set(self.hidden) - set(rows.columns), "null")
+        absent = {name: "null" for name in self.hidden if name not in rows.columns}
         casts = [f"cast({absent.get(c, c)} as {dtype}) as {c}" for c, dtype in self.types.items()]
         return rows.selectExpr(*casts)
 

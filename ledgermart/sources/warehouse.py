@@ -144,7 +144,8 @@ class Warehouse:
         def apply(stored: DataFrame) -> DataFrame:
             return stored.join(rows, list(table.key), "anti").unionByName(table.full.fit(rows))
 
-        self.merge(table, slices_of(rows, table.partition) if self._has_slices(table) else (), apply)
+        touched = slices_of(rows, table.partition) if self._has_slices(table) else ()
+        self.merge(table, touched, apply)
 
     def merge(
         self, table: Table, slices: Collection, apply: Callable[[DataFrame], DataFrame]

@@ -79,14 +79,18 @@ def test_a_full_run_goes_on_after_bad_input_and_reports_it(command, inbox, tmp_p
 def test_no_file_or_feed_goes_missing_in_silence(command, warehouse, tmp_path, capsys):
     folder = tmp_path / "sparse"
     folder.mkdir()
-    files = {"ft_posting_f_a.csv": INBOX["ft_posting_f.csv"], "ft_posting_f_b.csv": "", "x.txt": "x"}
+    files = {
+        "ft_posting_f_a.csv": INBOX["ft_posting_f.csv"], "ft_posting_f_b.csv": "", "x.txt": "x"
+    }
     for name, content in files.items():
         (folder / name).write_text(content)
 
     assert command("land", folder) == 1
     errors = capsys.readouterr().err.splitlines()
     assert "refused ft_posting_f_b.csv: no header line" in errors
-    assert {"partial feed ft_posting_f", "absent feed md_account_d", "unexpected feed x.txt"} < set(errors)
+    assert {
+        "partial feed ft_posting_f", "absent feed md_account_d", "unexpected feed x.txt"
+    } < set(errors)
     failed = bag(read_log(warehouse).where("status = 'FAILED'"), "process_name")
     assert failed == {("csv_to_raw",): 1, ("feed_check",): 5}
 

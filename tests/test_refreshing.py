@@ -58,7 +58,9 @@ def test_a_watched_file_reaches_the_report_once_despite_a_crash_and_a_close(
 ):
     folder = tmp_path / "inbox"
     folder.mkdir()
-    (folder / "late.csv").write_text(";".join(POSTINGS.columns) + "\n5-1-2018;9;1;1;100\n1-2-2018;9;1;1;1")
+    (folder / "late.csv").write_text(
+        ";".join(POSTINGS.columns) + "\n5-1-2018;9;1;1;100\n1-2-2018;9;1;1;1"
+    )
     crash_after_write(monkeypatch, warehouse, "replace_slices", TURNOVER, 1)
 
     def job(inbox):
@@ -66,7 +68,9 @@ def test_a_watched_file_reaches_the_report_once_despite_a_crash_and_a_close(
 
     assert catch_up(job, watch_feed_files(spark, str(folder), POSTINGS)) == 1
     streamed = listed(warehouse.read(REPORT))
-    assert listed(warehouse.read(REPORT), "turn_deb_total", "balance_out_total") == [(0, 0), (115, 115)]
+    assert listed(
+        warehouse.read(REPORT), "turn_deb_total", "balance_out_total"
+    ) == [(0, 0), (115, 115)]
     closing.close_months(warehouse, Ledger.from_warehouse(warehouse), JANUARY, YEAR_END)
     assert listed(warehouse.read(REPORT)) == streamed
 

@@ -141,9 +141,13 @@ def test_days_are_stale_if_rows_would_be_added_dropped_or_changed(spark):
 
 def test_each_copy_is_compared_with_the_periods_that_it_covers(spark):
     def line(ledger_account, first=1, chapter="X", balance_in_rub=1):
-        return (day(first), day(31), chapter, ledger_account, ASSET, money(balance_in_rub), *[1] * 11)
+        return (
+            day(first), day(31), chapter, ledger_account, ASSET, money(balance_in_rub), *[1] * 11
+        )
 
-    report = frame(spark, REPORT.schema, [*map(line, ["1", "2", "3", "4", ""]), line("1", first=15)])
+    report = frame(
+        spark, REPORT.schema, [*map(line, ["1", "2", "3", "4", ""]), line("1", first=15)]
+    )
     records = [
         line("1", balance_in_rub="1.000001"),
         line("2", chapter="x", balance_in_rub=7),

@@ -169,7 +169,9 @@ def test_a_delayed_delivery_never_overwrites_a_newer_one(
 
 def test_loads_and_the_stream_respect_each_others_delivery_dates(spark, tmp_path, warehouse):
     def delivery(on: int, *keys: int) -> DataFrame:
-        rows = [("2010-1-1", "2099-1-1", str(k), f"of {on}", "А", "1", "643", day(on)) for k in keys]
+        rows = [
+            ("2010-1-1", "2099-1-1", str(k), f"of {on}", "А", "1", "643", day(on)) for k in keys
+        ]
         return frame(spark, ACCOUNTS.delivered.schema, rows)
 
     job = partial(intake.take_in_accounts, warehouse)

@@ -172,8 +172,12 @@ def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, monkeypatch, wareho
 
 
 @pytest.mark.parametrize("rewritten_per_byte", [0, 1_000], ids=["merged", "folded"])
-@pytest.mark.parametrize("table", [FLAT, DAILY, replace(DAILY, key=())], ids=["flat", "daily", "keyless"])
-def test_updates_count_once_and_do_not_pile_up(monkeypatch, warehouse, notes, table, rewritten_per_byte):
+@pytest.mark.parametrize(
+    "table", [FLAT, DAILY, replace(DAILY, key=())], ids=["flat", "daily", "keyless"]
+)
+def test_updates_count_once_and_do_not_pile_up(
+    monkeypatch, warehouse, notes, table, rewritten_per_byte
+):
     monkeypatch.setattr(storing, "_MOST_WAITING_SETS", 2)
     monkeypatch.setattr(storing, "_REWRITTEN_PER_CHANGED_BYTE", rewritten_per_byte)
     warehouse.replace(table, notes(*STORED))

@@ -70,7 +70,9 @@ def run(spark, tmp_path):
 
 def step(log_id: int, status: str, start: int, end: int | None, rows=None, details=None) -> tuple:
     """A run of one step, timed in seconds since the year began."""
-    times = [None if s is None else datetime(2018, 1, 1) + timedelta(seconds=s) for s in (start, end)]
+    times = [
+        None if s is None else datetime(2018, 1, 1) + timedelta(seconds=s) for s in (start, end)
+    ]
     return (log_id, "nightly", "load", status, rows, None, details, *times)
 
 
@@ -87,7 +89,9 @@ def test_a_key_repeats_however_it_is_spelt_but_only_within_a_delivery(run):
 
 
 def test_a_profile_tells_nulls_from_blanks_and_counts_what_would_be_cut(run):
-    raw = [(None, None, "12345", "1", code, day(5)) for code in (None, "", "  ", "840", "840", "ДОЛЛ")]
+    raw = [
+        (None, None, "12345", "1", code, day(5)) for code in (None, "", "  ", "840", "840", "ДОЛЛ")
+    ]
     found = run(quality.raw_column_profile, raw_rates=raw).drop("table_name", "delivered_on")
     assert listed(found) == [
         ("code_iso_num", 6, 1, 2, 4, 4, 1),
@@ -156,7 +160,9 @@ def test_an_older_rate_returns_and_an_expired_one_does_not(run):
 
 
 def test_an_account_gets_the_latest_chart_row_that_has_an_end(run):
-    accounts = [account(1), account(2, side="A"), account(3, ledger="30102"), account(4, end=day(0))]
+    accounts = [
+        account(1), account(2, side="A"), account(3, ledger="30102"), account(4, end=day(0))
+    ]
     chart = [chart_row(30101, "X"), chart_row(30101, "Y", day(31)), chart_row(30102, "Z", end=None)]
     found = run(reporting.account_chart_mapping, accounts=accounts, chart=chart)
     assert listed(found, "account_rk", "matched", "chapter", "side_differs") == [
@@ -197,7 +203,9 @@ def test_a_null_chapter_is_a_chapter_of_its_own_in_the_rollup(run):
         snapshots=[snapshot(key, key) for key in (1, 2, 4)],
         chart=[chart_row(30101, "X"), chart_row(30102, "X")],
     )
-    assert listed(found, "total_level", "chapter", "ledger_group", "report_rows", "balance_in_total") == [
+    assert listed(
+        found, "total_level", "chapter", "ledger_group", "report_rows", "balance_in_total"
+    ) == [
         ("all", None, None, 3, 7),
         ("chapter", None, None, 1, 4),
         ("chapter", "X", None, 2, 3),
@@ -283,7 +291,9 @@ def test_a_reported_balance_never_resets_the_computed_one(run):
 def test_a_zero_balance_ends_a_negative_spell_and_a_month_end_does_not(run):
     credits = {30: 5, 33: 2, 35: -7, 36: 1}
     postings = [posting(day(on), 9, 1, amount) for on, amount in credits.items()]
-    assert listed(run(reporting.negative_balance_spells, accounts=[account(1)], postings=postings)) == [
+    assert listed(
+        run(reporting.negative_balance_spells, accounts=[account(1)], postings=postings)
+    ) == [
         (1, day(30), day(34), 5, -7, day(33), False),
         (1, day(36), day(90), 55, -1, day(36), True),
     ]
@@ -295,7 +305,9 @@ def test_an_account_is_dormant_after_exactly_sixty_idle_days(run):
         accounts=[account(1), account(2), account(3, start=day(89)), account(4, end=day(89))],
         postings=[posting(day(30), 1, 9, 5), posting(day(31), 2, 9, None), posting(day(91), 1, 3)],
     )
-    assert listed(found) == [(1, "30101", LONG_AGO, day(30), 60, 5), (3, "30101", day(89), None, None, 0)]
+    assert listed(found) == [
+        (1, "30101", LONG_AGO, day(30), 60, 5), (3, "30101", day(89), None, None, 0)
+    ]
 
 
 def test_each_leg_is_rounded_away_from_zero_at_the_rate_of_its_day(run):
@@ -306,7 +318,9 @@ def test_each_leg_is_rounded_away_from_zero_at_the_rate_of_its_day(run):
         postings=[posting(day(1), 1, 9, tiny, None), posting(day(2), 1, 9, 3, 4)],
         rates=[rate("0.5", day(1), day(1))],
     )
-    assert listed(found, "oper_date", "leg", "other_account_rk", "currency_rk", "rate", "amount_rub") == [
+    assert listed(
+        found, "oper_date", "leg", "other_account_rk", "currency_rk", "rate", "amount_rub"
+    ) == [
         (day(1), "credit", 1, None, 1, None),
         (day(1), "debit", 9, DOLLAR, Decimal("0.5"), tiny),
         (day(2), "credit", 1, None, 1, 4),
@@ -352,7 +366,9 @@ def test_a_quoted_rate_of_one_is_no_fallback(run):
 def test_null_amounts_are_duplicates_of_each_other_but_not_of_zero(run):
     noon, later = datetime(2018, 1, 1, 12), datetime(2018, 1, 5)
     postings = [posting(day(1), 1, 2, amount) for amount in (None, None, 0, 4, 4)]
-    found = run(quality.duplicate_postings, postings=[*postings, posting(day(1), 1, 2, 4, 4, later)])
+    found = run(
+        quality.duplicate_postings, postings=[*postings, posting(day(1), 1, 2, 4, 4, later)]
+    )
     assert listed(found) == [
         (day(1), 2, 1, None, None, 2, 1, noon, noon, None),
         (day(1), 2, 1, 4, 4, 3, 2, noon, later, 8),
@@ -363,7 +379,9 @@ def test_reversals_pair_up_oldest_first_and_the_rest_stays_unpaired(run):
     forth = [posting(day(on), 1, 2, 5, 300) for on in (3, 4, 9)]
     back = [posting(day(on), 2, 1, 300, 5) for on in (1, 8)]
     found = run(quality.reversal_matching, postings=[*forth, *back, posting(day(9), 2, 1, 5, 300)])
-    assert listed(found) == [(1, 2, 5, 300, 1, day(3), day(1), 2), (1, 2, 5, 300, 2, day(4), day(8), 4)]
+    assert listed(found) == [
+        (1, 2, 5, 300, 1, day(3), day(1), 2), (1, 2, 5, 300, 2, day(4), day(8), 4)
+    ]
 
 
 def test_exactly_five_percent_off_the_rate_is_tolerated(run):
@@ -409,7 +427,9 @@ def test_a_spike_is_more_than_ten_times_the_mean_of_five_days_within_thirty(run)
 
 def test_durations_come_from_successful_runs_that_did_not_end_before_their_start(run):
     timed = [step(number, "SUCCESS", 0, number, rows=1) for number in range(20)]
-    others = [step(20, "SUCCESS", 9, 5), step(21, "FAILED", 0, 99, rows=7), step(22, "STARTED", 0, None)]
+    others = [
+        step(20, "SUCCESS", 9, 5), step(21, "FAILED", 0, 99, rows=7), step(22, "STARTED", 0, None)
+    ]
     assert listed(run(audit.audit_step_summary, log=timed + others)) == [
         (JAN, "nightly", "load", 23, 21, 1, 1, 20, 9 * SECOND, 18 * SECOND, 19 * SECOND)
     ]
@@ -430,4 +450,6 @@ def test_touching_runs_do_not_overlap(run):
     times = [(0, 10), (0, 3), (3, 5), (10, 12), (4, 4), (4, None)]
     log = [step(number, "SUCCESS", *bounds) for number, bounds in enumerate(times, 1)]
     found = run(audit.audit_concurrent_runs, log=log)
-    assert listed(found, "log_id", "overlapping", "running_at_start") == [(1, 2, 1), (2, 1, 1), (3, 1, 1)]
+    assert listed(
+        found, "log_id", "overlapping", "running_at_start"
+    ) == [(1, 2, 1), (2, 1, 1), (3, 1, 1)]
