@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.llm.tasks import valid_text
 from ledgermart.operators.ordering import number_rows
 from ledgermart.operators.sets import union_all
-from ledgermart.operators.skew import over_all_cores, skewed_join
+from ledgermart.operators.skew import cores, is_small, skewed_join
 from ledgermart.sources.scratch import materialize
 
 # Up to this many keys are broadcast to pick rows before a shuffle; they take 16 bytes each.
@@ -69,9 +69,9 @@ class Corpus:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a source that has under half as many files as there are cores, if it is small."""
-    has_few_files = 2 * len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return over_all_cores(rows) if has_few_files else rows
+    """Deal a small source out to all cores if it has too few files to keep half of them busy."""
+    is_narrow = is_small(rows) and 2 * len(rows.inputFiles()) < cores(rows)
+    return rows.repartition(cores(rows)) if is_narrow else rows
 
 
 def unwrap(rows: DataFrame, **results: Column) -> DataFrame:

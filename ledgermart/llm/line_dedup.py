@@ -105,7 +105,8 @@ def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
     )
     chars = F.col("chars") * F.col("times")
     rare_chars = F.sum(F.when(F.col("occurrences") <= overlap.rare_occurrences, chars))
-    overlaps = (rare_chars >= overlap.min_block_chars) | (F.sum(chars) >= overlap.min_frequent_chars)
+    is_much = F.sum(chars) >= overlap.min_frequent_chars
+    overlaps = (rare_chars >= overlap.min_block_chars) | is_much
     repeats_for = F.col("last_position") - F.col("position")
     pairs = (
         shared_hashes(places)

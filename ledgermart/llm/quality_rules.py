@@ -46,7 +46,9 @@ MAX_REPEAT_PERCENT = 50
 # Limits in the spirit of Rae et al. (2021), without the rules that hold for English only.
 DEFAULT_RULES = (
     Rule("too_short", lambda m: m["n_words"] < MIN_WORDS),
-    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]),
+    Rule(
+        "repeated_phrases", lambda m: 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]
+    ),
     Rule("repeated_lines", lambda m: m.ratio("n_dup_lines", "n_lines") > 0.3),
     Rule("many_symbols", lambda m: m.ratio("n_symbols", "n_words") > 0.1),
     Rule("short_words", lambda m: m.ratio("word_chars", "n_words") < 3),

@@ -133,8 +133,8 @@ class TextEncoder:
         strings = packed(parts.offsets[is_break], parts.data).view(pa.string()).to_pylist()
         encodings = self._library.encode_batch(strings, add_special_tokens=False)
         origins = parts.character_positions(parts.offsets)
-        spans = _flat(chain.from_iterable(encoding.offsets) for encoding in encodings).reshape(-1, 2)
-        spans += np.repeat(origins[is_break][:-1], [len(encoding) for encoding in encodings])[:, None]
+        spans = _flat(chain.from_iterable(each.offsets) for each in encodings).reshape(-1, 2)
+        spans += np.repeat(origins[is_break][:-1], [len(each) for each in encodings])[:, None]
         offsets = np.searchsorted(spans[:, 0], origins)
         if field == "ids":
             return packed(offsets, _flat(encoding.ids for encoding in encodings).astype(TOKEN_ID))

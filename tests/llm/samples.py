@@ -32,7 +32,9 @@ ODD_TEXTS = [
     " " * 200 + "ab" * 300,
 ]
 
-tricky_text = st.text(st.sampled_from(" \n\t\r .'#|AaehilnostT1é▁语🙂") | st.characters(codec="utf-8"))
+tricky_text = st.text(
+    st.sampled_from(" \n\t\r .'#|AaehilnostT1é▁语🙂") | st.characters(codec="utf-8")
+)
 
 
 def prose(words: int, seed: int, alphabet: str = "abcdefghijklmnop") -> list[str]:

@@ -70,7 +70,8 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = dedup_lines(odd).collect()
     edited = [(row.doc_id, row.text, row.removed_blocks) for row in rows if row.n_removed_lines]
     assert sorted(edited, key=str) == [(1, "", [(0, 1, 1, 0)]), (None, "", [(0, 1, 1, 0)])]
-    assert len(rows) == odd.count() and {row.text for row in rows} == {r.text for r in odd.collect()}
+    assert len(rows) == odd.count()
+    assert {row.text for row in rows} == {row.text for row in odd.collect()}
     samples.assert_keeps_clashing_columns(rows)
     assert dedup_lines(samples.documents(spark, [])).collect() == []
 

@@ -24,7 +24,9 @@ def plain_components(texts: list[str]) -> dict[int, int]:
     worded = [samples.words_of(text.lower()) for text in texts]
     sets = [{tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} for words in worded]
     pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
     return firsts_reached(range(len(texts)), links)
 
 

@@ -88,6 +88,8 @@ def test_the_digests_of_a_whole_table(spark, small_extracts):
     found = samples.by_id(queries.piece_round_trip(spark, small_extracts))
     for document in queries.read_documents(spark, small_extracts).collect():
         ids = library_ids(document.text)
-        digests = [sha256(part).hexdigest() for part in (as_bytes(ids), LIBRARY.decode(ids).encode())]
+        digests = [
+            sha256(part).hexdigest() for part in (as_bytes(ids), LIBRARY.decode(ids).encode())
+        ]
         assert found.pop(document.doc_id)[1:] == (len(ids), *digests, True)
     assert not found

@@ -12,7 +12,9 @@ from ledgermart.llm.substring_dedup import dedup_passages
 from tests.llm import samples
 from tests.llm.samples import prose
 
-anchor_lists = st.lists(st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 8)))
+anchor_lists = st.lists(
+    st.builds(Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 8))
+)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -38,7 +40,9 @@ def assert_every_exact_repeat_is_found(worded: list[list[str]], rows: list, size
         found = {i for passage in row.passages for i in range(passage.start, passage.end)}
         for window in earlier.intersection(windows):
             assert found.issuperset(range(windows.index(window), windows.index(window) + size))
-        repeats = {i + k for i, window in enumerate(windows) if window in earlier for k in range(size)}
+        repeats = {
+            i + k for i, window in enumerate(windows) if window in earlier for k in range(size)
+        }
         assert len(words) - len(samples.words_of(row.text)) == row.n_removed_words >= len(repeats)
         earlier.update(windows)
 
@@ -116,7 +120,8 @@ def test_odd_rows_and_an_empty_table(spark):
     edited = [(row.doc_id, row.text, *row.passages) for row in rows if row.n_removed_words]
     whole = (0, 80, 1, 0, 80, 0)
     assert sorted(edited, key=str) == [(1, "", whole), (None, "", whole)]
-    assert len(rows) == odd.count() and {row.text for row in rows} == {r.text for r in odd.collect()}
+    assert len(rows) == odd.count()
+    assert {row.text for row in rows} == {row.text for row in odd.collect()}
     samples.assert_keeps_clashing_columns(rows)
     assert dedup_passages(samples.documents(spark, [])).collect() == []
 

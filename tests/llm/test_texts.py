@@ -8,13 +8,17 @@ from ledgermart.llm.measures import MEASURES, Measures
 from ledgermart.llm.tasks import blocks
 from tests.llm.samples import ODD_TEXTS, block, tricky_text, words_of
 
-repetitive_text = st.lists(st.sampled_from(["a", "b", "- c.", " ", " ", "\n", "a long word"])).map("".join)
+repetitive_text = st.lists(
+    st.sampled_from(["a", "b", "- c.", " ", " ", "\n", "a long word"])
+).map("".join)
 
 
 def plain_measures(text: str) -> dict[str, int]:
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
-    repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+    repeated = {
+        i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

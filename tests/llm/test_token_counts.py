@@ -52,14 +52,18 @@ def test_any_sections_match_a_join_of_every_token_with_every_section(spark, rule
     texts = samples.ODD_TEXTS + [samples.sentence(12, seed) for seed in range(60)]
     rows = [(i, t, [("s", bound(), bound()) for _ in range(i % 6)]) for i, t in enumerate(texts)]
     rows += [(-1, "no list", None), (-2, "a null section", [None])]
-    for row in count_tokens(spark.createDataFrame(rows, SCHEMA), VOCABULARY, "parts", rule).collect():
+    for row in count_tokens(
+        spark.createDataFrame(rows, SCHEMA), VOCABULARY, "parts", rule
+    ).collect():
         assert all(0 <= s.start <= s.end <= len(row.text or "") for s in row.sections)
         assert found_counts(row) == plain_counts(row.text, row.sections, rule)
 
 
 def test_fields_are_counted_within_their_joined_text(spark):
     records = [("web", "hello world", "again"), ("web", None, "hello")]
-    joined = join_fields(spark.createDataFrame(records, ["source", "title", "body"]), ["title", "body"])
+    joined = join_fields(
+        spark.createDataFrame(records, ["source", "title", "body"]), ["title", "body"]
+    )
     counted = count_tokens(joined, VOCABULARY, "sections")
     assert sorted(map(found_counts, counted.collect())) == [(2, 0, 1, [0, 1]), (4, 0, 1, [2, 1])]
     totals = sorted(tokens_by_section(counted, "source").collect())

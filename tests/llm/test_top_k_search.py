@@ -53,7 +53,9 @@ def test_scores_beyond_64_bits_fail():
 
 def test_blocks_and_shards_merge_to_the_brute_force_result(spark):
     draw = random.Random(1)
-    items = [(i, {draw.randrange(40): draw.randint(-2, 3) for _ in range(i % 7)}) for i in range(9_000)]
+    items = [
+        (i, {draw.randrange(40): draw.randint(-2, 3) for _ in range(i % 7)}) for i in range(9_000)
+    ]
     asked, expected = items[::450], []
     for query_id, query in asked:
         best = sorted((-product(query, item), i) for i, item in items if i != query_id)[:5]
