@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from ledgermart.llm.arrays import listed, offsets_of, packed, unpacked
+from ledgermart.llm.arrays import listed, packed, unpacked
 from ledgermart.llm.tasks import blocks, over_batches
 from ledgermart.llm.texts import Spans, Texts
 
