@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import side_sign, signed
-from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
+from ledgermart.functions.money import TOTAL, as_text, or_zero, sum_or_zero
 from ledgermart.functions.text import empty_to_null
 from ledgermart.operators.balances import condensed_balances
 from ledgermart.operators.ordering import first_per_key

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermart.analytics.reports import report_changes
 from ledgermart.functions.dates import day_literal

@@ -22,7 +22,6 @@ from tests.builders import (
     LONG_AGO,
     ROUBLE,
     account,
-    bag,
     day,
     frame,
     ledger,

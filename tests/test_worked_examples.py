@@ -24,7 +24,6 @@ from tests.builders import (
     DOLLAR,
     FAR_AHEAD,
     LONG_AGO,
-    ROUBLE,
     account,
     chart_row,
     day,
