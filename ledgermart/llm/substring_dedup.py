@@ -40,7 +40,7 @@ from ledgermart.llm.seeds import PLACES, PassageSearch
 from ledgermart.llm.tasks import over_batches, over_texts
 from ledgermart.llm.texts import Texts
 from ledgermart.operators.skew import skewed_join
-from ledgermart.sources.scratch import materialize, materialize_result
+from ledgermart.sources.scratch import ScratchFolder, materialize, materialize_result
 
 _WORD_BYTES = 4
 _ANCHOR = pa.struct([(name, pa.int32()) for name in Anchor._fields])
@@ -85,9 +85,11 @@ def _passages_by_document(corpus: Corpus, search: PassageSearch) -> DataFrame:
         text_digest("text").alias("digest"),
         over_texts(sketch, f"words int, seeds {PLACES}", "text").alias("sketch"),
     )
-    sketches = materialize(sketched.select("key", "digest", "sketch.*"))
+    folder = ScratchFolder(corpus.spark)
+    sketches = folder.store(sketched.select("key", "digest", "sketch.*"))
     copies = later_copies(sketches.where(F.col("words") >= search.min_words).drop("seeds"))
     matches = materialize(_matches(filter_keys(sketches, copies, "anti")))
+    folder.discard()
 
     suspects = _suspects(corpus, matches, search)
     long_matches = _matches(suspects).withColumn("length", F.lit(search.min_words))
