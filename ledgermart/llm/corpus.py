@@ -108,16 +108,17 @@ def later_copies(rows: DataFrame) -> DataFrame:
     return materialize(copies.drop("digest"))
 
 
-def shared_hashes(places: DataFrame) -> DataFrame:
+def shared_hashes(places: DataFrame, order: Column | str = "key") -> DataFrame:
     """The places of each `hash` that several documents hold, joined to the first of them.
 
     A place has a `key` and a `position`, and stands for as many occurrences as its `times`. It
     gains the `source` and `source_position` of the first place and the total of `occurrences`.
-    A hash in a million documents thus gives a million rows, not their pairs.
+    A hash in a million documents thus gives a million rows, not their pairs. If a document may
+    have several places of one hash, `order` must tell them apart after their key.
     """
     firsts = places.groupBy("hash").agg(
         F.min("key").alias("source"),
-        F.min_by("position", "key").alias("source_position"),
+        F.min_by("position", order).alias("source_position"),
         F.sum("times").alias("occurrences"),
         F.max("key").alias("last"),
     )

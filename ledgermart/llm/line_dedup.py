@@ -96,28 +96,23 @@ def _blocks_by_document(corpus: Corpus, overlap: Overlap) -> DataFrame:
 
 def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `key` with a `source` that it overlaps, and the range of shared lines in both."""
-    lines = described.select("key", F.posexplode("content").alias("number", "line"))
-    places = (
-        lines.where(F.col("line.chars") > 0)
-        .groupBy("key", "line.hash", "line.chars")
-        .agg(F.min("number"), F.max("number"), F.count("*"))
-        .toDF("key", "hash", "chars", "position", "last_position", "times")
-    )
-    chars = F.col("chars") * F.col("times")
-    rare_chars = F.sum(F.when(F.col("occurrences") <= overlap.rare_occurrences, chars))
-    is_much = F.sum(chars) >= overlap.min_frequent_chars
-    overlaps = (rare_chars >= overlap.min_block_chars) | is_much
-    repeats_for = F.col("last_position") - F.col("position")
+    lines = described.select("key", F.posexplode("content").alias("position", "line"))
+    places = lines.select("key", "position", "line.*", F.lit(1).alias("times")).where("chars > 0")
+    rare_chars = F.sum(F.when(F.col("occurrences") <= overlap.rare_occurrences, F.col("chars")))
+    is_much = F.sum("chars") >= overlap.min_frequent_chars
+    first, last, source_first = F.min("position"), F.max("position"), F.min("source_position")
+    # A repeated line points to its first place only, so the source's range is no shorter than ours.
+    source_last = F.greatest(F.max("source_position"), source_first + last - first)
     pairs = (
-        shared_hashes(places)
+        shared_hashes(places, F.struct("key", "position"))
         .where(F.col("key") != F.col("source"))
         .groupBy("key", "source")
         .agg(
-            overlaps.alias("overlaps"),
-            F.min("position").alias("first"),
-            F.max("last_position").alias("last"),
-            F.min("source_position").alias("source_first"),
-            F.max(F.col("source_position") + repeats_for).alias("source_last"),
+            ((rare_chars >= overlap.min_block_chars) | is_much).alias("overlaps"),
+            first.alias("first"),
+            last.alias("last"),
+            source_first.alias("source_first"),
+            source_last.alias("source_last"),
         )
     )
     return materialize(pairs.where("overlaps").drop("overlaps"))
@@ -129,7 +124,8 @@ def _aligned_blocks(pairs: DataFrame, described: DataFrame, overlap: Overlap) ->
         first = F.greatest(F.col(f"{prefix}first") - overlap.context_lines, F.lit(0))
         size = F.col(f"{prefix}last") + overlap.context_lines + 1 - first
         excerpt = {f"{prefix}first": first, f"{prefix}excerpt": F.slice("content", first + 1, size)}
-        contents = described.select(F.col("key").alias(key), "content")
+        needed = filter_keys(described, pairs.select(F.col(key).alias("key")), "semi")
+        contents = needed.select(F.col("key").alias(key), "content")
         joined = skewed_join(excerpts, contents, [key], keys_from=pairs)
         excerpts = joined.withColumns(excerpt).drop("content")
 
