@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import listed, offsets_of, packed, ranges, struct, sums
 from ledgermart.llm.corpus import with_fields
-from ledgermart.llm.tasks import BLOCK_BYTES, blocks, over_texts, ship_library, valid_text
+from ledgermart.llm.tasks import BLOCK_BYTES, blocks, over_texts, prepare_workers, valid_text
 from ledgermart.llm.texts import Texts, character_table
 
 UNDETERMINED = "und"
@@ -70,7 +70,7 @@ def train_languages(documents: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells, counts.ravel()[cells]], ["cell", "count"])
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     by_task = labelled.mapInArrow(count_grams, "cell bigint, count double")
     totals = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS), np.float32)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import changes
-from ledgermart.llm.tasks import ship_library
+from ledgermart.llm.tasks import prepare_workers
 from ledgermart.operators.components import component_labels
 from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.scratch import materialize, materialize_with_totals
@@ -70,7 +70,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     def finish(rest: DataFrame) -> DataFrame:
         return rest.coalesce(1).mapInArrow(label, "node bigint, label bigint")
 
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     return component_labels(links, finish, links_per_task).toDF("key", "group")
 
 
@@ -107,7 +107,7 @@ def _link_tiles(placed: DataFrame, payloads: DataFrame, compare: Comparison) ->
             new_leaders = tiles["leader"].take(_leaders(tiles, compare))
             yield tiles.select(_MEMBER).append_column("new_leader", new_leaders)
 
-    ship_library(placed.sparkSession)
+    prepare_workers(placed.sparkSession)
     columns = [f"`{name}` {kind}" for name, kind in placed.select(*_MEMBER).dtypes]
     return (
         placed.join(payloads, "key")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.corpus import Corpus
-from ledgermart.llm.tasks import ship_library
+from ledgermart.llm.tasks import prepare_workers, release_memory
 from ledgermart.llm.texts import Texts
 from ledgermart.llm.tokenizing import read_vocabulary, text_encoder
 
@@ -67,10 +67,11 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
         offsets, ids = text_encoder(vocabulary).ids(Texts(shard["text"].combine_chunks()))
+        release_memory()
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return _piece_table(shard, offsets, ids, place(np.diff(offsets).tolist()))
 
-    ship_library(corpus.spark)
+    prepare_workers(corpus.spark)
     tasks = min(shards, _MAX_TASKS)
     columns = [f"doc_id {dict(texts.dtypes)['doc_id']}", *(f"{name} bigint" for name in _PLACES)]
     return (

@@ -20,20 +20,26 @@ from ledgermart.sources.scratch import ScratchFolder
 BLOCK_BYTES = 2**21
 
 _ARCHIVE = "ledgermart-code.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package, content = Path(ledgermart.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = ScratchFolder(spark, outlives_scope=True)
-    folder.add_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(str(folder / _ARCHIVE))
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, and have them send it texts in small batches.
+
+    A batch is held several times over outside the heap, so Spark's default of 64 MB is lowered
+    for the session unless its user has chosen a size. That changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+    if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+        folder = ScratchFolder(spark, outlives_scope=True)
+        folder.add_file(_ARCHIVE, _zipped_library())
+        spark.sparkContext.addPyFile(str(folder / _ARCHIVE))
+
+
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system; a worker lives on long after its task."""
+    pa.default_memory_pool().release_unused()
 
 
 def valid_text(text: Column | str) -> Column:
@@ -50,10 +56,12 @@ def blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
 
 def over_batches(compute: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """The column that `compute` makes of Arrow batches of `columns`."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def of_batch(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays)
+        result = compute(*arrays)
+        release_memory()
+        return result
 
     return F.arrow_udf(of_batch, returns)(*columns)
 
@@ -75,3 +83,11 @@ def over_texts(
         return pa.concat_arrays(results)
 
     return over_batches(by_block, returns, valid_text(text), *others)
+
+
+def _zipped_library() -> bytes:
+    package, content = Path(ledgermart.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import changes, owners, unlisted
-from ledgermart.llm.tasks import ship_library
+from ledgermart.llm.tasks import prepare_workers
 from ledgermart.operators.ordering import first_per_key
 from ledgermart.operators.skew import cores
 
@@ -72,7 +72,7 @@ def top_matches(
         asked, shard = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"]))
         return _search_shard(asked, shard, k, skip_own_id)
 
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     found = (
         dealt(queries, "block", blocks, "shard", shards)
         .unionByName(dealt(items, "shard", shards, "block", blocks))
