@@ -3,9 +3,10 @@ from collections import Counter
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermart.llm.measures import MEASURES, Measures
-from ledgermart.llm.tasks import blocks
+from ledgermart.llm.tasks import blocks, over_batches
 from tests.llm.samples import ODD_TEXTS, block, tricky_text, words_of
 
 repetitive_text = st.lists(
@@ -73,3 +74,14 @@ def test_blocks_cover_all_rows_and_never_split_one():
     values = pa.array(["aaa", None, "b" * 20, "", "cc", "dd"])
     parts = [values[part].to_pylist() for part in blocks(values, 5)]
     assert parts == [["aaa", None, "b" * 20], ["", "cc"], ["dd"]]
+
+
+def test_batches_are_small_unless_the_session_has_chosen_their_size(spark, configure):
+    def largest_batch() -> int:
+        text = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 10_000))
+        sizes = over_batches(lambda texts: pa.array([texts.nbytes] * len(texts)), "bigint", text)
+        return spark.range(0, 1_500, 1, 1).agg(F.max(sizes)).first()[0]
+
+    assert 4_000_000 < largest_batch() < 5_000_000
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "32m"})
+    assert largest_batch() > 15_000_000
