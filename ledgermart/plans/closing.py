@@ -6,7 +6,7 @@ which slices can be trusted. A job that fails logs the failure and raises.
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from ledgermart.operators.sets import union_all
 from ledgermart.operators.trial_balance import figures_from_marts, trial_balance
 from ledgermart.operators.turnover import account_turnover
 from ledgermart.periods import ONE_DAY, Period
+from ledgermart.session import side_by_side
 from ledgermart.sources.audit_log import Step, logged, steps_due
 from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize_with_totals, scratch_scope
@@ -147,9 +148,10 @@ def close_days(
     stores the balances in pieces, so that an interrupted run keeps what it has done.
     """
     days = _days_to_write(period, opening_date)
+    independent = [partial(write_turnover, warehouse, ledger, days)]
     if opening_date:
-        write_opening_balance(warehouse, ledger, opening_date)
-    write_turnover(warehouse, ledger, days)
+        independent.append(partial(write_opening_balance, warehouse, ledger, opening_date))
+    side_by_side(warehouse.spark, lambda write: write(), independent)
     for piece in days.pieces(days_per_write) if days_per_write else [days]:
         write_balances(warehouse, ledger, piece)
 

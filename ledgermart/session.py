@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,8 +55,10 @@ def side_by_side(
 ) -> list[Result]:
     """Run `job` for all items at once, so that small tables do not leave the cluster idle.
 
-    Every job runs to its end even if another fails; the first failure is then raised.
+    Every job runs to its end even if another fails; the first failure is then raised. The jobs
+    share the caller's scratch scope.
     """
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        jobs = (inheritable_thread_target(spark)(job) for _ in items)
+        started = [pool.submit(copy_context().run, *pair) for pair in zip(jobs, items)]
     return [future.result() for future in started]

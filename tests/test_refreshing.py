@@ -1,20 +1,26 @@
 """Keeping a closed month right while deliveries, files and reruns come on top of it."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermart import Ledger, Period
 from ledgermart.plans import closing
+from ledgermart.plans.loading import Deliveries, load_detail
 from ledgermart.plans.nightly import run_night
 from ledgermart.plans.tying_out import tie_out
+from ledgermart.queries import marts
+from ledgermart.queries.cross_check import duckdb_sql
+from ledgermart.queries.inputs import all_deliveries, scratch_warehouse
 from ledgermart.queries.reporting import trial_balance_any_date
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, POSTINGS, RATES
 from ledgermart.sources.tables import REPORT, REPORT_CHANGES, TURNOVER
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake
 from tests.builders import DOLLAR, JANUARY, YEAR_END, account, day, frame, ledger, listed, posting
+from tests.second_engine import run_sql
 from tests.test_streaming import catch_up, crash_after_write
 
 
@@ -53,6 +59,29 @@ def test_a_night_records_its_changes_also_when_it_is_run_again(spark, warehouse,
     ]
 
 
+def test_replaying_all_nights_on_the_first_report_gives_a_fresh_close(spark, smallest_extracts):
+    _, first = run_sql(smallest_extracts, duckdb_sql("trial_balance"))
+    lines = {row[3:5]: (row[2], *row[5:]) for row in first}
+    for change in listed(marts.nightly_refresh(spark, smallest_extracts)):
+        line, action, cells = change[1:3], change[3], change[4:]
+        assert (line not in lines) == (action == "added") and lines.pop(line, None) != cells
+        if action != "removed":
+            lines[line] = cells
+
+    fresh = scratch_warehouse(spark, smallest_extracts)
+    load_detail(fresh, [Deliveries.dated(*raw) for raw in all_deliveries(spark, smallest_extracts)])
+    closing.close_months(fresh, Ledger.from_warehouse(fresh), JANUARY, YEAR_END)
+    assert lines == {row[3:5]: (row[2], *row[5:]) for row in listed(fresh.read(REPORT))}
+
+
+def test_returned_copies_give_each_kind_of_finding_once_per_cell(spark, smallest_extracts):
+    found = marts.report_copy_differences(spark, smallest_extracts).collect()
+    assert {row.finding for row in found} == {"added", "changed", "missing"}
+    assert len({(*row[:6], row.column_name) for row in found}) == len(found)
+    for row in (row for row in found if row.difference is not None):
+        assert Decimal(row.copy_value) - Decimal(row.mart_value) == row.difference
+
+
 def test_a_watched_file_reaches_the_report_once_despite_a_crash_and_a_close(
     spark, monkeypatch, tmp_path, warehouse, books
 ):
