@@ -122,7 +122,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of four words."""
-    return near_duplicate_groups(read_documents(spark, folder), MinHash(shingle_words=4))
+    groups = near_duplicate_groups(read_documents(spark, folder), MinHash(shingle_words=4))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
