@@ -4,6 +4,8 @@ Each set of rows is a numbered Parquet folder, which counts once an empty file `
 exists. That last step is a single one, so a set is there whole or not at all.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,7 @@ class ChangeSets:
 
     def ends_with_batch(self, batch_id: int) -> bool:
         """Whether this is the last batch that was added, folded since or not."""
-        batches = [mark for _, mark in self._marks if mark.startswith(BATCH)]
-        return batches[-1:] == [f"{BATCH}{batch_id}"]
+        return any(mark == f"{BATCH}{batch_id}" for _, mark in self._last(of_batch=True))
 
     def rows(self) -> DataFrame:
         """What stands of the waiting sets."""
@@ -68,15 +69,27 @@ class ChangeSets:
         """Record that the waiting partitions are in place."""
         self._mark(self.waiting[-1], FOLDED)
 
+    def continue_from(self, earlier: ChangeSets) -> None:
+        """Carry the last batch over to a new version of the table, as one that is folded in."""
+        for _, mark in earlier._last(of_batch=True):
+            self._mark(0, mark)
+            self._mark(0, FOLDED)
+
     def release_superseded(self) -> None:
-        """Remove this run's sets that readers no longer get, but not the last batch's mark."""
-        batches = [number for number, mark in self._marks if mark.startswith(BATCH)]
-        for number, mark in self._marks[:-1]:
+        """Remove this run's sets that readers no longer get.
+
+        The marks stay that tell the last batch, and that the sets of earlier runs are done with.
+        """
+        telling = {number for number, _ in self._last(of_batch=True) + self._last(of_batch=False)}
+        for number, mark in self._marks:
             if number not in self.waiting:
                 self._own.release(self._path(number))
-                if number not in batches[-1:]:
+                if number not in telling:
                     self._own.release(self._folder / f"{number}.{mark}")
 
+    def _last(self, of_batch: bool) -> list[tuple[int, str]]:
+        return [entry for entry in self._marks if entry[1].startswith(BATCH) == of_batch][-1:]
+
     def _mark(self, number: int, mark: str) -> None:
         self._own.claim(self._folder / f"{number}.{mark}").touch()
         self._marks.append((number, mark))

@@ -122,6 +122,7 @@ class Warehouse:
         earlier = [self._version(table, number) for number in self._versions(table)]
         folder = self._own.claim(self._version(table, max(self._versions(table), default=0) + 1))
         _writer(table, _arrange(table, rows)).parquet(str(folder))
+        ChangeSets(self.spark, folder, table, self._own).continue_from(self._changes(table))
         (folder / _READY).touch()
         self._publish(table)
         for version in [*earlier, folder][:-_KEPT_VERSIONS]:

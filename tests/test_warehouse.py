@@ -190,10 +190,20 @@ def test_updates_count_once_and_do_not_pile_up(
         assert not list(Path(str(warehouse.root)).rglob("change_set=1"))
 
     warehouse.compact(table)
-    warehouse.update(table, 4, partial(notes, changes[4]))
+    warehouse.update(table, 4, partial(notes, changes[0]))
     assert listed(warehouse.read(table)) == expected
 
 
+def test_what_an_earlier_run_left_behind_stays_folded(spark, monkeypatch, warehouse, notes):
+    monkeypatch.setattr(storing, "_MOST_WAITING_SETS", 2)
+    table = replace(DAILY, key=())
+    Warehouse(spark, str(warehouse.root)).update(table, 0, partial(notes, STORED[0]))
+    warehouse.compact(table)
+    for batch_id in (1, 2, 3):
+        warehouse.update(table, batch_id, partial(notes, STORED[batch_id]))
+    assert listed(warehouse.read(table)) == STORED
+
+
 def test_a_run_removes_only_its_own_old_versions(spark, warehouse, notes):
     Warehouse(spark, str(warehouse.root)).replace(FLAT, notes(*STORED))
     for _ in range(5):
