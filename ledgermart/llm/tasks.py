@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import ledgermart
 from ledgermart.llm.arrays import changes, offsets_of
@@ -63,7 +64,11 @@ def over_batches(compute: Callable[..., pa.Array], returns: str, *columns: Colum
         release_memory()
         return result
 
-    return F.arrow_udf(of_batch, returns)(*columns)
+    function = F.arrow_udf(of_batch, returns)
+    if isinstance(function.returnType, StructType):
+        # Otherwise a filter on one field has Spark compute them all twice, in a second worker.
+        function = function.asNondeterministic()
+    return function(*columns)
 
 
 def over_texts(

@@ -16,6 +16,7 @@ from ledgermart.llm.quality_rules import (
     run_cascade,
 )
 from ledgermart.llm.sampling import bounded_sample
+from tests.builders import physical_plan
 from tests.llm import samples
 from tests.llm.test_texts import plain_measures
 
@@ -109,6 +110,11 @@ def test_a_later_rule_never_sees_what_an_earlier_one_rejected(spark):
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [False, False, True]
 
 
+def test_keeping_the_good_documents_judges_them_once_and_without_a_shuffle(spark):
+    plan = physical_plan(run_cascade(samples.documents(spark, ["a"]), DEFAULT_RULES).where("kept"))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_rules_go_by_their_new_rejections_per_cost():
     rules = [Rule(name, None) for name in ("slow", "twin", "cheap", "other")]
     outcomes = Counter({(1, 1, 1, 0): 50, (1, 0, 0, 0): 20, (0, 0, 0, 1): 10, (0, 0, 0, 0): 20})
