@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermart.sources.feeds import Feed
-from ledgermart.sources.scratch import ScratchFolder, materialize
+from ledgermart.sources.scratch import ScratchFolder, materialize, materialize_with_totals
 from ledgermart.sources.storage import StoragePath
 from ledgermart.sources.tables import Table
 
@@ -42,7 +42,9 @@ class WatchedFolder:
         filled = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         names = filled.select(_file_name("_metadata.file_name"))
         empty = _listed(filled).subtract(names.union(recorded.select("file_name")))
-        return number_lines(batch).union(materialize(_line_zero(empty, F.lit(self.feed.name))))
+        stand_ins = _line_zero(empty, F.lit(self.feed.name))
+        stand_ins, (count,) = materialize_with_totals(stand_ins, F.count("*"))
+        return number_lines(batch).union(stand_ins) if count else number_lines(batch)
 
 
 def read_inbox(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
