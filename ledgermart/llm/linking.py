@@ -2,7 +2,8 @@
 
 A group is cut into chunks that fit a task. Each chunk also gets the group's pivot, a member drawn
 by hash. In a large group of copies, that joins nearly everyone in linear time. The strays that
-did not reach the pivot are then compared with all other chunks, so no link is ever lost.
+did not reach the pivot are then compared with all other chunks, so no link is ever lost. If they
+are many, the caller may name loners, of which no two are alike and which therefore need not meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgermart.llm.arrays import changes
 from ledgermart.llm.tasks import prepare_workers
 from ledgermart.operators.components import component_labels
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.scratch import materialize, materialize_with_totals
 
@@ -29,11 +31,17 @@ _TILE = ["group", "chunk", "stray_chunk"]
 _TILE_BYTES = 2**22
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparison,
+    loners_among: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links that connect exactly the keys which chains of alike members of one group connect.
 
     `members` has a `group`, a `key` and a `weight`, the share of a chunk that the member takes.
-    `payloads` has what `compare` needs for each key.
+    `payloads` has what `compare` needs for each key. `loners_among` gets a stored table of keys
+    and returns some of them, of which no two are alike; it saves work and changes no result.
     """
     chunks = F.least(F.count("*") - 1, F.ceil(F.sum("weight"))).alias("chunks")
     pivot = F.min_by("key", F.xxhash64("key")).alias("pivot")
@@ -50,11 +58,22 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compari
     )
     is_stray = (F.col("chunks") > 1) & (F.col("leader") != F.col("pivot"))
     led = _link_tiles(placed, payloads, compare).withColumnRenamed("new_leader", "leader")
-    led, (strays,) = materialize_with_totals(led, F.count_if(is_stray))
+    led, (stray_weight,) = materialize_with_totals(led, F.sum(F.when(is_stray, F.col("weight"))))
     links = led.select("key", "leader")
-    if not strays:
+    if not stray_weight:
         return links
-    tiles = _stray_tiles(led.where(~is_pivot), led.where(is_stray))
+
+    chunked = led.where((F.col("chunks") > 1) & ~is_pivot)
+    meetings = [(chunked, chunked.where(is_stray))]
+    if loners_among and stray_weight > 1:
+        keys = loners_among(materialize(chunked.select("key").distinct()))
+        marked = materialize(chunked.join(keys.withColumn("alone", F.lit(True)), "key", "left"))
+        loners, others = marked.where("alone"), marked.where(F.isnull("alone"))
+        meetings = [
+            (marked, others.where(is_stray)),
+            (others.where(~is_stray), loners.where(is_stray)),
+        ]
+    tiles = union_all([_stray_tiles(hosts, strays) for hosts, strays in meetings])
     return links.union(_link_tiles(tiles, payloads, compare).select("key", "new_leader"))
 
 
@@ -85,18 +104,21 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return leaders
 
 
-def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
-    """Let each chunk of a group's strays meet each chunk of its members."""
-    stray_chunks = F.least(F.count("*"), F.ceil(F.sum("weight"))).alias("stray_chunks")
-    groups = materialize(strays.groupBy("group").agg(stray_chunks))
+def _stray_tiles(hosts: DataFrame, strays: DataFrame) -> DataFrame:
+    """Let each chunk of a group's strays meet each chunk of its hosts."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("group").agg(F.least(F.count("*"), F.ceil(F.sum("weight"))).alias(name))
+
+    groups = materialize(counted(hosts, "chunks").join(counted(strays, "stray_chunks"), "group"))
 
     def placed(rows: DataFrame, side: int, chunk: Column, stray_chunk: Column) -> DataFrame:
         tile = chunk.alias("chunk"), stray_chunk.alias("stray_chunk")
-        joined = skewed_join(rows, groups, ["group"])
+        joined = skewed_join(rows.drop("chunks"), groups, ["group"])
         return joined.select(*_MEMBER, *tile, "leader", F.lit(side).alias("side"))
 
-    hosts = placed(members, 0, _one_of("chunks"), F.explode(_every("stray_chunks")))
-    return hosts.union(placed(strays, 1, F.explode(_every("chunks")), _one_of("stray_chunks")))
+    hosting = placed(hosts, 0, _one_of("chunks"), F.explode(_every("stray_chunks")))
+    return hosting.union(placed(strays, 1, F.explode(_every("chunks")), _one_of("stray_chunks")))
 
 
 def _link_tiles(placed: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:

@@ -5,7 +5,9 @@
 3. Within each band bucket, bit counts of the signatures connect the plausible neighbours.
 4. Within each neighbourhood, the full shingle sets decide.
 
-Only step 4 moves texts, and only those of documents that have a plausible neighbour.
+Only step 4 moves texts, and only those of documents that have a plausible neighbour. Pages of
+one template are all neighbours without being duplicates. A shingle that a single document holds
+is in no intersection, so counting those rules such pairs out without comparing them.
 """
 
 from collections.abc import Callable
@@ -13,14 +15,24 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import listed, mix, occurrences, packed, struct, sums, unpacked
+from ledgermart.llm.arrays import (
+    listed,
+    mix,
+    occurrences,
+    offsets_of,
+    packed,
+    struct,
+    sums,
+    unpacked,
+)
 from ledgermart.llm.corpus import Corpus, filter_keys, later_copies
 from ledgermart.llm.linking import components, link_within_groups
 from ledgermart.llm.tasks import blocks, over_texts
@@ -28,6 +40,8 @@ from ledgermart.llm.texts import Texts
 from ledgermart.operators.skew import skewed_join
 from ledgermart.sources.scratch import materialize, materialize_result
 
+Count = TypeVar("Count", int, np.ndarray, Column)
+
 _SKETCH = "n_shingles bigint, digest binary, signature binary, buckets array<bigint>"
 
 
@@ -64,6 +78,10 @@ class MinHash:
         chances = (comb(size, n) * agrees**n * (1 - agrees) ** (size - n) for n in range(size + 1))
         return self._corrected(sum(tail <= self.miss_chance for tail in accumulate(chances)))
 
+    def suffices(self, shared: Count, sizes: Count) -> Count:
+        """Whether `shared` shingles link two sets whose sizes add up to `sizes`."""
+        return 100 * shared >= self.min_percent * (sizes - shared)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and 64-bit hashes of the distinct shingles of each text."""
         lowered = Texts(pc.ascii_lower(texts))
@@ -164,16 +182,41 @@ def _links(corpus: Corpus, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     neighbours = corpus.with_texts(components(plausible)).join(sketches, "key")
     weight = F.greatest(F.col("n_shingles") / minhash.shingles_per_chunk, least_weight)
     neighbours = materialize(
-        neighbours.select("key", "group", weight.alias("weight"), "signature", "text")
+        neighbours.select("key", "group", weight.alias("weight"), "n_shingles", "signature", "text")
     )
     confirmed = link_within_groups(
         neighbours.select("key", "group", "weight"),
         neighbours.select("key", "signature", "text"),
         lambda rows: _by_full_sets(rows, minhash),
+        lambda keys: _loners(filter_keys(neighbours, keys, "semi"), minhash),
     )
     return confirmed.union(copies.select("key", "source"))
 
 
+def _loners(documents: DataFrame, minhash: MinHash) -> DataFrame:
+    """The keys of documents with so many shingles of their own that no two can be linked.
+
+    Two sets share at most the mean of what each has in common with any other. So if that would
+    not link a set even to one of its own size, it takes a partner for which it would.
+    """
+
+    def shingles(texts: Texts) -> pa.Array:
+        offsets, hashes = minhash.shingle_sets(texts.array)
+        return listed(offsets, hashes.view(np.int64))
+
+    shingle = F.explode(over_texts(shingles, "array<bigint>", "text")).alias("shingle")
+    own = (
+        documents.select("key", shingle)
+        .groupBy("shingle")
+        .agg(F.min("key").alias("key"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("key")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sized, size = own.join(documents.select("key", "n_shingles"), "key"), F.col("n_shingles")
+    return sized.where(~minhash.suffices(size - F.col("n_own"), 2 * size)).select("key")
+
+
 def _by_estimate(rows: pa.RecordBatch, minhash: MinHash) -> Callable:
     signatures = minhash.unpack(rows["signature"])
 
@@ -188,13 +231,17 @@ def _by_full_sets(rows: pa.RecordBatch, minhash: MinHash) -> Callable:
     for block in blocks(rows["text"]):
         offsets, shingles = minhash.shingle_sets(rows["text"][block])
         sets += [np.sort(one_set) for one_set in np.split(shingles, offsets[1:-1])]
+    sizes = np.array([len(one_set) for one_set in sets])
+    holders, _ = occurrences(np.concatenate(sets), offsets_of([sizes.sum()]))
+    in_common = sums(holders > 1, offsets_of(sizes))
 
     def is_linked(one: np.ndarray, other: np.ndarray) -> bool:
         shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return 100 * shared >= minhash.min_percent * (len(one) + len(other) - shared)
+        return minhash.suffices(shared, len(one) + len(other))
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        verdicts = is_plausible(left, right)
+        at_most = np.minimum(in_common[left], in_common[right])
+        verdicts = minhash.suffices(at_most, sizes[left] + sizes[right]) & is_plausible(left, right)
         pairs = zip(left[verdicts].tolist(), right[verdicts].tolist())
         verdicts[np.flatnonzero(verdicts)] = [is_linked(sets[a], sets[b]) for a, b in pairs]
         return verdicts

@@ -94,6 +94,39 @@ def test_a_large_group_of_alike_members_takes_a_link_each(spark):
     assert components(links).groupBy("group").count().first()["count"] == 5_000
 
 
+def test_duplicates_are_found_among_pages_of_one_template(spark):
+    template = samples.prose(104, 0)
+    pages = [template + samples.prose(15 + page % 20, page + 1) for page in range(120)]
+    edited = [[*page[:-1], "edited"] for page in pages[19::20]]
+    texts = [" ".join(words) for words in [*pages, *edited, template]]
+    expected = plain_components(texts)
+    assert 40 < len(set(expected.values())) < 80
+    assert found_components(spark, texts, replace(MinHash(), documents_per_chunk=8)) == expected
+
+
+def test_loners_meet_the_others_but_not_each_other(spark):
+    size, hub = 5_000, 4_999
+    members = spark.range(size).selectExpr("id as key", "7L as group", "0.01d as weight")
+    compared = spark.sparkContext.accumulator(0)
+
+    def alike_if_even_and_hub(rows):
+        keys = rows["key"].to_numpy()
+
+        def alike(left, right):
+            compared.add(len(left))
+            low, high = np.sort([keys[left], keys[right]], axis=0)
+            return (high == hub) & (low % 2 == 0)
+
+        return alike
+
+    links = link_within_groups(
+        members, members.select("key"), alike_if_even_and_hub, lambda k: k.where(k.key != hub)
+    )
+    assert {row.key for row in components(links).collect()} == {hub, *range(0, size, 2)}
+    # Chunks of 100 take about 50 comparisons for each member, and all pairs would take 2,500.
+    assert compared.value < 55 * size
+
+
 def test_contracting_a_graph_first_gives_the_same_components(spark):
     draw = random.Random(2)
     links = [(draw.randrange(200), draw.randrange(200, 400)) for _ in range(220)]
