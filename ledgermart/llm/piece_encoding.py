@@ -3,9 +3,15 @@
 Every pair of adjacent symbols that would form a piece is on an agenda. The pair with the highest
 score is merged, the leftmost among equals, and the new symbol's two pairs join the agenda, until
 none is left. Token ids are binary values of little-endian unsigned 32-bit integers.
+
+User-defined pieces are matched first and never merge. A character without a piece is spelt out in
+bytes, or, without byte fallback, a run of them is one unknown id. Where a model rewrites characters
+or collapses spaces, the library's normalizer prepares the text.
 """
 
 import heapq
+import re
+from collections import Counter
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -16,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from ledgermart.llm.arrays import offsets_of, packed, struct, sums, unpacked
+from ledgermart.llm.arrays import changes, offsets_of, packed, struct, sums, unpacked
 from ledgermart.llm.corpus import with_fields
 from ledgermart.llm.tasks import blocks, over_batches, over_texts
 from ledgermart.llm.texts import CODE_POINTS, Texts
@@ -30,6 +36,9 @@ _MERGED_AWAY = -1
 # Stretches up to this length advance their agendas together; longer ones each use a heap.
 _SHORT_STRETCH = 48
 
+# Valid text holds no surrogates, so each can stand in for a user-defined piece.
+_STAND_INS = range(0xD800, 0xE000)
+
 _NEIGHBOUR_BITS = 22
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -70,20 +79,23 @@ class PieceModel:
         proto = ModelProto.FromString(model)
         self._library = SentencePieceProcessor(model_proto=model)
         self._size = len(proto.pieces)
+        self._spells_out = proto.trainer_spec.byte_fallback
         self._prefix = _SPACE_MARK if proto.normalizer_spec.add_dummy_prefix else ""
+        self._trims = proto.normalizer_spec.remove_extra_whitespaces
+        self._rewrites = self._trims or bool(proto.normalizer_spec.precompiled_charsmap)
         byte_pieces = [f"<0x{byte:02X}>" for byte in range(256)]
         self._byte_ids = np.array(self._library.piece_to_id(byte_pieces))
         self._surfaces = pa.array([_surface(piece, proto) for piece in proto.pieces], pa.binary())
         self._is_silent = np.array([piece.type == _PIECE.CONTROL for piece in proto.pieces])
-        self._opens_word = np.array([piece.piece[0] == self._prefix for piece in proto.pieces])
+        self._is_trimmed = np.array([self._trims and p.piece == _SPACE_MARK for p in proto.pieces])
+        opening = _SPACE_MARK if self._trims else self._prefix
+        self._opens_word = np.array([piece.piece[0] == opening for piece in proto.pieces])
         self._index_merges(proto)
+        self._index_user_pieces(proto)
 
     def encode(self, texts: Texts) -> pa.BinaryArray:
         """The ids of each text. Each distinct stretch that no piece can leave is merged once."""
-        marked = [
-            self._prefix + text.replace(" ", _SPACE_MARK) if text else ""
-            for text in texts.array.to_pylist()
-        ]
+        marked = [self._marked(text) if text else "" for text in texts.array.to_pylist()]
         text_offsets = offsets_of([len(text) for text in marked])
         characters = _code_points("".join(marked))
         is_cut = np.ones(len(characters) + 1, bool)
@@ -97,12 +109,19 @@ class PieceModel:
         id_offsets = id_offsets[np.searchsorted(cuts, text_offsets)]
         frames = np.tile([self._library.bos_id(), self._library.eos_id()], len(texts))
         framed = np.insert(ids, np.repeat(id_offsets, 2)[1:-1], frames)
-        return packed(id_offsets + 2 * np.arange(len(id_offsets)), framed)
+        id_offsets = id_offsets + 2 * np.arange(len(id_offsets))
+        if self._spells_out:
+            return packed(id_offsets, framed)
+        stays = changes(framed) | (framed != self._library.unk_id())
+        return packed(offsets_of(stays)[id_offsets], framed[stays])
 
     def decode(self, runs: pa.Array) -> pa.StringArray:
         """The text of each run of ids, without the space that encoding put first."""
         offsets, ids = unpacked(runs, TOKEN_ID)
         is_spoken = ~self._is_silent[ids]
+        if self._trims:
+            said = offsets_of(is_spoken & ~self._is_trimmed[ids])
+            is_spoken &= said[1:] > np.repeat(said[offsets[:-1]], np.diff(offsets))
         offsets, ids = offsets_of(is_spoken)[offsets], ids[is_spoken]
         byte_offsets, content = unpacked(self._surfaces.take(ids), np.uint8)
         starts, ends = byte_offsets[offsets[:-1]], byte_offsets[offsets[1:]]
@@ -126,6 +145,24 @@ class PieceModel:
         matches = pa.array([ours == theirs for ours, theirs in zip(found, expected)], pa.bool_())
         return struct(ids=runs, decoded=decoded, matches_library=matches)
 
+    def _marked(self, text: str) -> str:
+        """The normalized text, with marks for spaces and stand-ins for user-defined pieces."""
+        if self._rewrites:
+            text = self._library.normalize(text)
+        else:
+            text = self._prefix + text.replace(" ", _SPACE_MARK)
+        if self._stand_ins:
+            text = self._user_piece.sub(lambda match: self._stand_ins[match[0]], text)
+        return text
+
+    def _index_user_pieces(self, proto: ModelProto) -> None:
+        pieces = [piece.piece for piece in proto.pieces if piece.type == _PIECE.USER_DEFINED]
+        pieces.sort(key=len, reverse=True)
+        self._user_piece = re.compile("|".join(map(re.escape, pieces)))
+        self._stand_ins = dict(zip(pieces, map(chr, _STAND_INS)))
+        for piece, stand_in in self._stand_ins.items():
+            self._symbols[ord(stand_in)] = self._library.piece_to_id(piece)
+
     def _index_merges(self, proto: ModelProto) -> None:
         """List every way to make a piece of two symbols, ranked by the piece's score."""
         ids = {p.piece: index for index, p in enumerate(proto.pieces) if p.type == _PIECE.NORMAL}
@@ -166,6 +203,9 @@ class PieceModel:
         offsets, symbols = offsets_of(is_left)[offsets], symbols[is_left]
 
         is_unknown = symbols >= self._size
+        if not self._spells_out:
+            symbols[is_unknown] = self._library.unk_id()
+            return packed(offsets, symbols.astype(TOKEN_ID))
         unknown = (symbols[is_unknown] - self._size).astype("<u4")
         widths = np.ones(len(symbols), np.int64)
         widths[is_unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], unknown, "right")
@@ -253,16 +293,14 @@ def _checked_model(model_file: str) -> bytes:
     model = read_vocabulary(model_file)
     proto = ModelProto.FromString(model)
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
-    kinds = {piece.type for piece in proto.pieces}
+    kinds = Counter(piece.type for piece in proto.pieces)
     obstacles = {
         "is not of the BPE kind": trainer.model_type != TrainerSpec.BPE,
-        "has no byte fallback": not trainer.byte_fallback,
-        "rewrites characters": normalizer.precompiled_charsmap
-        or proto.denormalizer_spec.precompiled_charsmap,
-        "drops or moves spaces": normalizer.remove_extra_whitespaces
-        or trainer.treat_whitespace_as_suffix
-        or not normalizer.escape_whitespaces,
-        "has user-defined or unused pieces": kinds & {_PIECE.USER_DEFINED, _PIECE.UNUSED},
+        "rewrites decoded text": proto.denormalizer_spec.precompiled_charsmap,
+        "puts spaces after words": trainer.treat_whitespace_as_suffix,
+        "does not mark spaces": not normalizer.escape_whitespaces,
+        "has unused pieces": kinds[_PIECE.UNUSED],
+        "has too many user-defined pieces": kinds[_PIECE.USER_DEFINED] > len(_STAND_INS),
         "lacks a begin or end id": min(trainer.bos_id, trainer.eos_id) < 0,
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
@@ -285,7 +323,7 @@ def _as_text(content: bytes) -> str:
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def _neighbour_slots(characters: np.ndarray) -> np.ndarray:

@@ -3,9 +3,9 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from ledgermart.llm import queries
@@ -16,6 +16,25 @@ from tests.llm import samples
 CONTENT = read_vocabulary(queries.PIECE_MODEL)
 MODEL, LIBRARY = PieceModel(CONTENT), SentencePieceProcessor(model_proto=CONTENT)
 
+OPTIONS = ["no prefix", "collapsed spaces", "character map", "no bytes", "user pieces"]
+USER_PIECES = ["<turn>", "<turn>>", "[a|b]", "e▁t"]
+
+
+def edited_model(options: list[str]) -> bytes:
+    proto = ModelProto.FromString(CONTENT)
+    proto.normalizer_spec.add_dummy_prefix = "no prefix" not in options
+    proto.normalizer_spec.remove_extra_whitespaces = "collapsed spaces" in options
+    if "character map" in options:
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+        character_map = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+        proto.normalizer_spec.precompiled_charsmap = character_map
+    if "no bytes" in options:
+        proto.trainer_spec.byte_fallback = False
+        del proto.pieces[LIBRARY.piece_to_id("<0x00>") : LIBRARY.piece_to_id("<0xFF>") + 1]
+    for piece in USER_PIECES if "user pieces" in options else []:
+        proto.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    return proto.SerializeToString()
+
 
 def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
@@ -44,18 +63,28 @@ def test_any_ids_decode_as_in_the_library(runs):
     assert found == [LIBRARY.decode(ids) if ids else "" for ids in runs]
 
 
-def test_a_model_without_a_leading_space_is_followed():
-    proto = ModelProto.FromString(CONTENT)
-    proto.normalizer_spec.add_dummy_prefix = False
-    result = PieceModel(proto.SerializeToString()).round_trip(samples.block(samples.ODD_TEXTS))
-    assert all(result.field("matches_library").to_pylist())
+@pytest.mark.parametrize("options", [*([option] for option in OPTIONS), OPTIONS[1:], OPTIONS])
+def test_the_options_of_a_model_are_followed(options):
+    content = edited_model(options)
+    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
+    fragments = st.sampled_from([*USER_PIECES, " ", "  ", "ﬁ①", "🙂🙂"]) | samples.tricky_text
+    some_ids = st.sampled_from([0, 1, 35, *library.piece_to_id(["▁", "▁▁", "▁a", *USER_PIECES])])
+
+    @settings(deadline=None, max_examples=60)
+    @example(samples.ODD_TEXTS, [1])
+    @given(st.lists(st.lists(fragments).map("".join), max_size=4), st.lists(some_ids, min_size=1))
+    def check(texts, ids):
+        assert all(model.round_trip(samples.block(texts)).field("matches_library").to_pylist())
+        assert model.decode(pa.array([as_bytes(ids)] * 2)).to_pylist() == [library.decode(ids)] * 2
+
+    check()
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(spark, tmp_path):
     proto = ModelProto.FromString(CONTENT)
-    proto.normalizer_spec.remove_extra_whitespaces = True
+    proto.trainer_spec.treat_whitespace_as_suffix = True
     (tmp_path / "edited.model").write_bytes(proto.SerializeToString())
-    with pytest.raises(ValueError, match="drops or moves spaces"):
+    with pytest.raises(ValueError, match="puts spaces after words"):
         encode("text", str(tmp_path / "edited.model"))
 
 
