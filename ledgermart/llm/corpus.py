@@ -15,6 +15,10 @@ from ledgermart.sources.scratch import materialize
 # Up to this many keys are broadcast to pick rows before a shuffle; they take 16 bytes each.
 _BROADCAST_KEYS = 2_000_000
 
+# More keys are folded into a Bloom filter of as many cells. With this many keys to a cell, it lets
+# two in five other rows through, and beyond that it no longer pays.
+_KEYS_PER_CELL = 32
+
 
 class Corpus:
     """Documents under a unique integer `key` that follows the order of their ids.
@@ -55,10 +59,11 @@ class Corpus:
     def beside(self, findings: DataFrame) -> DataFrame:
         """Every document as a `row`, with the stored findings about its key or nulls.
 
-        Only the documents with findings are shuffled, unless those are too many to broadcast.
+        The others stay out of the shuffle as far as a broadcast of bounded size can tell them.
         """
         if not _has_few_keys(findings):
-            return self._rows.join(findings, "key", "left")
+            doubtful, unconcerned = sieve(self._rows, findings)
+            return union_all([doubtful.join(findings, "key", "left"), unconcerned])
         keys = F.broadcast(findings.select("key"))
         concerned = self._rows.join(keys, "key", "semi").join(findings, "key")
         return union_all([concerned, self._rows.join(keys, "key", "anti")])
@@ -90,9 +95,29 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
 
 
 def filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on `key` that leaves `rows` in place unless many keys are `listed`."""
+    """A semi or anti join on `key` that leaves as many of `rows` in place as it can."""
     keys = listed.select("key")
-    return rows.join(F.broadcast(keys) if _has_few_keys(keys) else keys, "key", how)
+    if _has_few_keys(keys):
+        return rows.join(F.broadcast(keys), "key", how)
+    doubtful, not_listed = sieve(rows, keys)
+    decided = doubtful.join(keys, "key", how)
+    return decided.unionByName(not_listed) if how == "anti" else decided
+
+
+def sieve(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` in place into those whose `key` may be `listed` and those whose key is not.
+
+    Each listed key sets two bits in one 64-bit cell. The number of cells is fixed, so what is
+    broadcast does not grow with the keys; only the share of doubtful rows does.
+    """
+    if listed.count() > _KEYS_PER_CELL * _BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    cell = F.pmod(F.xxhash64("key"), F.lit(_BROADCAST_KEYS)).alias("_cell")
+    bits = F.expr("shiftleft(1L, hash(key, 1) & 63) | shiftleft(1L, hash(key, 2) & 63)")
+    cells = materialize(listed.groupBy(cell).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", cell).join(F.broadcast(cells), "_cell", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def text_digest(text: Column | str) -> Column:
