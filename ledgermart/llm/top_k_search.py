@@ -63,7 +63,8 @@ def top_matches(
     tasks = min(blocks * shards, _MAX_TASKS)
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.lit(parts))
+        # The reading task splits a row that is repeated over and over, and is the same on a retry.
+        part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(parts))
         every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1)))
         is_query = F.lit(own == "block").alias("is_query")
         return rows.select("*", is_query, part.alias(own), every_other.alias(other))

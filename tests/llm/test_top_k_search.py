@@ -65,6 +65,15 @@ def test_blocks_and_shards_merge_to_the_brute_force_result(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_copies_of_one_item_in_several_shards_all_count(spark):
+    items = spark.range(0, 24, 1, 8).selectExpr(
+        "if(id % 3 = 0, 99, id) as id", "map(1L, if(id % 3 = 0, 50, id)) as vector"
+    )
+    query = spark.createDataFrame([(0, {1: 1})], SCHEMA)
+    found = sorted(top_matches(query, items, items_per_shard=3).collect())
+    assert [row.item_id for row in found] == [99] * 8 + [23, 22]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, {1: 2}), (1, {1: 2}), (2, {1: None}), (3, None), (None, {1: 9}), (4, {})]
     clashing = {name: F.lit("x") for name in ("terms", "shard", "score", "rank")}
