@@ -27,7 +27,7 @@ Comparison = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.nd
 LINKS_PER_TASK = 1_000_000
 
 _MEMBER = ["group", "key", "weight", "pivot", "chunks"]
-_TILE = ["group", "chunk", "stray_chunk"]
+_TILE = ["group", "meeting", "chunk", "stray_chunk"]
 _TILE_BYTES = 2**22
 
 
@@ -51,6 +51,7 @@ def link_within_groups(
     own_chunks = F.when(is_pivot, _every("chunks")).otherwise(F.array(_one_of("chunks")))
     placed = skewed_join(members, groups, ["group"]).select(
         *_MEMBER,
+        F.lit(0).alias("meeting"),
         F.explode(own_chunks).alias("chunk"),
         F.lit(0).alias("stray_chunk"),
         F.col("key").alias("leader"),
@@ -73,7 +74,10 @@ def link_within_groups(
             (marked, others.where(is_stray)),
             (others.where(~is_stray), loners.where(is_stray)),
         ]
-    tiles = union_all([_stray_tiles(hosts, strays) for hosts, strays in meetings])
+    tiles = union_all(
+        _stray_tiles(hosts, strays).withColumn("meeting", F.lit(number))
+        for number, (hosts, strays) in enumerate(meetings)
+    )
     return links.union(_link_tiles(tiles, payloads, compare).select("key", "new_leader"))
 
 
