@@ -34,16 +34,12 @@ _BLOCK = pa.struct([(name, pa.int32()) for name in ("line", "source_line", "line
 class Overlap:
     """When documents overlap, and what is then deleted. Outer white space of a line is ignored.
 
-    A line is rare if all distinct texts together hold it at most `rare_occurrences` times. A
-    document overlaps the first holder of `min_block_chars` of its rare lines. A footer that is
-    everywhere shows no overlap, but frequent lines do once they come to `min_frequent_chars`, so
-    a text is found however often it was copied. The alignment covers the shared lines and
-    `context_lines` around them, and common blocks of at least `min_block_chars` are deleted.
+    A document overlaps the first holder of `min_block_chars` of its lines, however many others
+    hold them too. The alignment covers the shared lines and `context_lines` around them, and
+    common blocks of at least `min_block_chars` are deleted.
     """
 
-    rare_occurrences: int = 20
     min_block_chars: int = 20
-    min_frequent_chars: int = 200
     context_lines: int = 100
 
 
@@ -98,8 +94,6 @@ def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `key` with a `source` that it overlaps, and the range of shared lines in both."""
     lines = described.select("key", F.posexplode("content").alias("position", "line"))
     places = lines.select("key", "position", "line.*", F.lit(1).alias("times")).where("chars > 0")
-    rare_chars = F.sum(F.when(F.col("occurrences") <= overlap.rare_occurrences, F.col("chars")))
-    is_much = F.sum("chars") >= overlap.min_frequent_chars
     first, last, source_first = F.min("position"), F.max("position"), F.min("source_position")
     # A repeated line points to its first place only, so the source's range is no shorter than ours.
     source_last = F.greatest(F.max("source_position"), source_first + last - first)
@@ -108,7 +102,7 @@ def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
         .where(F.col("key") != F.col("source"))
         .groupBy("key", "source")
         .agg(
-            ((rare_chars >= overlap.min_block_chars) | is_much).alias("overlaps"),
+            (F.sum("chars") >= overlap.min_block_chars).alias("overlaps"),
             first.alias("first"),
             last.alias("last"),
             source_first.alias("source_first"),

@@ -1,5 +1,6 @@
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -51,14 +52,22 @@ def test_common_blocks_go_from_the_later_document_only(spark):
     assert [row.n_removed_lines for row in rows] == [0, 0, 5, 0, 2]
 
 
-def test_a_footer_shows_no_overlap_but_a_much_copied_text_does(spark, without_broadcasts):
+def test_a_footer_and_a_much_copied_text_stay_only_in_their_first_holder(spark, without_broadcasts):
     with_footer = [lines(seed, "All rights reserved by the publisher") for seed in range(10, 60)]
     copied = [lines(seed, 1, 2, 3, 4, 5) for seed in range(100, 400)]
     rows = deduplicated(spark, with_footer + copied)
-    expected = [*with_footer, copied[0], *(lines(seed) for seed in range(101, 400))]
+    expected = [with_footer[0], *(lines(seed) for seed in range(11, 60))]
+    expected += [copied[0], *(lines(seed) for seed in range(101, 400))]
     assert [row.text for row in rows] == expected
 
 
+@pytest.mark.parametrize("holders", [20, 21, 3_000])
+def test_a_short_block_goes_however_many_documents_hold_it(spark, holders):
+    texts = [lines(seed, "a shared line of some length") for seed in range(holders)]
+    expected = [texts[0], *(lines(seed) for seed in range(1, holders))]
+    assert [row.text for row in deduplicated(spark, texts)] == expected
+
+
 def test_a_text_of_very_many_lines_is_aligned_to_its_end(spark):
     long = [f"line number {number} of a very long listing" for number in range(50_000)]
     edited = [*long[:20_000], "changed", *long[20_001:], "added"]
