@@ -1,8 +1,9 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Each shared line points to the first document that holds it, which never loses it. A document is
-aligned by patience diff with every earlier one that it overlaps in this way, on line hashes
-alone; texts move only once, to be edited.
+Each shared line points to the first document that holds it, which never loses it, and so does each
+shortest run of lines that is long enough to be deleted. A document is aligned by patience diff
+with every earlier one that it overlaps in this way, on line hashes alone; texts move only once,
+to be edited.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import covered, struct, unlisted
+from ledgermart.llm.arrays import covered, listed, mix, offsets_of, owners, struct, unlisted
 from ledgermart.llm.corpus import (
     Corpus,
     filter_keys,
@@ -28,6 +29,8 @@ from ledgermart.sources.scratch import materialize, materialize_result
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _BLOCK = pa.struct([(name, pa.int32()) for name in ("line", "source_line", "lines")])
+_RUNS = "array<struct<hash: bigint, position: int, lines: int, chars: bigint>>"
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,9 @@ class Overlap:
     """When documents overlap, and what is then deleted. Outer white space of a line is ignored.
 
     A document overlaps the first holder of `min_block_chars` of its lines, however many others
-    hold them too. The alignment covers the shared lines and `context_lines` around them, and
-    common blocks of at least `min_block_chars` are deleted.
+    hold them too, and the first to hold that much of them in a row. The alignment covers the
+    shared lines and `context_lines` around them, and common blocks of at least `min_block_chars`
+    are deleted.
     """
 
     min_block_chars: int = 20
@@ -92,11 +96,18 @@ def _blocks_by_document(corpus: Corpus, overlap: Overlap) -> DataFrame:
 
 def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `key` with a `source` that it overlaps, and the range of shared lines in both."""
-    lines = described.select("key", F.posexplode("content").alias("position", "line"))
-    places = lines.select("key", "position", "line.*", F.lit(1).alias("times")).where("chars > 0")
-    first, last, source_first = F.min("position"), F.max("position"), F.min("source_position")
+
+    def find_runs(hashes: pa.Array, chars: pa.Array) -> pa.Array:
+        return _runs(hashes, chars, overlap.min_block_chars)
+
+    runs = over_batches(find_runs, _RUNS, "content.hash", "content.chars")
+    places = described.select("key", F.inline(runs), F.lit(1).alias("times"))
+    first, source_first = F.min("position"), F.min("source_position")
+    last, source_last = (
+        F.max(F.col(start) + F.col("lines") - 1) for start in ("position", "source_position")
+    )
     # A repeated line points to its first place only, so the source's range is no shorter than ours.
-    source_last = F.greatest(F.max("source_position"), source_first + last - first)
+    source_last = F.greatest(source_last, source_first + last - first)
     pairs = (
         shared_hashes(places, F.struct("key", "position"))
         .where(F.col("key") != F.col("source"))
@@ -112,6 +123,34 @@ def _overlapping_pairs(described: DataFrame, overlap: Overlap) -> DataFrame:
     return materialize(pairs.where("overlaps").drop("overlaps"))
 
 
+def _runs(hashes: pa.ListArray, chars: pa.ListArray, min_chars: int) -> pa.ListArray:
+    """Each line that is not blank, and the shortest runs of `min_chars` from and up to each line.
+
+    Every line of a block of `min_chars` lies in such a run within that block.
+    """
+    (offsets, hashes), (_, chars) = unlisted(hashes), unlisted(chars)
+    lines, owner, before = np.arange(len(chars)), owners(offsets), offsets_of(chars)
+    up_to = np.searchsorted(before, before[:-1] + min_chars)
+    since = np.searchsorted(before, before[1:] - min_chars, "right") - 1
+    opens = (chars < min_chars) & (up_to <= offsets[owner + 1])
+    closes = (chars < min_chars) & (since >= offsets[owner]) & (up_to[since] != lines + 1)
+    is_run = np.column_stack([chars > 0, opens, closes])
+    starts = np.column_stack([lines, lines, since])[is_run]
+    ends = np.column_stack([lines + 1, up_to, lines + 1])[is_run]
+
+    powers, inverse_powers = (
+        np.cumprod(np.full(len(lines), pow(_HASH_BASE, sign, 2**64), np.uint64)) for sign in (1, -1)
+    )
+    prefixes = np.append(np.uint64(0), np.cumsum(mix(hashes) * powers))
+    runs = struct(
+        hash=((prefixes[ends] - prefixes[starts]) * inverse_powers[starts]).view(np.int64),
+        position=(starts - offsets[owner[starts]]).astype(np.int32),
+        lines=(ends - starts).astype(np.int32),
+        chars=before[ends] - before[starts],
+    )
+    return listed(offsets_of(is_run.sum(axis=1))[offsets], runs)
+
+
 def _aligned_blocks(pairs: DataFrame, described: DataFrame, overlap: Overlap) -> DataFrame:
     excerpts = pairs
     for key, prefix in (("source", "source_"), ("key", "")):

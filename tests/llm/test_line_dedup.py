@@ -68,6 +68,22 @@ def test_a_short_block_goes_however_many_documents_hold_it(spark, holders):
     assert [row.text for row in deduplicated(spark, texts)] == expected
 
 
+@pytest.mark.parametrize("chars", [7, 60])
+def test_a_block_goes_although_its_lines_first_occur_apart(spark, chars):
+    block = [f"line {number}".ljust(chars, ".") for number in range(10)]
+    scattered = [lines(seed, line) for seed, line in enumerate(block)]
+    holders = [lines(seed, *block) for seed in range(100, 140)]
+    rows = deduplicated(spark, scattered + holders)
+    assert [row.text for row in rows[:10]] == scattered
+    assert rows[10].text == (holders[0] if chars < 20 else lines(100))
+    assert [row.text for row in rows[11:]] == [lines(seed) for seed in range(101, 140)]
+
+
+def test_short_lines_go_with_a_long_one_that_first_occurs_without_them(spark):
+    texts = [lines("{", 2, "}"), lines(1), lines(3, "{", 1, "", "}"), lines(4, "{", 1, "", "}", 5)]
+    assert deduplicated(spark, texts)[3].text == lines(4, 5)
+
+
 def test_a_text_of_very_many_lines_is_aligned_to_its_end(spark):
     long = [f"line number {number} of a very long listing" for number in range(50_000)]
     edited = [*long[:20_000], "changed", *long[20_001:], "added"]
