@@ -6,7 +6,7 @@ from itertools import count
 from typing import NamedTuple
 
 # An alignment gives up once it has fallen this many edits behind its best score.
-_PATIENCE_EDITS = 6
+PATIENCE_EDITS = 6
 
 
 class Anchor(NamedTuple):
@@ -116,7 +116,7 @@ def extend(a: Sequence[int], b: Sequence[int], words_per_edit: float) -> tuple[i
 
     It scores the mean of those two lengths, less `words_per_edit` for each word inserted, deleted
     or replaced. For each number of edits, only the furthest point on each diagonal is kept
-    (Zhang, Schwartz, Wagner and Miller, 2000).
+    (Zhang, Schwartz, Wagner and Miller, 2000). Of equal scores, the longer alignment wins.
     """
     size_a, size_b = len(a), len(b)
     best, best_score, starts = (0, 0, 0), 0.0, {0: 0}
@@ -127,9 +127,9 @@ def extend(a: Sequence[int], b: Sequence[int], words_per_edit: float) -> tuple[i
             while i < limit and a[i] == b[i + diagonal]:
                 i += 1
             score = i + diagonal / 2 - words_per_edit * edits
-            if score > best_score:
+            if score >= best_score:
                 best, best_score = (i, i + diagonal, edits), score
-            if score >= best_score - _PATIENCE_EDITS * words_per_edit:
+            if score >= best_score - PATIENCE_EDITS * words_per_edit:
                 reach[diagonal] = i
 
         starts = {}

@@ -1,25 +1,18 @@
-"""The seeds by which repeated passages find each other: hashes of short runs of words."""
+"""The seeds by which repeated passages find each other: hashes of a few words."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from ledgermart.llm.arrays import (
-    changes,
-    listed,
-    occurrences,
-    offsets_of,
-    ranges,
-    struct,
-    unlisted,
-    within_runs,
-)
+from ledgermart.llm.arrays import listed, mix, offsets_of, owners, ranges, struct
+from ledgermart.llm.chaining import PATIENCE_EDITS
 from ledgermart.llm.texts import Spans, Texts
 
-PLACES = "array<struct<hash: bigint, position: int, times: int>>"
+PLACES = "array<struct<hash: bigint, position: int, length: int>>"
 
-_LOW_HALF = np.uint64(2**32 - 1)
+# More words than any text has.
+FAR = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -27,73 +20,98 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has at least `min_words` words, and differs from its source by at most one inserted,
-    deleted or replaced word in `words_per_edit`. Of every `seed_spacing` successive runs of
-    `seed_words` words, the one with the least hash is a seed, so texts share a seed wherever
-    `seed_words + seed_spacing - 1` words in a row are equal. A chain of seeds pays `gap_cost` for
-    each word that it skips.
+    deleted or replaced word in `words_per_edit`. A beginning or end that differs more is no part
+    of it. So it opens with `head_words` equal words, and `tail_words` more follow after at most
+    one edit. Every word therefore starts two seeds: a head with the tail right behind it, and
+    with the tail one word further. Both are hashed alike, so that they match across any kind of
+    edit. A chain of seeds pays `gap_cost` for each word that it skips.
     """
 
     min_words: int = 50
     words_per_edit: float = 5.0
-    seed_words: int = 6
-    seed_spacing: int = 12
     gap_cost: float = 0.05
 
     def __post_init__(self) -> None:
-        if self.seed_words + 2 * self.seed_spacing - 1 > self.min_words:
-            raise ValueError("a passage of min_words must be long enough for two seeds")
+        if self.head_words < 1:
+            raise ValueError("passages this short or this much edited need not share a seed")
 
-    def seeds(self, texts: Texts) -> pa.ListArray:
-        """Each text's distinct seeds, with their first position and how many `times` they occur."""
-        runs = texts.windows(self.seed_words)
-        hashes = texts.window_hashes(runs)
-        is_seed = np.zeros(len(hashes), bool)
-        is_seed[self._choices(texts, runs, hashes)[1]] = True
-        return _places(texts, runs.where(is_seed), hashes[is_seed])
-
-    def long_seeds(self, texts: Texts, crowded: pa.ListArray) -> pa.ListArray:
-        """Like `seeds`, for every run of `min_words` whose own seeds are all `crowded`."""
-        runs = texts.windows(self.seed_words)
-        hashes = texts.window_hashes(runs)
-        offsets, choices = self._choices(texts, runs, hashes)
-        crowded_offsets, crowded_hashes = unlisted(crowded)
-        is_new = changes(choices)
-        is_crowded = np.isin(
-            within_runs(hashes, runs.offsets)[choices[is_new]],
-            within_runs(crowded_hashes.view(np.uint64), crowded_offsets),
-        )
-        uncrowded_before = offsets_of(~is_crowded[np.cumsum(is_new) - 1])
+    @property
+    def head_words(self) -> int:
+        """The words of a seed before the one that it may skip."""
+        return int(min(self.words_per_edit - 1, self.min_words // 3))
 
-        windows = texts.windows(self.min_words)
-        firsts = ranges(offsets[:-1], windows.counts)
-        beyond = firsts + self.min_words - self._words_per_choice + 1
-        windows = windows.where(uncrowded_before[firsts] == uncrowded_before[beyond])
-        return _places(texts, windows, texts.window_hashes(windows))
+    @property
+    def tail_words(self) -> int:
+        """The words of a seed after the one that it may skip."""
+        return max(self.head_words // 2, 1)
 
     @property
-    def _words_per_choice(self) -> int:
-        return self.seed_words + self.seed_spacing - 1
-
-    def _choices(
-        self, texts: Texts, runs: Spans, hashes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """By text, which of every `seed_spacing` runs has the least hash; the first of equals."""
-        least, width = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(width, self.seed_spacing - width):
-            least, width = np.minimum(least[:-step], least[step:]), width + step
-        words = texts.words.counts
-        counts = np.where(words >= self.min_words, words - self._words_per_choice + 1, 0)
-        chosen = least[ranges(runs.offsets[:-1], counts)] & _LOW_HALF
-        return offsets_of(counts), chosen.astype(np.int64)
-
-
-def _places(texts: Texts, windows: Spans, hashes: np.ndarray) -> pa.ListArray:
-    times, is_first = occurrences(hashes, windows.offsets)
-    firsts = windows.where(is_first)
-    positions = firsts.starts - np.repeat(texts.words.offsets[:-1], firsts.counts)
-    places = struct(
-        hash=hashes[is_first].view(np.int64),
-        position=positions.astype(np.int32),
-        times=times[is_first].astype(np.int32),
-    )
-    return listed(firsts.offsets, places)
+    def least_span(self) -> int:
+        """The fewest words from the start of a passage's first seed to the end of its last."""
+        return self.min_words - self.tail_words * (self.head_words + 1) + 2
+
+    @property
+    def hopeless_gap(self) -> int:
+        """An alignment gives up before it has crossed this many words without a seed."""
+        return int(min((PATIENCE_EDITS + 2) * self.words_per_edit * self._words_per_point, FAR))
+
+    @property
+    def companion_distance(self) -> int:
+        """Each seed of a passage has another that starts at least this many words away."""
+        return (self.least_span - self.head_words - self.tail_words - 1) // 2
+
+    @property
+    def _words_per_point(self) -> int:
+        return max(self.head_words, 3)
+
+    def seeds(self, texts: Texts) -> pa.ListArray:
+        """All seeds of each text that is long enough, with their `position` and `length`."""
+        words, size = texts.words, self.head_words + self.tail_words
+        counts = np.where(words.counts >= self.min_words, 2 * (words.counts - size) + 1, 0)
+        offsets, (positions, skips) = offsets_of(counts), np.divmod(ranges(0, counts), 2)
+        starts = np.repeat(words.offsets[:-1], counts) + positions
+        ends = starts + size + skips
+        heads = texts.window_hashes(Spans(starts, starts + self.head_words, offsets))
+        tails = texts.window_hashes(Spans(ends - self.tail_words, ends, offsets))
+        places = struct(
+            hash=(mix(heads) + tails).view(np.int64),
+            position=positions.astype(np.int32),
+            length=(size + skips).astype(np.int32),
+        )
+        return listed(offsets, places)
+
+    def may_be_in_passage(
+        self,
+        offsets: np.ndarray,
+        positions: np.ndarray,
+        lengths: np.ndarray,
+        to_cut: np.ndarray | None = None,
+        or_source: bool = False,
+    ) -> np.ndarray:
+        """Which of each text's shared seeds, sorted by position, are more than a scrap.
+
+        An alignment gains at most a point for each word of a seed, and between seeds it loses at
+        least one for every few words. Seeds form a stretch as far as their gains pay for the gaps.
+        It must be about as long as a passage, or else reach one that is `to_cut` words away.
+        With `or_source`, it may be shorter by the words that a passage can have inserted.
+        """
+        if not len(positions):
+            return np.zeros(0, bool)
+        starts = owners(offsets) * 2 * FAR + positions
+        ends = np.maximum.accumulate(starts + lengths)
+        earlier_ends = np.append(-FAR, ends[:-1])
+        gains = (ends - np.maximum(starts, earlier_ends)) * self._words_per_point
+        gaps = np.clip(starts - earlier_ends, 0, FAR)
+
+        after = np.cumsum(gains - gaps)
+        before = after - gains
+        paid_from_left = before >= np.append(0, np.minimum.accumulate(before)[:-1])
+        paid_from_right = np.maximum.accumulate(after[::-1])[::-1] >= before + gaps
+        is_first = ~(paid_from_left | paid_from_right) | (gaps >= self.hopeless_gap)
+
+        firsts = np.flatnonzero(is_first)
+        inserted = self.min_words // self.words_per_edit if or_source else 0
+        fits = np.maximum.reduceat(ends, firsts) - starts[firsts] >= self.least_span - inserted
+        if to_cut is not None:
+            fits |= np.add.reduceat(gains, firsts) >= np.minimum.reduceat(to_cut, firsts)
+        return fits[np.cumsum(is_first) - 1]

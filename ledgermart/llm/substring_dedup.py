@@ -4,23 +4,23 @@
 2. The matches between two documents are chained in order, with a cost for gaps.
 3. Each chain is aligned word by word, and long enough passages are cut from the later document.
 
-A seed with more than two occurrences is crowded: its first holder may have only a scrap of the
-passage and so hide the true source. Where all seeds are crowded, every run of `min_words` is
-therefore a seed too. No exact repeat of that length can escape, and no seed yields pairs of all
-its holders.
+The first holder of a seed may have only a scrap of the passage and so hide the true source. Seeds
+that stay uncut therefore meet ever more of their holders, until they are cut or have met all. A
+much-copied passage is cut early, so it never yields the pairs of all its holders.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import (
+    changes,
     covered,
+    listed,
     offsets_of,
+    owners,
     packed,
     struct,
     sums,
@@ -28,19 +28,20 @@ from ledgermart.llm.arrays import (
     within_runs,
 )
 from ledgermart.llm.chaining import Anchor, Passage, align_chain, chains
-from ledgermart.llm.corpus import (
-    Corpus,
-    filter_keys,
-    later_copies,
-    shared_hashes,
-    text_digest,
-    unwrap,
-)
-from ledgermart.llm.seeds import PLACES, PassageSearch
+from ledgermart.llm.corpus import Corpus, filter_keys, later_copies, text_digest, unwrap
+from ledgermart.llm.seeds import FAR, PLACES, PassageSearch
 from ledgermart.llm.tasks import over_batches, over_texts
 from ledgermart.llm.texts import Texts
-from ledgermart.operators.skew import skewed_join
-from ledgermart.sources.scratch import ScratchFolder, materialize, materialize_result
+from ledgermart.operators.skew import over_all_cores, skewed_join
+from ledgermart.sources.scratch import (
+    ScratchFolder,
+    materialize,
+    materialize_result,
+    materialize_with_totals,
+)
+
+# With each pass, an uncut seed meets this many times more of its holders.
+_WIDENING = 32
 
 _WORD_BYTES = 4
 _ANCHOR = pa.struct([(name, pa.int32()) for name in Anchor._fields])
@@ -88,13 +89,12 @@ def _passages_by_document(corpus: Corpus, search: PassageSearch) -> DataFrame:
     folder = ScratchFolder(corpus.spark)
     sketches = folder.store(sketched.select("key", "digest", "sketch.*"))
     copies = later_copies(sketches.where(F.col("words") >= search.min_words).drop("seeds"))
-    matches = materialize(_matches(filter_keys(sketches, copies, "anti")))
+    shared = _shared_places(filter_keys(sketches, copies, "anti"))
+    places = materialize(_without_scraps(shared, search))
     folder.discard()
 
-    suspects = _suspects(corpus, matches, search)
-    long_matches = _matches(suspects).withColumn("length", F.lit(search.min_words))
-    matches = matches.withColumn("length", F.lit(search.seed_words)).union(long_matches)
-    aligned = _align(materialize(_chains(matches, search)), suspects, search)
+    places = materialize(_with_holders(places))
+    aligned = _without_echoes(_passages(places, _suspects(corpus, places), search))
 
     none, words = F.lit(0), F.col("words")
     whole_texts = copies.select("key", "source", none, words, none, words, none)
@@ -103,76 +103,199 @@ def _passages_by_document(corpus: Corpus, search: PassageSearch) -> DataFrame:
     return named.groupBy("key").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
 
 
-def _matches(seeded: DataFrame) -> DataFrame:
-    shared = shared_hashes(seeded.select("key", F.inline("seeds")))
-    return shared.withColumn("is_crowded", F.col("occurrences") > 2).drop("occurrences")
+def _shared_places(seeded: DataFrame) -> DataFrame:
+    """The places of the seeds that several documents hold."""
+    places = seeded.select("key", F.inline("seeds"))
+    # Most seeds occur once, so aggregating them before the shuffle would shrink nothing.
+    by_hash = places.select("hash", "key").repartition("hash").groupBy("hash")
+    hashes = by_hash.agg((F.min("key") != F.max("key")).alias("is_shared"))
+    return skewed_join(places, materialize(hashes.where("is_shared").select("hash")), ["hash"])
+
 
+def _without_scraps(places: DataFrame, search: PassageSearch) -> DataFrame:
+    """The places with enough others around them to be in a passage, or in the source of one."""
 
-def _suspects(corpus: Corpus, matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The hashed `words` and long `seeds` of documents with more than one stock phrase shared."""
+    def sift(*columns: pa.Array) -> pa.Array:
+        offsets, positions, lengths, hashes = _by_position(*columns)
+        stays = search.may_be_in_passage(offsets, positions, lengths, or_source=True)
+        kept = struct(hash=hashes[stays], position=positions[stays], length=lengths[stays])
+        return listed(offsets_of(stays)[offsets], kept)
 
-    def inspect(texts: Texts, crowded: pa.Array) -> pa.Array:
-        words = packed(texts.words.offsets, texts.word_hashes.astype(np.uint32))
-        return struct(words=words, seeds=search.long_seeds(texts, crowded))
+    fields = ("position", "length", "hash")
+    documents = places.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("places"))
+    sifted = over_batches(sift, PLACES, *(f"places.{name}" for name in fields))
+    return documents.select("key", F.inline(sifted))
 
-    by_document = matches.groupBy("key").agg(
-        ((F.sum("times") > 1) | ~F.every("is_crowded")).alias("is_suspect"),
-        F.collect_list(F.when(F.col("is_crowded"), F.col("hash"))).alias("crowded"),
+
+def _with_holders(places: DataFrame) -> DataFrame:
+    """Add each seed's first place and `occurrences`. Seeds of one `circle` have equal holders."""
+    seeds = places.groupBy("hash").agg(
+        F.min("key").alias("source"),
+        F.min_by("position", F.struct("key", "position")).alias("source_position"),
+        F.count("*").alias("occurrences"),
+        F.xxhash64(F.sum(F.xxhash64("key").cast("decimal(20)"))).alias("circle"),
+        F.max("key").alias("last"),
     )
-    texts = corpus.with_texts(materialize(by_document.where("is_suspect")))
-    found = over_texts(inspect, f"words binary, seeds {PLACES}", "text", "crowded")
-    return materialize(texts.select("key", found.alias("found")).select("key", "found.*"))
+    shared = materialize(seeds.where(F.col("source") != F.col("last")).drop("last"))
+    return skewed_join(places, shared, ["hash"])
+
+
+def _suspects(corpus: Corpus, places: DataFrame) -> DataFrame:
+    """The hashed `words` of the documents that have one of these places."""
+
+    def hash_words(texts: Texts) -> pa.Array:
+        return packed(texts.words.offsets, texts.word_hashes.astype(np.uint32))
+
+    texts = corpus.with_texts(materialize(places.select("key").distinct()))
+    return materialize(texts.select("key", over_texts(hash_words, "binary", "text").alias("words")))
+
+
+def _passages(places: DataFrame, suspects: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages of each `key`, from the first holders of its seeds and then from the others."""
+
+    def aligned(matches: DataFrame) -> DataFrame:
+        return _align(materialize(_chains(matches, search)), suspects, search)
+
+    uncut = places.where(F.col("key") != F.col("source")).withColumn("to_cut", F.lit(FAR))
+    passages, met = materialize(aligned(uncut)), 1
+    circles = materialize(_circles(places))
+    while True:
+        uncut, (left,) = materialize_with_totals(_uncut(uncut, passages), F.count("*"))
+        if not left:
+            return passages
+        met *= _WIDENING
+        sources, (has_more,) = materialize_with_totals(
+            _further_sources(_circles(uncut), circles, met, search), F.bool_or("has_more")
+        )
+        theirs = places.select("hash", "key", "position").toDF("hash", "source", "source_position")
+        matches = sources.join(uncut, ["key", "circle"]).join(theirs, ["source", "hash"])
+        passages = materialize(_with_further(passages, aligned(matches)))
+        if not has_more:
+            return passages
+        uncut = uncut.join(sources.where("has_more"), "key", "semi")
+
+
+def _circles(places: DataFrame) -> DataFrame:
+    bounds = F.min("position").alias("first"), F.max("position").alias("last")
+    return places.groupBy("key", "circle").agg(*bounds)
+
+
+def _further_sources(
+    uncut: DataFrame, circles: DataFrame, met: int, search: PassageSearch
+) -> DataFrame:
+    """For each `uncut` circle, the first `met` documents that hold it with each of its companions.
+
+    A source also holds a second seed of the passage, some way off. Asking for both loses nothing,
+    and spares the holders of a stock phrase from meeting each other. A row `has_more` if later
+    documents may have been left out.
+    """
+    companions = circles.toDF("key", "companion", "its_first", "its_last")
+    farthest = F.greatest(F.col("its_last") - F.col("first"), F.col("last") - F.col("its_first"))
+    nearest = F.greatest(F.col("its_first") - F.col("last"), F.col("first") - F.col("its_last"))
+    reach, both = search.hopeless_gap + search.min_words, ["circle", "companion"]
+    is_apart = (farthest >= search.companion_distance) & (nearest <= reach)
+    wanted = materialize(uncut.join(companions, "key").where(is_apart).select("key", *both))
+    holders = (
+        circles.join(wanted.select("circle").distinct(), "circle", "semi")
+        .join(companions, "key")
+        .where(nearest <= 2 * reach)
+        .join(wanted.select(both).distinct(), both, "semi")
+        .select(*both, F.col("key").alias("source"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(both).orderBy("source")))
+        .where(F.col("rank") <= met)
+    )
+    pairs = skewed_join(wanted, materialize(holders), both, "inner", F.col("source") < F.col("key"))
+    return pairs.groupBy("key", "source", "circle").agg((F.max("rank") == met).alias("has_more"))
+
+
+def _uncut(places: DataFrame, passages: DataFrame) -> DataFrame:
+    """The places with a word outside all passages, and how many words it is `to_cut` ones.
+
+    A document is left out if these seeds occur nowhere else but in their first place.
+    """
+    cuts = passages.select("key", F.col("start").alias("position"), "start", "end")
+    document, place_end = Window.partitionBy("key"), F.col("position") + F.col("length")
+    neighbours = {
+        "cut_end": F.max("end").over(document.orderBy("position")),
+        "cut_start": F.min("start").over(document.orderBy(F.desc("position"))),
+    }
+    is_cut = F.least(place_end, "cut_start") <= F.col("cut_end")
+    distances = F.col("position") - F.col("cut_end"), F.col("cut_start") - place_end, F.lit(FAR)
+    to_cut = F.least(*distances).alias("to_cut")
+    return (
+        places.unionByName(cuts, allowMissingColumns=True)
+        .withColumns(neighbours)
+        .where(F.isnotnull("hash") & ~is_cut.eqNullSafe(True))
+        .withColumn("most", F.max("occurrences").over(document))
+        .where(F.col("most") > 2)
+        .select("key", "hash", "position", "length", "occurrences", "circle", to_cut)
+    )
+
+
+def _with_further(passages: DataFrame, further: DataFrame) -> DataFrame:
+    """The `passages`, and those of `further` that lie within no other."""
+    both = passages.withColumn("is_new", F.lit(False)).union(further.select("*", F.lit(True)))
+    order = "start", F.desc("end"), "is_new", "edits", "source", "source_start", "source_end"
+    before = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = both.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+    adds_words = F.col("end") > F.col("reached")
+    return reached.where(adds_words | ~F.col("is_new")).select(passages.columns)
+
+
+def _without_echoes(passages: DataFrame) -> DataFrame:
+    """List only a document's first exact repeat of a range; the others are cut along with it."""
+    alike = Window.partitionBy("key", "source", "source_start", "source_end", "edits")
+    is_listed = (F.col("edits") > 0) | (F.col("start") == F.min("start").over(alike))
+    return passages.withColumn("is_listed", is_listed).where("is_listed").drop("is_listed")
 
 
 def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """A row for each chain of `anchors` between a `key` and its `source` that is worth aligning."""
 
     def chain(*columns: pa.Array) -> pa.Array:
-        (offsets, *_), fields = zip(*map(unlisted, columns))
-        table = np.column_stack(fields)
-        found = [
-            list(_promising_chains(table[start:end].tolist(), search))
-            for start, end in zip(offsets, offsets[1:])
-        ]
+        offsets, starts, lengths, to_cut, source_starts = _by_position(*columns)
+        stays = search.may_be_in_passage(offsets, starts, lengths, to_cut)
+        pairs, table = _fuse(owners(offsets)[stays], starts[stays], source_starts[stays], search)
+        firsts = np.flatnonzero(changes(pairs))
+        found = [[]] * (len(offsets) - 1)
+        for pair, rows in zip(pairs[firsts], np.split(table, firsts[1:])):
+            anchors = sorted(map(Anchor._make, rows.tolist()))
+            found[pair] = [[anchors[i] for i in one] for one in chains(anchors, search.gap_cost)]
         return pa.array(found, pa.list_(pa.list_(_ANCHOR)))
 
-    fields = ("position", "source_position", "length", "is_crowded")
-    is_promising = (F.sum("length") >= 2 * search.seed_words) | ~F.every("is_crowded")
-    pairs = (
-        matches.where(F.col("key") != F.col("source"))
-        .groupBy("key", "source")
-        .agg(is_promising.alias("is_promising"), F.collect_list(F.struct(*fields)).alias("matches"))
-        .where("is_promising")
-    )
+    fields = ("position", "length", "to_cut", "source_position")
+    pairs = matches.groupBy("key", "source").agg(F.collect_list(F.struct(*fields)).alias("matches"))
     returns = "array<array<struct<start: int, source_start: int, length: int>>>"
     found = over_batches(chain, returns, *(f"matches.{name}" for name in fields))
     return pairs.select("key", "source", F.explode(found).alias("anchors"))
 
 
-def _promising_chains(matches: list[list[int]], search: PassageSearch) -> Iterator[list[Anchor]]:
-    """Fuse overlapping matches into anchors, and keep all chains but lone stock phrases."""
-    fused = []
-    for start, source_start, length, is_crowded in sorted(matches, key=lambda m: (m[1] - m[0], m)):
-        last = fused[-1] if fused else None
-        if last and last[1] - last[0] == source_start - start and start <= last[0] + last[2]:
-            last[2:] = max(last[2], start + length - last[0]), last[3] and is_crowded
-        else:
-            fused.append([start, source_start, length, is_crowded])
-    fused.sort()
-    anchors = [Anchor(*match[:3]) for match in fused]
-    for chain in chains(anchors, search.gap_cost):
-        is_long = sum(anchors[index].length for index in chain) >= 2 * search.seed_words
-        if is_long or not all(fused[index][3] for index in chain):
-            yield [anchors[index] for index in chain]
+def _by_position(positions: pa.Array, *others: pa.Array) -> tuple[np.ndarray, ...]:
+    """The offsets and numbers of lists of equal sizes, each list in the order of `positions`."""
+    (offsets, *_), fields = zip(*map(unlisted, (positions, *others)))
+    order = np.argsort(owners(offsets) * FAR + fields[0])
+    return offsets, *(field[order] for field in fields)
+
+
+def _fuse(
+    pairs: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the heads of matching seeds that touch: the pair and the fields of each anchor."""
+    order = np.lexsort((starts, source_starts - starts, pairs))
+    pairs, starts, source_starts = pairs[order], starts[order], source_starts[order]
+    ends = starts + search.head_words
+    is_first = changes(pairs, source_starts - starts) | (starts > np.roll(ends, 1))
+    lengths = ends[np.roll(is_first, -1)] - starts[is_first]
+    return pairs[is_first], np.column_stack([starts[is_first], source_starts[is_first], lengths])
 
 
 def _align(chained: DataFrame, suspects: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages of all chains. A chain only takes along the words within reach of it."""
-    excerpts = chained
+    excerpts, reach = over_all_cores(chained), 2 * search.min_words
     for key, prefix in (("source", "source_"), ("key", "")):
         head, tail = F.element_at("anchors", 1), F.element_at("anchors", -1)
-        first = F.greatest(head[f"{prefix}start"] - search.min_words, F.lit(0))
-        size = tail[f"{prefix}start"] + tail["length"] + search.min_words - first
+        first = F.greatest(head[f"{prefix}start"] - reach, F.lit(0))
+        size = tail[f"{prefix}start"] + tail["length"] + reach - first
         words = F.substring("words", first * _WORD_BYTES + 1, size * _WORD_BYTES)
         lookup = suspects.select(F.col("key").alias(key), "words")
         joined = skewed_join(excerpts, lookup, [key], keys_from=chained)

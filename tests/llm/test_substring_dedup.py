@@ -1,5 +1,6 @@
 import random
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +88,31 @@ def test_edited_and_swapped_passages_are_found_with_their_edits(spark):
     assert swapped.passages == [(0, 100, 0, 300, 400, 0), (100, 200, 0, 150, 250, 0)]
 
 
+def test_edited_passages_are_cut_like_by_aligning_from_every_equal_run(spark):
+    draw, worded, expected = random.Random(3), [], []
+    for seed in range(200):
+        source, copy, step = prose(draw.randint(55, 70), seed), [], 5 + seed % 6
+        for index, word in enumerate(source):
+            new = f"edit{seed}.{index}"
+            if seed < 60:
+                copy.append(new if index % step == step - 1 else word)
+            else:
+                copy += draw.choice([[], [new], [new, word]]) if draw.random() < 0.17 else [word]
+        cut = set()
+        for i, j in product(range(len(copy) - 5), range(len(source) - 5)):
+            if copy[i : i + 6] == source[j : j + 6] or seed < 60 and i == j == 0:
+                start = i - extend(copy[:i][::-1], source[:j][::-1], 5)[0]
+                end = i + extend(copy[i:], source[j:], 5)[0]
+                cut.update(range(start, end) if end - start >= 50 else ())
+        assert cut or seed >= 60
+        worded += [source, copy]
+        expected += [set(), cut]
+    rows = deduplicated(spark, worded)
+    found = [{i for p in row.passages for i in range(p.start, p.end)} for row in rows]
+    assert not any(found[::2])
+    assert sum(not cut <= ours for cut, ours in zip(expected, found)) == 0
+
+
 def test_earlier_scraps_do_not_hide_a_passage_that_many_documents_share(spark, without_broadcasts):
     shared = prose(55, 0)
     scraps = [shared[:45] + prose(20, 1), prose(20, 2) + shared[10:]]
@@ -105,13 +131,13 @@ def test_no_exact_repeat_escapes_in_a_tangle_of_quotes_and_loops(spark):
             quote = quoted[start : start + draw.randint(5, 30)]
             words += draw.choice([quote, quote, loop, prose(8, 10 * seed + part)])
         worded.append(words)
-    rows = deduplicated(spark, worded, PassageSearch(min_words=14, seed_words=3, seed_spacing=4))
+    rows = deduplicated(spark, worded, PassageSearch(min_words=14))
     assert_every_exact_repeat_is_found(worded, rows, 14)
 
 
 def test_seeds_too_sparse_for_the_passages_are_refused():
-    with pytest.raises(ValueError, match="two seeds"):
-        PassageSearch(min_words=20)
+    with pytest.raises(ValueError, match="share a seed"):
+        PassageSearch(words_per_edit=1.5)
 
 
 def test_odd_rows_and_an_empty_table(spark):
