@@ -64,8 +64,8 @@ class PassageSearch:
     def _words_per_point(self) -> int:
         return max(self.head_words, 3)
 
-    def seeds(self, texts: Texts) -> pa.ListArray:
-        """All seeds of each text that is long enough, with their `position` and `length`."""
+    def seeds(self, texts: Texts, part: int = 0, parts: int = 1) -> pa.ListArray:
+        """The seeds of each text that is long enough, or one of their `parts` by hash."""
         words, size = texts.words, self.head_words + self.tail_words
         counts = np.where(words.counts >= self.min_words, 2 * (words.counts - size) + 1, 0)
         offsets, (positions, skips) = offsets_of(counts), np.divmod(ranges(0, counts), 2)
@@ -73,12 +73,14 @@ class PassageSearch:
         ends = starts + size + skips
         heads = texts.window_hashes(Spans(starts, starts + self.head_words, offsets))
         tails = texts.window_hashes(Spans(ends - self.tail_words, ends, offsets))
+        hashes = (mix(heads) + tails).view(np.int64)
+        chosen = np.flatnonzero(hashes % parts == part)
         places = struct(
-            hash=(mix(heads) + tails).view(np.int64),
-            position=positions.astype(np.int32),
-            length=(size + skips).astype(np.int32),
+            hash=hashes[chosen],
+            position=positions[chosen].astype(np.int32),
+            length=(size + skips[chosen]).astype(np.int32),
         )
-        return listed(offsets, places)
+        return listed(np.searchsorted(chosen, offsets), places)
 
     def may_be_in_passage(
         self,

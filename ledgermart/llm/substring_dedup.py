@@ -9,6 +9,8 @@ that stay uncut therefore meet ever more of their holders, until they are cut or
 much-copied passage is cut early, so it never yields the pairs of all its holders.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,13 +34,13 @@ from ledgermart.llm.corpus import Corpus, filter_keys, later_copies, text_digest
 from ledgermart.llm.seeds import FAR, PLACES, PassageSearch
 from ledgermart.llm.tasks import over_batches, over_texts
 from ledgermart.llm.texts import Texts
+from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import over_all_cores, skewed_join
-from ledgermart.sources.scratch import (
-    ScratchFolder,
-    materialize,
-    materialize_result,
-    materialize_with_totals,
-)
+from ledgermart.sources.scratch import materialize, materialize_result, materialize_with_totals
+
+# Seeds take many times the disk of their texts, so those of a large corpus are matched in parts.
+_WORDS_PER_PART = 4_000_000
+_MOST_PARTS = 8
 
 # With each pass, an uncut seed meets this many times more of its holders.
 _WIDENING = 32
@@ -78,21 +80,21 @@ def dedup_passages(documents: DataFrame, search: PassageSearch = PassageSearch()
 
 
 def _passages_by_document(corpus: Corpus, search: PassageSearch) -> DataFrame:
-    def sketch(texts: Texts) -> pa.Array:
-        return struct(words=texts.words.counts.astype(np.int32), seeds=search.seeds(texts))
+    def count_words(texts: Texts) -> pa.Array:
+        return pa.array(texts.words.counts, pa.int32())
 
-    sketched = corpus.spread_texts().select(
-        "key",
-        text_digest("text").alias("digest"),
-        over_texts(sketch, f"words int, seeds {PLACES}", "text").alias("sketch"),
+    texts, counted = corpus.spread_texts(), over_texts(count_words, "int", "text").alias("words")
+    sketches, (all_words,) = materialize_with_totals(
+        texts.select("key", text_digest("text").alias("digest"), counted), F.sum("words")
+    )
+    copies = later_copies(sketches.where(F.col("words") >= search.min_words))
+    distinct = filter_keys(texts, copies, "anti")
+    parts = min((all_words or 0) // _WORDS_PER_PART + 1, _MOST_PARTS)
+    shared = union_all(
+        materialize_result(corpus.spark, partial(_shared_places, distinct, search, part, parts))
+        for part in range(parts)
     )
-    folder = ScratchFolder(corpus.spark)
-    sketches = folder.store(sketched.select("key", "digest", "sketch.*"))
-    copies = later_copies(sketches.where(F.col("words") >= search.min_words).drop("seeds"))
-    shared = _shared_places(filter_keys(sketches, copies, "anti"))
     places = materialize(_without_scraps(shared, search))
-    folder.discard()
-
     places = materialize(_with_holders(places))
     aligned = _without_echoes(_passages(places, _suspects(corpus, places), search))
 
@@ -103,9 +105,10 @@ def _passages_by_document(corpus: Corpus, search: PassageSearch) -> DataFrame:
     return named.groupBy("key").agg(F.array_sort(F.collect_set(passage)).alias("passages"))
 
 
-def _shared_places(seeded: DataFrame) -> DataFrame:
-    """The places of the seeds that several documents hold."""
-    places = seeded.select("key", F.inline("seeds"))
+def _shared_places(texts: DataFrame, search: PassageSearch, part: int, parts: int) -> DataFrame:
+    """The places of the seeds in this `part` that several documents hold."""
+    seeds = over_texts(partial(search.seeds, part=part, parts=parts), PLACES, "text")
+    places = materialize(texts.select("key", seeds.alias("seeds"))).select("key", F.inline("seeds"))
     # Most seeds occur once, so aggregating them before the shuffle would shrink nothing.
     by_hash = places.select("hash", "key").repartition("hash").groupBy("hash")
     hashes = by_hash.agg((F.min("key") != F.max("key")).alias("is_shared"))

@@ -88,7 +88,8 @@ def test_edited_and_swapped_passages_are_found_with_their_edits(spark):
     assert swapped.passages == [(0, 100, 0, 300, 400, 0), (100, 200, 0, 150, 250, 0)]
 
 
-def test_edited_passages_are_cut_like_by_aligning_from_every_equal_run(spark):
+def test_edited_passages_are_cut_like_by_aligning_from_every_equal_run(spark, monkeypatch):
+    monkeypatch.setattr("ledgermart.llm.substring_dedup._WORDS_PER_PART", 20_000, raising=False)
     draw, worded, expected = random.Random(3), [], []
     for seed in range(200):
         source, copy, step = prose(draw.randint(55, 70), seed), [], 5 + seed % 6
@@ -121,6 +122,25 @@ def test_earlier_scraps_do_not_hide_a_passage_that_many_documents_share(spark, w
     assert [row.n_removed_words for row in rows] == [0, 0, 0] + [55] * 399
 
 
+def test_many_scraps_hide_neither_an_edited_copy_nor_a_second_one(spark):
+    shared = prose(55, 0)
+    scraps = [prose(20, seed) + (shared[:45] if seed % 2 else shared[10:]) for seed in range(1, 81)]
+    holders = [prose(9, seed) + shared for seed in range(100, 300)]
+    one, other = ([*shared[:at], "changed", *shared[at + 1 :]] for at in (27, 25))
+    rows = deduplicated(spark, [*scraps, *holders, one + prose(200, 400) + other])
+    assert [row.n_removed_words for row in rows] == [0] * 81 + [55] * 199 + [110]
+
+
+def test_scraps_earlier_in_the_same_documents_do_not_hide_a_passage(spark):
+    shared = prose(55, 0)
+    edited = [*shared[:27], "changed", *shared[28:]]
+    worded = [
+        shared[:45] + prose(200, seed) + shared[10:] + prose(200, seed + 1) + whole
+        for seed, whole in ((1, shared), (3, edited))
+    ]
+    assert deduplicated(spark, worded)[1].passages == [(490, 545, 0, 490, 545, 1)]
+
+
 def test_no_exact_repeat_escapes_in_a_tangle_of_quotes_and_loops(spark):
     draw, worded = random.Random(1), [prose(60, 0)]
     for seed in range(1, 150):
