@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -107,6 +108,11 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def stored_rows(stored: DataFrame) -> int:
+    """How many rows the files behind a stored table hold."""
+    return sum(pq.read_metadata(file).num_rows for file in stored.inputFiles())
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

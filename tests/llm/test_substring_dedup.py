@@ -2,14 +2,17 @@ import random
 from functools import cache
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgermart.llm import queries
-from ledgermart.llm.chaining import Anchor, chain_scores, chains, extend
+from ledgermart.llm.chaining import Anchor, chain_scores, chains, extend, extension_bounds
 from ledgermart.llm.seeds import PassageSearch
 from ledgermart.llm.substring_dedup import dedup_passages
+from ledgermart.sources.scratch import ScratchFolder
+from tests.builders import stored_rows
 from tests.llm import samples
 from tests.llm.samples import prose
 
@@ -68,6 +71,28 @@ def test_an_extension_is_the_best_alignment_of_any_two_beginnings(a, b):
     assert edits == edit_distance(a[:i], b[:j]) and (i + j) / 2 - 2 * edits == best
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab", max_size=40), st.text("ab", max_size=40), st.sampled_from([2, 2.5, 5]))
+def test_a_bound_never_rules_out_words_that_the_extension_takes(a, b, words_per_edit):
+    sides, spans = (np.array(list(text)) for text in (a, b)), np.c_[[0, 0, len(a), len(b)]]
+    (bound,) = extension_bounds(*sides, spans, 12, words_per_edit)
+    assert bound >= min(extend(a, b, words_per_edit)[0], 12)
+
+
+def test_a_long_loop_is_cut_without_a_row_for_each_of_its_seeds(spark, monkeypatch):
+    sizes, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        sizes.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    rows = deduplicated(spark, [prose(30, seed) + ["la", "di"] * 400 for seed in (1, 2)])
+    assert [row.n_removed_words for row in rows] == [0, 800]
+    assert max(sizes) < 800
+
+
 def test_fifty_words_are_cut_and_forty_nine_stay(spark):
     shared, before, after = prose(50, 0), prose(30, 1), prose(30, 2)
     worded = [prose(20, 3) + shared, before + shared + after + shared, shared[1:] + prose(20, 4)]
