@@ -1,16 +1,17 @@
 """Finding unusual postings and unusual patterns of amounts, for auditors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.accounts import ledger_account
-from ledgermart.functions.money import magnitude, or_zero
-from ledgermart.operators.ordering import number_rows
-from ledgermart.operators.skew import skewed_join
-from ledgermart.operators.turnover import LEG_PREFIXES, with_accounts, with_prices
+from ledgermart.functions.money import convert, magnitude, or_zero
+from ledgermart.operators.ordering import before, running_totals
+from ledgermart.operators.skew import BusyKeys, join_on, skewed_join
+from ledgermart.operators.turnover import LEG_PREFIXES, with_accounts
+from ledgermart.operators.validity import account_spans, daily_rates, join_rate, within_span
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
 from ledgermart.sources.ledger import Ledger
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import materialize, materialize_with_totals
 
 # An account's own habits count half once it has this many other postings.
 _PRIOR_POSTINGS = 5
@@ -18,12 +19,14 @@ _PRIOR_POSTINGS = 5
 # Even an account that always posts the same amount is allowed this variance of the log amount.
 _LEAST_VARIANCE = 0.05
 
-# Pairs of a wide and a narrow group of postings. The first column of the key gives the wide one.
-_PROFILES = (
-    ("debet_habits", "partner", ["debet_account_rk", "credit_account_rk"]),
-    ("credit_habits", "signing", ["credit_account_rk", "signs"]),
-    ("route", "timing", ["ledgers", "weekday", "delay_class"]),
-)
+# Routes and their timings are bounded by the chart of accounts. Up to this many are broadcast.
+_BROADCAST_TIMINGS = 2_000_000
+
+# Postings are ranked within bands of the score. It is a sum of logarithms, so the bands are few.
+_BANDS_PER_POINT = 1024
+
+_PAIR = [f"{leg}account_rk" for leg in LEG_PREFIXES]
+_TIMING = ["ledgers", "weekday", "delay_class"]
 
 
 def score_postings(ledger: Ledger) -> DataFrame:
@@ -37,21 +40,26 @@ def score_postings(ledger: Ledger) -> DataFrame:
     * `partner_surprise`: the credited account, among those that the debited account pays.
     * `timing_surprise`: the weekday and the delay of arrival, between the two ledger accounts.
     """
-    profiled = postings = materialize(_with_traits(ledger))
-    for wide, narrow, key in _PROFILES:
-        profiles = _profiles(postings, wide, narrow, key)
-        profiled = skewed_join(profiled, profiles, key, keys_from=postings)
+    period = ledger.posting_days()
+    accounts = ledger.accounts.withColumn("ledger", ledger_account())
+    spans = materialize(account_spans(accounts, ["currency_rk", "ledger"], period))
+    rates = daily_rates(ledger.rates, period)
+    profiled = _with_routes(materialize(_with_habits(ledger.postings, spans, rates)))
     surprises = {
         "amount_surprise": F.greatest(*map(_amount_surprise, LEG_PREFIXES)),
-        "sign_surprise": _rarity("signing", among="credit_habits"),
-        "partner_surprise": _rarity("partner", among="debet_habits"),
-        "timing_surprise": _rarity("timing", among="route"),
+        "sign_surprise": _rarity("signing_n", among="credit_n"),
+        "partner_surprise": _rarity("partner_n", among="debet_n"),
+        "timing_surprise": _rarity("timing_n", among="route_n"),
     }
-    facts = [leg + name for name in ("ledger", "amount_rub") for leg in LEG_PREFIXES]
-    shown = [*ARRIVED_POSTINGS.columns, *facts, *surprises]
-    score = sum(map(F.col, surprises)).alias("score")
-    scored = profiled.withColumns(surprises).select(*shown, score)
-    return number_rows(scored, [F.desc("score"), *ARRIVED_POSTINGS.columns], "rank")
+    scored = profiled.dropna(subset=["oper_date", *_PAIR]).withColumns(surprises)
+    ledgers, currencies, amounts = (
+        [leg + name for leg in LEG_PREFIXES] for name in ("ledger", "currency_rk", "amount_rub")
+    )
+    facts, score = [*ARRIVED_POSTINGS.columns, *ledgers], sum(map(F.col, surprises)).alias("score")
+    ranked = _ranked(scored.select(*facts, *currencies, *surprises, score))
+    for leg in LEG_PREFIXES:
+        ranked = _in_roubles(ranked, rates, leg)
+    return ranked.select(*facts, *amounts, *surprises, "score", "rank")
 
 
 def leading_digits(ledger: Ledger) -> DataFrame:
@@ -82,53 +90,122 @@ def leading_digits(ledger: Ledger) -> DataFrame:
     )
 
 
-def _with_traits(ledger: Ledger) -> DataFrame:
-    """The postings with what they are judged by. An unknown time of arrival counts as on time."""
-    ledgers = {f"{leg}ledger": ledger_account(f"{leg}account_number") for leg in LEG_PREFIXES}
+def _with_habits(postings: DataFrame, spans: DataFrame, rates: DataFrame) -> DataFrame:
+    """The postings with each leg's size, and the totals of their accounts, partners and signs.
+
+    One shuffle per leg serves both its account lookup and its totals. A busy account is spread
+    over tasks by partner, and a busy pair by the task that read it; their totals are taken apart.
+    """
+    signs = 3 * F.signum(or_zero("debet_amount")) + F.signum(or_zero("credit_amount"))
+    pairs, rows = BusyKeys.find(postings, _PAIR), postings
+    for leg in LEG_PREFIXES:
+        account = [f"{leg}account_rk"]
+        lookup = spans.withColumnsRenamed(
+            {name: leg + name for name in ("account_rk", "currency_rk", "ledger")}
+        )
+        salt, of_busy = [], None
+        if busy := BusyKeys.find(postings, account):
+            of_busy = _sized(busy.only(postings), F.broadcast(busy.only(lookup)), [], rates, leg)
+            of_busy, salt = of_busy.withColumn("signs", signs), ["_salt"]
+            rows, lookup = _salted(rows, busy, pairs), busy.for_every_salt(lookup)
+        rows = _with_totals(_sized(rows, lookup, salt, rates, leg), account, _moments(leg), of_busy)
+        if leg == "debet_":
+            of_pairs = pairs.only(postings) if pairs else None
+            rows = _with_totals(rows, _PAIR, {"partner_n": F.count("*")}, of_pairs)
+        else:
+            rows = rows.withColumn("signs", signs)
+            rows = _with_totals(rows, [*account, "signs"], {"signing_n": F.count("*")}, of_busy)
+        rows = rows.drop("_salt", "signs")
+    return rows
+
+
+def _salted(rows: DataFrame, accounts: BusyKeys, pairs: BusyKeys | None) -> DataFrame:
+    marked = pairs.mark(rows) if pairs else rows.withColumn("_parts", F.lit(1))
+    rows = marked.withColumn("_salt", F.spark_partition_id() % F.col("_parts")).drop("_parts")
+    salt = F.pmod(F.hash(*_PAIR, "_salt"), "_parts")
+    return accounts.mark(rows).withColumn("_salt", salt).drop("_parts")
+
+
+def _sized(
+    rows: DataFrame, spans: DataFrame, salt: list[str], rates: DataFrame, leg: str
+) -> DataFrame:
+    """Add the leg's ledger account and currency, and the size of its rouble amount."""
+    rows = join_on(rows, spans, [f"{leg}account_rk", *salt], "left", within_span("oper_date"))
+    size = magnitude(or_zero(f"{leg}amount_rub"))
+    sized = _in_roubles(rows, rates, leg).withColumn(f"{leg}size", size)
+    return sized.drop("valid_from", "valid_to", f"{leg}amount_rub")
+
+
+def _in_roubles(rows: DataFrame, rates: DataFrame, leg: str) -> DataFrame:
+    amount = convert(F.col(f"{leg}amount"), F.col(f"{leg}rate")).alias(f"{leg}amount_rub")
+    return join_rate(rows, rates, "oper_date", leg).select(*rows.columns, amount)
+
+
+def _moments(leg: str) -> dict[str, Column]:
+    size = F.col(f"{leg}size")
+    return {f"{leg}n": F.count("*"), f"{leg}sum": F.sum(size), f"{leg}squares": F.sum(size * size)}
+
+
+def _with_totals(
+    rows: DataFrame, key: list[str], totals: dict[str, Column], of_busy: DataFrame | None
+) -> DataFrame:
+    """Add `totals` per `key`. `of_busy` holds all rows of the few keys that a `_salt` may split."""
+    group = Window.partitionBy(key[0], *{"_salt"}.intersection(rows.columns), *key[1:])
+    rows = rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    if of_busy is None:
+        return rows
+    whole = F.struct(*[total.alias(name) for name, total in totals.items()]).alias("whole")
+    rows = rows.join(F.broadcast(materialize(of_busy.groupBy(key).agg(whole))), key, "left")
+    return rows.withColumns({n: F.coalesce(f"whole.{n}", n) for n in totals}).drop("whole")
+
+
+def _with_routes(postings: DataFrame) -> DataFrame:
+    """Add the totals between the two ledger accounts. An unknown time of arrival is on time."""
+    ledgers = F.array(*[f"{leg}ledger" for leg in LEG_PREFIXES])
     delay = or_zero(F.datediff(F.col("received_at").cast("date"), "oper_date"))
-    priced = with_prices(ledger.postings, ledger, ["account_number"]).withColumns(ledgers)
-    return priced.select(
-        *ARRIVED_POSTINGS.columns,
-        *ledgers,
-        *[f"{leg}amount_rub" for leg in LEG_PREFIXES],
-        *[magnitude(or_zero(f"{leg}amount_rub")).alias(f"{leg}size") for leg in LEG_PREFIXES],
-        (3 * F.signum(or_zero("debet_amount")) + F.signum(or_zero("credit_amount"))).alias("signs"),
-        F.array_join(F.array(*ledgers), " to ", null_replacement="unknown").alias("ledgers"),
+    postings = postings.select(
+        "*",
+        F.array_join(ledgers, " to ", null_replacement="unknown").alias("ledgers"),
         F.weekday("oper_date").alias("weekday"),
         (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_class"),
     )
+    sums = {leg + n: _moments(leg)[leg + n] for leg in LEG_PREFIXES for n in ("sum", "squares")}
+    sums["n"] = F.count("*")
+    timings, (count,) = materialize_with_totals(
+        postings.groupBy(_TIMING).agg(*[total.alias(n) for n, total in sums.items()]), F.count("*")
+    )
+    of_route = [F.sum(n).over(Window.partitionBy("ledgers")).alias(f"route_{n}") for n in sums]
+    timings = materialize(timings.select(*_TIMING, F.col("n").alias("timing_n"), *of_route))
+    if count <= _BROADCAST_TIMINGS:
+        return postings.join(F.broadcast(timings), _TIMING)
+    return materialize(skewed_join(postings, timings, _TIMING))
 
 
-def _profiles(postings: DataFrame, wide: str, narrow: str, key: list[str]) -> DataFrame:
-    """One row per narrow group of postings, with its own profile and that of its wide group.
-
-    A profile is a struct of the count and each leg's sums of size and squared size.
-    """
-    terms = {"n": F.lit(1)}
-    for leg in LEG_PREFIXES:
-        size = F.col(f"{leg}size")
-        terms |= {f"{leg}sum": size, f"{leg}squares": size * size}
-    of_postings = F.struct(*[F.sum(term).alias(name) for name, term in terms.items()])
-    of_groups = F.struct(*[F.sum(f"{narrow}.{name}").alias(name) for name in terms])
-    groups = materialize(postings.groupBy(key).agg(of_postings.alias(narrow)))
-    totals = materialize(groups.groupBy(key[0]).agg(of_groups.alias(wide)))
-    return materialize(skewed_join(groups, totals, key[:1]))
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add the `rank`: a posting's place in its band, after all postings of higher bands."""
+    banded = scored.withColumn("band", F.floor(F.col("score") * _BANDS_PER_POINT))
+    higher = or_zero(F.sum("count").over(before(Window.orderBy(F.desc("band"))))).alias("higher")
+    bands = materialize(banded.groupBy("band").count().select("band", higher))
+    order = [F.desc("score"), *ARRIVED_POSTINGS.columns]
+    placed = running_totals(banded, ["band"], order, place=F.lit(1))
+    ranked = placed.join(F.broadcast(bands), "band", "left")
+    return ranked.withColumn("rank", F.col("higher") + F.col("place"))
 
 
 def _amount_surprise(leg: str) -> Column:
     """Under a Student t distribution with four degrees of freedom, whose tails suit money."""
-    size, habits = F.col(f"{leg}size"), F.col(f"{leg}habits")
+    size = F.col(f"{leg}size")
 
     def moment(name: str, own: Column) -> Column:
-        on_route = F.try_divide(F.col("route")[leg + name] - own, F.col("route.n") - 1)
+        on_route = F.try_divide(F.col(f"route_{leg}{name}") - own, F.col("route_n") - 1)
         prior = _PRIOR_POSTINGS * F.coalesce(on_route, own)
-        return (habits[leg + name] - own + prior) / (habits["n"] - 1 + _PRIOR_POSTINGS)
+        return (F.col(leg + name) - own + prior) / (F.col(f"{leg}n") - 1 + _PRIOR_POSTINGS)
 
     mean = moment("sum", size)
     variance = F.greatest(moment("squares", size * size) - mean * mean, F.lit(_LEAST_VARIANCE))
     return 2.5 * F.log1p((size - mean) ** 2 / variance / 4)
 
 
-def _rarity(profile: str, among: str) -> Column:
+def _rarity(count: str, among: str) -> Column:
     """A case that no other posting shares counts as half an observation."""
-    return F.log((F.col(f"{among}.n") - 0.5) / (F.col(f"{profile}.n") - 0.5))
+    return F.log((F.col(among) - 0.5) / (F.col(count) - 0.5))

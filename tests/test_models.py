@@ -12,8 +12,10 @@ from ledgermart.analytics.anomalies import score_postings
 from ledgermart.analytics.behaviour import predict_sides, segment_accounts
 from ledgermart.analytics.forecast import forecast_volume
 from ledgermart.functions.accounts import ASSET
+from ledgermart.operators import skew
 from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.sources.feeds import ARRIVED_POSTINGS
+from ledgermart.sources.scratch import ScratchFolder
 from tests.builders import account, bag, day, ledger, listed, posting
 from tests.second_engine import assert_matches_sql, run_sql
 
@@ -121,6 +123,25 @@ def test_a_huge_credit_and_a_negative_amount_rank_first(spark):
     assert {max(planted, key=row.asDict().get): row[:6] for row in top} == planted
 
 
+def test_scoring_stores_postings_once_and_splitting_busy_accounts_changes_nothing(
+    spark, monkeypatch
+):
+    copies, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        copies.append("received_at" in rows.columns)
+        return store(folder, rows)
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    postings = [posting(day(n % 9 + 1), n % 2 * n, n % 3 and n, n - 20) for n in range(200)]
+    books = ledger(spark, postings + [posting(day(2), 0, 1)] * 90, accounts=map(account, range(9)))
+    whole = bag(score_postings(books))
+    assert sum(copies) == 1
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "_FEW_ROWS", 5)
+    assert bag(score_postings(books)) == whole
+
+
 def test_every_posting_gets_a_score_and_its_own_rank(awkward_ledger):
     scored = score_postings(awkward_ledger)
     ranks, scores = zip(*listed(scored, "rank", "score"))
