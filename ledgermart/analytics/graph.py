@@ -186,13 +186,16 @@ def _sharded(links: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _hand_out(scores: DataFrame, sharded_links: DataFrame) -> DataFrame:
-    """Every account with what it `received`. Only scores move; the links stay where they are."""
+    """Every account with what it `received`. Only scores move; the links stay where they are.
+
+    Scores are never broadcast, which would collect all of them in one place in every iteration.
+    """
     offers = scores.where(F.col("paid").isNotNull()).select(
         F.col("account_rk").alias("payer"),
         F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
         (F.col("score") / F.col("paid")).alias("per_posting"),
     )
-    receipts = sharded_links.join(offers, ["payer", "shard"]).select(
+    receipts = sharded_links.join(offers.hint("merge"), ["payer", "shard"]).select(
         F.col("payee").alias("account_rk"),
         (F.col("count") * F.col("per_posting")).alias("received"),
     )

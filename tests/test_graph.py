@@ -8,7 +8,8 @@ from datetime import date
 import pytest
 
 from ledgermart.analytics import graph
-from tests.builders import account, bag, day, ledger, listed, posting
+from ledgermart.sources.scratch import ScratchFolder
+from tests.builders import account, bag, day, ledger, listed, physical_plan, posting
 
 
 def random_postings(accounts: int, size: int, days: int) -> list[tuple]:
@@ -48,6 +49,19 @@ def test_flow_rank_equals_plain_power_iteration(spark, monkeypatch):
     assert found == pytest.approx(scores, rel=1e-12)
 
 
+def test_flow_rank_never_broadcasts_the_scores(spark, monkeypatch):
+    plans, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        plans.append(physical_plan(rows))
+        return store(folder, rows)
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    graph.flow_rank(ledger(spark, random_postings(10, 30, 1)).postings, iterations=1)
+    join = next(line for line in plans[-1].splitlines() if "Join" in line)
+    assert "SortMergeJoin" in join and "shard" in join
+
+
 def test_tracing_equals_extending_every_chain(spark):
     postings, known = random_postings(accounts=80, size=260, days=6), range(0, 79)
     moves = [(on, payer, payee) for on, payee, payer, _, debit, _ in postings if (debit or 0) > 0]
