@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.tasks import valid_text
+from ledgermart.operators.bloom import split_by_keys
 from ledgermart.operators.ordering import number_rows
 from ledgermart.operators.sets import union_all
 from ledgermart.operators.skew import cores, is_small, skewed_join
@@ -107,17 +108,12 @@ def filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 def sieve(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split `rows` in place into those whose `key` may be `listed` and those whose key is not.
 
-    Each listed key sets two bits in one 64-bit cell. The number of cells is fixed, so what is
-    broadcast does not grow with the keys; only the share of doubtful rows does.
+    The Bloom filter has a fixed number of cells, so what is broadcast does not grow with the keys;
+    only the share of doubtful rows does.
     """
     if listed.count() > _KEYS_PER_CELL * _BROADCAST_KEYS:
         return rows, rows.limit(0)
-    cell = F.pmod(F.xxhash64("key"), F.lit(_BROADCAST_KEYS)).alias("_cell")
-    bits = F.expr("shiftleft(1L, hash(key, 1) & 63) | shiftleft(1L, hash(key, 2) & 63)")
-    cells = materialize(listed.groupBy(cell).agg(F.bit_or(bits).alias("_bits")))
-    marked = rows.select("*", cell).join(F.broadcast(cells), "_cell", "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+    return split_by_keys(rows, listed, "key", _BROADCAST_KEYS)
 
 
 def text_digest(text: Column | str) -> Column:

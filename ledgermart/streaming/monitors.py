@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.analytics.repeats import repeat_alerts
 from ledgermart.functions.dates import microseconds_between, month_start, start_of
-from ledgermart.operators.skew import skewed_join
+from ledgermart.operators.bloom import rows_among
 from ledgermart.sources.audit_log import STARTED
 from ledgermart.sources.feeds import ARRIVED_POSTINGS, POSTINGS
 from ledgermart.sources.scratch import materialize
@@ -48,6 +48,9 @@ _ARRIVALS = Table(
     partition="oper_date",
 )
 
+# The fingerprints of a batch of at most this many postings are broadcast.
+_SMALL_BATCH = 500_000
+
 LIVE_STEPS = Table("logs", "live_steps", AUDIT_LOG.types, key=("log_id",))
 
 
@@ -87,10 +90,9 @@ def alert_on_repeats(
     def write(batch: DataFrame, batch_id: int) -> None:
         def changed_alerts() -> DataFrame:
             stamps = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
-            arrived = materialize(batch.select("*", fingerprint).withColumns(stamps))
-            warehouse.append(_ARRIVALS, arrived)
-            history = warehouse.read(_ARRIVALS, slices_of(arrived, "oper_date"))
-            repeats = _repeated_arrivals(history, arrived)
+            warehouse.append(_ARRIVALS, batch.select("*", fingerprint).withColumns(stamps))
+            history = warehouse.read(_ARRIVALS, slices_of(batch, "oper_date"))
+            repeats = _repeated_arrivals(history, batch_id)
             return repeat_alerts(repeats, within_seconds).select("*", fingerprint)
 
         warehouse.update(REPEAT_ALERTS, batch_id, changed_alerts)
@@ -129,17 +131,20 @@ def current_steps(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _repeated_arrivals(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _repeated_arrivals(history: DataFrame, batch_id: int) -> DataFrame:
     """The `copies` per batch and instant of each posting of a batch that came more than once.
 
-    History is cut down to the batch's fingerprints before anything is counted. A batch that
-    crashed may be stored several times, in whole or part; its fullest attempt counts.
+    Only fingerprints are shuffled to find those postings, and for a small batch only its own.
+    A batch that crashed may be stored several times, in whole or part; its fullest attempt counts.
     """
-    fingerprints = materialize(arrived.select("fingerprint").distinct())
-    arrivals = materialize(skewed_join(history, fingerprints, ["fingerprint"], "semi"))
-    due = arrivals.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    seen = history.select("fingerprint", (F.col("batch_id") == batch_id).alias("is_new"))
+    new = history.where(F.col("batch_id") == batch_id).select("fingerprint")
+    if new.count() <= _SMALL_BATCH:
+        seen = seen.join(F.broadcast(new), "fingerprint", "semi")
+    is_due = (F.bool_or("is_new") & (F.count("*") > 1)).alias("is_due")
+    due = seen.groupBy("fingerprint").agg(is_due).where("is_due")
     return (
-        skewed_join(arrivals, materialize(due), ["fingerprint"], "semi")
+        rows_among(history, due, "fingerprint")
         .groupBy(*ARRIVED_POSTINGS.columns, "batch_id", "attempt")
         .count()
         .groupBy(*ARRIVED_POSTINGS.columns, "batch_id")

@@ -16,10 +16,11 @@ from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.inputs import QUARTER, deliveries
 from ledgermart.sources import warehouse as storing
 from ledgermart.sources.feeds import ACCOUNTS, POSTINGS
+from ledgermart.sources.scratch import ScratchFolder
 from ledgermart.sources.tables import AUDIT_LOG, TURNOVER, read_extract
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake, marts, monitors
-from tests.builders import day, frame, listed
+from tests.builders import day, frame, ledger, listed, posting, stored_rows
 from tests.second_engine import assert_matches_sql
 
 
@@ -118,6 +119,25 @@ def test_repeats_are_found_across_batches(monkeypatch, warehouse, stream_posting
     expect(warehouse.read(monitors.REPEAT_ALERTS).drop("fingerprint"), "stream_repeat_alerts")
 
 
+def test_postings_that_come_once_are_not_copied_to_find_a_repeat(
+    spark, monkeypatch, tmp_path, warehouse, without_broadcasts
+):
+    sizes, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        sizes.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    monkeypatch.setattr(monitors, "_SMALL_BATCH", 0, raising=False)
+    amounts = range(500), range(499, 1000)
+    batches = [ledger(spark, [posting(day(1), 1, 2, n) for n in some]).postings for some in amounts]
+    stream_in(tmp_path, batches, partial(monitors.alert_on_repeats, warehouse))
+    assert listed(warehouse.read(monitors.REPEAT_ALERTS), "debet_amount", "gap_us") == [(499, 0)]
+    assert sum(sizes) < 50
+
+
 @pytest.mark.parametrize("name", ["turnover", "balances", "alerts", "steps", "accounts"])
 def test_one_late_row_writes_a_few_rows_however_long_the_history(
     spark, tmp_path, awkward_extracts, awkward_ledger, name
