@@ -122,12 +122,18 @@ class PieceModel:
         if self._trims:
             said = offsets_of(is_spoken & ~self._is_trimmed[ids])
             is_spoken &= said[1:] > np.repeat(said[offsets[:-1]], np.diff(offsets))
+        pauses = offsets_of(is_spoken)[:-1][~is_spoken]
         offsets, ids = offsets_of(is_spoken)[offsets], ids[is_spoken]
         byte_offsets, content = unpacked(self._surfaces.take(ids), np.uint8)
         starts, ends = byte_offsets[offsets[:-1]], byte_offsets[offsets[1:]]
         filled = offsets[:-1] < offsets[1:]
         starts[filled] += self._opens_word[ids[offsets[:-1][filled]]]
-        texts = [_as_text(content[start:end].tobytes()) for start, end in zip(starts, ends)]
+        # Bytes on the two sides of a control id form no character together.
+        texts, pauses = [], byte_offsets[pauses]
+        for start, end in zip(starts, ends):
+            inner = pauses[pauses.searchsorted(start, "right") : pauses.searchsorted(end)]
+            parts = np.split(content[start:end], inner - start)
+            texts.append("".join(_as_text(part.tobytes()) for part in parts))
         return pa.array(texts, pa.string())
 
     def round_trip(self, texts: Texts) -> pa.StructArray:

@@ -58,6 +58,7 @@ def test_runs_of_spaces_break_ties_like_the_library():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999), max_size=8), max_size=4))
+@example([[197, 1, 131]])
 def test_any_ids_decode_as_in_the_library(runs):
     found = MODEL.decode(pa.array(map(as_bytes, runs), pa.binary())).to_pylist()
     assert found == [LIBRARY.decode(ids) if ids else "" for ids in runs]
