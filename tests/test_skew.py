@@ -48,6 +48,11 @@ def test_only_busy_keys_are_split(spark, rows):
     assert BusyKeys.find(spark.range(0), ["id"]) is None
 
 
+def test_salting_adds_no_join(rows, lookup, without_broadcasts):
+    plan = physical_plan(skewed_join(rows, lookup, ["key"]))
+    assert "_salt" in plan and plan.count("Join") == 1
+
+
 def test_only_a_small_source_is_dealt_out_to_all_cores(spark):
     in_one_task = spark.range(80_000, numPartitions=8).where("id < 10000")
     fair_share = 1 / spark.sparkContext.defaultParallelism
