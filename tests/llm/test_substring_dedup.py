@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgermart.llm import queries
+from ledgermart.llm import queries, substring_dedup
 from ledgermart.llm.chaining import Anchor, chain_scores, chains, extend, extension_bounds
 from ledgermart.llm.seeds import PassageSearch
 from ledgermart.llm.substring_dedup import dedup_passages
+from ledgermart.session import overridden
 from ledgermart.sources.scratch import ScratchFolder
 from tests.builders import stored_rows
 from tests.llm import samples
@@ -93,6 +94,36 @@ def test_a_long_loop_is_cut_without_a_row_for_each_of_its_seeds(spark, monkeypat
     assert max(sizes) < 800
 
 
+def test_loops_too_short_to_cut_take_no_row_for_each_way_to_match_them(spark, monkeypatch):
+    sizes, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        sizes.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    lengths = [45] * 10 + [55] * 2
+    rows = deduplicated(spark, [prose(30, seed) + ["la"] * n for seed, n in enumerate(lengths)])
+    assert [row.n_removed_words for row in rows] == [0] * 11 + [55]
+    assert max(sizes) < len(lengths) ** 2
+
+
+def test_stored_places_meet_their_cuts_one_part_at_a_time(spark, monkeypatch):
+    sizes, sift = [], substring_dedup.uncut_places
+
+    def noting_sift(places, passages):
+        sizes.append(places.count())
+        return sift(places, passages)
+
+    monkeypatch.setattr(substring_dedup, "uncut_places", noting_sift)
+    monkeypatch.setattr(substring_dedup, "_PLACE_BYTES_PER_PART", 25_000, raising=False)
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        rows = deduplicated(spark, [prose(9, 100 + n) + prose(60, n // 2) for n in range(40)])
+    assert [row.n_removed_words for row in rows] == [0, 60] * 20
+    assert max(sizes) < sum(sizes) == 40
+
+
 def test_fifty_words_are_cut_and_forty_nine_stay(spark):
     shared, before, after = prose(50, 0), prose(30, 1), prose(30, 2)
     worded = [prose(20, 3) + shared, before + shared + after + shared, shared[1:] + prose(20, 4)]
