@@ -11,7 +11,7 @@ from ledgermart.functions.money import TOTAL, or_zero, sum_or_zero
 from ledgermart.operators.conform import bad_column, conform
 from ledgermart.operators.turnover import AMOUNTS
 from ledgermart.periods import Period
-from ledgermart.plans.closing import reclose_days
+from ledgermart.plans.closing import reclose_after_batch
 from ledgermart.plans.landing import load_typed_files
 from ledgermart.plans.loading import PROCESS, Deliveries, judged_backlog, winning_rows
 from ledgermart.sources.audit_log import FAILED, SUCCESS, Step, logged
@@ -20,7 +20,7 @@ from ledgermart.sources.ledger import Ledger
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import Table
 from ledgermart.sources.text_files import WatchedFolder
-from ledgermart.sources.warehouse import Warehouse, slices_of
+from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming.batches import for_each_batch
 
 POSTING_FILES = Table(
@@ -37,20 +37,20 @@ REJECTED_POSTINGS = POSTINGS.raw.like("ft_posting_rejected").by_batch(
 def take_in_posting_files(
     warehouse: Warehouse,
     inbox: WatchedFolder,
-    afterwards: Callable[[DataFrame], None] = lambda postings: None,
+    afterwards: Callable[[DataFrame, int], None] = lambda postings, batch_id: None,
 ) -> DataStreamWriter:
     """Add each file that arrives to the posting table, whole or not at all, and exactly once.
 
     Every later close reads those postings, until a full extract replaces the table.
     `POSTING_FILES` and the audit log record every file, a refused one with its error.
-    `afterwards` gets each batch's postings once they are stored, and again on a retry.
+    `afterwards` gets each batch's postings and id once they are stored, and again on a retry.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(records: DataFrame, files: DataFrame) -> None:
             warehouse.update(POSTINGS.detail, batch_id, lambda: records)
             warehouse.append_batch(POSTING_FILES, files, batch_id)
-            afterwards(records)
+            afterwards(records, batch_id)
 
         recorded = warehouse.read(POSTING_FILES).where(F.col("batch_id") < batch_id)
         lines = inbox.lines(batch, recorded)
@@ -64,9 +64,9 @@ def close_as_files_arrive(
 ) -> DataStreamWriter:
     """Take in posting files, and after each batch bring a `close_months` up to date."""
 
-    def reclose(postings: DataFrame) -> None:
-        days = slices_of(postings, "oper_date")
-        reclose_days(warehouse, Ledger.from_warehouse(warehouse), months, days, opening_date)
+    def reclose(postings: DataFrame, batch_id: int) -> None:
+        ledger = Ledger.from_warehouse(warehouse)
+        reclose_after_batch(warehouse, ledger, months, postings, batch_id, opening_date)
 
     return take_in_posting_files(warehouse, inbox, reclose)
 

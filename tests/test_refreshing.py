@@ -16,7 +16,7 @@ from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.inputs import all_deliveries, scratch_warehouse
 from ledgermart.queries.reporting import trial_balance_any_date
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, POSTINGS, RATES
-from ledgermart.sources.tables import REPORT, REPORT_CHANGES, TURNOVER
+from ledgermart.sources.tables import BALANCE, REPORT, REPORT_CHANGES, TURNOVER
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake
 from tests.builders import DOLLAR, JANUARY, YEAR_END, account, day, frame, ledger, listed, posting
@@ -104,6 +104,28 @@ def test_a_watched_file_reaches_the_report_once_despite_a_crash_and_a_close(
     assert listed(warehouse.read(REPORT)) == streamed
 
 
+def test_watched_files_write_only_the_balances_that_they_move(
+    spark, monkeypatch, tmp_path, warehouse, books
+):
+    folder, closed = tmp_path / "inbox", set(warehouse.read(BALANCE).inputFiles())
+    folder.mkdir()
+    crash_after_write(monkeypatch, warehouse, "update", BALANCE, 2)
+
+    def job(inbox):
+        return intake.close_as_files_arrive(warehouse, inbox, JANUARY)
+
+    sent = "25-1-2018;9;1;1;100\n30-1-2018;2;1;3;4\n1-2-2018;3;4;1;1", "28-1-2018;1;9;7;7"
+    for crashes, lines in enumerate(sent):
+        (folder / f"{crashes}.csv").write_text(f"{';'.join(POSTINGS.columns)}\n{lines}")
+        assert catch_up(job, watch_feed_files(spark, str(folder), POSTINGS)) == crashes
+    written = set(warehouse.read(BALANCE).inputFiles()) - closed
+    assert spark.read.parquet(*written).count() == 7 + 2 + 4
+
+    streamed = [listed(warehouse.read(mart)) for mart in (TURNOVER, BALANCE, REPORT)]
+    closing.close_months(warehouse, Ledger.from_warehouse(warehouse), JANUARY, YEAR_END)
+    assert [listed(warehouse.read(mart)) for mart in (TURNOVER, BALANCE, REPORT)] == streamed
+
+
 def test_a_day_whose_postings_were_withdrawn_leaves_the_mart(warehouse, books):
     closing.write_all_turnover(warehouse, books.with_postings(F.col("oper_date") != day(2)))
     assert set(listed(warehouse.read(TURNOVER.full), "on_date", "legs")) == {(day(20), 1)}
