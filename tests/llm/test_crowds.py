@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.holders import further_sources
 from ledgermart.llm.seeds import PassageSearch
-from tests.builders import frame
+from ledgermart.sources.scratch import ScratchFolder
+from tests.builders import frame, stored_rows
 
 CIRCLES = "key bigint, block bigint, circle bigint, holders bigint, first int, last int"
 
@@ -33,6 +34,36 @@ def test_near_copies_shuffle_no_row_for_each_pair_of_their_circles(spark, withou
     assert shuffled_bytes(spark) - before < copies * size**2
 
 
+def circles_of_copies(spark, copies: int, size: int, per_block: int):
+    return spark.range(copies * size).selectExpr(
+        f"id div {size} as key",
+        f"id div {per_block * size} as block",
+        f"xxhash64(id % {size}) as circle",
+        f"{copies}L as holders",
+        f"int(id % {size} + pmod(hash(id div {size}), 9999)) as first",
+        "first as last",
+    )
+
+
+def test_near_copies_ask_for_their_pairs_without_a_row_for_each(spark, monkeypatch):
+    sizes, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        sizes.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    monkeypatch.setattr("ledgermart.llm.holders._LISTED_HOLDERS", 12)
+    monkeypatch.setattr("ledgermart.llm.crowds._HOLDERS_PER_CHUNK", 2)
+    copies, size = 40, 60
+    circles = circles_of_copies(spark, copies, size, per_block=10)
+    found = further_sources(circles, circles, 3, PassageSearch()).collect()
+    expected = [(key, source) for key in range(copies) for source in range(min(key, 3))]
+    assert sorted(row[:2] for row in found) == sorted(expected * size)
+    assert max(sizes) <= copies * size
+
+
 @pytest.mark.parametrize("met", [4, 100])
 def test_the_first_holders_are_found_across_chunks_and_groups(spark, monkeypatch, met):
     monkeypatch.setattr("ledgermart.llm.holders._LISTED_HOLDERS", 12)

@@ -6,6 +6,7 @@ import pytest
 from ledgermart.llm import holders
 from ledgermart.llm.seeds import PassageSearch
 from tests.builders import frame
+from tests.llm.test_crowds import circles_of_copies, shuffled_bytes
 
 
 @pytest.mark.parametrize("listed_holders", [8, 256])
@@ -32,3 +33,11 @@ def test_further_sources_are_the_first_holders_of_two_circles(spark, monkeypatch
     found = holders.further_sources(uncut, circles, met, search).collect()
     assert {row[:3] for row in found} == expected
     assert {row.key for row in found if row.has_more} == with_more
+
+
+def test_scattered_near_copies_get_their_lists_of_holders_only_once(spark, without_broadcasts):
+    copies, size = 250, 60
+    circles, before = circles_of_copies(spark, copies, size, per_block=1), shuffled_bytes(spark)
+    found = holders.further_sources(circles, circles, 1, PassageSearch()).collect()
+    assert sorted(row[:2] for row in found) == sorted([(key, 0) for key in range(1, copies)] * size)
+    assert shuffled_bytes(spark) - before < size * copies**2

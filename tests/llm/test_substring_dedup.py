@@ -124,6 +124,28 @@ def test_stored_places_meet_their_cuts_one_part_at_a_time(spark, monkeypatch):
     assert max(sizes) < sum(sizes) == 40
 
 
+def test_words_are_shuffled_in_parts_and_only_kept_where_seeds_are_shared(spark, monkeypatch):
+    shuffled, kept = [], []
+    share, align = substring_dedup.shared_places, substring_dedup.align
+
+    def noting_share(documents, *others):
+        shuffled.append(documents.count())
+        return share(documents, *others)
+
+    def noting_align(regions, documents, *others, **options):
+        kept.append(documents.count())
+        return align(regions, documents, *others, **options)
+
+    monkeypatch.setattr(substring_dedup, "shared_places", noting_share)
+    monkeypatch.setattr(substring_dedup, "align", noting_align)
+    monkeypatch.setattr(substring_dedup, "_WORDS_PER_PART", 700)
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        rows = deduplicated(spark, [prose(9, 100 + n) + prose(60, n % 35) for n in range(40)])
+    assert [row.n_removed_words for row in rows] == [0] * 35 + [60] * 5
+    assert max(shuffled) < sum(shuffled) == 40
+    assert kept == [10]
+
+
 def test_fifty_words_are_cut_and_forty_nine_stay(spark):
     shared, before, after = prose(50, 0), prose(30, 1), prose(30, 2)
     worded = [prose(20, 3) + shared, before + shared + after + shared, shared[1:] + prose(20, 4)]
