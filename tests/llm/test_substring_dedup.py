@@ -200,6 +200,23 @@ def test_earlier_scraps_do_not_hide_a_passage_that_many_documents_share(spark, w
     assert [row.n_removed_words for row in rows] == [0, 0, 0] + [55] * 399
 
 
+def test_holders_of_a_scrap_take_no_row_for_each_source_and_circle(spark, monkeypatch):
+    sizes, store = [], ScratchFolder.store
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        sizes.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    shared = prose(55, 0)
+    scraps = [prose(20, 1 + start) + shared[start : start + 45] for start in range(11)]
+    holders = [prose(9, seed) + shared for seed in range(100, 160)]
+    rows = deduplicated(spark, scraps + holders)
+    assert [row.n_removed_words for row in rows] == [0] * 12 + [55] * 59
+    assert max(sizes) < len(rows) ** 2
+
+
 def test_many_scraps_hide_neither_an_edited_copy_nor_a_second_one(spark):
     shared = prose(55, 0)
     scraps = [prose(20, seed) + (shared[:45] if seed % 2 else shared[10:]) for seed in range(1, 81)]
