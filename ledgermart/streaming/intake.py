@@ -37,20 +37,22 @@ REJECTED_POSTINGS = POSTINGS.raw.like("ft_posting_rejected").by_batch(
 def take_in_posting_files(
     warehouse: Warehouse,
     inbox: WatchedFolder,
-    afterwards: Callable[[DataFrame, int], None] = lambda postings, batch_id: None,
+    afterwards: Callable[[DataFrame, int, bool], None] = lambda postings, batch_id, is_new: None,
 ) -> DataStreamWriter:
     """Add each file that arrives to the posting table, whole or not at all, and exactly once.
 
     Every later close reads those postings, until a full extract replaces the table.
     `POSTING_FILES` and the audit log record every file, a refused one with its error.
     `afterwards` gets each batch's postings and id once they are stored, and again on a retry.
+    It is also told whether they are new, which they are unless an earlier attempt stored them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def store(records: DataFrame, files: DataFrame) -> None:
-            warehouse.update(POSTINGS.detail, batch_id, lambda: records)
+            stored = warehouse.update(POSTINGS.detail, batch_id, lambda: records)
             warehouse.append_batch(POSTING_FILES, files, batch_id)
-            afterwards(records, batch_id)
+            is_new = stored is not None
+            afterwards(stored if is_new else records, batch_id, is_new)
 
         recorded = warehouse.read(POSTING_FILES).where(F.col("batch_id") < batch_id)
         lines = inbox.lines(batch, recorded)
@@ -64,9 +66,9 @@ def close_as_files_arrive(
 ) -> DataStreamWriter:
     """Take in posting files, and after each batch bring a `close_months` up to date."""
 
-    def reclose(postings: DataFrame, batch_id: int) -> None:
+    def reclose(postings: DataFrame, batch_id: int, is_new: bool) -> None:
         ledger = Ledger.from_warehouse(warehouse)
-        reclose_after_batch(warehouse, ledger, months, postings, batch_id, opening_date)
+        reclose_after_batch(warehouse, ledger, months, postings, batch_id, opening_date, is_new)
 
     return take_in_posting_files(warehouse, inbox, reclose)
 

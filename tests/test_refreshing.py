@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgermart import Ledger, Period
@@ -15,11 +16,23 @@ from ledgermart.queries import marts
 from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.inputs import all_deliveries, scratch_warehouse
 from ledgermart.queries.reporting import trial_balance_any_date
+from ledgermart.sources.audit_log import read_log
 from ledgermart.sources.feeds import ACCOUNTS, BALANCES, POSTINGS, RATES
 from ledgermart.sources.tables import BALANCE, REPORT, REPORT_CHANGES, TURNOVER
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake
-from tests.builders import DOLLAR, JANUARY, YEAR_END, account, day, frame, ledger, listed, posting
+from tests.builders import (
+    DOLLAR,
+    JANUARY,
+    YEAR_END,
+    account,
+    day,
+    frame,
+    ledger,
+    listed,
+    posting,
+    rate,
+)
 from tests.second_engine import run_sql
 from tests.test_streaming import catch_up, crash_after_write
 
@@ -126,6 +139,87 @@ def test_watched_files_write_only_the_balances_that_they_move(
     assert [listed(warehouse.read(mart)) for mart in (TURNOVER, BALANCE, REPORT)] == streamed
 
 
+def watch_one_file(warehouse, folder, lines: str):
+    """A writer that closes January as a file with these lines arrives."""
+    folder.mkdir(exist_ok=True)
+    (folder / "late.csv").write_text(f"{';'.join(POSTINGS.columns)}\n{lines}")
+    inbox = watch_feed_files(warehouse.spark, str(folder), POSTINGS)
+    return intake.close_as_files_arrive(warehouse, inbox, JANUARY).trigger(availableNow=True)
+
+
+def assert_equals_a_fresh_close(warehouse) -> None:
+    streamed = [listed(warehouse.read(mart.full)) for mart in (TURNOVER, BALANCE, REPORT)]
+    closing.close_months(warehouse, Ledger.from_warehouse(warehouse), JANUARY, YEAR_END)
+    assert [listed(warehouse.read(mart.full)) for mart in (TURNOVER, BALANCE, REPORT)] == streamed
+
+
+def test_a_watched_file_is_closed_without_reading_the_earlier_postings(
+    monkeypatch, tmp_path, warehouse, books
+):
+    earlier, read = set(warehouse.read(POSTINGS.detail).inputFiles()), set()
+    write = warehouse.replace_slices
+
+    def noting_write(table, rows, slices):
+        read.update(rows.inputFiles())
+        return write(table, rows, slices)
+
+    monkeypatch.setattr(warehouse, "replace_slices", noting_write)
+    watch_one_file(warehouse, tmp_path / "inbox", "2-1-2018;9;1;1;100").start().awaitTermination()
+    assert read and not read & earlier
+    assert listed(warehouse.read(REPORT), "turn_deb_total") == [(0,), (115,)]
+
+
+def test_new_postings_with_gaps_and_repeats_give_the_marts_of_a_fresh_close(spark, warehouse):
+    tiny = "0.00000001"
+    odd = [posting(day(2), 1, None, tiny), posting(day(2), None, 2, None), posting(day(3), 9, 9)]
+    accounts = [account(1, currency=DOLLAR), account(2)]
+    given = ledger(spark, odd, accounts=accounts, rates=[rate("0.5", day(1), day(9))])
+    warehouse.replace(POSTINGS.detail, given.postings)
+    warehouse.replace(ACCOUNTS.detail, given.accounts)
+    warehouse.replace(RATES.detail, given.rates)
+    closing.close_months(warehouse, given, JANUARY, YEAR_END)
+    # A stream's update still waits beside the turnover mart.
+    warehouse.update(TURNOVER, 0, lambda: warehouse.read(TURNOVER.full).where("account_rk = 1"))
+
+    for batch_id, postings in enumerate([[], [*odd, *odd, posting(day(4), 2, 1)]]):
+        added = ledger(spark, postings).postings
+        warehouse.update(POSTINGS.detail, batch_id, lambda rows=added: rows)
+        books = Ledger.from_warehouse(warehouse)
+        closing.reclose_after_batch(warehouse, books, JANUARY, added, batch_id, is_new=True)
+    dollars = warehouse.read(TURNOVER.full, [day(2)]).where("account_rk = 1")
+    assert listed(dollars, "debet_amount_rub", "legs") == [(2 * Decimal(tiny), 3)]
+    assert_equals_a_fresh_close(warehouse)
+
+
+def test_a_close_between_a_crash_and_its_retry_doubles_nothing(
+    monkeypatch, tmp_path, warehouse, books
+):
+    crash_after_write(monkeypatch, warehouse, "update", POSTINGS.detail, 1)
+    writer = watch_one_file(warehouse, tmp_path / "inbox", "2-1-2018;9;1;1;100")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        writer.start().awaitTermination()
+    closing.close_months(warehouse, Ledger.from_warehouse(warehouse), JANUARY, YEAR_END)
+    writer.start().awaitTermination()
+    assert listed(warehouse.read(REPORT), "turn_deb_total") == [(0,), (115,)]
+
+
+def test_the_log_counts_the_balances_that_a_batch_moves_on_each_day(spark, warehouse, books):
+    batches = [posting(day(30), 1, 9), posting(day(31), 2, 1)], [posting(day(31), 8, 9)]
+    for batch_id, postings in enumerate(batches):
+        added = ledger(spark, postings).postings
+        closing.reclose_after_batch(warehouse, books, JANUARY, added, batch_id, is_new=True)
+    steps = read_log(warehouse).where(F.col("step_name") == closing.BALANCE_STEP)
+    logged = listed(steps, "start_time", "details", "rows_affected")
+    assert [rows for _, _, rows in logged[JANUARY.length :]] == [1, 2, 0]
+
+
+def test_waiting_balances_of_a_day_lie_together(spark, warehouse, without_broadcasts):
+    rows = frame(spark, BALANCE.schema, [(day(n), k, 0, 0) for n in (1, 2, 3) for k in range(40)])
+    warehouse.update(BALANCE, 0, lambda: rows)
+    waiting = spark.read.parquet(*warehouse.read(BALANCE).inputFiles())
+    assert waiting.select("on_date", "_metadata.file_path").distinct().count() == 3
+
+
 def test_a_day_whose_postings_were_withdrawn_leaves_the_mart(warehouse, books):
     closing.write_all_turnover(warehouse, books.with_postings(F.col("oper_date") != day(2)))
     assert set(listed(warehouse.read(TURNOVER.full), "on_date", "legs")) == {(day(20), 1)}
