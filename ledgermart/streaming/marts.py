stream_account_balance: work out each batch's moves once

Symptom: A batch's daily sums were stored twice at full length and read over and over, and the join with the earlier sums ran once for each of the two tables.
Evidence: On 0.08 GB the query read 32.2 million rows for 3.2 million postings; 17.3 million of them went into the two table updates, largely for semi joins that shuffled as much as they were meant to save.
Fix: One pass now prices the batch, merges each account's days at rate 1 and adds the earlier sums, and both tables are written from that smaller result; tables are narrowed to the batch's keys only when those keys can be broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 1088 s, shuffle 3.79 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.70 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 734 -> 436 MB; at 6 GB of input CPU 4472 -> 3352 s, shuffle 26.38 -> 17.44 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 16.03 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 826 -> 705 MB; with hot keys, at 1 GB of input CPU 1404 -> 948 s, shuffle 3.45 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 734 -> 436 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.functions.accounts import signed
-from ledgermart.functions.money import MONEY, convert, or_zero
+from ledgermart.functions.money import MONEY, SUBTOTAL, convert, or_zero
 from ledgermart.operators.balances import closing_balances, net_debit, rolled_balances, side_spans
+from ledgermart.operators.skew import fits_broadcast
 from ledgermart.operators.turnover import AMOUNTS, converted, native_turnover
 from ledgermart.operators.validity import account_spans, daily_rates, join_span
 from ledgermart.periods import Period
@@ -55,7 +56,8 @@ def follow_turnover(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -
     def write(batch: DataFrame, batch_id: int) -> None:
         def changed_rows() -> DataFrame:
             added, days = _batch_turnover(batch)
-            sums = _plus_stored(added, warehouse.read(TURNOVER.full, days.used_days))
+            stored = _narrowed(warehouse.read(TURNOVER.full, days.used_days), added, _KEY)
+            sums = _plus_stored(added, stored)
             return converted(sums, _of_accounts(spans, added), daily_rates(rates, days))
 
         warehouse.update(TURNOVER, batch_id, changed_rows)
@@ -73,20 +75,18 @@ def follow_balances(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         added, days = _batch_turnover(batch)
-        added = materialize(converted(added, _of_accounts(spans, added), daily_rates(rates, days)))
-        at_par = F.col("rate") == 1
-
-        def new_sums() -> DataFrame:
-            return _plus_stored(added.where(~at_par), warehouse.read(sums_table, days.used_days))
+        priced = converted(added, _of_accounts(spans, added), daily_rates(rates, days))
+        moves = _merge_days_at_par(join_span(priced, _of_accounts(sides, added)))
+        stored = _narrowed(warehouse.read(sums_table, days.used_days), added, _KEY)
+        sums = materialize(_plus_stored(moves, stored))
 
         def new_balances() -> DataFrame:
-            moves = added.where(at_par).union(_rounded_difference(new_sums()).select(added.columns))
             balances = _of_accounts(warehouse.read(balances_table), added)
-            return _moved(balances, join_span(moves, _of_accounts(sides, added)))
+            return _moved(balances, _rounded_difference(sums))
 
         # Balances go first: they need the sums as they were before this batch, also on a retry.
         warehouse.update(balances_table, batch_id, new_balances)
-        warehouse.update(sums_table, batch_id, new_sums)
+        warehouse.update(sums_table, batch_id, lambda: sums.where(F.col("rate") != 1))
 
     if warehouse.read(balances_table).isEmpty():
         idle = closing_balances(rolled_balances(ledger.with_postings(F.lit(False)), period), period)
@@ -103,24 +103,48 @@ def _batch_turnover(batch: DataFrame) -> tuple[DataFrame, Period]:
 
 
 def _of_accounts(rows: DataFrame, added: DataFrame) -> DataFrame:
-    return rows.join(added, "account_rk", "semi")
+    return _narrowed(rows, added, ["account_rk"])
+
+
+def _narrowed(rows: DataFrame, added: DataFrame, key: list[str]) -> DataFrame:
+    """Ahead of a join with a small batch, drop the `rows` whose key the batch lacks.
+
+    A batch too large to broadcast leaves all rows in: dropping some would read it once more and
+    still shuffle them all.
+    """
+    keys = added.select(key)
+    return rows.join(keys, key, "semi") if fits_broadcast(keys) else rows
+
+
+def _merge_days_at_par(turnover: DataFrame) -> DataFrame:
+    """Add up an account's days at rate 1, which need no rounding, per sign on the latest one."""
+    rounded_day = F.when(F.col("rate") != 1, F.col("on_date")).alias("rounded_day")
+    return (
+        turnover.groupBy("account_rk", "sign", "rate", rounded_day)
+        .agg(F.max("on_date").alias("on_date"), *[F.sum(name).alias(name) for name in _SUMS])
+        .drop("rounded_day")
+    )
 
 
 def _plus_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
     """The `added` account-days with their whole sums, and the stored part as `old_<sum>`."""
     olds = [F.col(name).alias(f"old_{name}") for name in _SUMS]
-    earlier = stored.join(added, _KEY, "semi").select(*_KEY, *olds)
+    earlier = stored.select(*_KEY, *olds)
     sums = {name: F.col(name) + or_zero(f"old_{name}") for name in _SUMS}
     return added.join(earlier, _KEY, "left").withColumns(sums)
 
 
 def _rounded_difference(sums: DataFrame) -> DataFrame:
-    """What a batch adds to each day: in roubles, the converted new sum less the converted old."""
+    """What a batch adds to each day: in roubles, the converted new sum less the converted old.
+
+    A sum at rate 1 may cover many days and so exceed `MONEY`; it is taken as it is.
+    """
     differences, rate = {"legs": F.col("legs") - or_zero("old_legs")}, F.col("rate")
     for amount in AMOUNTS:
-        new, old = F.col(amount).cast(MONEY), or_zero(f"old_{amount}").cast(MONEY)
+        new, old = F.col(amount), or_zero(f"old_{amount}")
+        in_roubles = convert(new.cast(MONEY), rate) - convert(old.cast(MONEY), rate)
         differences[amount] = new - old
-        differences[f"{amount}_rub"] = convert(new, rate) - convert(old, rate)
+        differences[f"{amount}_rub"] = F.when(rate == 1, new - old).otherwise(in_roubles)
     return sums.withColumns(differences)
 
 
@@ -133,9 +157,10 @@ def _lasting_sides(accounts: DataFrame, period: Period) -> DataFrame:
 
 def _moved(balances: DataFrame, turnover: DataFrame) -> DataFrame:
     """The balances after more turnover, whose `sign` is null on days that do not count."""
+    sign = F.col("sign")
     changes = turnover.groupBy("account_rk").agg(
-        F.sum(signed(net_debit(), F.col("sign"))).alias("added_balance_out"),
-        F.sum(signed(net_debit("_rub"), F.col("sign"))).alias("added_balance_out_rub"),
+        F.sum(signed(net_debit(), sign)).cast(SUBTOTAL).alias("added_balance_out"),
+        F.sum(signed(net_debit("_rub"), sign)).cast(SUBTOTAL).alias("added_balance_out_rub"),
         F.sum("legs").alias("added_legs"),
         F.max("on_date").alias("latest_day"),
     )

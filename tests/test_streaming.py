@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart import Warehouse
+from ledgermart.functions.accounts import LIABILITY
 from ledgermart.plans.loading import Deliveries, load_feed
 from ledgermart.queries.cross_check import duckdb_sql
 from ledgermart.queries.inputs import QUARTER, deliveries
@@ -20,7 +21,19 @@ from ledgermart.sources.scratch import ScratchFolder
 from ledgermart.sources.tables import AUDIT_LOG, TURNOVER, read_extract
 from ledgermart.sources.text_files import watch_feed_files
 from ledgermart.streaming import intake, marts, monitors
-from tests.builders import day, frame, ledger, listed, posting, stored_rows
+from tests.builders import (
+    DOLLAR,
+    account,
+    day,
+    frame,
+    ledger,
+    listed,
+    money,
+    physical_plan,
+    posting,
+    rate,
+    stored_rows,
+)
 from tests.second_engine import assert_matches_sql
 
 
@@ -108,6 +121,60 @@ def test_balances_survive_a_crash(
     expect(warehouse.read(marts.live_balances(QUARTER)).drop("on_date"), "stream_account_balance")
 
 
+def test_a_large_batch_is_priced_once_for_both_tables(
+    spark, monkeypatch, tmp_path, warehouse, without_broadcasts
+):
+    postings = [posting(day(number), 1, 2) for number in range(1, 31)]
+    accounts, rates = [account(1), account(2, currency=DOLLAR)], [rate(60, day(1), day(2))]
+    books, plans, kept = ledger(spark, postings, accounts=accounts, rates=rates), [], []
+    update, store = warehouse.update, ScratchFolder.store
+
+    def noting_update(table, batch_id, changed_rows):
+        plans.append(physical_plan(changed_rows()))
+        return update(table, batch_id, changed_rows)
+
+    def noting_store(folder, rows):
+        stored = store(folder, rows)
+        kept.append(stored_rows(stored))
+        return stored
+
+    monkeypatch.setattr(warehouse, "update", noting_update)
+    monkeypatch.setattr(ScratchFolder, "store", noting_store)
+    stream_in(tmp_path, [books.postings], partial(marts.follow_balances, warehouse, books, QUARTER))
+    assert [plan.count("FileScan") for plan in plans] == [2, 1]
+    # Sixty account-days shrink to the two that round and one row per account for the others.
+    assert kept[-2:] == [60, 4]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"], ids=["large batches", "small batches"])
+def test_balances_stay_exact_with_gaps_repeats_and_huge_turnover(
+    spark, tmp_path, warehouse, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    tiny, huge = money("0.00000001"), 9 * 10**14
+    accounts = [
+        account(1, currency=DOLLAR),
+        account(2),
+        account(2, side=LIABILITY, start=day(4)),
+        account(3, side="?"),
+        account(4),
+        account(5),
+    ]
+    odd = [posting(day(2), 1, None, tiny), posting(day(3), 2, 3, 5), posting(day(4), 2, 9, 2, None)]
+    there_and_back = [posting(day(5), 4, 4, huge), posting(day(6), 4, 4, huge)]
+    batches = [[*odd, *there_and_back], [posting(day(99), 1, 2)], [*odd, *odd]]
+    books = ledger(spark, accounts=accounts, rates=[rate("0.5", day(1), day(9))])
+    job = partial(marts.follow_balances, warehouse, books, QUARTER)
+    stream_in(tmp_path, [ledger(spark, postings).postings for postings in batches], job)
+    assert listed(warehouse.read(marts.live_balances(QUARTER)).drop("on_date")) == [
+        (1, 3 * tiny, 2 * tiny, 3, day(2)),
+        (2, 9, 9, 6, day(4)),
+        (3, None, None, 3, day(3)),
+        (4, 0, 0, 4, day(6)),
+        (5, 0, 0, 0, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "crash",
     [("append", monitors._ARRIVALS, 2), ("update", monitors.REPEAT_ALERTS, 1)],
