@@ -165,21 +165,24 @@ def report_differences(
         )
 
     origin, place = ["file_name", "line_no"], ["file_name", "line"]
-    records = lines_of(copy, "copy", *origin)
-    covered = records.select("file_name", "period").distinct()
-    firsts = first_per_key(records, place, [F.col("line_no")])
-    due = skewed_join(covered, lines_of(report, "mart"), ["period"])
-    expected = due.join(firsts, place, "left")
+    records, mart = lines_of(copy, "copy", *origin), lines_of(report, "mart")
+
+    # Cells are compared at once, so that only those that differ go any further. The report may
+    # hold a line more than once, and each of those rows is compared.
+    rows_of_mart = mart.select("line", "mart", F.monotonically_increasing_id().alias("mart_row"))
     cells = [F.when(~F.col("mart")[c].eqNullSafe(F.col("copy")[c]), cell(c)) for c in _CELLS]
-    changed = (
-        expected.where(F.isnotnull("line_no"))
-        .select(*origin, "line", F.inline(F.array_compact(F.array(*cells))))
-        .where(F.isnull("difference") | (F.abs("difference") > F.lit(tolerance)))
+    compared = skewed_join(records, rows_of_mart, ["line"]).select(
+        *origin, "line", "mart_row", F.array_compact(F.array(*cells)).alias("cells")
     )
+    matches = materialize(first_per_key(compared, [*place, "mart_row"], [F.col("line_no")]))
+
+    covered = records.select("file_name", "period").distinct()
+    due = skewed_join(covered, mart.select("period", "line"), ["period"])
+    is_off = F.isnull("difference") | (F.abs("difference") > F.lit(tolerance))
     findings = {
-        "changed": changed,
-        "added": records.join(expected, origin, "anti").select(*origin, "line"),
-        "missing": expected.where(F.isnull("line_no")).select(*origin, "line"),
+        "changed": matches.select(*origin, "line", F.inline("cells")).where(is_off),
+        "added": records.join(matches, origin, "anti").select(*origin, "line"),
+        "missing": due.join(matches, place, "anti").select(*place),
     }
     found = union_all(rows.withColumn("finding", F.lit(name)) for name, rows in findings.items())
     details = "column_name", "mart_value", "copy_value", "difference"

@@ -23,6 +23,7 @@ from tests.builders import (
     day,
     ledger,
     listed,
+    physical_plan,
     posting,
     rate,
 )
@@ -62,6 +63,43 @@ def test_closing_piece_by_piece_gives_the_same_marts(warehouse, awkward_ledger,
     assert marts(warehouse) == marts(closed)
 
 
+def test_a_close_shuffles_its_turnover_by_account_only_once(
+    monkeypatch, warehouse, awkward_ledger, without_broadcasts
+):
+    plans, write = {}, warehouse.replace_slices
+
+    def noting_write(table, rows, slices):
+        plans[table.name] = physical_plan(rows)
+        return write(table, rows, slices)
+
+    monkeypatch.setattr(warehouse, "replace_slices", noting_write)
+    closing.close_months(warehouse, awkward_ledger, JANUARY, YEAR_END)
+    for mart in (BALANCE, REPORT):
+        assert "InMemoryTableScan" in plans[mart.name]
+    above_turnover = plans[BALANCE.name].partition("InMemoryTableScan")[0]
+    assert "Exchange" not in above_turnover.rpartition("SortMergeJoin")[2]
+
+
+def test_a_failed_close_releases_its_turnover(spark, monkeypatch, warehouse):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    break_down(monkeypatch, warehouse, TURNOVER)
+    with pytest.raises(OSError, match="outage"):
+        closing.close_months(warehouse, ledger(spark, [posting(day(1), 1, 2)]), JANUARY)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+@pytest.mark.parametrize("copies", [0, 2], ids=["no postings", "gaps and repeats"])
+def test_a_close_in_one_go_equals_one_from_the_stored_marts(spark, warehouse, copies):
+    odd = [posting(day(31), 1, None, 3), posting(day(32), 2, 1, None, 5), posting(day(33), 9, 2)]
+    accounts = [account(1, currency=DOLLAR), account(2, side="?")]
+    books = ledger(spark, odd * copies, accounts=accounts, rates=[rate(60, day(1), day(31))])
+    closing.close_months(warehouse, books, FEBRUARY, day(30))
+    in_one_go = marts(warehouse)
+    closing.close_days(warehouse, books, FEBRUARY, day(30))
+    closing.write_reports(warehouse, books, [FEBRUARY])
+    assert marts(warehouse) == in_one_go
+
+
 @pytest.mark.parametrize(
     ("mart", "at_write"),
     [(BALANCE, 1), (TURNOVER, 1), (BALANCE, 3), (REPORT, 1)],

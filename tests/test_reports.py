@@ -166,3 +166,23 @@ def test_each_copy_is_compared_with_the_periods_that_it_covers(spark):
         ("a.csv", 5, "4", "changed", "balance_in_rub", "1.00000000", None, None),
         ("a.csv", 7, "5", "added", None, None, None, None),
     ]
+
+
+def test_copies_are_compared_despite_repeated_rows_and_null_keys(spark, without_broadcasts):
+    def line(ledger_account, chapter="X", first=day(1)):
+        return (first, day(31), chapter, ledger_account, None, *[1] * 12)
+
+    lines = [line(None), line("", chapter="Y"), line("1"), line("2"), line("2")]
+    report = frame(spark, REPORT.schema, lines)
+    records = [(*line("", "Z"), 2), *[(*line("1", None), 3)] * 2, (*line("1", first=None), 4)]
+    copy = frame(spark, REPORT_COPY.full.schema, [(*r[:-1], "a.csv", r[-1]) for r in records])
+    shown = "line_no", "ledger_account", "finding", "mart_value", "copy_value"
+    assert listed(report_differences(report, copy), *shown) == [
+        (None, "2", "missing", None, None),
+        (None, "2", "missing", None, None),
+        (2, None, "changed", "X", "Z"),
+        (2, None, "changed", "Y", "Z"),
+        (3, "1", "changed", "X", None),
+        (4, "1", "added", None, None),
+    ]
+    assert report_differences(report, copy.limit(0)).isEmpty()
